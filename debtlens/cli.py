@@ -53,8 +53,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> str:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> str:
     job = STREAM_JOBS[options.job](Inputs(spark, options.input), options.output)
-    trigger = {"processingTime": options.every} if options.every else {}
-    job.start(options.watch, **trigger).awaitTermination()
+    job.start(options.watch, options.every).awaitTermination()
     return job.results.path
 
 
@@ -78,7 +77,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--watch", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="such as '5 minutes' (default: catch up once and stop)")
 
-    for command, run in ((analyse, _analyse), (refresh, _refresh), (query, _query), (stream, _stream)):
+    runs = {analyse: _analyse, refresh: _refresh, query: _query, stream: _stream}
+    for command, run in runs.items():
         command.add_argument("input", help="folder with the input tables")
         command.add_argument("output", help="folder for the results")
         command.set_defaults(run=run)

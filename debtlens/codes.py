@@ -1,54 +1,61 @@
 """The codes by which input series, creditors and instruments are known."""
 
-FX_CODES = ("ENDA", "ENDE")  # local currency per dollar: mean of the year, end of the year
+
+def _codes(text: str) -> tuple[str, ...]:
+    return tuple(text.split())
+
+
+# The annual series that every entity reports, by topic: output and exchange rates, government
+# accounts, balance of payments, external debt, locally issued debt, and memo items.
+SERIES_CODES = _codes("""
+    NGDPD NGDP_R DSA_NFIG_R DSA_NFIP_R DSA_NFIG_R_GDP_T_1 DSA_NFIP_R_GDP_T_1 W111NGDP_D ENDE ENDA
+
+    GRG GRGG GE PBA PBAF GCFP G_CL GCDRNM G_DCF PV_CL G_DCL
+
+    BCA BX BM Com_fuel_ex Com_nfuel_ex Com_fuel_im Com_nfuel_im BIT BITG BFD BE BITOW BFRA_CD
+
+    PPG_X_MLT PPG_X_ST X_PPG_INT X_PPG_AMT EXT_ARREARS P_X_MLT P_X_ST X_P_INT X_P_AMT OLD_TOTAL_P
+
+    D_dom_lc D_dom_lc_st DS_dom_lc DS_p_dom_lc
+    D_dom_fc D_dom_fc_st DS_dom_fc DS_p_dom_fc
+    D_dom_nr_lc D_dom_nr_lc_st DS_dom_nr_lc DS_p_dom_nr_lc
+    D_dom_nr_fc D_dom_nr_fc_st DS_dom_nr_fc DS_p_dom_nr_fc
+
+    NGDP_RPCH RES
+""")
+
+# Local currency per dollar: the mean of the year, and at its end.
+FX_CODES = ("ENDA", "ENDE")
 
 # Locally issued debt by holder (nr: non-residents) and currency (lc: local, fc: foreign).
 LOCAL_DEBT_KINDS = ("dom_lc", "dom_fc", "dom_nr_lc", "dom_nr_fc")
 
-# The annual series that every entity reports.
-SERIES_CODES = (
-    # Output, investment, prices and exchange rates
-    *"NGDPD NGDP_R NGDP_RPCH W111NGDP_D".split(),
-    *"DSA_NFIG_R DSA_NFIP_R DSA_NFIG_R_GDP_T_1 DSA_NFIP_R_GDP_T_1".split(),
-    *FX_CODES,
-    # Government accounts
-    *"GRG GRGG GE PBA PBAF GCFP G_CL GCDRNM G_DCF PV_CL G_DCL".split(),
-    # Balance of payments and reserves
-    *"BCA BX BM Com_fuel_ex Com_nfuel_ex Com_fuel_im Com_nfuel_im".split(),
-    *"BIT BITG BFD BE BITOW BFRA_CD RES".split(),
-    # Public and private external debt
-    *"PPG_X_MLT PPG_X_ST X_PPG_INT X_PPG_AMT EXT_ARREARS".split(),
-    *"P_X_MLT P_X_ST X_P_INT X_P_AMT OLD_TOTAL_P".split(),
-    # Locally issued debt: stock, its short-term part, interest, principal
-    *(
-        code.format(kind)
-        for kind in LOCAL_DEBT_KINDS
-        for code in ("D_{}", "D_{}_st", "DS_{}", "DS_p_{}")
-    ),
-)
-
-# External lenders come in numbered families. Each is a creditor of existing debt (OLD_...) and
-# the source of one instrument of new borrowing (NEW_...).
-_FAMILY_SIZES = {"IDA": 2, "MULTI": 3, "OTH_MULTI": 3, "PC": 5, "NPC": 5, "COM": 5}
-_LENDERS = (
-    "IMF",
-    *(f"{family}{n}" for family, size in _FAMILY_SIZES.items() for n in range(1, size + 1)),
-)
-CREDITORS = tuple(f"OLD_{lender}" for lender in _LENDERS)
+# External lenders: multilateral, other multilateral, club and non-club bilateral, commercial. Each
+# is a creditor of existing debt and the source of one instrument of new borrowing.
+LENDERS = _codes("""
+    IMF IDA1 IDA2 MULTI1 MULTI2 MULTI3
+    OTH_MULTI1 OTH_MULTI2 OTH_MULTI3
+    PC1 PC2 PC3 PC4 PC5
+    NPC1 NPC2 NPC3 NPC4 NPC5
+    COM1 COM2 COM3 COM4 COM5
+""")
+CREDITORS = tuple(f"OLD_{lender}" for lender in LENDERS)
 CREDITOR_CLASSES = ("multilateral", "other_multilateral", "club", "non_club", "commercial")
 
-INSTRUMENTS = (
-    *(f"NEW_{lender}" for lender in _LENDERS),
-    "New_dom_cb",
-    *(
-        f"New_dom_{holder}{term}_{currency}"
-        for term in ("tbill", "1_3", "4_7", "7")
-        for currency in ("lc", "fc")
-        for holder in ("", "nr_")
-    ),
-)
-RESIDUAL_BILL = "New_dom_tbill_lc"  # the instrument whose rate prices residual financing
+# Locally issued instruments: central bank credit, treasury bills, and bonds by years to maturity.
+LOCAL_INSTRUMENTS = _codes("""
+    New_dom_cb
+    New_dom_tbill_lc New_dom_nr_tbill_lc New_dom_tbill_fc New_dom_nr_tbill_fc
+    New_dom_1_3_lc New_dom_nr_1_3_lc New_dom_1_3_fc New_dom_nr_1_3_fc
+    New_dom_4_7_lc New_dom_nr_4_7_lc New_dom_4_7_fc New_dom_nr_4_7_fc
+    New_dom_7_lc New_dom_nr_7_lc New_dom_7_fc New_dom_nr_7_fc
+""")
+INSTRUMENTS = (*(f"NEW_{lender}" for lender in LENDERS), *LOCAL_INSTRUMENTS)
+
+# The instrument at whose rate a financing gap is closed.
+RESIDUAL_BILL = "New_dom_tbill_lc"
 
+# The creditor hierarchy of new borrowing. Groups that end in _st are short term.
 SUB_GROUPS = ("NEW_MAIN_MULTI", "NEW_OTH_MULTI", "NEW_PC", "NEW_NPC")
 EXTERNAL_GROUPS = ("NEW_MULTI", "NEW_OB", "NEW_COM")
 LOCAL_GROUPS = tuple(f"New_{kind}{term}" for kind in LOCAL_DEBT_KINDS for term in ("", "_st"))

@@ -20,6 +20,11 @@ def splice(history: str, projection: str) -> str:
     return re.sub(r"(?i)\bOVER\s+(?!period_)(?=\w)", "OVER period_", either)
 
 
+def zero_in_projection(series: str) -> str:
+    """Fill the gaps of a series with 0, but only in projected years."""
+    return f"nvl({series}, IF(fiscal_year < projection_year, NULL, 0D))"
+
+
 def change(series: str) -> str:
     """The difference from the year before."""
     return f"({series} - lag({series}) OVER years)"

@@ -50,7 +50,8 @@ SHORT_TERM = {
     "bill_nr_fc_due": _fc_bills_due("new_dom_nr_tbill_fc"),
     "_lc_bills_due": basis("bill_nr_lc_due", "0"),
     "_fc_bills_due": basis("bill_nr_fc_due", "bill_fc_due"),
-    "bill_stock": "lead(_lc_bills_due) OVER years + try_divide(lead(_fc_bills_due) OVER years, ENDE)",
+    "bill_stock": """lead(_lc_bills_due) OVER years
+        + try_divide(lead(_fc_bills_due) OVER years, ENDE)""",
     "bill_principal": "_lc_bills_due + try_divide(_fc_bills_due, ENDA)",
     "bill_issuance": basis(
         "new_dom_nr_tbill_fc + try_divide(new_dom_nr_tbill_lc, ENDA)", "new_dom_tbill_fc"

@@ -32,7 +32,8 @@ DEBT_SERVICE = {
 # not count as financing.
 FINANCING_GAP = {
     "other_flows": "other_debt_flows",
-    "gross_need": "primary_deficit + old_public_service + planned_service + st_service + other_flows",
+    "gross_need": """primary_deficit + old_public_service + planned_service + st_service
+        + other_flows""",
     "fund_net_payment": "(old_imf + new_imf_dp + new_imf_int - new_imf) * ENDA",
     "need_after_external": """gross_need - (new_ext + st_loan_stock) * ENDA - nvl(PBAF, 0)
         - fund_net_payment""",

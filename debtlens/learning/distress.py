@@ -38,7 +38,7 @@ def labelled_years(model: DebtModel) -> DataFrame:
 
 
 def learn_distress(model: DebtModel, output: str) -> DataFrame:
-    """Fit and save a logistic regression, report its holdout quality, and score all labelled years."""
+    """Fit and save a logistic regression, report its holdout quality, and score labelled years."""
     examples = materialize(labelled_years(model), "distress-examples")
     training = examples.where("NOT is_holdout").selectExpr("*", "double(in_distress) AS label")
     model_path = fit_and_save(_pipeline(training), training, output)
@@ -56,7 +56,7 @@ def score_distress(rows: DataFrame, model_path: str | None) -> DataFrame:
 
 
 def _pipeline(training: DataFrame) -> Pipeline:
-    """Clips each feature to its training range first, or figures in the wrong unit steer the fit."""
+    """Clips each feature to its training range, lest figures in the wrong unit steer the fit."""
     tails = f"array({CLIPPED_SHARE}, {1 - CLIPPED_SHARE})"
     ranges = training.selectExpr(
         *(f"nvl(percentile_approx({finite(name)}, {tails}), array(0D, 0D))" for name in FEATURES)

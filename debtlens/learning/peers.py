@@ -11,7 +11,9 @@ from debtlens.session import materialize
 from debtlens.sources.results import ResultTable
 
 
-def cluster_creditor_mix(mix: DataFrame, output: str, clusters: int = 4, seed: int = 1) -> DataFrame:
+def cluster_creditor_mix(
+    mix: DataFrame, output: str, clusters: int = 4, seed: int = 1
+) -> DataFrame:
     """Cluster the rows of `creditor_mix` by k-means, and publish `<output>/cluster_means`.
 
     Each entity gets its `cluster_no` and its `distance` to the mean of that cluster.

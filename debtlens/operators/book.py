@@ -1,6 +1,6 @@
 """The book of all new borrowing in dollars, and its sums along the creditor hierarchy."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,13 @@ from debtlens.operators.formulas import analysis_keys, derive
 from debtlens.operators.panel import PANEL_KEY
 
 # The five measures of a loan, and the suffixes that they take as columns of the panel.
-MEASURES = {"disbursement": "", "interest": "_int", "principal": "_dp", "pv": "_pv", "stock": "_nom"}
+MEASURES = {
+    "disbursement": "",
+    "interest": "_int",
+    "principal": "_dp",
+    "pv": "_pv",
+    "stock": "_nom",
+}
 BOOK_COLUMNS = (
     "entity_id",
     "instrument",
@@ -22,37 +28,36 @@ BOOK_COLUMNS = (
     *MEASURES,
 )
 
+_MAX_SIDE_BY_SIDE = 64
+
 _IS_EXTERNAL_LOAN = one_of("creditor_group", EXTERNAL_GROUPS)
 _IS_EXTERNAL_MLT = f"""({_IS_EXTERNAL_LOAN} OR creditor_group = 'New_dom_nr_fc'
     OR creditor_group = IF(residency_based, 'New_dom_nr_lc', 'New_dom_fc'))"""
 
+# The nodes of the creditor hierarchy, and the condition under which a loan belongs to each. The
+# totals are loans from abroad, and all longer-term debt that is external on the entity's basis.
+_LOANS = {code.lower(): f"instrument = {literal(code)}" for code in INSTRUMENTS}
+_NODES = {
+    **_LOANS,
+    **{code.lower(): f"sub_group = {literal(code)}" for code in SUB_GROUPS},
+    **{code.lower(): f"creditor_group = {literal(code)}" for code in EXTERNAL_GROUPS},
+    **{code.lower(): f"creditor_group = {literal(code)}" for code in LOCAL_GROUPS},
+    "new_ext": _IS_EXTERNAL_LOAN,
+    "new_mlt": _IS_EXTERNAL_MLT,
+}
 
-def node_columns(name: str, member: str, disbursement: str = "disbursement") -> dict[str, str]:
-    """The five panel columns of the loans that meet the condition `member`, and what each sums."""
-    sources = {measure: measure for measure in MEASURES} | {"disbursement": disbursement}
-    return {
-        name.lower() + suffix: f"IF({member}, {sources[measure]}, NULL)"
-        for measure, suffix in MEASURES.items()
-    }
-
-
-def _new_debt_series() -> dict[str, str]:
-    series = {}
-    for code in INSTRUMENTS:
-        series |= node_columns(code, f"instrument = {literal(code)}", disbursement="drawn")
-    for code in SUB_GROUPS:
-        series |= node_columns(code, f"sub_group = {literal(code)}")
-    for code in (*EXTERNAL_GROUPS, *LOCAL_GROUPS):
-        series |= node_columns(code, f"creditor_group = {literal(code)}")
-    return series | TOTALS | {"issue_pv": f"IF({_IS_EXTERNAL_MLT}, drawn_pv, NULL)"}
-
+# Every series that the book gives to the panel, as a node and the column of the book that it sums.
+# All are dollars but the disbursement of a single loan: as an input, that keeps its own currency.
+NEW_DEBT_SERIES = {
+    **{node + end: (node, measure) for node in _NODES for measure, end in MEASURES.items()},
+    **{loan: (loan, "drawn") for loan in _LOANS},
+    "issue_pv": ("new_mlt", "drawn_pv"),
+}
 
-# Loans from abroad, and all medium and long-term debt that is external on the entity's basis.
-TOTALS = node_columns("new_ext", _IS_EXTERNAL_LOAN) | node_columns("new_mlt", _IS_EXTERNAL_MLT)
 
-# Every series that the book gives to the panel. All are dollars, but for the disbursement of a
-# single loan: that is an input, and stays in the loan's own currency.
-NEW_DEBT_SERIES = _new_debt_series()
+def node_series(*nodes: str) -> list[str]:
+    """The names under which the panel holds the five measures of some nodes."""
+    return [node + end for node in nodes for end in MEASURES.values()]
 
 
 def debt_book(fc_rows: DataFrame, lc_rows: DataFrame) -> DataFrame:
@@ -78,6 +83,31 @@ def yearly_sums(book: DataFrame, series: Mapping[str, str]) -> DataFrame:
     return book.groupBy(*analysis_keys(book), "fiscal_year").agg(*sums)
 
 
+def new_debt_sums(book: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """Some `NEW_DEBT_SERIES` by analysis and year, and where in such a row each of them is found.
+
+    A few series are summed side by side. Many would make that aggregate very wide, so they are
+    summed node by node instead and held in one map.
+    """
+    sources = {name: NEW_DEBT_SERIES[name] for name in names}
+    if len(sources) <= _MAX_SIDE_BY_SIDE:
+        sums = {n: f"IF({_NODES[node]}, {column}, NULL)" for n, (node, column) in sources.items()}
+        return yearly_sums(book, sums), {name: name for name in names}
+    nodes, columns = (list(dict.fromkeys(part)) for part in zip(*sources.values()))
+    memberships = ", ".join(f"IF({_NODES[node]}, {n}, NULL)" for n, node in enumerate(nodes))
+    sums = ", ".join(f"sum({column}) AS {column}" for column in columns)
+    keys = (*analysis_keys(book), "fiscal_year")
+    by_node = (
+        book.selectExpr(*keys, *columns, f"explode(array({memberships})) AS node")
+        .where("node IS NOT NULL")
+        .groupBy(*keys, "node")
+        .agg(F.expr(f"struct({sums}) AS sums"))
+        .groupBy(*keys)
+        .agg(F.expr("map_from_entries(collect_list(struct(node, sums))) AS nodes"))
+    )
+    return by_node, {n: f"nodes[{nodes.index(node)}].{c}" for n, (node, c) in sources.items()}
+
+
 def creditor_rollup(book: DataFrame) -> DataFrame:
     """The five measures by loan, sub-group and group. A missing label forms no node."""
     nodes = """stack(3, 'loan', instrument, 'sub_group', sub_group, 'group', creditor_group)
@@ -91,7 +121,7 @@ def creditor_rollup(book: DataFrame) -> DataFrame:
 
 
 def refinancing_risk(book: DataFrame, negligible: float = 0.0100005) -> DataFrame:
-    """How soon new debt falls due, its currency and its cost, while it is more than `negligible`."""
+    """How soon new debt falls due, its currency and its cost, while it exceeds `negligible`."""
     totals = {
         "stock": "stock",
         "fc_stock": "IF(currency = 'FC', stock, 0)",
@@ -100,7 +130,10 @@ def refinancing_risk(book: DataFrame, negligible: float = 0.0100005) -> DataFram
     }
     five_years = " + ".join(f"lead(principal, {n}, 0D) OVER years" for n in range(1, 6))
     # Principal due k years from now is still owed at k year-ends, starting with this one.
-    steps = {"owed": "nvl(sum(principal) OVER later, 0)", "owed_years": "owed + sum(owed) OVER later"}
+    steps = {
+        "owed": "nvl(sum(principal) OVER later, 0)",
+        "owed_years": "owed + sum(owed) OVER later",
+    }
     risks = {
         "due_next_year": "try_divide(lead(principal, 1, 0D) OVER years, stock)",
         "due_five_years": f"try_divide({five_years}, stock)",

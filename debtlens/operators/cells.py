@@ -15,7 +15,8 @@ IS_ANNUAL_SERIES = "feed = 'series_cells'"
 def current_cells(revisions: DataFrame) -> DataFrame:
     """The latest revision of each cell. If that has no finite amount, the value is withdrawn.
 
-    An aggregate rather than a ranking, so a cell that is resent endlessly shrinks before the shuffle.
+    An aggregate rather than a ranking, so that it works on a stream too. A cell that is resent
+    endlessly shrinks to one row per task before the shuffle.
     """
     return (
         revisions.where(NAMES_A_CELL)
@@ -80,8 +81,8 @@ def label_series(values: DataFrame, catalog: DataFrame) -> DataFrame:
 def revision_reach(revisions: DataFrame, precision: int = 13) -> DataFrame:
     """Estimated distinct entities and cells for each series, by UTC year of report and for 'all'.
 
-    Sketches of 2 ** `precision` registers err by about 1 percent at the default. The yearly ones are
-    merged for 'all', so the log is read once.
+    Sketches of 2 ** `precision` registers err by about 1 percent at the default. The yearly ones
+    are merged for 'all', so the log is read once.
     """
     sketches = (
         revisions.where(NAMES_A_CELL)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from debtlens.operators.formulas import analysis_keys
 
-# The functions below travel to the executors as code, so those need not have this package installed.
+# The functions below travel to the executors as code, so those need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 

@@ -8,7 +8,7 @@ from debtlens.operators.formulas import derive
 
 FC_MEASURES = ("disbursement", "principal", "interest", "stock", "pv")
 
-# Principal due at `age` on a loan of 100: by its profile, else in equal parts after the grace period.
+# Principal due at `age` on a loan of 100: by its profile, else in equal parts once grace is over.
 _UNIT_PRINCIPAL = f"""CASE
     WHEN profile_name IS NOT NULL THEN nvl({finite("get(pct_by_age, age)")}, 0)
     WHEN age > grace AND age <= maturity THEN 100 / (maturity - grace)

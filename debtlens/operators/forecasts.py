@@ -25,7 +25,11 @@ def extrapolation_backtest(packed: DataFrame, held_back: int = 3) -> DataFrame:
         materialize(cases, "backtest-cases"),
         keys=["series_code", "years_ahead"],
         value="abs(error)",
-        aggregates=["count(*) case_count", "avg(error) mean_error", "avg(abs(error)) mean_abs_error"],
+        aggregates={
+            "case_count": "count(*)",
+            "mean_error": "avg(error)",
+            "mean_abs_error": "avg(abs(error))",
+        },
     ).withColumnRenamed("median", "median_abs_error")
 
 
@@ -44,13 +48,19 @@ def forecast_errors(growth: DataFrame) -> DataFrame:
     )
     projections = growth.where("fiscal_year >= projection_year")
     cases = balanced_join(projections, outturns, key, spread_by="entity_id").selectExpr(
-        "economy_id", "fiscal_year - projection_year AS years_ahead", "real_growth - outturn AS error"
+        "economy_id",
+        "fiscal_year - projection_year AS years_ahead",
+        "real_growth - outturn AS error",
     )
     return summarize_with_median(
         materialize(cases, "forecast-cases"),
         keys=["economy_id", "years_ahead"],
         value="error",
-        aggregates=["count(*) case_count", "avg(error) mean_error", "sqrt(avg(error * error)) rmse"],
+        aggregates={
+            "case_count": "count(*)",
+            "mean_error": "avg(error)",
+            "rmse": "sqrt(avg(error * error))",
+        },
     ).selectExpr("* EXCEPT (median, rmse)", "median AS median_error", "rmse")
 
 

@@ -34,6 +34,10 @@ _NAME = re.compile(r"(?<![\w.])[a-z_]\w*\b(?!\()", re.IGNORECASE)
 _NOT_A_SERIES = re.compile(r"'[^']*'|\b(?:as|over)\s+\w+")
 _LAMBDA_PARAMETERS = re.compile(r"(\w+|\([\w\s,]+\))\s*->")
 
+# More finished columns than this travel on as one struct, which each later step copies whole
+# instead of field by field.
+_MAX_IDLE_COLUMNS = 24
+
 
 class FormulaError(ValueError):
     """A definition is malformed, or uses a series that does not exist at that point."""
@@ -69,29 +73,41 @@ def derive(
     formulas: Formulas,
     within: Sequence[str] = (),
     along: str = "fiscal_year",
+    select: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Append one column per formula.
+    """Append one column per formula, and return all columns or only those in `select`.
 
     A series is the rows of one analysis that agree in the columns `within`, ordered by `along`.
     All windows share that partitioning, so they cost at most one shuffle between them.
     """
-    expressions = _as_sql(formulas)
-    _check_names(expressions, table.columns)
-    series = ", ".join([*analysis_keys(table), *within])
-
+    pending, columns = _as_sql(formulas), table.columns
+    select = select or [*columns, *formulas]
+    _check_names(pending, columns, select)
+    series = [*analysis_keys(table), *within]
+    places = {name.lower(): f"`{name}`" for name in select}
+    for step, names in enumerate(_batches(pending)):
+        needed = names_used([*pending.values(), *series, along, "is_history"])
+        idle = [c for c in columns if c.lower() in places and c.lower() not in needed]
+        if len(idle) > _MAX_IDLE_COLUMNS:
+            table = table.selectExpr("*", f"struct(`{'`, `'.join(idle)}`) AS _idle_{step}")
+            places |= {column.lower(): f"_idle_{step}.`{column}`" for column in idle}
+            table, columns = table.drop(*idle), [c for c in columns if c not in idle]
+        table = _append(table, {name: pending.pop(name) for name in names}, series, along)
+        columns = [*columns, *names]
+    return table.selectExpr(*(f"{places[name.lower()]} AS `{name}`" for name in select))
+
+
+def _append(table: DataFrame, batch: dict[str, str], series: list[str], along: str) -> DataFrame:
     def window(match: re.Match) -> str:
-        period = ", is_history" if match[1] else ""
-        return f"OVER (PARTITION BY {series}{period} ORDER BY {along} {_FRAMES[match[2].lower()]})"
+        keys = ", ".join([*series, "is_history"] if match[1] else series)
+        return f"OVER (PARTITION BY {keys} ORDER BY {along} {_FRAMES[match[2].lower()]})"
 
-    for names in _batches(expressions):
-        columns = [f"({_NAMED_WINDOW.sub(window, expressions[n])}) AS `{n}`" for n in names]
-        try:
-            table = table.selectExpr("*", *columns)
-        except AnalysisException as error:
-            problem = error.getMessage().strip().splitlines()[0]
-            raise FormulaError(f"Cannot compute {', '.join(names)}: {problem}") from error
-    steps = [name for name in expressions if name not in formulas]
-    return table.drop(*steps) if steps else table
+    columns = [f"({_NAMED_WINDOW.sub(window, sql)}) AS `{name}`" for name, sql in batch.items()]
+    try:
+        return table.selectExpr("*", *columns)
+    except AnalysisException as error:
+        problem = error.getMessage().strip().splitlines()[0]
+        raise FormulaError(f"Cannot compute {', '.join(batch)}: {problem}") from error
 
 
 def _as_sql(formulas: Formulas) -> dict[str, str]:
@@ -108,9 +124,11 @@ def _as_sql(formulas: Formulas) -> dict[str, str]:
     return expressions
 
 
-def _check_names(expressions: dict[str, str], columns: list[str]) -> None:
+def _check_names(expressions: dict[str, str], columns: list[str], select: Sequence[str]) -> None:
     existing = {column.lower() for column in columns}
     pending = {name.lower() for name in expressions}
+    if unknown := {name.lower() for name in select} - existing - pending:
+        raise FormulaError(f"Unknown series: {', '.join(sorted(unknown))}")
     for name, expression in expressions.items():
         if not _NAME.fullmatch(name):
             raise FormulaError(f"{name!r} is not a valid series name")

@@ -1,34 +1,33 @@
 """The audit trail of every cell: its revisions in order, each with the time it was in force.
 
 Numbering revisions takes a sort, and a cell that a machine keeps resending may hold a large share
-of the whole log. Such a cell is cut into consecutive slices that are sorted apart and then linked.
+of the whole log. Such a hot cell is cut into consecutive slices that are sorted apart, then linked.
 """
 
-from collections import defaultdict
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import finite
 from debtlens.operators.cells import CELL_KEY, NAMES_A_CELL
+from debtlens.operators.joins import balanced_join
+from debtlens.session import materialize
 
-PROBES = 4096
-PROBES_PER_SLICE = 8
+HOT_CELL_ROWS = 20_000
 
+_PROBES_PER_HOT_CELL = 10
 _CELL = ", ".join(CELL_KEY)
-_ORDER = "struct(unix_micros(reported_at) AS time, revision_id AS id)"
-_CUTS_SCHEMA = """entity_id BIGINT, series_code STRING, fiscal_year INT,
-    cuts ARRAY<STRUCT<time: BIGINT, id: BIGINT>>"""
 
 
-def cell_history(revisions: DataFrame, probes: int = PROBES) -> DataFrame:
+def cell_history(revisions: DataFrame, hot_cell_rows: int = HOT_CELL_ROWS) -> DataFrame:
     """One row per distinct revision, with its version number, change and period of validity."""
     log = revisions.where(NAMES_A_CELL).withColumn("amount", F.expr(finite("amount")))
-    cuts = _cuts_of_hot_cells(log, probes)
-    ordinary = log if cuts is None else log.join(cuts, list(CELL_KEY), "left_anti")
-    versions = _number(ordinary.repartition(*CELL_KEY).distinct(), _CELL)
-    if cuts is not None:
-        versions = versions.unionByName(_number_in_slices(log, cuts))
+    hot = _hot_cells(log, hot_cell_rows)
+    if hot.isEmpty():
+        versions = _number_whole(log)
+    else:
+        ordinary = _number_whole(balanced_join(log, hot, CELL_KEY, "revision_id", "left_anti"))
+        sliced = _number_in_slices(balanced_join(log, hot, CELL_KEY, "revision_id", "left_semi"))
+        versions = ordinary.unionByName(sliced)
     return versions.selectExpr(
         "revision_id",
         *CELL_KEY,
@@ -41,22 +40,15 @@ def cell_history(revisions: DataFrame, probes: int = PROBES) -> DataFrame:
     )
 
 
-def _cuts_of_hot_cells(log: DataFrame, probes: int) -> DataFrame | None:
-    """Where to cut the cells that many random probes hit; None if there are no such cells.
+def _hot_cells(log: DataFrame, rows: int) -> DataFrame:
+    """The cells with about `rows` rows or more.
 
-    As in a range partitioner, the probes decide only where rows are sorted, never what comes out.
-    There are at most `probes / PROBES_PER_SLICE` cuts, whatever the size of the log.
+    Random probes find them without a shuffle of the log. They decide only by which of two exact
+    ways a cell is numbered, and are stored so that a retried task sees the same choice.
     """
-    hits = defaultdict(list)
-    probed = log.selectExpr(*CELL_KEY, _ORDER).orderBy(F.rand(0)).limit(probes)
-    for *cell, position in probed.collect():
-        hits[tuple(cell)].append(tuple(position))
-    hot = [
-        (*cell, sorted(positions)[PROBES_PER_SLICE::PROBES_PER_SLICE])
-        for cell, positions in hits.items()
-        if len(positions) > PROBES_PER_SLICE
-    ]
-    return log.sparkSession.createDataFrame(hot, _CUTS_SCHEMA).hint("broadcast") if hot else None
+    share = min(_PROBES_PER_HOT_CELL / rows, 1.0)
+    hits = log.select(*CELL_KEY).sample(share, seed=0).groupBy(*CELL_KEY).count()
+    return materialize(hits.where(f"count >= {share * rows}").drop("count"), "hot-cells")
 
 
 def _number(revisions: DataFrame, within: str) -> DataFrame:
@@ -69,13 +61,14 @@ def _number(revisions: DataFrame, within: str) -> DataFrame:
     )
 
 
-def _number_in_slices(log: DataFrame, cuts: DataFrame) -> DataFrame:
-    sliced = (
-        log.join(cuts, list(CELL_KEY))
-        .selectExpr("* EXCEPT (cuts)", f"size(filter(cuts, cut -> cut <= {_ORDER})) AS slice")
-        .distinct()
-    )
-    in_order = f"PARTITION BY {_CELL} ORDER BY slice"
+def _number_whole(log: DataFrame) -> DataFrame:
+    return _number(log.repartition(*CELL_KEY).distinct(), _CELL)
+
+
+def _number_in_slices(log: DataFrame) -> DataFrame:
+    ranges = log.distinct().repartitionByRange(*CELL_KEY, "reported_at", "revision_id")
+    sliced = materialize(ranges.withColumn("slice", F.spark_partition_id()), "hot-revisions")
+    in_order = f"OVER (PARTITION BY {_CELL} ORDER BY slice)"
     links = (
         sliced.groupBy(*CELL_KEY, "slice")
         .agg(
@@ -86,16 +79,15 @@ def _number_in_slices(log: DataFrame, cuts: DataFrame) -> DataFrame:
         .selectExpr(
             *CELL_KEY,
             "slice",
-            f"sum(versions) OVER ({in_order}) - versions AS versions_before",
-            f"lag(closes_with) OVER ({in_order}) AS slice_opens_with",
-            f"lead(opens_at) OVER ({in_order}) AS slice_closes_at",
+            f"sum(versions) {in_order} - versions AS versions_before",
+            f"lag(closes_with) {in_order} AS opens_with",
+            f"lead(opens_at) {in_order} AS closes_at",
         )
     )
-    # A cell has one slice more than it has cuts, so the links are bounded as the cuts are.
-    linked = _number(sliced, f"{_CELL}, slice").join(links.hint("broadcast"), [*CELL_KEY, "slice"])
+    linked = _number(sliced, f"{_CELL}, slice").join(links, [*CELL_KEY, "slice"])
     return linked.selectExpr(
         *log.columns,
         "versions_before + version_no AS version_no",
-        "IF(version_no = 1, slice_opens_with, amount_before) AS amount_before",
-        "nvl(valid_to, slice_closes_at) AS valid_to",
+        "IF(version_no = 1, opens_with, amount_before) AS amount_before",
+        "nvl(valid_to, closes_at) AS valid_to",
     )

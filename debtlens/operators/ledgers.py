@@ -70,18 +70,27 @@ def loans(
 
 def annual_disbursements(loans: DataFrame) -> DataFrame:
     """One row per loan and year with a counting line, and the amount drawn up to then."""
-    years = loans.selectExpr("entity_id", "instrument", "currency", "inline(drawings)")
-    years = years.select("entity_id", "instrument", "fiscal_year", "currency", "amount", "line_count")
-    return derive(years, {"cumulative": "sum(amount) OVER to_date"}, within=["instrument"])
+    key = ("entity_id", "instrument")
+    years = loans.selectExpr(*key, "currency", "inline(drawings)")
+    years = derive(years, {"cumulative": "sum(amount) OVER to_date"}, within=["instrument"])
+    return years.select(*key, "fiscal_year", "currency", "amount", "line_count", "cumulative")
 
 
-def rejected_tranches(disbursements: DataFrame, settings: DataFrame, terms: DataFrame) -> DataFrame:
-    """The tranches that no schedule uses, whole and once each, with the `reason`."""
-    usable = terms.groupBy("entity_id").agg(F.expr("collect_list(instrument) AS usable"))
+def rejected_tranches(
+    disbursements: DataFrame, settings: DataFrame, instruments: DataFrame, unusable: DataFrame
+) -> DataFrame:
+    """The tranches that no schedule uses, whole and once each, with the `reason`.
+
+    `unusable` pairs entities with the listed instruments whose terms fail for them.
+    """
+    barred = unusable.groupBy("entity_id").agg(F.expr("collect_list(instrument) AS barred"))
     entities = settings.select("entity_id", "projection_year", "last_year")
-    entities = entities.join(usable, "entity_id", "left")
+    entities = entities.join(barred, "entity_id", "left")
+    listed = lookup(instruments.selectExpr("instrument", "true AS is_listed"))
     lines = balanced_join(disbursements, entities, ["entity_id"], "tranche_id", "left")
-    rejected = _rejected(lines, "array_contains(usable, instrument)", IN_PROJECTION)
+    lines = lines.join(listed, "instrument", "left")
+    usable = "is_listed AND array_contains(barred, instrument) IS NOT TRUE"
+    rejected = _rejected(lines, usable, IN_PROJECTION)
     return rejected.select(*disbursements.columns, "reason").distinct()
 
 

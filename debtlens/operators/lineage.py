@@ -39,7 +39,7 @@ def analysis_lineage(params: DataFrame) -> DataFrame:
 
 
 def _jump(pointers: DataFrame) -> DataFrame:
-    onward = pointers.selectExpr("entity_id AS ancestor", "struct(ancestor, depth, at_root) AS next")
+    onward = pointers.selectExpr("entity_id AS ancestor", "struct(*) AS next")
     jumped = (
         pointers.where("NOT at_root")
         .join(onward, "ancestor")
@@ -51,5 +51,5 @@ def _jump(pointers: DataFrame) -> DataFrame:
 def _save(pointers: DataFrame) -> tuple[DataFrame, int]:
     """The stored pointers, and how many of them have not reached a root."""
     progress = Observation()
-    stored = materialize(pointers.observe(progress, F.expr("count_if(NOT at_root) AS n")), "lineage")
-    return stored, progress.get["n"]
+    counted = pointers.observe(progress, F.expr("count_if(NOT at_root) AS unsettled"))
+    return materialize(counted, "lineage"), progress.get["unsettled"]

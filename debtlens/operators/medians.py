@@ -1,6 +1,6 @@
 """Exact medians of groups that are too large to sort in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,26 +15,27 @@ def summarize_with_median(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    aggregates: Sequence[str] = (),
+    aggregates: Mapping[str, str],
     accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
-    """Per group, some SQL `aggregates` and the exact `median` of `value`. Neither key nor value is null.
+    """Per group, some named SQL `aggregates` and the exact `median` of `value`.
 
     A quantile sketch, whose rank error is at most 1 / `accuracy`, first brackets the middle of each
     group. Clamping all values into that bracket leaves the median as it is, and leaves only about
-    6 / `accuracy` of the group as distinct values to put in order. `rows` is read twice.
+    6 / `accuracy` of the group as distinct values to put in order. `rows` is read twice, and must
+    have no nulls in keys or value.
     """
     margin = 2 / accuracy
     bracket = f"percentile_approx({value}, array({0.5 - margin}, {0.5 + margin}), {accuracy})"
-    summary = rows.groupBy(*keys).agg(
-        F.expr("count(*) AS _size"), F.expr(f"{bracket} AS _bracket"), *map(F.expr, aggregates)
-    )
+    aggregates = {**aggregates, "_size": "count(*)", "_bracket": bracket}
+    summary = rows.groupBy(*keys).agg(*(F.expr(sql).alias(n) for n, sql in aggregates.items()))
     summary = materialize(summary, "median-brackets")
+    clamped = f"least(greatest({value}, _bracket[0]), _bracket[1])"
     rank = f"sum(count) OVER (PARTITION BY {', '.join(keys)} ORDER BY _value)"
     lower, upper = (f"min(IF(2 * _rank {side} _size, _value, NULL))" for side in (">=", ">"))
     medians = (
         balanced_join(rows, summary.select(*keys, "_size", "_bracket"), keys, spread_by="*")
-        .groupBy(*keys, "_size", F.expr(f"least(greatest({value}, _bracket[0]), _bracket[1]) _value"))
+        .groupBy(*keys, "_size", F.expr(f"{clamped} AS _value"))
         .count()
         .selectExpr("*", f"{rank} AS _rank")
         .groupBy(*keys)

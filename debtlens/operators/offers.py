@@ -63,7 +63,7 @@ def value_offers(valid: DataFrame) -> DataFrame:
 
 def effective_rates(valid: DataFrame) -> DataFrame:
     """Add the all-in yearly cost, fee included, and how far the fee lifts it above the rate."""
-    cost = f"IF(fee_pct > 0, greatest({yearly_yield('payments', '100 - fee_pct')}, 0), rate)"
+    cost = f"greatest({yearly_yield('payments', '100 - fee_pct')}, 0)"
     return (
         valid.selectExpr("*", f"IF(fee_pct > 0, {_PAYMENTS}, NULL) AS payments")
         .selectExpr("*", f"IF(payments IS NULL, rate, {cost}) AS effective_rate")
@@ -82,16 +82,15 @@ def best_offers(valued: DataFrame, places: int = 3) -> DataFrame:
     place = f"""row_number() OVER (PARTITION BY entity_id, draw_year
         ORDER BY {six_decimals("grant_element")} DESC, amount DESC, offer_id)"""
     counts = candidates.groupBy(*key).agg(F.expr("count(*) AS candidate_count"))
-    return (
-        candidates.selectExpr(*key, f"{place} AS place", "offer_id", "lender", "amount", "grant_element")
-        .where(f"place <= {places}")
-        .join(counts, key)
-    )
+    shown = ("offer_id", "lender", "amount", "grant_element")
+    ranked = candidates.selectExpr(*key, f"{place} AS place", *shown)
+    return ranked.where(f"place <= {places}").join(counts, key)
 
 
 def signed_service(valid: DataFrame) -> DataFrame:
-    """Flows and balances of signed loans by entity, lender and year, up to the end of the horizon."""
+    """Flows and balances of signed loans by entity, lender and year, within the horizon."""
     repaid = f"{_owed('age - 1')} - {_owed('age')}"
+    charged = f"rate / 100 * {_owed('age - 1')}"
     return (
         valid.where("is_signed")
         .selectExpr("*", "nvl(nullif(lower(trim(lender)), ''), 'unknown') AS lender_key")
@@ -101,7 +100,7 @@ def signed_service(valid: DataFrame) -> DataFrame:
             F.expr("count(*) AS loan_count"),
             F.expr("sum(IF(age = 0, amount, 0)) AS disbursement"),
             F.expr(f"sum(IF(age = 0, 0, amount / 100 * ({repaid}))) AS principal"),
-            F.expr(f"sum(IF(age = 0, 0, amount / 100 * rate / 100 * {_owed('age - 1')})) AS interest"),
+            F.expr(f"sum(IF(age = 0, 0, amount / 100 * {charged})) AS interest"),
             F.expr(f"sum(amount / 100 * {_owed('age')}) AS stock"),
         )
     )

@@ -5,7 +5,7 @@ values however many raw rows stood behind them. Series travel packed, as maps fr
 and are spread over years only after the last shuffle and join.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +25,20 @@ _IS_HISTORY = "fiscal_year < projection_year AS is_history"
 
 def pack_series(values: DataFrame, series: str = "series_code") -> DataFrame:
     """One row per entity and series; `amounts` maps its years, in order, to their values."""
+    amounts = "map_from_entries(sort_array(collect_list(struct(fiscal_year, amount))))"
     # Later joins imply the filter on entity_id for only some readers of these rows. Stating it for
     # all keeps their plans identical, so that Spark scans and shuffles once for all of them.
     return (
         values.where(f"entity_id IS NOT NULL AND amount IS NOT NULL AND {PLAUSIBLE_YEAR}")
         .repartition("entity_id", series)
         .groupBy("entity_id", series)
-        .agg(F.expr("map_from_entries(sort_array(collect_list(struct(fiscal_year, amount)))) amounts"))
+        .agg(F.expr(f"{amounts} AS amounts"))
     )
 
 
-def horizon_series(values: DataFrame, settings: DataFrame, series: str = "series_code") -> DataFrame:
+def horizon_series(
+    values: DataFrame, settings: DataFrame, series: str = "series_code"
+) -> DataFrame:
     """Like `pack_series`, with the settings, cut to the horizon and without empty series."""
     return (
         attach_settings(pack_series(values, series), settings)
@@ -67,8 +70,9 @@ def pack_entities(values: DataFrame, settings: DataFrame, codes: Sequence[str])
         .agg(F.expr("map_from_entries(collect_list(struct(series_code, amounts))) AS series"))
     )
     maps = {code: f"series[{literal(code)}]" for code in codes}
-    maps |= {code: _cut_to_horizon(maps[code]) for code in FX_CODES if code in codes}
-    trends = (f"{Extension(code).trend(code)} AS {code}_trend" for code in FX_CODES if code in codes)
+    extended = [code for code in FX_CODES if code in codes]
+    maps |= {code: _cut_to_horizon(maps[code]) for code in extended}
+    trends = (f"{Extension(code).trend(code)} AS {code}_trend" for code in extended)
     return (
         _join_packed(settings, series)
         .selectExpr("entity_id", *SETTINGS, *(f"{sql} AS `{code}`" for code, sql in maps.items()))
@@ -77,43 +81,41 @@ def pack_entities(values: DataFrame, settings: DataFrame, codes: Sequence[str])
 
 
 def yearly_value(code: str) -> str:
-    """A series of `pack_entities` in `fiscal_year`. Exchange rates run to the end of the horizon."""
+    """A series of `pack_entities` in `fiscal_year`. Exchange rates are extended by their trend."""
     reported = f"`{code}`[fiscal_year]"
     return Extension(reported).value(f"{code}_trend") if code in FX_CODES else reported
 
 
 def spread_entities(
-    entities: DataFrame,
-    codes: Sequence[str],
-    projected: DataFrame | None = None,
-    variants: Variants = (),
+    entities: DataFrame, series: Mapping[str, str], variants: Variants = ()
 ) -> DataFrame:
-    """Spread the result of `pack_entities` into a panel, once per variant if there are any.
+    """Spread one row per entity into a panel, once per variant if there are any.
 
-    `projected` has further series by analysis and year. They are missing in past years, and 0 in
-    projected years for which they have no value.
+    `series` maps each column of the panel to its value in `fiscal_year`, such as a `yearly_value`.
     """
-    columns = ["fiscal_year AS fiscal_year", _IS_HISTORY]
-    columns += [f"{yearly_value(code)} AS `{code}`" for code in codes]
-    kept = [f"`{column}`" for column in entities.columns if column not in codes]
-    if projected is not None:
-        keys = (*analysis_keys(projected), "fiscal_year")
-        added = [f"`{column}`" for column in projected.columns if column not in keys]
-        slot = "variant * 10000 + fiscal_year" if "variant" in keys else "fiscal_year"
-        by_slot = f"map_from_entries(collect_list(struct({slot}, struct({', '.join(added)}))))"
-        packed = projected.groupBy("entity_id").agg(F.expr(f"{by_slot} AS _projected"))
-        entities = _join_packed(entities, packed)
-        columns.append(f"_projected[{slot}] AS _year")
-    # Looked up inside `transform`: as a plain select, this many lookups compile into one method that
-    # is too long for the JVM to optimize.
-    years = f"transform(sequence(first_year, last_year), fiscal_year -> struct({', '.join(columns)}))"
+    kept = ["entity_id", *SETTINGS]
     if variants:
         entities, kept = number_variants(entities, variants), [*kept, "variant"]
-    panel = apply_variants(entities.selectExpr(*kept, f"inline({years})"), variants)
-    if projected is None:
-        return panel
-    filled = (f"IF(is_history, NULL, nvl(_year.{column}, 0)) AS {column}" for column in added)
-    return panel.selectExpr("* EXCEPT (_year)", *filled)
+    # Values are looked up inside `transform`. In a plain select, dozens of lookups would compile
+    # into one method that is too long for the JVM to optimize.
+    values = "".join(f", {value} AS `{name}`" for name, value in series.items())
+    year = f"struct(fiscal_year AS fiscal_year, {_IS_HISTORY}{values})"
+    years = f"inline(transform(sequence(first_year, last_year), fiscal_year -> {year}))"
+    return apply_variants(entities.selectExpr(*kept, years), variants)
+
+
+def attach_years(entities: DataFrame, block: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """Give each entity its rows of `block`, which has one per analysis and year, packed as `name`.
+
+    Also returns the expression for the struct of the block's series in `fiscal_year`. Joining on
+    the entity alone leaves both sides where they are; on entity and year it would shuffle both.
+    """
+    keys = (*analysis_keys(block), "fiscal_year")
+    values = ", ".join(f"`{column}`" for column in block.columns if column not in keys)
+    slot = "variant * 10000 + fiscal_year" if "variant" in keys else "fiscal_year"
+    by_slot = f"map_from_entries(collect_list(struct({slot}, struct({values}))))"
+    packed = block.groupBy("entity_id").agg(F.expr(f"{by_slot} AS {name}"))
+    return _join_packed(entities, packed), f"{name}[{slot}]"
 
 
 def merge_series(panel: DataFrame, block: DataFrame) -> DataFrame:

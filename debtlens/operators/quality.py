@@ -23,8 +23,8 @@ def broken_rules(excesses: DataFrame, margin: float = 0.0500005) -> DataFrame:
     """From a panel with a column per rule, the excesses that rounded inputs cannot explain."""
     rules = [column for column in excesses.columns if column not in PANEL_KEY]
     pairs = ", ".join(f"{literal(rule)}, {rule}" for rule in rules)
-    stacked = excesses.selectExpr(*PANEL_KEY, f"stack({len(rules)}, {pairs}) AS (rule_name, excess)")
-    return stacked.where(f"excess > {margin}")
+    stacked = f"stack({len(rules)}, {pairs}) AS (rule_name, excess)"
+    return excesses.selectExpr(*PANEL_KEY, stacked).where(f"excess > {margin}")
 
 
 def unit_errors(observed: DataFrame, factor: float = 200) -> DataFrame:
@@ -41,9 +41,11 @@ def unit_errors(observed: DataFrame, factor: float = 200) -> DataFrame:
         derive(observed, neighbours, within=["series_code"])
         .where(f"abs(amount) >= {factor} * least({sizes})")  # Spares nearly all rows the median.
         .selectExpr(*CELL_KEY, "amount", f"sort_array(array_compact(array({sizes}))) AS nearby")
-        .selectExpr("* EXCEPT (nearby)", f"{typical} AS typical", "size(nearby) AS neighbour_count")
         .selectExpr(
-            *CELL_KEY, "amount", "typical", "try_divide(abs(amount), typical) ratio", "neighbour_count"
+            "* EXCEPT (nearby)",
+            f"{typical} AS typical",
+            "try_divide(abs(amount), typical) AS ratio",
+            "size(nearby) AS neighbour_count",
         )
         .where(f"neighbour_count >= 2 AND {six_decimals('ratio')} > {factor}")
     )

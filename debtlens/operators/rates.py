@@ -64,6 +64,6 @@ def rate_curve(quoted: DataFrame) -> DataFrame:
 
 
 def compound(curve: DataFrame) -> DataFrame:
-    """Add `index_value`: the product of 1 + rate over a curve's years so far, from its first rate."""
+    """Add `index_value`: the product of 1 + rate over those years so far that have a rate."""
     to_date = Window.partitionBy("entity_id", "instrument").orderBy("fiscal_year")
     return curve.withColumn("index_value", F.product(F.expr("1 + rate / 100")).over(to_date))

@@ -55,7 +55,7 @@ def fill_gaps(dense: DataFrame) -> DataFrame:
 
 
 def extrapolate(packed: DataFrame, rules: Mapping[str, Extension]) -> DataFrame:
-    """Every row of `horizon_series` over its whole horizon, once per named extension of `amount`."""
+    """Each row of `horizon_series` over its horizon, once per named extension of `amount`."""
     trends = (f"{rule.trend('amounts')} AS trend_{n}" for n, rule in enumerate(rules.values()))
     outcomes = ", ".join(
         f"""{literal(name)}, {rule.value(f"trend_{n}")},

@@ -1,14 +1,12 @@
 """The whole analysis as one job that can be stopped and resumed."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.indicators import INDICATORS, outputs
-from debtlens.operators import fc_debt, lc_debt
-from debtlens.operators.book import NEW_DEBT_SERIES, debt_book
+from debtlens.operators.book import NEW_DEBT_SERIES
 from debtlens.operators.panel import round_amounts
-from debtlens.operators.variants import Variants
 from debtlens.plans import quarantine
 from debtlens.plans.model import INPUT_SERIES, DebtModel
 from debtlens.plans.submissions import inputs_from_sheets, validate_sheets
@@ -18,7 +16,13 @@ from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import Inputs, table_path
 
 _LEDGERS = ("series_cells", "disbursements", "old_service")
-_PARAMETERS = ("entity_params", "rate_quotes", "instruments", "repayment_profiles", "series_catalog")
+_PARAMETERS = (
+    "entity_params",
+    "rate_quotes",
+    "instruments",
+    "repayment_profiles",
+    "series_catalog",
+)
 
 PANEL_SERIES = (*INPUT_SERIES, *NEW_DEBT_SERIES, *outputs(INDICATORS))
 
@@ -60,13 +64,16 @@ def publish_analysis(inputs: Inputs, output: str, run_id: str) -> DataFrame:
     """Publish `panel`, the `stages` that lead to it and the `quarantine` reports under `output`."""
     model = DebtModel(inputs)
 
-    def stage(name: str, build) -> DataFrame:
+    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         return ResultTable(inputs.spark, f"{output}/{name}").publish_once(build, run_id)
 
     def analyse() -> DataFrame:
-        entities = stage("stages/entities", lambda: model.entities(INPUT_SERIES))
-        book = stage("stages/book", lambda: _book(model.loans, entities))
-        staged = _StagedModel(inputs, entities, book)
+        entities, loans = run_together(
+            inputs.spark,
+            lambda: stage("stages/entities", lambda: model.entities(INPUT_SERIES)),
+            lambda: stage("stages/loans", lambda: model.loans),
+        )
+        staged = _StagedModel(inputs, entities, loans)
         return stage("panel", lambda: round_amounts(staged.series(*PANEL_SERIES)))
 
     reports = quarantine.report_steps(model, output, *_REPORTS, run_id=run_id)
@@ -78,20 +85,13 @@ def _fingerprint(inputs: Inputs, figures: Sequence[str]) -> str:
     return files.fingerprint(inputs.spark, paths)
 
 
-def _book(loans: DataFrame, exchange_rates: DataFrame) -> DataFrame:
-    return debt_book(fc_debt.fc_schedule(loans), lc_debt.lc_schedule(loans, exchange_rates))
-
-
 class _StagedModel(DebtModel):
-    """The model with its input series and its book taken from finished stages."""
+    """The model with the log and the ledgers already reduced, by stages that have finished."""
 
-    def __init__(self, inputs: Inputs, entities: DataFrame, book: DataFrame):
+    def __init__(self, inputs: Inputs, entities: DataFrame, loans: DataFrame):
         super().__init__(inputs)
         self._entities = entities
-        self._book = book
+        self.loans = loans.repartition("entity_id")
 
     def entities(self, series: Sequence[str]) -> DataFrame:
-        return self._entities.drop(*(name for name in INPUT_SERIES if name not in series))
-
-    def flows(self, entities: DataFrame, variants: Variants) -> DataFrame:
-        return self._book
+        return self._entities

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 
 from debtlens.functions.scalar import literal, one_of
+from debtlens.functions.series import zero_in_projection
 from debtlens.operators import fc_debt, lc_debt
 from debtlens.operators.book import yearly_sums
-from debtlens.operators.panel import PANEL_KEY, spread_entities
+from debtlens.operators.panel import PANEL_KEY, attach_years, spread_entities
 from debtlens.plans.model import DebtModel
 
 # What can be asked of an instrument in foreign currency, and of one in local currency.
@@ -25,8 +26,8 @@ def instrument_series(model: DebtModel, **series: tuple[str, str]) -> DataFrame:
                 f"{', '.join(FC_COLUMNS)}; local currency schedules have {', '.join(LC_COLUMNS)}"
             )
     inputs, chosen = model.inputs, one_of("instrument", (code for code, _ in series.values()))
-    tables = {name: getattr(inputs, name).where(chosen) for name in ("disbursements", "rate_quotes")}
-    loans = DebtModel(inputs.replace(**tables)).loans
+    tranches, quotes = inputs.disbursements.where(chosen), inputs.rate_quotes.where(chosen)
+    loans = DebtModel(inputs.replace(disbursements=tranches, rate_quotes=quotes)).loans
     foreign = fc_debt.fc_schedule(loans).select(*PANEL_KEY, "instrument", *FC_COLUMNS)
     local = lc_debt.lc_schedule(loans, model.exchange_rates)
     local = local.select(*PANEL_KEY, "instrument", *LC_COLUMNS)
@@ -35,4 +36,6 @@ def instrument_series(model: DebtModel, **series: tuple[str, str]) -> DataFrame:
         for name, (code, measure) in series.items()
     }
     sums = yearly_sums(foreign.unionByName(local, allowMissingColumns=True), picks)
-    return spread_entities(model.settings, [], sums).select(*PANEL_KEY, *series)
+    entities, year = attach_years(model.settings, sums, "schedules")
+    values = {name: zero_in_projection(f"{year}.`{name}`") for name in series}
+    return spread_entities(entities, values).select(*PANEL_KEY, *series)

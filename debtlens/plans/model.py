@@ -12,13 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.codes import FX_CODES, RESIDUAL_BILL, SERIES_CODES
 from debtlens.functions.scalar import literal, one_of
+from debtlens.functions.series import zero_in_projection
 from debtlens.indicators import INDICATORS
 from debtlens.operators import fc_debt, lc_debt, ledgers, old_debt, rates, terms
-from debtlens.operators.book import NEW_DEBT_SERIES, debt_book, yearly_sums
-from debtlens.operators.cells import CELL_KEY, IS_ANNUAL_SERIES, current_cells, observations, of_series
+from debtlens.operators.book import NEW_DEBT_SERIES, debt_book, new_debt_sums
+from debtlens.operators.cells import (
+    CELL_KEY,
+    IS_ANNUAL_SERIES,
+    current_cells,
+    observations,
+    of_series,
+)
 from debtlens.operators.formulas import Formulas, analysis_keys, derive, names_used, needed_for
 from debtlens.operators.old_debt import OLD_DEBT_SERIES
-from debtlens.operators.panel import pack_entities, spread_entities
+from debtlens.operators.panel import attach_years, pack_entities, spread_entities, yearly_value
 from debtlens.operators.settings import usable_settings
 from debtlens.operators.variants import Variants, spread_variants
 from debtlens.sources.tables import Inputs
@@ -127,26 +134,30 @@ class DebtModel:
         """One row per entity with its settings and some input series, packed."""
         return pack_entities(self.values(series), self.settings, series)
 
-    def flows(self, entities: DataFrame, variants: Variants) -> DataFrame:
-        """Rows that sum to the same as `book`, at the exchange rates of `entities`."""
-        loans = spread_variants(self.loans, variants)
-        return debt_book(fc_debt.fc_schedule(loans), lc_debt.lc_vintages(loans, entities, variants))
-
     def panel(
-        self, series: Sequence[str], new_debt: Iterable[str] = (), variants: Variants = ()
+        self, series: Sequence[str], new_debt: Sequence[str] = (), variants: Variants = ()
     ) -> DataFrame:
-        """The panel of some input series and some `NEW_DEBT_SERIES`, with the settings."""
-        sums = {name: NEW_DEBT_SERIES[name] for name in new_debt}
-        series = list(dict.fromkeys([*series, *(FX_CODES if sums else ())]))
-        entities = self.entities(series)
-        borrowing = yearly_sums(self.flows(entities, variants), sums) if sums else None
-        panel = spread_entities(entities, series, borrowing, variants)
-        service = [name for name in series if name in OLD_DEBT_SERIES]
-        return panel.fillna(0.0, service) if service else panel
+        """The panel of some input series and some `NEW_DEBT_SERIES`, with the settings.
+
+        Service on existing loans is 0 where none is due. Sums of new debt are missing in past
+        years, and 0 in projected years without any.
+        """
+        entities = self.entities(list(dict.fromkeys([*series, *(FX_CODES if new_debt else ())])))
+        values = {name: yearly_value(name) for name in series}
+        values |= {name: f"nvl({values[name]}, 0)" for name in series if name in OLD_DEBT_SERIES}
+        if not new_debt:
+            return spread_entities(entities, values, variants)
+        loans = spread_variants(self.loans, variants)
+        book = debt_book(fc_debt.fc_schedule(loans), lc_debt.lc_vintages(loans, entities, variants))
+        sums, places = new_debt_sums(book, new_debt)
+        entities, values["_sums"] = attach_years(entities, sums, "borrowing")
+        columns = (f"{zero_in_projection(f'_sums.{place}')} AS {n}" for n, place in places.items())
+        return spread_entities(entities, values, variants).selectExpr("* EXCEPT (_sums)", *columns)
 
     def panel_for(self, expressions: Iterable[str], variants: Variants = ()) -> DataFrame:
         """The panel of just the inputs and sums of new debt that some expressions use."""
-        used = names_used([*expressions, *(sql for variant in variants for sql in variant.values())])
+        changes = (sql for variant in variants for sql in variant.values())
+        used = names_used([*expressions, *changes])
         series = [name for name in INPUT_SERIES if name.lower() in used]
         return self.panel(series, [name for name in NEW_DEBT_SERIES if name in used], variants)
 
@@ -159,8 +170,8 @@ class DebtModel:
         expressions that replace them.
         """
         formulas = needed_for(names, self.formulas)
-        panel = derive(self.panel_for([*names, *formulas.values()], variants), formulas)
-        return panel.selectExpr(*analysis_keys(panel), "fiscal_year", *names)
+        panel = self.panel_for([*names, *formulas.values()], variants)
+        return derive(panel, formulas, select=[*analysis_keys(panel), "fiscal_year", *names])
 
     def projected(self, *names: str, variants: Variants = ()) -> DataFrame:
         """Like `series`, for the projected years only."""

@@ -73,14 +73,17 @@ def publish_book(model: DebtModel, output: str) -> DataFrame:
 def export_series(model: DebtModel, output: str) -> DataFrame:
     """Publish the current value of every cell in a horizon, with its catalog labels."""
     observed = cells.observations(cells.current_cells(model.inputs.series_cells), model.settings)
-    return _publish(model, output, "export", cells.label_series(observed, model.inputs.series_catalog))
+    labelled = cells.label_series(observed, model.inputs.series_catalog)
+    return _publish(model, output, "export", labelled)
 
 
 def _report(model: DebtModel, output: str, *reports: Report) -> list[DataFrame]:
     return run_together(model.inputs.spark, *report_steps(model, output, *reports))
 
 
-def _publish(model: DebtModel, output: str, name: str, rows: DataFrame, *reports: Report) -> DataFrame:
+def _publish(
+    model: DebtModel, output: str, name: str, rows: DataFrame, *reports: Report
+) -> DataFrame:
     table = ResultTable(model.inputs.spark, f"{output}/{name}")
     steps = report_steps(model, output, *reports)
     return run_together(table.spark, lambda: table.publish(rows), *steps)[0]

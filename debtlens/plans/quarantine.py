@@ -25,7 +25,8 @@ def unusable_terms(model: DebtModel) -> DataFrame:
 
 def rejected_tranches(model: DebtModel) -> DataFrame:
     """Lines of planned borrowing that enter no schedule."""
-    return ledgers.rejected_tranches(model.inputs.disbursements, model.settings, model.terms)
+    tranches, instruments = model.inputs.disbursements, model.inputs.instruments
+    return ledgers.rejected_tranches(tranches, model.settings, instruments, unusable_terms(model))
 
 
 def rejected_payments(model: DebtModel) -> DataFrame:

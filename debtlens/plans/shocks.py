@@ -22,6 +22,7 @@ from debtlens.functions.scalar import literal, percent, six_decimals
 from debtlens.functions.series import growth
 from debtlens.operators.fc_debt import FC_SCHEDULE, UNIT_PV
 from debtlens.operators.formulas import derive, needed_for
+from debtlens.operators.panel import PANEL_KEY
 from debtlens.operators.variants import spread_variants
 from debtlens.plans.model import DebtModel
 
@@ -77,7 +78,8 @@ def shock_paths(model: DebtModel, terms: FinancingTerms = FinancingTerms()) -> D
     formulas = needed_for(burdens, {**model.formulas, **_financing(terms), **burdens})
     changes = [sql for variant in variants for sql in variant.values()]
     panel = model.panel_for([*sizes.values(), *changes, *formulas.values()])
-    shocked = derive(spread_variants(derive(panel, sizes), variants), formulas)
+    panel = spread_variants(derive(panel, sizes), variants)
+    shocked = derive(panel, formulas, select=[*PANEL_KEY, "variant", "is_history", *burdens])
     return shocked.where("NOT is_history").selectExpr(
         "entity_id",
         f"array({', '.join(map(literal, CASES))})[variant] AS shock",
@@ -95,7 +97,8 @@ def worst_cases(paths: DataFrame) -> DataFrame:
     peaks = ("pv_gdp", "pv_exports", "service_exports", "residual_gdp", "burden_gdp")
     severity = f"""row_number() OVER (PARTITION BY entity_id ORDER BY shock = 'baseline',
         {six_decimals("peak_burden_gdp")} DESC, {six_decimals("mean_burden_gdp")} DESC, shock)"""
-    peak_year = "max_by(fiscal_year, IF(burden_gdp IS NULL, NULL, struct(burden_gdp, -fiscal_year)))"
+    peak_year = """max_by(fiscal_year, struct(burden_gdp, -fiscal_year))
+        FILTER (WHERE burden_gdp IS NOT NULL)"""
     return (
         paths.groupBy("entity_id", "shock")
         .agg(
@@ -109,7 +112,7 @@ def worst_cases(paths: DataFrame) -> DataFrame:
 
 
 def _shock_sizes(terms: FinancingTerms) -> dict[str, str]:
-    """Formulas for `<name>_fall`, how far a full shock lowers each rate in a year, and the terms."""
+    """Formulas for the terms, and for `<name>_fall`: how far a full shock lowers each rate."""
     formulas = {
         "in_shock": "fiscal_year - projection_year IN (1, 2)",
         "rate": f"double({terms.rate})",

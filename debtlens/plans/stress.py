@@ -20,12 +20,16 @@ def depreciation_stress(model: DebtModel, shock_pct: float = 30) -> DataFrame:
     shock = {"ENDA": f"ENDA * {factor}", "ENDE": f"ENDE * {factor}", "NGDPD": f"NGDPD / {factor}"}
     names = ("pv_gdp", "financing_gap", "residual_stock")
     runs = model.projected(*names, variants=[{}, shock])
-    columns = {n + end: (n, variant) for n in names for variant, end in enumerate(("", "_stressed"))}
+    columns = {
+        name + suffix: (name, variant)
+        for name in names
+        for variant, suffix in enumerate(("", "_stressed"))
+    }
     return _side_by_side(runs, columns)
 
 
 def discount_rate_sensitivity(model: DebtModel, grid: Sequence[float] = (0, 3, 5, 8)) -> DataFrame:
-    """Present value of public external debt at each rate of `grid`, from the last actual year on."""
+    """Present value of public external debt at each rate of `grid`, from the last actual year."""
     names = ("pv_old", "pv_new", "pv_ppg")
     variants = [{"discount_rate": str(rate)} for rate in grid]
     grid_rate = f"array({', '.join(map(str, grid))})[variant] AS grid_rate"
@@ -37,7 +41,7 @@ def discount_rate_sensitivity(model: DebtModel, grid: Sequence[float] = (0, 3, 5
 
 
 def basis_comparison(model: DebtModel) -> DataFrame:
-    """Public external debt when defined by residency and by currency, beside the entity's choice."""
+    """Public external debt as defined by residency and by currency, beside the entity's choice."""
     bases = {"residency": {"residency_based": "true"}, "currency": {"residency_based": "false"}}
     runs = model.series("ppg_stock", "pv_ppg", "NGDPD", variants=list(bases.values()))
     columns = {

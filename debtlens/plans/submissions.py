@@ -1,12 +1,14 @@
 """Jobs on submitted input sheets: loading, accepting, merging and analysing them."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from debtlens.operators import sheets
 from debtlens.operators.cells import CELL_KEY, IS_ANNUAL_SERIES, current_cells, of_series
 from debtlens.operators.joins import lookup
 from debtlens.operators.settings import usable_settings
-from debtlens.session import materialize, run_together, work_folder
+from debtlens.session import materialize
 from debtlens.sources import csv_files, wide_csv
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import Inputs
@@ -15,22 +17,24 @@ from debtlens.sources.tables import Inputs
 def load_sheets(submitted: DataFrame, output: str) -> DataFrame:
     """Land each sheet as a file, and publish the numbers in those files as `<output>/sheet_cells`.
 
-    What cannot be read goes to `<output>/quarantine/sheet_contents`.
+    The files go to a new folder under `<output>/landed`, and what cannot be read of them to
+    `<output>/quarantine/sheet_contents`.
     """
-    spark = submitted.sparkSession
-    landing = work_folder(spark, "landed-sheets")
+    spark, landing = submitted.sparkSession, f"{output}/landed/{uuid.uuid4().hex}"
     csv_files.land_sheets(sheets.distinct_sheets(submitted), landing)
     senders = submitted.select(*sheets.SHEET).distinct()
-    landed = csv_files.read_landed_sheets(spark, landing).repartition("sheet_id")
-    lines = wide_csv.parse_lines(landed.join(senders, "sheet_id"), "sheet_id")
+    # Many small files are dear to open, so they are read once for both results.
+    landed = csv_files.read_landed_sheets(spark, landing).join(senders, "sheet_id")
+    landed = landed.repartition("sheet_id").persist()
+    lines = wide_csv.parse_lines(landed, "sheet_id")
     cells = sheets.sheet_cells(lines)
     cells = cells.select("sheet_id", "series_code", "fiscal_year", "entity_id", "amount")
     faults = wide_csv.rejects(lines, sheets.SHEET).withColumnRenamed("heading", "fiscal_year")
-    return run_together(
-        spark,
-        lambda: ResultTable(spark, f"{output}/sheet_cells").publish(cells),
-        lambda: ResultTable(spark, f"{output}/quarantine/sheet_contents").publish(faults),
-    )[0]
+    try:
+        ResultTable(spark, f"{output}/quarantine/sheet_contents").publish(faults)
+        return ResultTable(spark, f"{output}/sheet_cells").publish(cells)
+    finally:
+        landed.unpersist()
 
 
 def verdicts_on(inputs: Inputs) -> DataFrame:
@@ -68,24 +72,25 @@ def inputs_from_sheets(inputs: Inputs, in_force: DataFrame) -> Inputs:
     """Inputs in which one sheet per entity stands in for the revision log and both ledgers."""
     cells = materialize(cells_of(inputs, in_force), "sheet-cells", inputs.spark)
 
-    def feed(name: str, row_id: str, code: str, *others: str) -> DataFrame:
-        return of_series(cells, inputs.series_catalog, f"feed = '{name}'").selectExpr(
-            f"sheet_id AS {row_id}", "entity_id", f"series_code AS {code}", "fiscal_year", "amount", *others
-        )
+    def feed(name: str, row_id: str, code: str) -> DataFrame:
+        rows = of_series(cells, inputs.series_catalog, f"feed = '{name}'")
+        return rows.withColumnsRenamed({"sheet_id": row_id, "series_code": code})
 
+    revisions = feed("series_cells", "revision_id", "series_code")
+    tranches = feed("disbursements", "tranche_id", "instrument")
     return inputs.replace(
         entity_params=inputs.entity_params.join(in_force, "entity_id", "left_semi"),
-        series_cells=feed("series_cells", "revision_id", "series_code", "received_at AS reported_at"),
-        disbursements=feed("disbursements", "tranche_id", "instrument", "received_at AS booked_at"),
-        old_service=feed("old_service", "payment_id", "creditor"),
+        series_cells=revisions.withColumnRenamed("received_at", "reported_at"),
+        disbursements=tranches.withColumnRenamed("received_at", "booked_at"),
+        old_service=feed("old_service", "payment_id", "creditor").drop("received_at"),
     )
 
 
 def store_current_cells(inputs: Inputs, output: str) -> ResultTable:
     """Start the table of current values, `<output>/cells`, from the revision log."""
     table = ResultTable(inputs.spark, f"{output}/cells", key=CELL_KEY)
-    cells = current_cells(inputs.series_cells)
-    table.publish(cells.selectExpr(*CELL_KEY, "amount", "reported_at AS as_of", "'kept' AS outcome"))
+    cells = current_cells(inputs.series_cells).withColumnRenamed("reported_at", "as_of")
+    table.publish(cells.selectExpr(*CELL_KEY, "amount", "as_of", "'kept' AS outcome"))
     return table
 
 

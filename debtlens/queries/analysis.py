@@ -13,7 +13,8 @@ from debtlens.sources.tables import Inputs
 
 def ledger_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The headline columns of the complete panel, published from the revision log and ledgers."""
-    return run_analysis(spark, folder, work_folder(spark, "analysis")).select(*PANEL_KEY, *HEADLINES)
+    panel = run_analysis(spark, folder, work_folder(spark, "analysis"))
+    return panel.select(*PANEL_KEY, *HEADLINES)
 
 
 def full_analysis(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.operators import book, fc_debt, lc_debt, ledgers, rates
-from debtlens.operators.book import BOOK_COLUMNS, TOTALS
+from debtlens.operators.book import BOOK_COLUMNS
 from debtlens.operators.fc_debt import FC_MEASURES
 from debtlens.operators.lc_debt import LC_MEASURES
 from debtlens.plans import publications
@@ -32,7 +32,7 @@ def compound_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def instrument_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Rate, repayment and creditor of each instrument for each entity; unusable ones are reported."""
+    """Rate, repayment and creditor of each instrument and entity; unusable terms are reported."""
     model = DebtModel.from_folder(spark, folder)
     return publications.check_terms(model, work_folder(spark, "terms"))
 
@@ -84,7 +84,8 @@ def lock_vintage_rate(spark: SparkSession, folder: str) -> DataFrame:
 def expand_vintages(spark: SparkSession, folder: str) -> DataFrame:
     """The years that each local currency issue lives through, and in which of them it is repaid."""
     lives = lc_debt.lives(lc_debt.issues(DebtModel.from_folder(spark, folder).loans))
-    return lives.selectExpr(*_LOAN, "issue_year", "fiscal_year", "age", "age > grace AS in_repayment")
+    in_repayment = "age > grace AS in_repayment"
+    return lives.selectExpr(*_LOAN, "issue_year", "fiscal_year", "age", in_repayment)
 
 
 def lc_vintage_schedule(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +108,7 @@ def sum_vintages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def local_debt_dollar_cost(spark: SparkSession, folder: str) -> DataFrame:
-    """The yearly cost of each local currency loan after depreciation, to set against foreign loans."""
+    """The yearly dollar cost of each local currency loan, to set against that of foreign loans."""
     return lc_debt.dollar_cost(_vintages(spark, folder))
 
 
@@ -118,7 +119,7 @@ def new_debt_book(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def union_schedules(spark: SparkSession, folder: str) -> DataFrame:
-    """Both kinds of schedule stacked, with each drawing also in its own currency and at its worth."""
+    """Both kinds of schedule stacked, with drawings also in their own currency and at worth."""
     return DebtModel.from_folder(spark, folder).book.select(*BOOK_COLUMNS, "drawn", "drawn_pv")
 
 
@@ -134,7 +135,7 @@ def measures_to_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 def new_debt_totals(spark: SparkSession, folder: str) -> DataFrame:
     """New loans from abroad, and all new long-term debt that is external on the entity's basis."""
-    return _totals(spark, folder, "new_")
+    return _totals(spark, folder, "new_ext", "new_mlt")
 
 
 def new_external_total(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,5 +178,5 @@ def _vintages(spark: SparkSession, folder: str) -> DataFrame:
     return lc_debt.lc_vintages(model.loans, model.exchange_rates)
 
 
-def _totals(spark: SparkSession, folder: str, prefix: str) -> DataFrame:
-    return DebtModel.from_folder(spark, folder).projected(*(n for n in TOTALS if n.startswith(prefix)))
+def _totals(spark: SparkSession, folder: str, *nodes: str) -> DataFrame:
+    return DebtModel.from_folder(spark, folder).projected(*book.node_series(*nodes))

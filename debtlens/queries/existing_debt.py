@@ -12,7 +12,7 @@ from debtlens.session import work_folder
 
 
 def old_debt_valuation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each creditor's yearly service and the present value of what remains, as a published table."""
+    """The published table of each creditor's yearly service and the value of what remains."""
     model = DebtModel.from_folder(spark, folder)
     return publications.publish_valuation(model, work_folder(spark, "valuation"))
 

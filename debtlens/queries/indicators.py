@@ -40,7 +40,7 @@ def growth_and_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fiscal_and_trade_balances(spark: SparkSession, folder: str) -> DataFrame:
-    """Primary and trade balances, transfers and direct investment; the external ones also to GDP."""
+    """Primary and trade balances, transfers and direct investment, the external ones to GDP too."""
     return _table(spark, folder, macro.BALANCES, macro.PERCENT_OF_GDP)
 
 
@@ -77,7 +77,8 @@ def old_local_debt_stock(spark: SparkSession, folder: str) -> DataFrame:
 def old_service_by_creditor(spark: SparkSession, folder: str) -> DataFrame:
     """Service on existing external loans by class of creditor, its total and its interest part."""
     classes = (f"svc_{name}" for name in CREDITOR_CLASSES)
-    return DebtModel.from_folder(spark, folder).series(*classes, *external_debt.OLD_SERVICE_BY_CLASS)
+    model = DebtModel.from_folder(spark, folder)
+    return model.series(*classes, *external_debt.OLD_SERVICE_BY_CLASS)
 
 
 def old_external_service(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def accounting_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def series_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Values so far above their neighbouring years that they were likely entered in a wrong unit."""
+    """Values so far above their neighbouring years that they are likely in the wrong unit."""
     return quality.unit_errors(DebtModel.from_folder(spark, folder).observations)
 
 

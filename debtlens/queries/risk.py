@@ -21,7 +21,8 @@ def regional_debt_ratios(spark: SparkSession, folder: str) -> DataFrame:
 
 def scenario_deviation(spark: SparkSession, folder: str) -> DataFrame:
     """How far each alternative scenario moves the debt ratios from the analysis it copies."""
-    model, names = DebtModel.from_folder(spark, folder), ("pv_gdp", "ppg_service_exports", "debt_gdp")
+    model = DebtModel.from_folder(spark, folder)
+    names = ("pv_gdp", "ppg_service_exports", "debt_gdp")
     ratios = materialize(model.series("is_history", *names), "ratios")
     return comparisons.deviations(ratios, comparisons.alternative_scenarios(model.settings), names)
 
@@ -42,12 +43,12 @@ def basis_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fiscal_adjustment_need(spark: SparkSession, folder: str) -> DataFrame:
-    """The lasting spending cut, in percent of GDP, that leaves no residual bills after ten years."""
+    """The lasting spending cut, in percent of GDP, that clears the residual bills in ten years."""
     return stress.fiscal_adjustment_need(DebtModel.from_folder(spark, folder), years=10)
 
 
 def macro_shock_reanalysis(spark: SparkSession, folder: str) -> DataFrame:
-    """Each entity's peak burdens under shocks to growth, exports, transfers and the fiscal balance."""
+    """Peak burdens under shocks to growth, exports, transfers and the budget, and the worst one."""
     return shocks.worst_cases(shocks.shock_paths(DebtModel.from_folder(spark, folder)))
 
 

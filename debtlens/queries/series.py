@@ -19,12 +19,14 @@ def input_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def exchange_rate_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Both exchange rates to the end of the horizon, and the last year each was reported for."""
-    return (
-        DebtModel.from_folder(spark, folder)
-        .panel(FX_CODES)
-        .select(*PANEL_KEY, "ENDA", "ENDE", "ENDA_trend.anchor", "ENDE_trend.anchor")
-        .toDF(*PANEL_KEY, "fx_avg", "fx_end", "avg_anchor", "end_anchor")
-    )
+    columns = {
+        "fx_avg": panel.yearly_value("ENDA"),
+        "fx_end": panel.yearly_value("ENDE"),
+        "avg_anchor": "ENDA_trend.anchor",
+        "end_anchor": "ENDE_trend.anchor",
+    }
+    rates = DebtModel.from_folder(spark, folder).exchange_rates
+    return panel.spread_entities(rates, columns).select(*PANEL_KEY, *columns)
 
 
 def extrapolate_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,5 +106,5 @@ def forecast_errors(spark: SparkSession, folder: str) -> DataFrame:
 
 def growth_persistence(spark: SparkSession, folder: str) -> DataFrame:
     """The long-run growth that each entity's past implies, against what it projects."""
-    model = DebtModel.from_folder(spark, folder)
-    return forecasts.growth_persistence(model.series("projection_year", "is_history", "real_growth"))
+    names = ("projection_year", "is_history", "real_growth")
+    return forecasts.growth_persistence(DebtModel.from_folder(spark, folder).series(*names))

@@ -5,5 +5,6 @@ WITH RECURSIVE tree AS (
     UNION ALL
     SELECT c.entity_id, root_id, depth + 1
     FROM tree JOIN entity_params c ON c.parent_id = tree.entity_id AND c.parent_id != c.entity_id)
-SELECT entity_id, root_id, depth, nullif(count(root_id) OVER (PARTITION BY root_id), 0) AS family_size
+SELECT entity_id, root_id, depth,
+    nullif(count(root_id) OVER (PARTITION BY root_id), 0) AS family_size
 FROM entity_params LEFT JOIN tree USING (entity_id)

@@ -1,4 +1,5 @@
-SELECT d.*, b.amount AS last_actual, anchor_year AS last_reported_year, anchor_amount AS last_reported
+SELECT d.*, b.amount AS last_actual, anchor_year AS last_reported_year,
+    anchor_amount AS last_reported
 FROM dense_cells d
 JOIN series_trends USING (entity_id, series_code)
 JOIN entity_settings USING (entity_id)

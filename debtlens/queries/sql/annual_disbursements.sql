@@ -1,4 +1,5 @@
-SELECT entity_id, instrument, fiscal_year, currency, sum(d.amount) AS amount, count(*) AS line_count,
+SELECT entity_id, instrument, fiscal_year, currency, sum(d.amount) AS amount,
+    count(*) AS line_count,
     sum(sum(d.amount)) OVER (PARTITION BY entity_id, instrument ORDER BY fiscal_year) AS cumulative
 FROM (SELECT DISTINCT ON (tranche_id) * FROM disbursements) d
 JOIN instrument_terms USING (entity_id, instrument)

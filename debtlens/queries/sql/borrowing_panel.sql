@@ -4,7 +4,8 @@ WITH flagged AS (
         creditor_group IN ('New_dom_lc', 'New_dom_lc_st')
             OR residency_based AND creditor_group IN ('New_dom_fc', 'New_dom_fc_st') AS is_domestic,
         creditor_group IN ('New_dom_lc', 'New_dom_lc_st')
-            OR residency_based AND creditor_group IN ('New_dom_nr_lc', 'New_dom_nr_lc_st') AS finances
+            OR residency_based AND creditor_group IN ('New_dom_nr_lc', 'New_dom_nr_lc_st')
+                AS finances
     FROM classified_book),
 sums AS (
     SELECT entity_id, fiscal_year,

@@ -1,5 +1,6 @@
 WITH shocked_panel AS (
-    SELECT * EXCLUDE (jump) REPLACE (ENDA * jump AS ENDA, ENDE * jump AS ENDE, NGDPD / jump AS NGDPD)
+    SELECT * EXCLUDE (jump) REPLACE (ENDA * jump AS ENDA, ENDE * jump AS ENDE,
+        NGDPD / jump AS NGDPD)
     FROM (SELECT *, if(fiscal_year > projection_year, 1.3, 1)::DOUBLE AS jump FROM panel)),
 shocked_rates AS (SELECT entity_id, fiscal_year, ENDA AS fx_avg, ENDE AS fx_end FROM shocked_panel),
 stressed AS (${stress_results, panel=shocked_panel, exchange_rate_paths=shocked_rates})

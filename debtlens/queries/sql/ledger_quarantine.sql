@@ -1,5 +1,6 @@
 SELECT DISTINCT * FROM (
-    SELECT 'disbursements' AS ledger, tranche_id AS line_id, entity_id, instrument AS code, fiscal_year,
+    SELECT 'disbursements' AS ledger, tranche_id AS line_id, entity_id, instrument AS code,
+        fiscal_year,
         CASE WHEN last_year IS NULL THEN 'entity'
             WHEN currency IS NULL THEN 'code'
             WHEN (fiscal_year BETWEEN projection_year AND last_year) IS NOT TRUE THEN 'year'

@@ -1,7 +1,9 @@
 SELECT entity_id, fiscal_year,
-    if(residency_based, (coalesce(DS_dom_nr_lc, 0) + coalesce(DS_p_dom_nr_lc, 0)) / nullif(ENDA, 0), 0)
+    if(residency_based, (coalesce(DS_dom_nr_lc, 0) + coalesce(DS_p_dom_nr_lc, 0)) / nullif(ENDA,
+        0), 0)
         AS nr_lc_service,
-    if(residency_based, coalesce(DS_dom_nr_fc, 0) + coalesce(DS_p_dom_nr_fc, 0), 0) AS nr_fc_service,
+    if(residency_based, coalesce(DS_dom_nr_fc, 0) + coalesce(DS_p_dom_nr_fc, 0), 0)
+        AS nr_fc_service,
     nr_lc_service + nr_fc_service AS nr_service,
     if(residency_based, coalesce(DS_dom_fc, 0) + coalesce(DS_p_dom_fc, 0), 0) AS res_fc_service,
     if(residency_based, coalesce(DS_p_dom_nr_lc, 0) / nullif(ENDA, 0), coalesce(DS_p_dom_fc, 0))

@@ -9,7 +9,8 @@ rolled AS (
     SELECT entity_id, fiscal_year, 0::DOUBLE AS residual_stock, 0::DOUBLE AS coupon
     FROM steps WHERE fiscal_year = projection_year - 1
     UNION ALL
-    SELECT s.entity_id, s.fiscal_year, residual_stock * (1 + coupon) + financing_gap, bill_rate / 100
+    SELECT s.entity_id, s.fiscal_year, residual_stock * (1 + coupon) + financing_gap,
+        bill_rate / 100
     FROM rolled r JOIN steps s ON s.entity_id = r.entity_id AND s.fiscal_year = r.fiscal_year + 1)
 SELECT entity_id, fiscal_year, bill_rate, residual_stock,
     coalesce(lag(residual_stock * coupon) OVER (PARTITION BY entity_id ORDER BY fiscal_year), 0)

@@ -6,7 +6,8 @@ WITH lines AS (
             regexp_split_to_array(regexp_replace(csv_text, '^\x{FEFF}', ''), '\r?\n|\r$'),
             lambda part: part != '') AS parts
         FROM input_sheets)),
-pieces AS (SELECT *, regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^",]*),', 1) AS raw FROM lines)
+pieces AS (SELECT *, regexp_extract_all(line || ',', '( *"(?:[^"]|"")*" *|[^",]*),', 1) AS raw
+    FROM lines)
 SELECT sheet_id, line_no,
     CASE WHEN array_to_string(raw, ',') = line THEN list_transform(raw, lambda piece:
         trim(replace(regexp_replace(piece, '^ *"(.*)" *$', '\1'), '""', '"'), ' ')) END AS fields

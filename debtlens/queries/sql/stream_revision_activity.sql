@@ -1,4 +1,5 @@
-SELECT make_timestamp(epoch_us(reported_at))::DATE AS report_day, coalesce(topic, 'unknown') AS topic,
+SELECT make_timestamp(epoch_us(reported_at))::DATE AS report_day,
+    coalesce(topic, 'unknown') AS topic,
     count(*) AS revision_count, count(*) FILTER (isfinite(amount) IS NOT TRUE) AS withdrawal_count,
     max(reported_at) AS last_reported_at
 FROM (SELECT DISTINCT ON (revision_id) * FROM series_cells)

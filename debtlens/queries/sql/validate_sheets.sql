@@ -1,5 +1,6 @@
 WITH absent AS (
-    SELECT sheet_id, unnest((SELECT list(series_code) FROM series_catalog)) AS code FROM sheet_headers
+    SELECT sheet_id, unnest((SELECT list(series_code) FROM series_catalog)) AS code
+        FROM sheet_headers
     EXCEPT SELECT sheet_id, series_code FROM sheet_lines),
 counts AS (
     SELECT sheet_id, count(code) AS missing_count, min(code) AS first_missing,

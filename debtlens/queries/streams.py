@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.session import work_folder
-from debtlens.sources.tables import Inputs
+from debtlens.sources.tables import Inputs, table_path
 from debtlens.streaming.borrowing import ForeignCurrencyService
 from debtlens.streaming.revisions import CurrentCells, InputReadiness, RevisionActivity
 from debtlens.streaming.runner import StreamJob
@@ -36,4 +36,5 @@ def stream_sheet_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _backfill(job: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
-    return job(Inputs(spark, folder), work_folder(spark, "stream")).backfill()
+    history = table_path(folder, job.source)
+    return job(Inputs(spark, folder), work_folder(spark, "stream")).backfill(history)

@@ -19,7 +19,8 @@ def read_landed_sheets(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_series_files(spark: SparkSession, path: str) -> DataFrame:
     """`file`, `series_code`, `fiscal_year` and `amount` from files of series by years."""
-    return _read_cells(spark, path, YEAR_HEADING).toDF("file", "series_code", "fiscal_year", "amount")
+    cells = _read_cells(spark, path, YEAR_HEADING)
+    return cells.toDF("file", "series_code", "fiscal_year", "amount")
 
 
 def read_rate_files(spark: SparkSession, path: str) -> DataFrame:
@@ -29,14 +30,12 @@ def read_rate_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_profile_file(spark: SparkSession, path: str) -> DataFrame:
     """The table `repayment_profiles` from a file of profiles by loan ages, which go up to 999."""
+    by_age = "transform(sequence(0, array_max(map_keys(due))), age -> nvl(due[age], 0))"
     return (
-        _read_cells(spark, path, "(?:0|[1-9][0-9]{0,2})")
+        _read_cells(spark, path, "0|[1-9][0-9]{0,2}")
         .groupBy("file", "code")
         .agg(F.expr("map_from_entries(collect_list(struct(heading, amount))) AS due"))
-        .selectExpr(
-            "code AS profile_name",
-            "transform(sequence(0, array_max(map_keys(due))), age -> nvl(due[age], 0)) AS pct_by_age",
-        )
+        .selectExpr("code AS profile_name", f"{by_age} AS pct_by_age")
     )
 
 

@@ -79,12 +79,16 @@ class ResultTable:
         if not self.key:
             raise ValueError(f"The table at {self.path} has no key to upsert by")
         commits = self._live_commits()
-        if not commits:
-            self._commit(rows, "snapshot", label)
-        elif len(commits) > MAX_PENDING_UPSERTS:
-            self._commit(self._overlay(self.read(), rows), "snapshot", label)
-        else:
-            self._commit(rows, "upsert", label)
+        self._commit(rows, "upsert" if commits else "snapshot", label)
+        if len(commits) >= MAX_PENDING_UPSERTS:
+            self.compact()
+
+    def compact(self) -> str:
+        """Fold pending upserts into a snapshot, and return its folder of plain Parquet files."""
+        commits = self._live_commits()
+        if len(commits) != 1:
+            self._commit(self.read(), "snapshot", commits[-1].label)
+        return self.last_commit().path
 
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):

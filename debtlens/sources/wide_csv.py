@@ -12,10 +12,23 @@ from debtlens.functions.scalar import first_failure, is_finite, literal
 
 YEAR_HEADING = "[0-9]{4}"
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _LINE_BREAK = r"\r?\n|\r\z"
 _FIELD = r'(?: *+"[^"]*+(?:""[^"]*+)*+" *+|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_RECORD = f"{_FIELD}(?:,{_FIELD})*+"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+_LINE_CHECKS = {
+    "bad_header": "headings IS NOT NULL",
+    "no_lines": "line IS NOT NULL",
+    "broken_quoting": "fields IS NOT NULL",
+    "empty_code": "fields[0] != ''",
+    "too_many_fields": "size(fields) <= size(headings) + 1",
+}
+
+
+def _matches(text: str, pattern: str) -> str:
+    return f"{text} RLIKE " + literal(rf"\A(?:{pattern})\z")
 
 
 def _fields(line: str) -> str:
@@ -24,14 +37,14 @@ def _fields(line: str) -> str:
         replace(substr(trim(field), 2, length(trim(field)) - 2), '""', '"'), field))"""
     return f"""CASE
         WHEN NOT contains({line}, '"') AND NOT contains({line}, ' ') THEN split({line}, ',')
-        WHEN {line} RLIKE {literal(_RECORD)} THEN transform(
+        WHEN {_matches(line, _RECORD)} THEN transform(
             regexp_extract_all({line} || ',', {literal(f"({_FIELD}),")}), field -> {unquoted})
         END"""
 
 
 def is_number(cell: str) -> str:
     """Whether a cell is a finite decimal number, perhaps with a sign and an exponent."""
-    return f"({cell} RLIKE {literal(_DECIMAL)} AND {is_finite(f'try_cast({cell} AS DOUBLE)')})"
+    return f"({_matches(cell, _DECIMAL)} AND {is_finite(f'try_cast({cell} AS DOUBLE)')})"
 
 
 def parse_lines(documents: DataFrame, key: str, heading: str = YEAR_HEADING) -> DataFrame:
@@ -41,28 +54,18 @@ def parse_lines(documents: DataFrame, key: str, heading: str = YEAR_HEADING) ->
     count, and is null if it does. A document without a valid header, or with nothing else, gives a
     single row that says so.
     """
-    valid_header = f"""size(header) > 0 AND size(array_distinct(header)) = size(header)
-        AND forall(header, name -> name RLIKE {literal(f"^{heading}" + r"\z")})"""
-    checks = {
-        "bad_header": "headings IS NOT NULL",
-        "no_lines": "line IS NOT NULL",
-        "broken_quoting": "fields IS NOT NULL",
-        "empty_code": "fields[0] != ''",
-        "too_many_fields": "size(fields) <= size(headings) + 1",
-    }
-    text = r"substr(csv_text, IF(startswith(csv_text, '﻿'), 2, 1))"
-    is_last = f"row_number() OVER (PARTITION BY {key}, code, reason ORDER BY line_no DESC) = 1"
     kept = [column for column in documents.columns if column != "csv_text"]
+    text = f"substr(csv_text, IF(startswith(csv_text, {literal(_BYTE_ORDER_MARK)}), 2, 1))"
+    lines = f"array_remove(split({text}, {literal(_LINE_BREAK)}), '')"
+    valid_header = f"""size(header) > 0 AND size(array_distinct(header)) = size(header)
+        AND forall(header, name -> {_matches("name", heading)})"""
+    body = "IF(headings IS NULL, slice(lines, 1, 1), slice(lines, 2, size(lines)))"
+    is_last = f"row_number() OVER (PARTITION BY {key}, code, fault ORDER BY line_no DESC) = 1"
     return (
-        documents.selectExpr(*kept, f"array_remove(split({text}, {literal(_LINE_BREAK)}), '') lines")
+        documents.selectExpr(*kept, f"{lines} AS lines")
         .selectExpr("*", f"filter({_fields('get(lines, 0)')}, (name, n) -> n > 0) AS header")
         .selectExpr("*", f"IF({valid_header}, try_cast(header AS ARRAY<INT>), NULL) AS headings")
-        .selectExpr(
-            *kept,
-            "headings",
-            "posexplode_outer(IF(headings IS NULL, slice(lines, 1, 1), slice(lines, 2, size(lines))))"
-            " AS (position, line)",
-        )
+        .selectExpr(*kept, "headings", f"posexplode_outer({body}) AS (position, line)")
         .selectExpr("*", f"{_fields('line')} AS fields")
         .selectExpr(
             *kept,
@@ -71,20 +74,20 @@ def parse_lines(documents: DataFrame, key: str, heading: str = YEAR_HEADING) ->
             "line",
             "fields[0] AS code",
             "slice(fields, 2, size(fields)) AS cells",
-            f"{first_failure(checks)} AS reason",
+            f"{first_failure(_LINE_CHECKS)} AS fault",
         )
-        .selectExpr("* EXCEPT (reason)", f"nvl(reason, IF({is_last}, NULL, 'superseded')) AS reason")
+        .selectExpr("* EXCEPT (fault)", f"nvl(fault, IF({is_last}, NULL, 'superseded')) AS reason")
     )
 
 
 def numeric_cells(lines: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """The columns `kept`, then `code`, `heading` and `amount` of every number on a counting line."""
+    """The columns `kept`, then `code`, `heading` and `amount` of each number that counts."""
     cells = _filled_cells(lines).where(is_number("cell"))
     return cells.selectExpr(*kept, "code", "heading", "double(cell) AS amount")
 
 
 def rejects(lines: DataFrame, kept: Sequence[str]) -> DataFrame:
-    """Unreadable documents, dropped lines and cells that are not numbers, with `reason` and `text`."""
+    """Unreadable documents, dropped lines and non-numeric cells, with `reason` and `text`."""
     bad_cells = f"""array_compact(transform(cells, (cell, n) -> IF(cell = '' OR {is_number("cell")},
         NULL, named_struct('heading', headings[n], 'reason', 'not_a_number', 'text', cell))))"""
     bad_line = "array(named_struct('heading', int(NULL), 'reason', reason, 'text', line))"

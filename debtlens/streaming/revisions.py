@@ -31,7 +31,8 @@ class RevisionActivity(StreamJob):
 
     def changes(self, stream: DataFrame) -> DataFrame:
         withdrawn = f"{is_finite('amount')} IS NOT TRUE AS withdrawn"
-        return first_arrivals(stream.selectExpr("revision_id", "series_code", "reported_at", withdrawn))
+        revisions = stream.selectExpr("revision_id", "series_code", "reported_at", withdrawn)
+        return first_arrivals(revisions)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         topics = self.inputs.series_catalog.select("series_code", "topic")

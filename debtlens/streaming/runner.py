@@ -2,21 +2,20 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from debtlens.session import work_folder
+from debtlens.session import session_settings, work_folder
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import SCHEMAS, Inputs
 
 MAX_BATCH_BYTES = 64 * 2**30
+ROWS_PER_STATE_PARTITION = 50_000_000
 
 # No row is ever too late, so state has no watermark to expire by and belongs on disk.
-STATE_SETTINGS = {
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -48,32 +47,57 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, label: str) -> None:
         """Take in a batch of `changes`. The last write must be one to `results`, under `label`."""
 
-    def start(self, folder: str, max_files: int | None = None, **trigger) -> StreamingQuery:
-        """Watch `folder`. Without a trigger, take in what is there now and then stop."""
-        limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-        stream = self.spark.readStream.schema(SCHEMAS[self.source]).options(**limit).parquet(folder)
+    def start(
+        self,
+        folder: str,
+        every: str | None = None,
+        max_files: int | None = None,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Watch `folder`, `every` so often, such as '5 minutes'; else stop once it is taken in.
+
+        The first start fixes `state_partitions`, by default at the session's shuffle partitions.
+        """
+        reader = self.spark.readStream.schema(SCHEMAS[self.source])
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        else:
+            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
         writer = (
-            self.changes(stream)
+            self.changes(reader.parquet(folder))
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output}/progress")
-            .trigger(**(trigger or {"availableNow": True}))
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._apply_once)
         )
-        with _defaults(self.spark, STATE_SETTINGS):
+        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with session_settings(self.spark, settings):  # The query keeps a copy of them.
             return writer.start()
 
-    def catch_up(self, folder: str, max_files: int | None = None) -> DataFrame:
-        """Take in all new files of `folder`, and return the results."""
-        self.start(folder, max_files).awaitTermination()
+    def catch_up(self, folder: str, **options) -> DataFrame:
+        """Take in all new files of `folder`, with the options of `start`; return the results."""
+        self.start(folder, **options).awaitTermination()
         return self.results.read()
 
-    def backfill(self, batches: int = 3) -> DataFrame:
-        """Feed the stored source table through the stream in several batches; return the results."""
-        table, landing = getattr(self.inputs, self.source), work_folder(self.spark, "backfill")
-        files = batches * self.spark.sparkContext.defaultParallelism
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / files)).parquet(landing)
-        landed = self.spark.read.schema(table.schema).parquet(landing).inputFiles()
-        return self.catch_up(landing, max_files=math.ceil(len(landed) / batches))
+    def backfill(self, path: str, batches: int = 3) -> DataFrame:
+        """Feed a stored table through the stream in several batches, and return the results.
+
+        A table of too few files for that is first copied into more of them.
+        """
+        reader = self.spark.read.schema(SCHEMAS[self.source])
+        table, cores = reader.parquet(path), self.spark.sparkContext.defaultParallelism
+        rows = table.count()
+        if len(table.inputFiles()) < batches:
+            path = work_folder(self.spark, "backfill")
+            table.write.option("maxRecordsPerFile", math.ceil(rows / batches / cores)).parquet(path)
+            table = reader.parquet(path)
+        return self.catch_up(
+            path,
+            max_files=math.ceil(len(table.inputFiles()) / batches),
+            state_partitions=max(cores, rows // ROWS_PER_STATE_PARTITION),
+        )
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         label = f"batch_{batch_id}"
@@ -97,16 +121,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
         .where("_is_new")
         .drop("_is_new")
     )
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as it takes to start a query."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -29,7 +29,8 @@ class SheetAnalysis(StreamJob):
     def __init__(self, inputs: Inputs, output: str, series: Sequence[str] = HEADLINES):
         super().__init__(inputs, output)
         self.series = series
-        self.rejected = ResultTable(self.spark, f"{output}/quarantine/rejected_sheets", ["sheet_id"])
+        quarantine = f"{output}/quarantine/rejected_sheets"
+        self.rejected = ResultTable(self.spark, quarantine, key=["sheet_id"])
 
     def apply(self, batch: DataFrame, label: str) -> None:
         inputs = self.inputs.replace(input_sheets=batch)
@@ -43,7 +44,8 @@ class SheetAnalysis(StreamJob):
             return
         model = DebtModel(only_entities(inputs_from_sheets(inputs, newer), newer, ["rate_quotes"]))
         panel = round_amounts(model.series(*self.series)).join(newer, "entity_id")
-        self.results.upsert(panel.select(*PANEL_KEY, "sheet_id", *self.series, "received_at"), label)
+        rows = panel.select(*PANEL_KEY, "sheet_id", *self.series, "received_at")
+        self.results.upsert(rows, label)
 
     def _not_yet_in_force(self, candidates: DataFrame) -> DataFrame:
         if not self.results.last_commit():
