@@ -31,7 +31,7 @@ def cluster_creditor_mix(
 
 
 def _assign(mix: DataFrame, clusters: int, seed: int) -> DataFrame:
-    if mix.isEmpty():
+    if len(mix.select(*CLASS_SHARES).distinct().take(2)) < 2:  # Too few points for k-means.
         return mix.withColumn("cluster_no", F.lit(0))
     points = mix.withColumn("features", array_to_vector(F.array(*CLASS_SHARES)))
     kmeans = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-5, predictionCol="cluster_no")

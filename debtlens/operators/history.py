@@ -84,8 +84,10 @@ def _number_in_slices(log: DataFrame) -> DataFrame:
             f"lead(opens_at) {in_order} AS closes_at",
         )
     )
-    linked = _number(sliced, f"{_CELL}, slice").join(links, [*CELL_KEY, "slice"])
-    return linked.selectExpr(
+    links = materialize(links, "slice-links")
+    # By range again: a hash would put several slices into one task and leave others idle.
+    numbered = _number(sliced.repartitionByRange("slice"), f"{_CELL}, slice")
+    return balanced_join(numbered, links, [*CELL_KEY, "slice"], "revision_id").selectExpr(
         *log.columns,
         "versions_before + version_no AS version_no",
         "IF(version_no = 1, opens_with, amount_before) AS amount_before",
