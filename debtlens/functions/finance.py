@@ -1,5 +1,7 @@
 """Discounting, run-off, rollover and yields. Rates are in percent."""
 
+from debtlens.functions.scalar import let
+
 YIELD_TOLERANCE = 1e-11
 MAX_YIELD_STEPS = 60
 
@@ -45,7 +47,7 @@ def yearly_yield(payments: str, price: str) -> str:
     with the duration as its slope, so Newton's method converges from any start.
     """
     newton_step = f"""aggregate(
-        reverse({payments}),
+        last_first,
         struct(0D AS worth, 0D AS weighted),
         (rest, due) -> struct(
             (rest.worth + due) * guess.factor AS worth,
@@ -54,8 +56,9 @@ def yearly_yield(payments: str, price: str) -> str:
             guess.factor * pow(try_divide({price}, total.worth),
                                try_divide(total.worth, total.weighted)) AS factor,
             abs(try_divide(total.worth, {price}) - 1) AS miss))"""
-    return f"""aggregate(
+    solution = f"""aggregate(
         sequence(1, {MAX_YIELD_STEPS}),
         struct(1D AS factor, 1D AS miss),
         (guess, attempt) -> IF(guess.miss > {YIELD_TOLERANCE}, {newton_step}, guess),
         guess -> 100 * (try_divide(1, guess.factor) - 1))"""
+    return let("last_first", f"reverse({payments})", solution)

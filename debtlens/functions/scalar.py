@@ -30,8 +30,8 @@ def floor_at_zero(value: str) -> str:
 
 
 def six_decimals(value: str) -> str:
-    """Round to six decimals, ties to even. Values too large to have decimals are left alone."""
-    return f"IF(abs({value}) < 1e15, rint(({value}) * 1e6) / 1e6 + 0D, {value})"
+    """Round to six decimals, ties to even. Much faster than `bround`, and never gives -0."""
+    return f"(rint(({value}) * 1e6) / 1e6 + 0D)"
 
 
 def percent(part: str, whole: str) -> str:
@@ -39,6 +39,15 @@ def percent(part: str, whole: str) -> str:
     return f"try_divide(100 * ({part}), {whole})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body`, with `name` standing for `value`, which is worked out once.
+
+    A column of its own would not do that: Spark inlines one that is used in a single place, even if
+    that place is a lambda that runs many times.
+    """
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def mean_of(values: str) -> str:
     """The mean of an array without nulls; null if it is empty."""
     return f"""aggregate(

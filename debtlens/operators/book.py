@@ -1,12 +1,13 @@
 """The book of all new borrowing in dollars, and its sums along the creditor hierarchy."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.codes import EXTERNAL_GROUPS, INSTRUMENTS, LOCAL_GROUPS, SUB_GROUPS
-from debtlens.functions.scalar import literal, one_of, percent
+from debtlens.functions.scalar import let, literal, one_of, percent
 from debtlens.operators.formulas import analysis_keys, derive
 from debtlens.operators.panel import PANEL_KEY
 
@@ -34,24 +35,23 @@ _IS_EXTERNAL_LOAN = one_of("creditor_group", EXTERNAL_GROUPS)
 _IS_EXTERNAL_MLT = f"""({_IS_EXTERNAL_LOAN} OR creditor_group = 'New_dom_nr_fc'
     OR creditor_group = IF(residency_based, 'New_dom_nr_lc', 'New_dom_fc'))"""
 
-# The nodes of the creditor hierarchy, and the condition under which a loan belongs to each. The
+# The levels of the creditor hierarchy: a loan's label at each, and the declared labels. The two
 # totals are loans from abroad, and all longer-term debt that is external on the entity's basis.
-_LOANS = {code.lower(): f"instrument = {literal(code)}" for code in INSTRUMENTS}
-_NODES = {
-    **_LOANS,
-    **{code.lower(): f"sub_group = {literal(code)}" for code in SUB_GROUPS},
-    **{code.lower(): f"creditor_group = {literal(code)}" for code in EXTERNAL_GROUPS},
-    **{code.lower(): f"creditor_group = {literal(code)}" for code in LOCAL_GROUPS},
-    "new_ext": _IS_EXTERNAL_LOAN,
-    "new_mlt": _IS_EXTERNAL_MLT,
+_LEVELS = {
+    "instrument": INSTRUMENTS,
+    "sub_group": SUB_GROUPS,
+    "creditor_group": EXTERNAL_GROUPS + LOCAL_GROUPS,
+    f"IF({_IS_EXTERNAL_LOAN}, 'NEW_EXT', NULL)": ("NEW_EXT",),
+    f"IF({_IS_EXTERNAL_MLT}, 'NEW_MLT', NULL)": ("NEW_MLT",),
 }
+_LABEL_OF = {node: label for label, nodes in _LEVELS.items() for node in nodes}
 
 # Every series that the book gives to the panel, as a node and the column of the book that it sums.
 # All are dollars but the disbursement of a single loan: as an input, that keeps its own currency.
 NEW_DEBT_SERIES = {
-    **{node + end: (node, measure) for node in _NODES for measure, end in MEASURES.items()},
-    **{loan: (loan, "drawn") for loan in _LOANS},
-    "issue_pv": ("new_mlt", "drawn_pv"),
+    **{node.lower() + end: (node, m) for node in _LABEL_OF for m, end in MEASURES.items()},
+    **{loan.lower(): (loan, "drawn") for loan in INSTRUMENTS},
+    "issue_pv": ("NEW_MLT", "drawn_pv"),
 }
 
 
@@ -87,25 +87,42 @@ def new_debt_sums(book: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dic
     """Some `NEW_DEBT_SERIES` by analysis and year, and where in such a row each of them is found.
 
     A few series are summed side by side. Many would make that aggregate very wide, so they are
-    summed node by node instead and held in one map.
+    summed node by node instead and held in one array.
     """
     sources = {name: NEW_DEBT_SERIES[name] for name in names}
-    if len(sources) <= _MAX_SIDE_BY_SIDE:
-        sums = {n: f"IF({_NODES[node]}, {column}, NULL)" for n, (node, column) in sources.items()}
-        return yearly_sums(book, sums), {name: name for name in names}
+    if len(sources) > _MAX_SIDE_BY_SIDE:
+        return _sums_by_node(book, sources)
+    sums = {
+        name: f"IF({_LABEL_OF[node]} = {literal(node)}, {column}, NULL)"
+        for name, (node, column) in sources.items()
+    }
+    return yearly_sums(book, sums), {name: name for name in names}
+
+
+def _sums_by_node(
+    book: DataFrame, sources: Mapping[str, tuple[str, str]]
+) -> tuple[DataFrame, dict[str, str]]:
     nodes, columns = (list(dict.fromkeys(part)) for part in zip(*sources.values()))
-    memberships = ", ".join(f"IF({_NODES[node]}, {n}, NULL)" for n, node in enumerate(nodes))
-    sums = ", ".join(f"sum({column}) AS {column}" for column in columns)
+    numbers = defaultdict(list)
+    for number, node in enumerate(nodes):
+        numbers[_LABEL_OF[node]].append(f"{literal(node)}, {number}")
+    memberships = ", ".join(f"map({', '.join(pairs)})[{label}]" for label, pairs in numbers.items())
+    by_node = "map_from_entries(collect_list(struct(node, sums)))"
+    zeros = f"array_repeat(0D, {len(columns)})"
+    in_order = f"flatten(transform(sequence(0, {len(nodes) - 1}), n -> nvl(nodes[n], {zeros})))"
     keys = (*analysis_keys(book), "fiscal_year")
-    by_node = (
+    years = (
         book.selectExpr(*keys, *columns, f"explode(array({memberships})) AS node")
         .where("node IS NOT NULL")
         .groupBy(*keys, "node")
-        .agg(F.expr(f"struct({sums}) AS sums"))
+        .agg(F.array(*map(F.sum, columns)).alias("sums"))
         .groupBy(*keys)
-        .agg(F.expr("map_from_entries(collect_list(struct(node, sums))) AS nodes"))
+        .agg(F.expr(let("nodes", by_node, in_order)).alias("sums"))
     )
-    return by_node, {n: f"nodes[{nodes.index(node)}].{c}" for n, (node, c) in sources.items()}
+    return years, {
+        name: f"sums[{nodes.index(node) * len(columns) + columns.index(column)}]"
+        for name, (node, column) in sources.items()
+    }
 
 
 def creditor_rollup(book: DataFrame) -> DataFrame:

@@ -10,9 +10,14 @@ MAX_LISTED_ROWS = 10_000
 SALTS = 16
 
 
+def size_of(table: DataFrame) -> int:
+    """Spark's estimate in bytes. It is close for a stored table, perhaps filtered or narrowed."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(table: DataFrame) -> bool:
-    """Whether a stored table, perhaps filtered or narrowed, is small enough to broadcast."""
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
+    """Whether a table is small enough to broadcast."""
+    return size_of(table) <= MAX_BROADCAST_BYTES
 
 
 def lookup(table: DataFrame) -> DataFrame:
@@ -25,13 +30,15 @@ def balanced_join(
 ) -> DataFrame:
     """Join unaggregated rows, of which a key may have any number, to one row per key.
 
-    A small `per_key` is broadcast. Otherwise each key's rows are salted by the column `spread_by`.
-    The salt also keeps later steps from reusing the partitioning of the join, which would stop
-    adaptive execution from splitting partitions that are still too large.
+    A small `per_key` is broadcast. Otherwise each key's rows are salted by the column `spread_by`
+    and by the partition they come from, which spreads copies of one row too and, unlike a random
+    salt, is the same when a task is retried. The salt also keeps later steps from reusing the
+    partitioning of the join, so adaptive execution is free to split what is still too large.
     """
     if is_small(per_key):
         return rows.join(per_key.hint("broadcast"), list(on), how)
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALTS}) AS _salt")
+    salt = f"pmod(hash({spread_by}, spark_partition_id()), {SALTS})"
+    salted = rows.selectExpr("*", f"{salt} AS _salt")
     copies = per_key.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

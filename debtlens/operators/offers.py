@@ -63,11 +63,11 @@ def value_offers(valid: DataFrame) -> DataFrame:
 
 def effective_rates(valid: DataFrame) -> DataFrame:
     """Add the all-in yearly cost, fee included, and how far the fee lifts it above the rate."""
-    cost = f"greatest({yearly_yield('payments', '100 - fee_pct')}, 0)"
-    return (
-        valid.selectExpr("*", f"IF(fee_pct > 0, {_PAYMENTS}, NULL) AS payments")
-        .selectExpr("*", f"IF(payments IS NULL, rate, {cost}) AS effective_rate")
-        .selectExpr("* EXCEPT (payments)", "effective_rate - rate AS fee_spread")
+    with_fee = f"greatest({yearly_yield(_PAYMENTS, '100 - fee_pct')}, rate)"
+    return valid.selectExpr(
+        "*",
+        f"IF(fee_pct > 0, {with_fee}, rate) AS effective_rate",
+        "effective_rate - rate AS fee_spread",
     )
 
 

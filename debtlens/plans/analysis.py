@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.indicators import INDICATORS, outputs
 from debtlens.operators.book import NEW_DEBT_SERIES
+from debtlens.operators.joins import size_of
 from debtlens.operators.panel import round_amounts
 from debtlens.plans import quarantine
 from debtlens.plans.model import INPUT_SERIES, DebtModel
@@ -26,6 +27,7 @@ _PARAMETERS = (
 
 PANEL_SERIES = (*INPUT_SERIES, *NEW_DEBT_SERIES, *outputs(INDICATORS))
 
+_STAGED_BYTES_PER_TASK = 64 * 2**20
 _REPORTS = (
     quarantine.missing_inputs,
     quarantine.unusable_settings,
@@ -90,8 +92,11 @@ class _StagedModel(DebtModel):
 
     def __init__(self, inputs: Inputs, entities: DataFrame, loans: DataFrame):
         super().__init__(inputs)
-        self._entities = entities
-        self.loans = loans.repartition("entity_id")
+        # Each stored byte becomes far more work than adaptive execution expects of a shuffle.
+        tasks = (size_of(entities) + size_of(loans)) // _STAGED_BYTES_PER_TASK
+        tasks = max(tasks, inputs.spark.sparkContext.defaultParallelism)
+        self._entities = entities.repartition(tasks, "entity_id")
+        self.loans = loans.repartition(tasks, "entity_id")
 
     def entities(self, series: Sequence[str]) -> DataFrame:
         return self._entities

@@ -13,21 +13,16 @@ from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import literal
 from debtlens.indicators import HEADLINES
-from debtlens.operators.joins import balanced_join
+from debtlens.operators.joins import is_small, lookup
 from debtlens.operators.panel import PANEL_KEY, round_amounts
 from debtlens.plans.model import DebtModel
 from debtlens.session import materialize
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import Inputs
 
-# The tables that grow with the entities, and the column that says when a row arrived.
-ARRIVAL_TIMES = {
-    "entity_params": "created_at",
-    "series_cells": "reported_at",
-    "disbursements": "booked_at",
-    "old_service": None,
-    "rate_quotes": None,
-}
+LOGS = ("series_cells", "disbursements", "old_service", "rate_quotes")
+
+_ARRIVAL_TIMES = {"series_cells": "reported_at", "disbursements": "booked_at"}
 
 
 def refresh_analysis(inputs: Inputs, output: str, series: Sequence[str] = HEADLINES) -> DataFrame:
@@ -54,31 +49,32 @@ def refresh_analysis(inputs: Inputs, output: str, series: Sequence[str] = HEADLI
 def as_of(inputs: Inputs, instant: str) -> Inputs:
     """The inputs without the values reported, and the tranches booked, from `instant` on."""
     cutoff = f"TIMESTAMP {literal(instant)}"
-    return inputs.replace(
-        series_cells=inputs.series_cells.where(f"reported_at < {cutoff}"),
-        disbursements=inputs.disbursements.where(f"booked_at < {cutoff}"),
-    )
-
+    known = {
+        name: getattr(inputs, name).where(f"{arrived} < {cutoff}")
+        for name, arrived in _ARRIVAL_TIMES.items()
+    }
+    return inputs.replace(**known)
 
-def only_entities(
-    inputs: Inputs, entities: DataFrame, tables: Sequence[str] = tuple(ARRIVAL_TIMES)
-) -> Inputs:
-    """The inputs with `tables` cut down to the ids in `entities`."""
 
-    def restrict(table: DataFrame) -> DataFrame:
-        ids, row_id = entities.select("entity_id"), table.columns[0]
-        return balanced_join(table, ids, ["entity_id"], row_id, "left_semi")
+def only_entities(inputs: Inputs, entities: DataFrame, logs: Sequence[str] = LOGS) -> Inputs:
+    """Inputs from which only the ids in `entities` get analysed.
 
-    return inputs.replace(**{name: restrict(getattr(inputs, name)) for name in tables})
+    A few ids are broadcast, and drop all other rows of `logs` at the scan. With many, that would
+    take a shuffle of the raw logs, so the other rows go only once the model has reduced them.
+    """
+    ids = entities.select("entity_id")
+    tables = ("entity_params", *logs) if is_small(ids) else ("entity_params",)
+    kept = {name: getattr(inputs, name).join(lookup(ids), "entity_id", "semi") for name in tables}
+    return inputs.replace(**kept)
 
 
 def _intake(inputs: Inputs) -> DataFrame:
-    arrivals = (
-        getattr(inputs, name).selectExpr("entity_id", f"timestamp({time or 'NULL'}) AS arrived_at")
-        for name, time in ARRIVAL_TIMES.items()
-    )
+    def arrivals(name: str) -> DataFrame:
+        arrived = _ARRIVAL_TIMES.get(name, "timestamp(NULL)")
+        return getattr(inputs, name).selectExpr("entity_id", f"{arrived} AS arrived_at")
+
     return (
-        reduce(DataFrame.union, arrivals)
+        reduce(DataFrame.union, map(arrivals, ("entity_params", *LOGS)))
         .groupBy("entity_id")
         .agg(F.expr("count(*) AS rows_taken"), F.expr("max(arrived_at) AS taken_until"))
     )

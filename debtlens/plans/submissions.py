@@ -8,6 +8,7 @@ from debtlens.operators import sheets
 from debtlens.operators.cells import CELL_KEY, IS_ANNUAL_SERIES, current_cells, of_series
 from debtlens.operators.joins import lookup
 from debtlens.operators.settings import usable_settings
+from debtlens.plans.incremental import only_entities
 from debtlens.session import materialize
 from debtlens.sources import csv_files, wide_csv
 from debtlens.sources.results import ResultTable
@@ -78,8 +79,7 @@ def inputs_from_sheets(inputs: Inputs, in_force: DataFrame) -> Inputs:
 
     revisions = feed("series_cells", "revision_id", "series_code")
     tranches = feed("disbursements", "tranche_id", "instrument")
-    return inputs.replace(
-        entity_params=inputs.entity_params.join(in_force, "entity_id", "left_semi"),
+    return only_entities(inputs, in_force, logs=["rate_quotes"]).replace(
         series_cells=revisions.withColumnRenamed("received_at", "reported_at"),
         disbursements=tranches.withColumnRenamed("received_at", "booked_at"),
         old_service=feed("old_service", "payment_id", "creditor").drop("received_at"),

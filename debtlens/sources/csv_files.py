@@ -14,7 +14,8 @@ def land_sheets(sheets: DataFrame, folder: str) -> None:
 
 def read_landed_sheets(spark: SparkSession, folder: str) -> DataFrame:
     """`sheet_id` and `csv_text` of the files that `land_sheets` wrote."""
-    return spark.read.schema("csv_text STRING, sheet_id BIGINT").text(folder, wholetext=True)
+    sheet_id = "bigint(regexp_extract(file, 'sheet_id=(-?[0-9]+)/[^/]+$'))"
+    return _read_texts(spark, folder).selectExpr(f"{sheet_id} AS sheet_id", "csv_text")
 
 
 def read_series_files(spark: SparkSession, path: str) -> DataFrame:
@@ -39,7 +40,11 @@ def read_profile_file(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def _read_texts(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.schema("csv_text STRING")
+    texts = reader.text(path, wholetext=True, recursiveFileLookup=True)
+    return texts.selectExpr("_metadata.file_path AS file", "csv_text")
+
+
 def _read_cells(spark: SparkSession, path: str, heading: str) -> DataFrame:
-    texts = spark.read.schema("csv_text STRING").text(path, wholetext=True)
-    documents = texts.selectExpr("_metadata.file_path AS file", "csv_text")
-    return numeric_cells(parse_lines(documents, "file", heading), ["file"])
+    return numeric_cells(parse_lines(_read_texts(spark, path), "file", heading), ["file"])

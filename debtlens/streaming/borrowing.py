@@ -42,7 +42,7 @@ class ForeignCurrencyService(StreamJob):
             self.drawings.upsert(self._with_earlier(booked), label)
         touched = booked.select("entity_id").distinct()
         drawings = self.drawings.read().join(lookup(touched), "entity_id", "left_semi")
-        model = DebtModel(only_entities(self.inputs, touched, ["rate_quotes"]))
+        model = DebtModel(only_entities(self.inputs, touched, logs=["rate_quotes"]))
         schedule = fc_schedule(model.loans_from(drawings))
         self.results.upsert(yearly_sums(schedule, {name: name for name in FC_MEASURES}), label)
 

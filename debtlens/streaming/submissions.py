@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from debtlens.indicators import HEADLINES
 from debtlens.operators.panel import PANEL_KEY, round_amounts
 from debtlens.operators.sheets import newest_sheets, sheets_in_force
-from debtlens.plans.incremental import only_entities
 from debtlens.plans.model import DebtModel
 from debtlens.plans.submissions import inputs_from_sheets, rejected_sheets, verdicts_on
 from debtlens.session import materialize, run_together
@@ -42,7 +41,7 @@ class SheetAnalysis(StreamJob):
         )
         if self.results.last_commit() and newer.isEmpty():
             return
-        model = DebtModel(only_entities(inputs_from_sheets(inputs, newer), newer, ["rate_quotes"]))
+        model = DebtModel(inputs_from_sheets(inputs, newer))
         panel = round_amounts(model.series(*self.series)).join(newer, "entity_id")
         rows = panel.select(*PANEL_KEY, "sheet_id", *self.series, "received_at")
         self.results.upsert(rows, label)
