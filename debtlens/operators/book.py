@@ -1,7 +1,7 @@
 """The book of all new borrowing in dollars, and its sums along the creditor hierarchy."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +60,12 @@ def node_series(*nodes: str) -> list[str]:
     return [node + end for node in nodes for end in MEASURES.values()]
 
 
+def feeds(names: Iterable[str]) -> str:
+    """The condition for an instrument to count, on either basis, in some `NEW_DEBT_SERIES`."""
+    nodes = dict.fromkeys(NEW_DEBT_SERIES[name][0] for name in names)
+    return f"exists(array(true, false), residency_based -> {' OR '.join(map(_belongs_to, nodes))})"
+
+
 def debt_book(fc_rows: DataFrame, lc_rows: DataFrame) -> DataFrame:
     """Stack both kinds of schedule, with the five measures in dollars and missing values as 0.
 
@@ -93,12 +99,16 @@ def new_debt_sums(book: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dic
     if len(sources) > _MAX_SIDE_BY_SIDE:
         return _sums_by_node(book, sources)
     sums = {
-        name: f"IF({_LABEL_OF[node]} = {literal(node)}, {column}, NULL)"
+        name: f"IF({_belongs_to(node)}, {column}, NULL)"
         for name, (node, column) in sources.items()
     }
     return yearly_sums(book, sums), {name: name for name in names}
 
 
+def _belongs_to(node: str) -> str:
+    return f"{_LABEL_OF[node]} = {literal(node)}"
+
+
 def _sums_by_node(
     book: DataFrame, sources: Mapping[str, tuple[str, str]]
 ) -> tuple[DataFrame, dict[str, str]]:

@@ -100,3 +100,6 @@ class _StagedModel(DebtModel):
 
     def entities(self, series: Sequence[str]) -> DataFrame:
         return self._entities
+
+    def loans_where(self, condition: str) -> DataFrame:
+        return self.loans.where(condition)

@@ -25,9 +25,7 @@ def instrument_series(model: DebtModel, **series: tuple[str, str]) -> DataFrame:
                 f"Unknown measure {measure!r} for {name}. Foreign currency schedules have "
                 f"{', '.join(FC_COLUMNS)}; local currency schedules have {', '.join(LC_COLUMNS)}"
             )
-    inputs, chosen = model.inputs, one_of("instrument", (code for code, _ in series.values()))
-    tranches, quotes = inputs.disbursements.where(chosen), inputs.rate_quotes.where(chosen)
-    loans = DebtModel(inputs.replace(disbursements=tranches, rate_quotes=quotes)).loans
+    loans = model.loans_where(one_of("instrument", (code for code, _ in series.values())))
     foreign = fc_debt.fc_schedule(loans).select(*PANEL_KEY, "instrument", *FC_COLUMNS)
     local = lc_debt.lc_schedule(loans, model.exchange_rates)
     local = local.select(*PANEL_KEY, "instrument", *LC_COLUMNS)

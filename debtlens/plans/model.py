@@ -15,7 +15,7 @@ from debtlens.functions.scalar import literal, one_of
 from debtlens.functions.series import zero_in_projection
 from debtlens.indicators import INDICATORS
 from debtlens.operators import fc_debt, lc_debt, ledgers, old_debt, rates, terms
-from debtlens.operators.book import NEW_DEBT_SERIES, debt_book, new_debt_sums
+from debtlens.operators.book import NEW_DEBT_SERIES, debt_book, feeds, new_debt_sums
 from debtlens.operators.cells import (
     CELL_KEY,
     IS_ANNUAL_SERIES,
@@ -103,6 +103,11 @@ class DebtModel:
         tranches = ledgers.distinct_tranches(self.inputs.disbursements)
         return self.loans_from(ledgers.net_by_year(tranches, "instrument"))
 
+    def loans_where(self, condition: str) -> DataFrame:
+        """The loans on instruments that meet `condition`. All other lines go right at the scan."""
+        instruments = self.inputs.instruments.where(condition)
+        return DebtModel(self.inputs.replace(instruments=instruments)).loans
+
     def loans_from(self, drawings: DataFrame) -> DataFrame:
         """Like `loans`, from drawings that are already netted by year."""
         instruments, profiles = self.inputs.instruments, self.inputs.repayment_profiles
@@ -122,13 +127,13 @@ class DebtModel:
     def values(self, series: Sequence[str]) -> DataFrame:
         """Some `INPUT_SERIES`, or any other codes of the log, in long form."""
         service = [name for name in series if name in OLD_DEBT_SERIES]
-        feeds = [self.cells(name for name in series if name not in (*service, BILL_QUOTE))]
+        parts = [self.cells(name for name in series if name not in (*service, BILL_QUOTE))]
         if service:
-            feeds.append(old_debt.service_series(self.payments, service))
+            parts.append(old_debt.service_series(self.payments, service))
         if BILL_QUOTE in series:
             bills = self.quotes.where(f"instrument = {literal(RESIDUAL_BILL)}")
-            feeds.append(bills.selectExpr("*", f"'{BILL_QUOTE}' AS series_code", "rate AS amount"))
-        return reduce(DataFrame.union, (feed.selectExpr(*CELL_KEY, "amount") for feed in feeds))
+            parts.append(bills.selectExpr("*", f"'{BILL_QUOTE}' AS series_code", "rate AS amount"))
+        return reduce(DataFrame.union, (part.selectExpr(*CELL_KEY, "amount") for part in parts))
 
     def entities(self, series: Sequence[str]) -> DataFrame:
         """One row per entity with its settings and some input series, packed."""
@@ -147,7 +152,7 @@ class DebtModel:
         values |= {name: f"nvl({values[name]}, 0)" for name in series if name in OLD_DEBT_SERIES}
         if not new_debt:
             return spread_entities(entities, values, variants)
-        loans = spread_variants(self.loans, variants)
+        loans = spread_variants(self.loans_where(feeds(new_debt)), variants)
         book = debt_book(fc_debt.fc_schedule(loans), lc_debt.lc_vintages(loans, entities, variants))
         sums, places = new_debt_sums(book, new_debt)
         entities, values["_sums"] = attach_years(entities, sums, "borrowing")

@@ -69,7 +69,7 @@ def shock_paths(model: DebtModel, terms: FinancingTerms = FinancingTerms()) -> D
         "extra_borrowing": "disbursement",
         "shocked_pv_gdp": percent("pv_ppg + pv", "NGDPD"),
         "shocked_pv_exports": percent("pv_ppg + pv", "BX"),
-        "shocked_service_exports": "ppg_service_exports + " + percent("service", "BX"),
+        "shocked_ppg_service_exports": "ppg_service_exports + " + percent("service", "BX"),
         "residual_gdp": percent("residual_stock", "NGDPD * ENDA"),
         "burden_gdp": "shocked_pv_gdp + nvl(residual_gdp, 0)",
     }
@@ -94,7 +94,7 @@ def worst_cases(paths: DataFrame) -> DataFrame:
     `is_worst` marks the shock that lifts `burden_gdp` highest; between equal peaks, the one with
     the higher mean burden. An entity whose burden is never known has no worst case.
     """
-    peaks = ("pv_gdp", "pv_exports", "service_exports", "residual_gdp", "burden_gdp")
+    peaks = ("pv_gdp", "pv_exports", "ppg_service_exports", "residual_gdp", "burden_gdp")
     severity = f"""row_number() OVER (PARTITION BY entity_id ORDER BY shock = 'baseline',
         {six_decimals("peak_burden_gdp")} DESC, {six_decimals("mean_burden_gdp")} DESC, shock)"""
     peak_year = """max_by(fiscal_year, struct(burden_gdp, -fiscal_year))

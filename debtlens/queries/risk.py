@@ -52,6 +52,13 @@ def macro_shock_reanalysis(spark: SparkSession, folder: str) -> DataFrame:
     return shocks.worst_cases(shocks.shock_paths(DebtModel.from_folder(spark, folder)))
 
 
+def debt_risk_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether an entity breaks its economy's limits as projected, only under a shock, or never."""
+    model = DebtModel.from_folder(spark, folder)
+    paths, economies = shocks.shock_paths(model), model.inputs.economies
+    return comparisons.risk_ratings(comparisons.with_economy(paths, model.settings, economies))
+
+
 def distress_early_warning(spark: SparkSession, folder: str) -> DataFrame:
     """The learned chance of debt distress in each labelled past year."""
     return learn_distress(DebtModel.from_folder(spark, folder), work_folder(spark, "distress"))

@@ -14,12 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from debtlens.operators.joins import is_small
 from debtlens.sources import files
 
 # Upserts are merged when the table is read. After this many they are folded into a new snapshot.
 MAX_PENDING_UPSERTS = 16
 
-_LABEL = r"[\w.]*"
+_LABEL = r"[\w.-]*"
 _COMMIT_NAME = re.compile(rf"(\d{{8}})-(snapshot|upsert)-({_LABEL})-[0-9a-f]{{8}}")
 
 
@@ -63,7 +64,14 @@ class ResultTable:
             self._schema = self.spark.read.parquet(commits[0].path).schema
         reader = self.spark.read.schema(self._schema)
         snapshot, *upserts = (reader.parquet(commit.path) for commit in commits)
-        return self._overlay(snapshot, self._newest_by_key(upserts)) if upserts else snapshot
+        if not upserts:
+            return snapshot
+        self._require_key()
+        changed = reduce(DataFrame.union, upserts).select(*self.key)
+        if not is_small(changed):
+            return self._newest_by_key([snapshot, *upserts])
+        kept = snapshot.join(changed.hint("broadcast"), self.key, "left_anti")
+        return self._newest_by_key(upserts).unionByName(kept)
 
     def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace the whole table by `rows`, and return them as read back."""
@@ -76,8 +84,7 @@ class ResultTable:
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Replace the stored rows of every key in `rows`, and keep all others."""
-        if not self.key:
-            raise ValueError(f"The table at {self.path} has no key to upsert by")
+        self._require_key()
         commits = self._live_commits()
         self._commit(rows, "upsert" if commits else "snapshot", label)
         if len(commits) >= MAX_PENDING_UPSERTS:
@@ -90,9 +97,13 @@ class ResultTable:
             self._commit(self.read(), "snapshot", commits[-1].label)
         return self.last_commit().path
 
+    def _require_key(self) -> None:
+        if not self.key:
+            raise ValueError(f"The table at {self.path} takes upserts, but was opened with no key")
+
     def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
         if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label may hold only letters, digits, '_' and '.': {label!r}")
+            raise ValueError(f"A label may hold only letters, digits and _.- but is {label!r}")
         last = self.last_commit()
         number = last.number + 1 if last else 1
         attempt = uuid.uuid4().hex[:8]
@@ -115,16 +126,13 @@ class ResultTable:
                 break
         return live
 
-    def _newest_by_key(self, upserts: list[DataFrame]) -> DataFrame:
-        if len(upserts) == 1:
-            return upserts[0]
-        numbered = (rows.withColumn("_commit", F.lit(n)) for n, rows in enumerate(upserts))
+    def _newest_by_key(self, writes: list[DataFrame]) -> DataFrame:
+        if len(writes) == 1:
+            return writes[0]
+        numbered = (rows.withColumn("_commit", F.lit(n)) for n, rows in enumerate(writes))
         return (
             reduce(DataFrame.unionByName, numbered)
             .withColumn("_newest", F.max("_commit").over(Window.partitionBy(*self.key)))
             .where("_commit = _newest")
             .drop("_commit", "_newest")
         )
-
-    def _overlay(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(stored.join(changes.select(*self.key), self.key, "left_anti"))

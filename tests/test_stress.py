@@ -5,6 +5,7 @@ from statistics import mean, stdev
 import pytest
 from pytest import approx
 
+from debtlens.operators.comparisons import risk_ratings
 from debtlens.plans import shocks, stress
 from debtlens.queries import risk
 from tests import builders as make
@@ -84,15 +85,11 @@ def paths(spark):
 @pytest.mark.parametrize("shock", ["baseline", "growth", "exports", "transfers", "primary_balance"])
 def test_a_shock_equals_a_rerun_on_changed_inputs(spark, paths, shock):
     changes = changed_inputs(shock)
-    columns = {
-        "pv_gdp": "pv_gdp",
-        "pv_exports": "pv_exports",
-        "service_exports": "ppg_service_exports",
-    }
+    columns = ["pv_gdp", "pv_exports", "ppg_service_exports"]
     if "loans" not in changes:  # A planned loan also finances the budget; an extra one does not.
-        columns["residual_gdp"] = "residual_gdp"
+        columns.append("residual_gdp")
     formulas = {"residual_gdp": "100 * residual_stock / (NGDPD * ENDA)"}
-    rerun = economy(spark, **changes).with_formulas(formulas).projected(*columns.values())
+    rerun = economy(spark, **changes).with_formulas(formulas).projected(*columns)
     path = make.tuples(paths.where(paths.shock == shock), "fiscal_year", *columns)
     assert path == [approx(year) for year in make.tuples(rerun.drop("entity_id"))]
 
@@ -118,6 +115,31 @@ def test_odd_entities_get_every_case_and_an_unchanged_baseline(spark, odd_folder
     assert (cases.extra_borrowing >= 0).all() and not baseline.is_worst.any()
 
 
+def test_risk_is_rated_by_where_limits_are_broken(spark):
+    paths = spark.createDataFrame(
+        [
+            (entity, shock, 2020, pv_gdp, None, limit, 15.0)
+            for entity, limit in enumerate([25.0, 30.0, 45.0, make.NAN, None])
+            for shock, pv_gdp in (("baseline", 30.00001), ("growth", 40.0), ("exports", None))
+        ],
+        """entity_id BIGINT, shock STRING, fiscal_year INT, pv_gdp DOUBLE,
+        ppg_service_exports DOUBLE, pv_gdp_limit DOUBLE, service_exports_limit DOUBLE""",
+    )
+    assert make.tuples(risk_ratings(paths)) == [
+        (0, 1, 1, -15, "high"),
+        (1, 0, 1, -10, "moderate"),
+        (2, 0, 0, 5, "low"),
+        (3, 0, 0, None, None),
+        (4, 0, 0, None, None),
+    ]
+
+
+def test_high_risk_means_a_breach_in_the_baseline(spark, odd_folder):
+    ratings = risk.debt_risk_rating(spark, odd_folder).collect()
+    breaching = set(cross_check("debt_limit_breaches", odd_folder)["entity_id"].to_pylist())
+    assert {row.entity_id for row in ratings if row.rating == "high"} == breaching
+
+
 def test_the_fiscal_adjustment_clears_the_bills(spark):
     need = stress.fiscal_adjustment_need(economy(spark), years=4).first()
     cuts = [need.adjustment_pct / 100 * 2 * gdp for gdp in ECONOMY["NGDPD"]]
