@@ -19,15 +19,8 @@ MEASURES = {
     "pv": "_pv",
     "stock": "_nom",
 }
-BOOK_COLUMNS = (
-    "entity_id",
-    "instrument",
-    "fiscal_year",
-    "currency",
-    "sub_group",
-    "creditor_group",
-    *MEASURES,
-)
+_LABELS = ("currency", "sub_group", "creditor_group")
+BOOK_COLUMNS = ("entity_id", "instrument", "fiscal_year", *_LABELS, *MEASURES)
 
 _MAX_SIDE_BY_SIDE = 64
 
@@ -72,7 +65,7 @@ def debt_book(fc_rows: DataFrame, lc_rows: DataFrame) -> DataFrame:
     `lc_rows` may be per loan or per vintage; sums over the book are the same. `drawn` is the
     disbursement in the loan's own currency, and `drawn_pv` its worth in dollars at that time.
     """
-    labels = [*analysis_keys(fc_rows), *BOOK_COLUMNS[1:6], "residency_based"]
+    labels = [*analysis_keys(fc_rows), "instrument", "fiscal_year", *_LABELS, "residency_based"]
     foreign = fc_rows.selectExpr(*labels, *MEASURES, "disbursement AS drawn", "drawn_pv")
     local = lc_rows.selectExpr(
         *labels,

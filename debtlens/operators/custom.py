@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
@@ -17,24 +18,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def apply_per_entity(
     panel: DataFrame, function: Callable[..., Mapping], returns: Sequence[str], **arguments
 ) -> DataFrame:
-    """Call `function(years, **arguments)` with each entity's whole panel, indexed by year in order.
+    """Call `function(years, **arguments)` with each entity's whole panel as a pandas DataFrame.
 
-    It returns a mapping or pandas DataFrame with one value per year for each name in `returns`;
-    NaN stands for a missing value. The result has the panel's keys and those series. An entity's
-    panel is at most 301 rows, so it always fits in a task.
+    `years` is indexed by year, in order. The function returns a mapping or DataFrame with one value
+    per year for each name in `returns`; NaN stands for a missing value. The result has the panel's
+    keys and those series. An entity's panel is at most 301 rows, so it always fits in a task.
     """
     keys = [*analysis_keys(panel), "fiscal_year"]
 
-    def apply(rows: pd.DataFrame) -> pd.DataFrame:
-        years = rows.set_index("fiscal_year", drop=False).sort_index()
+    def apply(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("fiscal_year")
+        years = rows.to_pandas().set_index("fiscal_year")
         series = function(years, **arguments)
-        columns = {key: years[key] for key in keys} | {name: series[name] for name in returns}
-        return pd.DataFrame(columns, index=years.index)
+        added = {name: pa.array(pd.Series(series[name], years.index, float)) for name in returns}
+        return pa.table({key: rows[key] for key in keys} | added)
 
-    schema = panel.select(*keys).schema
-    for name in returns:
-        schema.add(name, "double")
-    return panel.groupBy(*analysis_keys(panel)).applyInPandas(apply, schema)
+    kinds = dict(panel.select(*keys).dtypes) | dict.fromkeys(returns, "double")
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in kinds.items())
+    return panel.groupBy(*analysis_keys(panel)).applyInArrow(apply, schema)
 
 
 def output_gap(years: pd.DataFrame, smoothing: float) -> dict[str, np.ndarray]:

@@ -8,7 +8,7 @@ from debtlens.functions.finance import remaining_pv, yearly_yield
 from debtlens.operators.formulas import analysis_keys, derive
 from debtlens.operators.panel import yearly_value
 from debtlens.operators.rates import rate_in
-from debtlens.operators.variants import Variants, apply_variants
+from debtlens.operators.variants import Variants, apply_variants, only_changes
 
 SUMMED_MEASURES = (
     "principal_lcu",
@@ -126,5 +126,6 @@ def _with_exchange_rates(loans: DataFrame, exchange_rates: DataFrame) -> DataFra
 
 def _schedule(years: DataFrame, variants: Variants = ()) -> DataFrame:
     rates = (f"{yearly_value(code)} AS {code}" for code in FX_CODES)
-    years = apply_variants(years.selectExpr("* EXCEPT (ENDA, ENDE)", *rates), variants)
+    years = years.selectExpr("* EXCEPT (ENDA, ENDE)", *rates)
+    years = apply_variants(years, only_changes(variants, FX_CODES))
     return derive(years, _VINTAGE, within=["instrument", "issue_year"])

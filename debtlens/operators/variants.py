@@ -28,3 +28,8 @@ def apply_variants(table: DataFrame, variants: Variants) -> DataFrame:
         varied = f"CASE variant {' '.join(cases)} ELSE `{column}` END AS `{column}`"
         columns.append(varied if cases else f"`{column}`")
     return table.selectExpr(*columns)
+
+
+def only_changes(variants: Variants, columns: Sequence[str]) -> Variants:
+    """The same variants, with just what they do to `columns`."""
+    return [{name: variant[name] for name in columns if name in variant} for variant in variants]

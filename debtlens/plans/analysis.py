@@ -1,6 +1,7 @@
 """The whole analysis as one job that can be stopped and resumed."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,7 @@ from debtlens.operators.joins import size_of
 from debtlens.operators.panel import round_amounts
 from debtlens.plans import quarantine
 from debtlens.plans.model import INPUT_SERIES, DebtModel
-from debtlens.plans.submissions import inputs_from_sheets, validate_sheets
+from debtlens.plans.submissions import cells_of, inputs_from_sheets, validate_sheets
 from debtlens.session import run_together
 from debtlens.sources import files
 from debtlens.sources.results import ResultTable
@@ -46,7 +47,7 @@ def run_analysis(
     id is a fingerprint of the input files, so changed inputs start a new run.
     """
     inputs = Inputs(spark, input_folder)
-    return publish_analysis(inputs, output_folder, run_id or _fingerprint(inputs, _LEDGERS))
+    return AnalysisRun(spark, output_folder, run_id or _fingerprint(inputs, _LEDGERS)).of(inputs)
 
 
 def run_sheet_analysis(
@@ -54,32 +55,41 @@ def run_sheet_analysis(
 ) -> DataFrame:
     """Like `run_analysis`, but from each entity's sheet in force; adds that sheet's `sheet_id`."""
     inputs = Inputs(spark, input_folder)
-    run_id = run_id or _fingerprint(inputs, ["input_sheets"])
-    in_force = ResultTable(spark, f"{output_folder}/sheets_in_force").publish_once(
-        lambda: validate_sheets(inputs, output_folder).where("is_current"), run_id
+    run = AnalysisRun(spark, output_folder, run_id or _fingerprint(inputs, ["input_sheets"]))
+    in_force = run.stage(
+        "sheets_in_force", lambda: validate_sheets(inputs, output_folder).where("is_current")
     )
-    panel = publish_analysis(inputs_from_sheets(inputs, in_force), output_folder, run_id)
+    cells = run.stage("stages/sheet_cells", lambda: cells_of(inputs, in_force))
+    panel = run.of(inputs_from_sheets(inputs, in_force, cells))
     return panel.join(in_force.select("entity_id", "sheet_id"), "entity_id")
 
 
-def publish_analysis(inputs: Inputs, output: str, run_id: str) -> DataFrame:
-    """Publish `panel`, the `stages` that lead to it and the `quarantine` reports under `output`."""
-    model = DebtModel(inputs)
+@dataclass(frozen=True)
+class AnalysisRun:
+    """One run into `output`. Each of its tables is labelled with `run_id` once it is complete."""
 
-    def stage(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return ResultTable(inputs.spark, f"{output}/{name}").publish_once(build, run_id)
+    spark: SparkSession
+    output: str
+    run_id: str
 
-    def analyse() -> DataFrame:
+    def of(self, inputs: Inputs) -> DataFrame:
+        """Publish `panel`, the `stages` that lead to it and the `quarantine` reports."""
+        model = DebtModel(inputs)
+        reports = quarantine.report_steps(model, self.output, *_REPORTS, run_id=self.run_id)
+        return run_together(self.spark, lambda: self._panel(model), *reports)[0]
+
+    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table `name`, built and published only if this run has not finished it before."""
+        return ResultTable(self.spark, f"{self.output}/{name}").publish_once(build, self.run_id)
+
+    def _panel(self, model: DebtModel) -> DataFrame:
         entities, loans = run_together(
-            inputs.spark,
-            lambda: stage("stages/entities", lambda: model.entities(INPUT_SERIES)),
-            lambda: stage("stages/loans", lambda: model.loans),
+            self.spark,
+            lambda: self.stage("stages/entities", lambda: model.entities(INPUT_SERIES)),
+            lambda: self.stage("stages/loans", lambda: model.loans),
         )
-        staged = _StagedModel(inputs, entities, loans)
-        return stage("panel", lambda: round_amounts(staged.series(*PANEL_SERIES)))
-
-    reports = quarantine.report_steps(model, output, *_REPORTS, run_id=run_id)
-    return run_together(inputs.spark, analyse, *reports)[0]
+        staged = _StagedModel(model.inputs, entities, loans)
+        return self.stage("panel", lambda: round_amounts(staged.series(*PANEL_SERIES)))
 
 
 def _fingerprint(inputs: Inputs, figures: Sequence[str]) -> str:

@@ -26,18 +26,20 @@ from debtlens.operators.cells import (
 from debtlens.operators.formulas import Formulas, analysis_keys, derive, names_used, needed_for
 from debtlens.operators.old_debt import OLD_DEBT_SERIES
 from debtlens.operators.panel import attach_years, pack_entities, spread_entities, yearly_value
-from debtlens.operators.settings import usable_settings
-from debtlens.operators.variants import Variants, spread_variants
+from debtlens.operators.settings import SETTINGS, usable_settings
+from debtlens.operators.variants import Variants, only_changes, spread_variants
 from debtlens.sources.tables import Inputs
 
 BILL_QUOTE = "bill_quote"
 INPUT_SERIES = (*SERIES_CODES, *OLD_DEBT_SERIES, BILL_QUOTE)
+VARIABLE_INPUTS = (*INPUT_SERIES, "discount_rate", "residency_based")
 
 
 class DebtModel:
     """Schedules, valuations and indicators of all entities in `inputs`.
 
-    `formulas` adds the caller's own indicators, or replaces built-in ones of the same name.
+    `formulas` adds the caller's own indicators after the built-in ones. One that has the name of a
+    built-in indicator takes its place, and can use only what comes before that place.
     """
 
     def __init__(self, inputs: Inputs, formulas: Formulas | None = None):
@@ -127,7 +129,8 @@ class DebtModel:
     def values(self, series: Sequence[str]) -> DataFrame:
         """Some `INPUT_SERIES`, or any other codes of the log, in long form."""
         service = [name for name in series if name in OLD_DEBT_SERIES]
-        parts = [self.cells(name for name in series if name not in (*service, BILL_QUOTE))]
+        codes = [name for name in series if name not in (*service, BILL_QUOTE)]
+        parts = [self.cells(codes)] if codes or not series else []
         if service:
             parts.append(old_debt.service_series(self.payments, service))
         if BILL_QUOTE in series:
@@ -147,12 +150,14 @@ class DebtModel:
         Service on existing loans is 0 where none is due. Sums of new debt are missing in past
         years, and 0 in projected years without any.
         """
+        if fixed := {name for variant in variants for name in variant} - set(VARIABLE_INPUTS):
+            raise ValueError(f"A variant cannot change {', '.join(sorted(fixed))}")
         entities = self.entities(list(dict.fromkeys([*series, *(FX_CODES if new_debt else ())])))
         values = {name: yearly_value(name) for name in series}
         values |= {name: f"nvl({values[name]}, 0)" for name in series if name in OLD_DEBT_SERIES}
         if not new_debt:
             return spread_entities(entities, values, variants)
-        loans = spread_variants(self.loans_where(feeds(new_debt)), variants)
+        loans = spread_variants(self.loans_where(feeds(new_debt)), only_changes(variants, SETTINGS))
         book = debt_book(fc_debt.fc_schedule(loans), lc_debt.lc_vintages(loans, entities, variants))
         sums, places = new_debt_sums(book, new_debt)
         entities, values["_sums"] = attach_years(entities, sums, "borrowing")
@@ -172,7 +177,8 @@ class DebtModel:
         Only the tables and series that they rest on are read. With `variants`, the analysis is
         done once for each, numbered from 0 in the column `variant`, from a single pass over the
         inputs. A variant maps input series, `discount_rate` or `residency_based` to the SQL
-        expressions that replace them.
+        expressions that replace them. Loans are rescheduled too, so a new setting may use only the
+        settings, and a new exchange rate only those, both rates and `fiscal_year`.
         """
         formulas = needed_for(names, self.formulas)
         panel = self.panel_for([*names, *formulas.values()], variants)

@@ -69,9 +69,11 @@ def cells_of(inputs: Inputs, chosen: DataFrame) -> DataFrame:
     return sheets.sheet_cells(sheets.sheet_lines(texts))
 
 
-def inputs_from_sheets(inputs: Inputs, in_force: DataFrame) -> Inputs:
-    """Inputs in which one sheet per entity stands in for the revision log and both ledgers."""
-    cells = materialize(cells_of(inputs, in_force), "sheet-cells", inputs.spark)
+def inputs_from_sheets(inputs: Inputs, in_force: DataFrame, cells: DataFrame) -> Inputs:
+    """Inputs in which one sheet per entity stands in for the revision log and both ledgers.
+
+    `cells` are the `cells_of` the sheets `in_force`. They are read thrice, so store them first.
+    """
 
     def feed(name: str, row_id: str, code: str) -> DataFrame:
         rows = of_series(cells, inputs.series_catalog, f"feed = '{name}'")

@@ -15,6 +15,10 @@ T = TypeVar("T")
 SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loans and packed series are shuffled small and then spread over decades, so a task should get
+    # fewer bytes than adaptive execution would give it.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The model's last stage has more generated classes than the default cache of 100 holds, which
     # would make every task compile them again. Longer methods than this the JVM only interprets.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -8,7 +8,7 @@ from debtlens.indicators import HEADLINES
 from debtlens.operators.panel import PANEL_KEY, round_amounts
 from debtlens.operators.sheets import newest_sheets, sheets_in_force
 from debtlens.plans.model import DebtModel
-from debtlens.plans.submissions import inputs_from_sheets, rejected_sheets, verdicts_on
+from debtlens.plans.submissions import cells_of, inputs_from_sheets, rejected_sheets, verdicts_on
 from debtlens.session import materialize, run_together
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import Inputs
@@ -41,7 +41,8 @@ class SheetAnalysis(StreamJob):
         )
         if self.results.last_commit() and newer.isEmpty():
             return
-        model = DebtModel(inputs_from_sheets(inputs, newer))
+        cells = materialize(cells_of(inputs, newer), "sheet-cells", self.spark)
+        model = DebtModel(inputs_from_sheets(inputs, newer, cells))
         panel = round_amounts(model.series(*self.series)).join(newer, "entity_id")
         rows = panel.select(*PANEL_KEY, "sheet_id", *self.series, "received_at")
         self.results.upsert(rows, label)

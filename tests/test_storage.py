@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from debtlens import Inputs
+from debtlens.operators import joins
 from debtlens.session import materialize, session_settings, work_folder
 from debtlens.sources import results
 from debtlens.sources.results import ResultTable
@@ -16,7 +17,9 @@ def rows(spark, *pairs):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(str, pairs))} AS rows(id, text)")
 
 
-def test_an_upsert_replaces_all_rows_of_a_key(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", [-1, 2**20])
+def test_an_upsert_replaces_all_rows_of_a_key(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_limit)
     table = ResultTable(spark, str(tmp_path), key=["id"])
     before = table.publish(rows(spark, (1, "a"), (1, "b"), (2, "c")))
     table.upsert(rows(spark, (1, "d"), (3, "e")))

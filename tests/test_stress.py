@@ -5,12 +5,13 @@ from statistics import mean, stdev
 import pytest
 from pytest import approx
 
+from debtlens import DebtModel
 from debtlens.operators.comparisons import risk_ratings
 from debtlens.plans import shocks, stress
 from debtlens.queries import risk
 from tests import builders as make
 from tests.builders import by_year
-from tests.comparison import cross_check
+from tests.comparison import assert_same_rows, cross_check
 
 # Five past years from 2015, then six projected ones. Shocks strike in the seventh and eighth.
 ECONOMY = {
@@ -151,3 +152,16 @@ def test_the_fiscal_adjustment_clears_the_bills(spark):
 def test_a_depreciation_of_zero_changes_nothing(spark):
     years = stress.depreciation_stress(economy(spark), shock_pct=0).collect()
     assert len(years) == 6 and all(year[2::2] == year[3::2] for year in years)
+
+
+def test_a_relative_variant_is_applied_once(spark, small_folder):
+    model = DebtModel.from_folder(spark, small_folder)
+    raised = model.settings.withColumn("discount_rate", model.settings.discount_rate + 20)
+    rerun = DebtModel(model.inputs.replace(entity_params=raised)).series("new_mlt_pv")
+    varied = model.series("new_mlt_pv", variants=[{"discount_rate": "discount_rate + 20"}])
+    assert_same_rows(varied.drop("variant"), rerun)
+
+
+def test_a_variant_can_change_only_inputs(spark):
+    with pytest.raises(ValueError, match="cannot change last_year, pv_gdp"):
+        economy(spark).series("pv_gdp", variants=[{"pv_gdp": "1"}, {"last_year": "2030"}])
