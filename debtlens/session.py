@@ -12,26 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+# These take effect only when a session starts. The model's last stage has more generated classes
+# than the default cache of 100 holds, which would make every task compile them again.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+# These apply unless the cluster or the caller has chosen otherwise.
 SESSION_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Loans and packed series are shuffled small and then spread over decades, so a task should get
     # fewer bytes than adaptive execution would give it.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # The model's last stage has more generated classes than the default cache of 100 holds, which
-    # would make every task compile them again. Longer methods than this the JVM only interprets.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM only interprets methods that are longer than this.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and cluster sizing are left to `spark-submit`."""
-    options = {**SESSION_DEFAULTS, **(settings or {})}
-    return SparkSession.builder.appName("debtlens").config(map=options).getOrCreate()
+    options = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName("debtlens").config(map=options).getOrCreate()
+    for key, value in SESSION_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 @contextmanager

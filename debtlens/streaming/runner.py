@@ -1,6 +1,7 @@
 """What the streaming jobs share: a file source, saved progress and batches applied exactly once."""
 
 import math
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -22,6 +23,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies the session's settings when it starts, so jobs start one at a time.
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """Reads the table `source` as a stream of Parquet files and maintains `<output>/results`.
@@ -73,7 +77,7 @@ class StreamJob(ABC):
         settings = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        with session_settings(self.spark, settings):  # The query keeps a copy of them.
+        with _STARTING, session_settings(self.spark, settings):
             return writer.start()
 
     def catch_up(self, folder: str, **options) -> DataFrame:

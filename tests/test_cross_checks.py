@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement does, odd rows included."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from debtlens.queries import catalog
@@ -9,11 +11,24 @@ from tests.comparison import assert_same_rows, cross_check
 QUERIES = catalog()
 
 
+@pytest.fixture(scope="module")
+def results(spark, odd_folder, request):
+    """The rows of the selected queries. Several run at once, as planning takes most of the time."""
+
+    def run(name):
+        return QUERIES[name](spark, odd_folder).toArrow()
+
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    names = [item.callspec.params["name"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in reversed(names)}
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_statement(name)])
-def test_query_matches_its_statement(spark, odd_folder, name):
+def test_query_matches_its_statement(results, odd_folder, name):
     expected = cross_check(name, odd_folder)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_folder), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 @pytest.mark.parametrize(
