@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from debtlens.codes import EXTERNAL_GROUPS, INSTRUMENTS, LOCAL_GROUPS, SUB_GROUPS
 from debtlens.functions.scalar import let, literal, one_of, percent
 from debtlens.operators.formulas import analysis_keys, derive
+from debtlens.operators.joins import stack
 from debtlens.operators.panel import PANEL_KEY
 
 # The five measures of a loan, and the suffixes that they take as columns of the panel.
@@ -73,7 +74,7 @@ def debt_book(fc_rows: DataFrame, lc_rows: DataFrame) -> DataFrame:
         "disbursement_lcu AS drawn",
         "drawn_pv",
     )
-    return foreign.unionByName(local)
+    return stack(foreign, local)
 
 
 def yearly_sums(book: DataFrame, series: Mapping[str, str]) -> DataFrame:
@@ -115,7 +116,8 @@ def _sums_by_node(
     in_order = f"flatten(transform(sequence(0, {len(nodes) - 1}), n -> nvl(nodes[n], {zeros})))"
     keys = (*analysis_keys(book), "fiscal_year")
     years = (
-        book.selectExpr(*keys, *columns, f"explode(array({memberships})) AS node")
+        book.repartition("entity_id")
+        .selectExpr(*keys, *columns, f"explode(array({memberships})) AS node")
         .where("node IS NOT NULL")
         .groupBy(*keys, "node")
         .agg(F.array(*map(F.sum, columns)).alias("sums"))

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Ways to combine tables that stay safe when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -43,6 +43,17 @@ def balanced_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def stack(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The union by name of two tables of entities. A column that only one has is null in the other.
+
+    If both are partitioned by entity, Spark 4.1 plans as if their union were too, but drops that
+    when it runs a branch from a reused shuffle; later steps then fail or see half an entity. Adding
+    0 to the id hides the partitioning, so that a proper shuffle is planned.
+    """
+    second = second.withColumn("entity_id", F.expr("entity_id + 0"))
+    return first.unionByName(second, allowMissingColumns=True)
+
+
 def as_array(table: DataFrame, element: str = "struct(*)") -> Column:
     """A fixed list, such as the instruments, as one array value that every row can use.
 

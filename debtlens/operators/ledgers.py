@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import first_failure, is_finite
 from debtlens.operators.formulas import derive
-from debtlens.operators.joins import balanced_join, lookup
+from debtlens.operators.joins import balanced_join, lookup, stack
 from debtlens.operators.rates import QUOTE, QUOTES_IN_ORDER
 from debtlens.operators.settings import IN_HORIZON, IN_PROJECTION, PLAUSIBLE_YEAR, attach_settings
 from debtlens.operators.terms import resolve_terms
@@ -53,7 +53,7 @@ def loans(
     """
     key, listed = ("entity_id", "instrument"), lookup(instruments)
     facts = drawings.selectExpr(*key, "struct(fiscal_year, amount, line_count) AS drawing")
-    facts = facts.unionByName(quotes.selectExpr(*key, QUOTE), allowMissingColumns=True)
+    facts = stack(facts, quotes.selectExpr(*key, QUOTE))
     pairs = (
         facts.join(listed, "instrument", "left_semi")
         .repartition("entity_id")

@@ -6,6 +6,7 @@ from debtlens.functions.scalar import literal, one_of
 from debtlens.functions.series import zero_in_projection
 from debtlens.operators import fc_debt, lc_debt
 from debtlens.operators.book import yearly_sums
+from debtlens.operators.joins import stack
 from debtlens.operators.panel import PANEL_KEY, attach_years, spread_entities
 from debtlens.plans.model import DebtModel
 
@@ -33,7 +34,7 @@ def instrument_series(model: DebtModel, **series: tuple[str, str]) -> DataFrame:
         name: f"IF(instrument = {literal(code)}, {measure}, NULL)"
         for name, (code, measure) in series.items()
     }
-    sums = yearly_sums(foreign.unionByName(local, allowMissingColumns=True), picks)
+    sums = yearly_sums(stack(foreign, local), picks)
     entities, year = attach_years(model.settings, sums, "schedules")
     values = {name: zero_in_projection(f"{year}.`{name}`") for name in series}
     return spread_entities(entities, values).select(*PANEL_KEY, *series)

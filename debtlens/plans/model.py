@@ -1,8 +1,8 @@
 """The analysis as lazy DataFrames over one set of inputs.
 
 Raw rows are first reduced on their finest keys, with partial aggregation, so that a hot entity
-or a much-repeated row spreads over the cluster. What remains per entity is bounded by its horizon;
-it is shuffled by entity once, and every schedule, sum and window after that runs in place.
+or a much-repeated row spreads over the cluster. What remains per entity is bounded by its horizon.
+All schedules then run in one stage, and after their yearly sums are shuffled, so do all indicators.
 """
 
 from collections.abc import Iterable, Sequence

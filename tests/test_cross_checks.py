@@ -41,6 +41,7 @@ def test_query_matches_its_statement(results, odd_folder, name):
         "signed_loan_service",
         "forecast_errors",
         "analysis_lineage",
+        "incremental_reanalysis",
     ],
 )
 def test_query_gives_the_same_without_broadcasts(spark, odd_folder, no_broadcasts, name):

@@ -11,9 +11,11 @@ from pytest import approx
 from debtlens import DebtModel, Inputs
 from debtlens.indicators import HEADLINES
 from debtlens.operators import joins
+from debtlens.operators.book import node_series, refinancing_risk
 from debtlens.operators.history import cell_history
 from debtlens.operators.lineage import analysis_lineage
 from debtlens.operators.medians import summarize_with_median
+from debtlens.plans.incremental import LOGS
 from debtlens.queries import indicators, offers
 from debtlens.session import session_settings
 from tests import builders as make
@@ -45,6 +47,20 @@ def test_the_model_scans_each_large_table_once(spark, small_folder, capsys, vari
     assert "Window" not in plan[plan.index("Exchange") : plan.index("FileScan")]
 
 
+@pytest.mark.parametrize("result", ["new_mlt_total", "refinancing_risk"])
+def test_inputs_may_arrive_partitioned_by_entity(spark, small_folder, no_broadcasts, result):
+    inputs = Inputs(spark, small_folder)
+    ids = inputs.entity_params.select("entity_id")
+    logs = {name: getattr(inputs, name).join(ids, "entity_id", "semi") for name in LOGS}
+    model = DebtModel(inputs.replace(**logs))
+    with session_settings(spark, KEEP_PARTITIONS):
+        if result == "new_mlt_total":
+            rows = model.projected(*node_series("new_mlt"))
+        else:
+            rows = refinancing_risk(model.book)
+        assert_same_rows(rows, cross_check(result, small_folder))
+
+
 def test_an_indicator_reads_only_its_own_series(spark, small_folder, capsys):
     plan = final_plan(indicators.growth_and_inflation(spark, small_folder), capsys)
     assert "In(series_code, [NGDPD,NGDP_R])" in plan
