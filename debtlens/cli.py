@@ -1,6 +1,7 @@
 """Command line: `python -m debtlens <command> ...`, or `spark-submit debtlens/__main__.py ...`."""
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in catalog().items():
             print(f"{name:30} {query.__doc__}")
     else:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+        logging.getLogger("debtlens").setLevel(logging.INFO)
         print(options.run(build_session(), options))
 
 

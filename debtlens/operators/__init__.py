@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. They read and publish nothing themselves."""
+"""Functions from DataFrames to DataFrames. They open no inputs and publish no results."""

@@ -23,6 +23,9 @@ MEASURES = {
 _LABELS = ("currency", "sub_group", "creditor_group")
 BOOK_COLUMNS = ("entity_id", "instrument", "fiscal_year", *_LABELS, *MEASURES)
 
+# Too little to take ratios of. The last digit keeps figures of six decimals off the boundary.
+NEGLIGIBLE_DEBT = 0.0100005
+
 _MAX_SIDE_BY_SIDE = 64
 
 _IS_EXTERNAL_LOAN = one_of("creditor_group", EXTERNAL_GROUPS)
@@ -142,7 +145,7 @@ def creditor_rollup(book: DataFrame) -> DataFrame:
     )
 
 
-def refinancing_risk(book: DataFrame, negligible: float = 0.0100005) -> DataFrame:
+def refinancing_risk(book: DataFrame, negligible: float = NEGLIGIBLE_DEBT) -> DataFrame:
     """How soon new debt falls due, its currency and its cost, while it exceeds `negligible`."""
     totals = {
         "stock": "stock",

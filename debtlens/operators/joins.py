@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 10 * 2**20
+MAX_BROADCAST_BYTES = 10 * 2**20  # The same as Spark's own default.
 MAX_LISTED_ROWS = 10_000
 SALTS = 16
 

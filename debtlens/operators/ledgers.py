@@ -9,6 +9,7 @@ from debtlens.operators.joins import balanced_join, lookup, stack
 from debtlens.operators.rates import QUOTE, QUOTES_IN_ORDER
 from debtlens.operators.settings import IN_HORIZON, IN_PROJECTION, PLAUSIBLE_YEAR, attach_settings
 from debtlens.operators.terms import resolve_terms
+from debtlens.session import materialize
 
 TRANCHE_COLUMNS = ("tranche_id", "entity_id", "instrument", "fiscal_year", "amount")
 PAYMENT_COLUMNS = ("payment_id", "entity_id", "creditor", "fiscal_year", "amount")
@@ -85,7 +86,8 @@ def rejected_tranches(
     """
     barred = unusable.groupBy("entity_id").agg(F.expr("collect_list(instrument) AS barred"))
     entities = settings.select("entity_id", "projection_year", "last_year")
-    entities = entities.join(barred, "entity_id", "left")
+    # Stored for its true size, which decides whether the whole ledger has to be shuffled.
+    entities = materialize(entities.join(barred, "entity_id", "left"), "borrowers")
     listed = lookup(instruments.selectExpr("instrument", "true AS is_listed"))
     lines = balanced_join(disbursements, entities, ["entity_id"], "tranche_id", "left")
     lines = lines.join(listed, "instrument", "left")

@@ -8,6 +8,9 @@ from debtlens.operators.cells import CELL_KEY
 from debtlens.operators.formulas import derive
 from debtlens.operators.panel import PANEL_KEY
 
+# What rounded inputs can explain. The last digit keeps figures of six decimals off the boundary.
+ROUNDING_MARGIN = 0.0500005
+
 # By how much a part exceeds its whole. Consistent inputs keep each of these at or below 0.
 ACCOUNTING_RULES = {
     "grants": "GRGG - GRG",
@@ -19,7 +22,7 @@ ACCOUNTING_RULES = {
 }
 
 
-def broken_rules(excesses: DataFrame, margin: float = 0.0500005) -> DataFrame:
+def broken_rules(excesses: DataFrame, margin: float = ROUNDING_MARGIN) -> DataFrame:
     """From a panel with a column per rule, the excesses that rounded inputs cannot explain."""
     rules = [column for column in excesses.columns if column not in PANEL_KEY]
     pairs = ", ".join(f"{literal(rule)}, {rule}" for rule in rules)

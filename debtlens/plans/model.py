@@ -157,8 +157,7 @@ class DebtModel:
         values |= {name: f"nvl({values[name]}, 0)" for name in series if name in OLD_DEBT_SERIES}
         if not new_debt:
             return spread_entities(entities, values, variants)
-        loans = spread_variants(self.loans_where(feeds(new_debt)), only_changes(variants, SETTINGS))
-        book = debt_book(fc_debt.fc_schedule(loans), lc_debt.lc_vintages(loans, entities, variants))
+        book = _varied_book(self.loans_where(feeds(new_debt)), entities, variants)
         sums, places = new_debt_sums(book, new_debt)
         entities, values["_sums"] = attach_years(entities, sums, "borrowing")
         columns = (f"{zero_in_projection(f'_sums.{place}')} AS {n}" for n, place in places.items())
@@ -188,3 +187,14 @@ class DebtModel:
         """Like `series`, for the projected years only."""
         panel = self.series("is_history", *names, variants=variants)
         return panel.where("NOT is_history").drop("is_history")
+
+
+def _varied_book(loans: DataFrame, exchange_rates: DataFrame, variants: Variants) -> DataFrame:
+    """The book of each variant. It is only summed, so local currency debt is left in vintages."""
+    settings = only_changes(variants, SETTINGS)
+    varied = spread_variants(loans, settings)
+    if any("discount_rate" in variant for variant in variants):
+        foreign = fc_debt.fc_schedule(varied)
+    else:  # Nothing else moves a dollar schedule, so one serves all variants.
+        foreign = spread_variants(fc_debt.fc_schedule(loans), settings)
+    return debt_book(foreign, lc_debt.lc_vintages(varied, exchange_rates, variants))

@@ -5,6 +5,7 @@ has put its `_SUCCESS` marker there. Nothing is overwritten or deleted, so a job
 point leaves the table as it was. A table has one writer at a time.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from debtlens.operators.joins import is_small
 from debtlens.sources import files
 
+log = logging.getLogger(__name__)
+
 # Upserts are merged when the table is read. After this many they are folded into a new snapshot.
 MAX_PENDING_UPSERTS = 16
 
@@ -80,7 +83,10 @@ class ResultTable:
 
     def publish_once(self, build: Callable[[], DataFrame], label: str) -> DataFrame:
         """Like `publish`, but skip the work if the table is already at `label`."""
-        return self.read() if self.is_at(label) else self.publish(build(), label)
+        if not self.is_at(label):
+            return self.publish(build(), label)
+        log.info("%s is already at %s", self.path, label)
+        return self.read()
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Replace the stored rows of every key in `rows`, and keep all others."""
@@ -110,6 +116,7 @@ class ResultTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{number:08d}-{kind}-{label}-{attempt}")
         self._schema = rows.schema
+        log.info("Committed %s %d of %s", kind, number, self.path)
 
     def _newest_first(self) -> Iterator[Commit]:
         for name in reversed(files.list_names(self.spark, self.path)):
