@@ -1,0 +1,26 @@
+"""A join that splits only its hot keys, for when both sides are large."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+PARTS_PER_PARTITION = 2
+SAMPLED_PER_PART = 32
+
+
+def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join stored, distinct `rows`, of which a key may have any share, to `other`.
+
+    A key with more than a part's share of the rows is cut into parts of that size, and its rows of
+    `other` go to each part. Shares are estimated from a hashed sample, which decides only where
+    rows meet. Fewer keys are hot than there are parts, so their list is safe to broadcast.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_in = rows.count() // (partitions * PARTS_PER_PARTITION * SAMPLED_PER_PART) + 1
+    sample = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(one_in)) == 0)
+    hot = sample.groupBy(key).agg(F.ceil(F.count("*") / SAMPLED_PER_PART).alias("_parts"))
+    hot = F.broadcast(hot.where("_parts > 1"))
+    parts = F.coalesce(F.col("_parts").cast("int"), F.lit(1))
+    left = rows.join(hot, key, "left").withColumn("_part", F.pmod(F.hash(*rows.columns), parts))
+    right = other.join(hot, key, "left")
+    right = right.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return left.drop("_parts").join(right.drop("_parts"), [key, "_part"], how).drop("_part")
