@@ -52,7 +52,7 @@ def find_leaks(
 ) -> DataFrame:
     """A row per document and item of `benchmark` (item_id, text) in it, for its best match.
 
-    The columns are `doc_id`, the row key, `item_id`, about the `first_word`, and the `similarity`.
+    The columns are `doc_id`, the row key, `item_id`, the match's `first_word` and `similarity`.
     """
     items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
     items = stored(items.distinct(), "benchmark")
@@ -95,7 +95,7 @@ def _search_block(keyed: DataFrame, items: DataFrame, search: LeakSearch) -> Dat
             text, item, first_word, similarity = index.matches(batch["text"])
             yield columns_of(batch.drop_columns("text").take(text)) | {
                 "item_id": shared.value["item_id"].combine_chunks().take(item),
-                "first_word": np.maximum(first_word, 0),
+                "first_word": first_word,
                 "similarity": similarity,
             }
 
@@ -160,26 +160,30 @@ class _ItemIndex:
         hasher = WindowHasher(words.hashes)
         proposed = [rows for group in self._groups for rows in group.propose(words, hasher)]
         proposed = np.unique(np.concatenate([np.empty((0, 3), np.int64), *proposed]), axis=0)
-        similarity = self._similarity(words, *np.ascontiguousarray(proposed.T))
+        similarity, first_word = self._verify(words, *np.ascontiguousarray(proposed.T))
         accepted = np.flatnonzero(similarity >= self._search.min_similarity)
         accepted = accepted[np.argsort(-similarity[accepted], kind="stable")]
         best = accepted[np.unique(proposed[accepted, :2], axis=0, return_index=True)[1]]
-        return (*proposed[best].T, similarity[best])
+        return (*proposed[best, :2].T, first_word[best], similarity[best])
 
-    def _similarity(
+    def _verify(
         self, words: Words, text: np.ndarray, item: np.ndarray, start: np.ndarray
-    ) -> np.ndarray:
-        """The exact share of each item's weight in its window, widened to allow for insertions."""
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The exact share of each item's weight in its window, and the first word that it shares.
+
+        The window is a little wider than the item, to allow for insertions.
+        """
         shingles, counts = words.shingles(self._search.shingle_words)
         slack = self._sizes[item] // 8 + 2
         low = np.clip(start - slack, 0, counts[text])
         widths = np.clip(start + self._sizes[item] + slack, low, counts[text]) - low
-        low += bounds_of(counts)[text]
-        present = np.zeros(len(item))
+        base = bounds_of(counts)[text]
+        present, first_word = np.zeros(len(item)), low + widths
         for part in chunks(widths, _SHINGLES_AT_ONCE):
-            proposal = part.start + owners(widths[part])
-            key = find(self._keys, shingles[ranges(low[part], widths[part])] + mix(item[proposal]))
+            proposal, word = part.start + owners(widths[part]), ranges(low[part], widths[part])
+            key = find(self._keys, shingles[base[proposal] + word] + mix(item[proposal]))
+            np.minimum.at(first_word, proposal[key >= 0], word[key >= 0])
             hits, seen = np.unique((proposal * len(self._keys) + key)[key >= 0], return_counts=True)
             proposal, key = np.divmod(hits, len(self._keys))
             np.add.at(present, proposal, np.minimum(seen, self._repeats[key]) * self._weights[key])
-        return present / self._totals[item]
+        return present / self._totals[item], first_word
