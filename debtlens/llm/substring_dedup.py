@@ -22,7 +22,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from debtlens.llm.arrays import bounds_of, owners, ranges
@@ -79,7 +79,11 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     sources = named.selectExpr("doc_id AS source_id", "binary(text) AS source")
     excerpt = F.expr("substring(source, source_byte + 1, source_length)")
     pairs = skew_join(chained, sources, "source_id").withColumn("source", excerpt)
-    return map_slices(pairs, partial(_passages, search), _PASSAGES_SCHEMA).distinct()
+    passages = map_slices(pairs, partial(_passages, search), _PASSAGES_SCHEMA)
+    # Several chains may grow into the same passage.
+    reached = F.max("end_word").over(_earlier_passages("source_id"))
+    is_new = F.coalesce(F.col("end_word") > reached, F.lit(True))
+    return passages.repartition(*ROW_KEY).withColumn("is_new", is_new).where("is_new").drop("is_new")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -97,9 +101,14 @@ def passage_report(docs: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
+def _earlier_passages(*within: str) -> WindowSpec:
+    in_order = Window.partitionBy(*ROW_KEY, *within)
+    in_order = in_order.orderBy("start_word", F.desc("end_word"), F.desc("identity"))
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _cut(docs: DataFrame, passages: DataFrame) -> DataFrame:
-    earlier = Window.partitionBy(*ROW_KEY).orderBy("start_word", "end_word")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = _earlier_passages()
     merged = passages.withColumns(
         {
             "cut_words": F.coalesce(F.max("end_word").over(earlier), F.lit(0)),
