@@ -3,7 +3,7 @@
 1. Texts with the same multiset of shingles become one node, named by its 64-bit fingerprint.
 2. Bands of BagMinHash signatures put nodes into buckets.
 3. Each member of a bucket is verified against the bucket's most central node, its pivot. That
-   settles a group of near copies with one comparison for each, however large it is.
+   settles a group of near copies with a few comparisons for each, however large it is.
 4. Where a bucket is still divided, members might match each other but not the pivot. An exact
    prefix filter finds those pairs, so no bucket is capped and none is expanded into all its pairs.
 5. Classes are the connected components of the verified links.
