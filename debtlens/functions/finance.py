@@ -44,7 +44,8 @@ def yearly_yield(payments: str, price: str) -> str:
 
     Payments must not be negative, and both their sum and the price must be positive. The
     logarithm of their worth is then convex and increasing in the logarithm of the discount factor,
-    with the duration as its slope, so Newton's method converges from any start.
+    with the duration as its slope, so Newton's method converges from any start. If it has not
+    within `MAX_YIELD_STEPS`, as when a worth overflows, the result is null and never a guess.
     """
     newton_step = f"""aggregate(
         last_first,
@@ -60,5 +61,6 @@ def yearly_yield(payments: str, price: str) -> str:
         sequence(1, {MAX_YIELD_STEPS}),
         struct(1D AS factor, 1D AS miss),
         (guess, attempt) -> IF(guess.miss > {YIELD_TOLERANCE}, {newton_step}, guess),
-        guess -> 100 * (try_divide(1, guess.factor) - 1))"""
+        guess -> IF(guess.miss <= {YIELD_TOLERANCE},
+            100 * (try_divide(1, guess.factor) - 1), NULL))"""
     return let("last_first", f"reverse({payments})", solution)

@@ -29,6 +29,11 @@ def floor_at_zero(value: str) -> str:
     return f"IF(({value}) < 0, 0D, {value})"
 
 
+def capped(value: str, ceiling: str) -> str:
+    """The lower of the two. Unlike with `least`, it is missing if either is."""
+    return f"CASE ({value}) <= ({ceiling}) WHEN true THEN {value} WHEN false THEN {ceiling} END"
+
+
 def six_decimals(value: str) -> str:
     """Round to six decimals, ties to even. Much faster than `bround`, and never gives -0."""
     return f"(rint(({value}) * 1e6) / 1e6 + 0D)"

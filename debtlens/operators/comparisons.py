@@ -44,19 +44,22 @@ def risk_ratings(paths: DataFrame) -> DataFrame:
     """Rate each entity by the `shock_paths` in which a burden is above its economy's limit.
 
     The risk is 'high' if the baseline has such a year, 'moderate' if only a shock brings one about,
-    'low' if none does, and null if no burden can be set against a limit.
+    and 'low' if none does. It is 'untested' instead of low if a shock could not be sized in full,
+    and null if no burden can be set against a limit.
     """
     excess = ", ".join(f"round({name}, 4) - {finite(limit)}" for name, limit in LIMITS.items())
     rating = """CASE WHEN baseline_breach_years > 0 THEN 'high'
-        WHEN breaching_shocks > 0 THEN 'moderate' WHEN headroom IS NOT NULL THEN 'low' END"""
+        WHEN breaching_shocks > 0 THEN 'moderate'
+        WHEN headroom IS NOT NULL THEN IF(unsized_shocks > 0, 'untested', 'low') END"""
     return (
-        paths.selectExpr("entity_id", "shock", "fiscal_year", f"greatest({excess}) AS excess")
-        .groupBy("entity_id", "shock")
+        paths.selectExpr("entity_id", "shock", "sizing", f"greatest({excess}) AS excess")
+        .groupBy("entity_id", "shock", "sizing")
         .agg(F.expr("count_if(excess > 0) AS years"), F.expr("max(excess) AS excess"))
         .groupBy("entity_id")
         .agg(
             F.expr("sum(IF(shock = 'baseline', years, 0)) AS baseline_breach_years"),
             F.expr("count_if(shock != 'baseline' AND years > 0) AS breaching_shocks"),
+            F.expr("count_if(sizing != 'full') AS unsized_shocks"),
             F.expr("-max(excess) AS headroom"),
         )
         .selectExpr("*", f"{rating} AS rating")

@@ -31,27 +31,61 @@ UNIT_PV = f"""aggregate(
             * {discount_factor("age")} AS worth),
     loan -> loan.worth)"""
 
-# From a year's `disbursement`, the amounts drawn whose repayment is `starting` and has `ended`
-# in that year, and `unit_pv`, to service, stock and present value.
-#
-# Present value rolls forward as max(last year's * (1 + d) - service, 0) + this year's issue. In
-# discounted terms that is Lindley's recursion (1952): a running sum less its running minimum.
+
+def _stock(balance: str) -> str:
+    return six_decimals(floor_at_zero(balance))
+
+
+# What falls due in a year: equal parts of all drawings whose repayment has started but not ended.
+_PRINCIPAL = "(past.started + flow.starting - (past.finished + flow.ended)) / (maturity - grace)"
+_INTEREST = f"rate / 100 * {_stock('past.balance')}"
+
+# How each year of a loan follows from the `past` one and its own `flow`. The present value is
+# rolled forward as it is defined. A closed form would have to divide by the discount factor, which
+# magnifies rounding errors without bound at high rates and long horizons.
+_LOAN_YEAR = {
+    "disbursement": "flow.disbursement",
+    "starting": "flow.starting",
+    "ended": "flow.ended",
+    "cumulative": "past.cumulative + flow.disbursement",
+    "started": "past.started + flow.starting",
+    "finished": "past.finished + flow.ended",
+    "principal": _PRINCIPAL,
+    "interest": _INTEREST,
+    "balance": f"past.balance + (flow.disbursement - {_PRINCIPAL})",
+    "worth": f"""greatest(past.worth * (1 + discount_rate / 100) - {_PRINCIPAL} - {_INTEREST}, 0)
+        + flow.disbursement * unit_pv / 100""",
+}
+_NEXT_YEAR = f"struct({', '.join(f'{sql} AS {name}' for name, sql in _LOAN_YEAR.items())})"
+
+# All projected years of a loan in one fold, from its terms, `unit_pv` and the map `drawn` by year.
+LOAN_YEARS = f"""aggregate(
+    transform(sequence(projection_year, last_year), year -> struct(
+        nvl(drawn[year], 0) AS disbursement,
+        nvl(drawn[year - grace - 1], 0) AS starting,
+        nvl(drawn[year - maturity - 1], 0) AS ended)),
+    array(struct({", ".join(f"0D AS {name}" for name in _LOAN_YEAR)})),
+    (years, flow) -> concat(years, transform(slice(years, -1, 1), past -> {_NEXT_YEAR})),
+    years -> slice(years, 2, size(years)))"""
+
+# The schedule's columns, from one element `loan_year` of `LOAN_YEARS`.
 FC_SCHEDULE = {
-    "cumulative": "sum(disbursement) OVER to_date",
-    "principal": "(sum(starting) OVER to_date - sum(ended) OVER to_date) / (maturity - grace)",
-    "closing_balance": "sum(disbursement - principal) OVER to_date",
-    "opening_balance": "nvl(sum(disbursement - principal) OVER earlier, 0)",
-    "stock": six_decimals(floor_at_zero("closing_balance")),
-    "interest": f"rate / 100 * {six_decimals(floor_at_zero('opening_balance'))}",
-    "service": "principal + interest",
-    "drawn_pv": "disbursement * unit_pv / 100",
-    "factor": discount_factor("fiscal_year - projection_year"),
-    "net_claim": "nvl(sum(drawn_pv * factor) OVER earlier, 0) - sum(service * factor) OVER to_date",
-    "rolled_pv": "(net_claim - least(min(net_claim) OVER to_date, 0)) / factor + drawn_pv",
-    "pv": six_decimals(floor_at_zero("rolled_pv")),
+    **{name: f"loan_year.{name}" for name in ("disbursement", "cumulative", "starting", "ended")},
+    "principal": "loan_year.principal",
+    "interest": "loan_year.interest",
+    "service": "loan_year.principal + loan_year.interest",
+    "stock": _stock("loan_year.balance"),
+    "drawn_pv": "loan_year.disbursement * unit_pv / 100",
+    "pv": _stock("loan_year.worth"),
 }
 
 
+def profile_ages(profiles: DataFrame) -> DataFrame:
+    """One row per profile and age with the `pct` due; 0 where the profile has no finite one."""
+    ages = profiles.selectExpr("profile_name", "posexplode(pct_by_age) AS (age, pct)")
+    return ages.selectExpr("profile_name", "age", f"nvl({finite('pct')}, 0) AS pct")
+
+
 def unit_loans(terms: DataFrame) -> DataFrame:
     """The life of a loan of 100 on each foreign currency instrument, cut off at the horizon."""
     ages = terms.where("currency = 'FC'").selectExpr(
@@ -65,19 +99,17 @@ def fc_schedule(loans: DataFrame) -> DataFrame:
 
     Every drawing is repaid in equal parts. A repayment profile shapes only its value when drawn.
     """
-    years = (
+    return (
         loans.where("currency = 'FC'")
         .selectExpr(
             "* EXCEPT (drawings, quotes, pct_by_age)",
             "map_from_arrays(drawings.fiscal_year, drawings.amount) AS drawn",
             f"{UNIT_PV} AS unit_pv",
         )
-        .selectExpr("*", "explode(sequence(projection_year, last_year)) AS fiscal_year")
+        .selectExpr("* EXCEPT (drawn)", f"posexplode({LOAN_YEARS}) AS (elapsed, loan_year)")
         .selectExpr(
-            "* EXCEPT (drawn)",
-            "nvl(drawn[fiscal_year], 0) AS disbursement",
-            "nvl(drawn[fiscal_year - grace - 1], 0) AS starting",
-            "nvl(drawn[fiscal_year - maturity - 1], 0) AS ended",
+            "* EXCEPT (elapsed, loan_year)",
+            "projection_year + elapsed AS fiscal_year",
+            *(f"{sql} AS {name}" for name, sql in FC_SCHEDULE.items()),
         )
     )
-    return derive(years, FC_SCHEDULE, within=["instrument"])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.functions.finance import yearly_yield
-from debtlens.functions.scalar import finite, first_failure, is_finite, six_decimals
+from debtlens.functions.scalar import finite, first_failure, is_finite, let, six_decimals
 from debtlens.operators.joins import balanced_join, lookup
 from debtlens.operators.settings import SETTINGS
 
@@ -63,7 +63,8 @@ def value_offers(valid: DataFrame) -> DataFrame:
 
 def effective_rates(valid: DataFrame) -> DataFrame:
     """Add the all-in yearly cost, fee included, and how far the fee lifts it above the rate."""
-    with_fee = f"greatest({yearly_yield(_PAYMENTS, '100 - fee_pct')}, rate)"
+    solved = yearly_yield(_PAYMENTS, "100 - fee_pct")
+    with_fee = let("found", solved, "IF(found < rate, rate, found)")
     return valid.selectExpr(
         "*",
         f"IF(fee_pct > 0, {with_fee}, rate) AS effective_rate",

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 
 from debtlens.codes import LOCAL_DEBT_KINDS
-from debtlens.functions.scalar import literal, six_decimals
+from debtlens.functions.scalar import let, literal, six_decimals
 from debtlens.operators.cells import CELL_KEY
 from debtlens.operators.formulas import derive
 from debtlens.operators.panel import PANEL_KEY
 
 # What rounded inputs can explain. The last digit keeps figures of six decimals off the boundary.
 ROUNDING_MARGIN = 0.0500005
+UNIT_ERROR_FACTOR = 200
 
 # By how much a part exceeds its whole. Consistent inputs keep each of these at or below 0.
 ACCOUNTING_RULES = {
@@ -21,6 +22,8 @@ ACCOUNTING_RULES = {
     "arrears": "EXT_ARREARS - PPG_X_MLT",
 }
 
+_TYPICAL = "get(nearby, (size(nearby) - 1) DIV 2) / 2 + get(nearby, size(nearby) DIV 2) / 2"
+
 
 def broken_rules(excesses: DataFrame, margin: float = ROUNDING_MARGIN) -> DataFrame:
     """From a panel with a column per rule, the excesses that rounded inputs cannot explain."""
@@ -30,7 +33,7 @@ def broken_rules(excesses: DataFrame, margin: float = ROUNDING_MARGIN) -> DataFr
     return excesses.selectExpr(*PANEL_KEY, stacked).where(f"excess > {margin}")
 
 
-def unit_errors(observed: DataFrame, factor: float = 200) -> DataFrame:
+def unit_errors(observed: DataFrame, factor: float = UNIT_ERROR_FACTOR) -> DataFrame:
     """Values over `factor` times the median size of their non-zero neighbours within two years."""
     neighbours = {
         f"{side}_{steps}": f"""IF(abs({side}(fiscal_year, {steps}) OVER years - fiscal_year) <= 2,
@@ -39,16 +42,29 @@ def unit_errors(observed: DataFrame, factor: float = 200) -> DataFrame:
         for steps in (1, 2)
     }
     sizes = ", ".join(neighbours)
-    typical = "get(nearby, (size(nearby) - 1) DIV 2) / 2 + get(nearby, size(nearby) DIV 2) / 2"
     return (
         derive(observed, neighbours, within=["series_code"])
         .where(f"abs(amount) >= {factor} * least({sizes})")  # Spares nearly all rows the median.
         .selectExpr(*CELL_KEY, "amount", f"sort_array(array_compact(array({sizes}))) AS nearby")
         .selectExpr(
             "* EXCEPT (nearby)",
-            f"{typical} AS typical",
+            f"{_TYPICAL} AS typical",
             "try_divide(abs(amount), typical) AS ratio",
             "size(nearby) AS neighbour_count",
         )
         .where(f"neighbour_count >= 2 AND {six_decimals('ratio')} > {factor}")
     )
+
+
+def without_unit_errors(series: str, name: str) -> dict[str, str]:
+    """Formulas that end in `name`: a series of the panel, missing where `unit_errors` objects."""
+    around = f"_{name}_around"
+    neighbours = (f"{side}({series}, {n}) OVER years" for side in ("lag", "lead") for n in (1, 2))
+    sizes = f"sort_array(filter(transform({around}, other -> abs(other)), other -> other > 0))"
+    too_large = f"size(nearby) >= 2 AND abs({series}) > {UNIT_ERROR_FACTOR} * ({_TYPICAL})"
+    smallest = f"least({', '.join(f'abs({around}[{n}])' for n in range(4))})"
+    is_suspect = f"abs({series}) > {UNIT_ERROR_FACTOR} * {smallest}"
+    return {
+        around: f"array({', '.join(neighbours)})",
+        name: f"IF({is_suspect} AND {let('nearby', sizes, too_large)}, NULL, {series})",
+    }

@@ -11,6 +11,11 @@ past mean and its projection, less one past standard deviation:
 
 Foreign exchange that is lost is borrowed abroad on the given terms. A wider fiscal gap is closed
 with treasury bills, as any gap is.
+
+A figure that is out of all proportion to its neighbouring years is taken for one in the wrong unit
+and sizes no shock. A shock cannot be sized without two past rates and the projected ones, or if it
+would leave no output or exports at all. `sizing` says whether a case got its shocks in 'full', in
+'part' or 'none' of them; with none, its burdens are missing instead of equal to the baseline.
 """
 
 from dataclasses import dataclass
@@ -19,10 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import literal, percent, six_decimals
-from debtlens.functions.series import growth
-from debtlens.operators.fc_debt import FC_SCHEDULE, UNIT_PV
+from debtlens.functions.series import carry_forward, growth
+from debtlens.operators.fc_debt import FC_SCHEDULE, LOAN_YEARS, UNIT_PV
 from debtlens.operators.formulas import derive, needed_for
 from debtlens.operators.panel import PANEL_KEY
+from debtlens.operators.quality import without_unit_errors
 from debtlens.operators.variants import spread_variants
 from debtlens.plans.model import DebtModel
 
@@ -36,15 +42,31 @@ CASES = {
     "combined": dict.fromkeys(("growth", "exports", "transfers", "primary_balance"), 0.5),
 }
 
-# The rates and ratios that are shocked, as fractions.
+_SIZED_BY = ("NGDP_R", "BX", "BIT", "BFD", "GRG", "GE", "NGDPD", "ENDA")
+
+# The rates and ratios that are shocked, as fractions, from those series without their unit errors.
 _SHOCKED = {
-    "growth": growth("NGDP_R"),
-    "exports": growth("BX"),
-    "transfers": "try_divide(BIT, NGDPD)",
-    "investment": "try_divide(BFD, NGDPD)",
-    "balance": "try_divide(GRG - GE, NGDPD * ENDA)",
+    "growth": growth("sound_NGDP_R"),
+    "exports": growth("sound_BX"),
+    "transfers": "try_divide(sound_BIT, sound_NGDPD)",
+    "investment": "try_divide(sound_BFD, sound_NGDPD)",
+    "balance": "try_divide(sound_GRG - sound_GE, sound_NGDPD * sound_ENDA)",
+}
+_RATES_OF = {
+    "growth": ["growth"],
+    "exports": ["exports"],
+    "transfers": ["transfers", "investment"],
+    "primary_balance": ["balance"],
+}
+
+# The schedule of the loans that cover the `shortfall`, as that of any foreign currency loan.
+_FINANCING = {
+    "drawn": """map_from_entries(
+        collect_list(IF(in_shock, struct(fiscal_year, shortfall), NULL)) OVER horizon)""",
+    "loan_year": f"""get({carry_forward(f"IF(fiscal_year = projection_year, {LOAN_YEARS}, NULL)")},
+        fiscal_year - projection_year)""",
+    **FC_SCHEDULE,
 }
-_PLAUSIBLE = 0.5  # Anything larger is a figure in the wrong unit, and must not size a shock.
 
 
 @dataclass(frozen=True)
@@ -74,17 +96,22 @@ def shock_paths(model: DebtModel, terms: FinancingTerms = FinancingTerms()) -> D
         "burden_gdp": "shocked_pv_gdp + nvl(residual_gdp, 0)",
     }
     sizes = _shock_sizes(terms)
-    variants = [_variant(**weights) for weights in CASES.values()]
-    formulas = needed_for(burdens, {**model.formulas, **_financing(terms), **burdens})
+    variants = [_variant(shocks) for shocks in CASES.values()]
+    formulas = needed_for(burdens, {**model.formulas, **_FINANCING, **burdens})
     changes = [sql for variant in variants for sql in variant.values()]
     panel = model.panel_for([*sizes.values(), *changes, *formulas.values()])
     panel = spread_variants(derive(panel, sizes), variants)
-    shocked = derive(panel, formulas, select=[*PANEL_KEY, "variant", "is_history", *burdens])
-    return shocked.where("NOT is_history").selectExpr(
-        "entity_id",
-        f"array({', '.join(map(literal, CASES))})[variant] AS shock",
-        "fiscal_year",
-        *(f"{name} AS {name.removeprefix('shocked_')}" for name in burdens),
+    kept = [*PANEL_KEY, "variant", "is_history", "sizing", *burdens]
+    return (
+        derive(panel, formulas, select=kept)
+        .where("NOT is_history")
+        .selectExpr(
+            "entity_id",
+            f"array({', '.join(map(literal, CASES))})[variant] AS shock",
+            "sizing",
+            "fiscal_year",
+            *(f"IF(sizing = 'none', NULL, {n}) AS {n.removeprefix('shocked_')}" for n in burdens),
+        )
     )
 
 
@@ -92,22 +119,23 @@ def worst_cases(paths: DataFrame) -> DataFrame:
     """The peaks of `shock_paths` by entity and case.
 
     `is_worst` marks the shock that lifts `burden_gdp` highest; between equal peaks, the one with
-    the higher mean burden. An entity whose burden is never known has no worst case.
+    the higher mean burden. An entity whose burden is known under no shock has no worst case.
     """
     peaks = ("pv_gdp", "pv_exports", "ppg_service_exports", "residual_gdp", "burden_gdp")
     severity = f"""row_number() OVER (PARTITION BY entity_id ORDER BY shock = 'baseline',
         {six_decimals("peak_burden_gdp")} DESC, {six_decimals("mean_burden_gdp")} DESC, shock)"""
+    is_candidate = "shock != 'baseline' AND peak_burden_gdp IS NOT NULL"
     peak_year = """max_by(fiscal_year, struct(burden_gdp, -fiscal_year))
         FILTER (WHERE burden_gdp IS NOT NULL)"""
     return (
-        paths.groupBy("entity_id", "shock")
+        paths.groupBy("entity_id", "shock", "sizing")
         .agg(
             F.expr("sum(extra_borrowing) AS extra_borrowing"),
             *(F.expr(f"max({name}) AS peak_{name}") for name in peaks),
             F.expr(f"{peak_year} AS peak_year"),
             F.expr("avg(burden_gdp) AS mean_burden_gdp"),
         )
-        .selectExpr("*", f"{severity} = 1 AND peak_burden_gdp IS NOT NULL AS is_worst")
+        .selectExpr("*", f"{severity} = 1 AND {is_candidate} AS is_worst")
     )
 
 
@@ -120,42 +148,40 @@ def _shock_sizes(terms: FinancingTerms) -> dict[str, str]:
         "maturity": str(terms.maturity),
         "profile_name": "string(NULL)",
         "pct_by_age": "array(0D)",
-        "unit_pv": f"IF(in_shock, {UNIT_PV}, 0)",
-        "disbursement": "0D",
+        "unit_pv": f"IF(fiscal_year - projection_year IN (0, 1, 2), {UNIT_PV}, 0)",
+        "shortfall": "0D",
+        "sizing": "'full'",
     }
+    for code in _SIZED_BY:
+        formulas |= without_unit_errors(code, f"sound_{code}")
     for name, rate in _SHOCKED.items():
-        known, past = f"{name}_known", f"IF(is_history, {name}_known, NULL)"
+        known, past = f"{name}_rate", f"IF(is_history, {name}_rate, NULL)"
         floor = f"least(avg({past}) OVER horizon, {known}) - stddev({past}) OVER horizon"
+        is_level = name in ("growth", "exports")
+        usable = f"{known} IS NOT NULL AND {name}_floor {'> -1' if is_level else 'IS NOT NULL'}"
         formulas |= {
-            f"{name}_rate": rate,
-            known: f"IF(abs({name}_rate) <= {_PLAUSIBLE}, {name}_rate, NULL)",
-            f"{name}_fall": f"IF(in_shock, nvl({known} - ({floor}), 0), 0)",
+            known: rate,
+            f"{name}_floor": floor,
+            f"{name}_sized": f"min(IF(in_shock, ({usable}) IS TRUE, NULL)) OVER horizon IS TRUE",
+            f"{name}_fall": f"IF(in_shock AND {name}_sized, {known} - {name}_floor, 0)",
         }
-    for name in ("growth", "exports"):
-        kept = f"greatest(1 - {name}_fall / (1 + nvl({name}_known, 0)), {1 - _PLAUSIBLE})"
-        formulas[f"{name}_log_level"] = f"sum(ln({kept})) OVER to_date"
+        if is_level:
+            kept = f"IF({name}_fall > 0, (1 + {name}_floor) / (1 + {known}), 1)"
+            formulas[f"{name}_log_level"] = f"sum(ln({kept})) OVER to_date"
     return formulas
 
 
-def _variant(
-    growth: float = 0, exports: float = 0, transfers: float = 0, primary_balance: float = 0
-) -> dict[str, str]:
+def _variant(shocks: dict[str, float]) -> dict[str, str]:
+    growth, exports, transfers, primary_balance = (shocks.get(name, 0) for name in _RATES_OF)
     output, sales = f"exp({growth} * growth_log_level)", f"exp({exports} * exports_log_level)"
     lost_exports = f"IF(in_shock, nvl(BX * (1 - {sales}), 0), 0)"
     lost_inflows = f"nvl({transfers} * (transfers_fall + investment_fall) * NGDPD, 0)"
+    sized = [f"{rate}_sized" for shock in shocks for rate in _RATES_OF[shock]] or ["true"]
     return {
         "NGDPD": f"NGDPD * {output}",
         "GRG": f"GRG - (GRG - nvl(GRGG, 0)) * (1 - {output})",
         "GE": f"GE + nvl({primary_balance} * balance_fall * NGDPD * ENDA, 0)",
         "BX": f"BX * {sales}",
-        "disbursement": f"greatest({lost_exports} + {lost_inflows}, 0)",
-    }
-
-
-def _financing(terms: FinancingTerms) -> dict[str, str]:
-    """The schedule of the extra loans, by the same formulas as any foreign currency loan."""
-    return {
-        "starting": f"lag(disbursement, {terms.grace + 1}, 0D) OVER years",
-        "ended": f"lag(disbursement, {terms.maturity + 1}, 0D) OVER years",
-        **FC_SCHEDULE,
+        "shortfall": f"greatest({lost_exports} + {lost_inflows}, 0)",
+        "sizing": f"IF({' AND '.join(sized)}, 'full', IF({' OR '.join(sized)}, 'part', 'none'))",
     }

@@ -10,6 +10,7 @@ from debtlens.plans import publications
 from debtlens.plans.instruments import instrument_series
 from debtlens.plans.model import DebtModel
 from debtlens.session import work_folder
+from debtlens.sources.tables import Inputs
 
 _LOAN = ("entity_id", "instrument")
 _LOAN_YEAR = (*_LOAN, "fiscal_year")
@@ -55,9 +56,8 @@ def unit_loan_pv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_repayments(spark: SparkSession, folder: str) -> DataFrame:
-    """Percent of principal due at each age in the horizon, for instruments that name a profile."""
-    terms = DebtModel.from_folder(spark, folder).terms.where("profile_name IS NOT NULL")
-    return fc_debt.unit_loans(terms).selectExpr(*_LOAN, "profile_name", "age", "principal AS pct")
+    """Percent of principal due at every age of every repayment profile."""
+    return fc_debt.profile_ages(Inputs(spark, folder).repayment_profiles)
 
 
 def fc_schedule(spark: SparkSession, folder: str) -> DataFrame:

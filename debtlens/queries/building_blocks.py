@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.codes import FX_CODES
 from debtlens.functions.finance import runoff
-from debtlens.functions.scalar import floor_at_zero
+from debtlens.functions.scalar import capped, floor_at_zero
 from debtlens.functions.series import Extension, basis, change, last_observed_year, splice, value_in
 from debtlens.operators import book, offers, panel, trends
 from debtlens.operators.cells import CELL_KEY, IS_ANNUAL_SERIES
@@ -62,7 +62,7 @@ def bound_values(spark: SparkSession, folder: str) -> DataFrame:
     """The primary deficit floored at zero, and short-term debt as far as reserves cover it."""
     formulas = {
         "deficit_to_finance": floor_at_zero("primary_deficit"),
-        "covered_st_debt": "least(PPG_X_ST + P_X_ST, RES)",
+        "covered_st_debt": capped("PPG_X_ST + P_X_ST", "RES"),
     }
     return _derived(spark, folder, formulas)
 

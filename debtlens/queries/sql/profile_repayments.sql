@@ -1,3 +1,4 @@
-SELECT entity_id, instrument, profile_name, age, principal AS pct
-FROM unit_loan_pv JOIN instrument_terms USING (entity_id, instrument)
-WHERE profile_name IS NOT NULL
+SELECT profile_name, age::INT AS age, if(isfinite(pct), pct, 0) AS pct
+FROM (
+    SELECT profile_name, generate_subscripts(pct_by_age, 1) - 1 AS age, unnest(pct_by_age) AS pct
+    FROM repayment_profiles)

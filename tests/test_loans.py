@@ -45,6 +45,29 @@ def test_value_of_a_loan_of_100(spark):
     assert folded == approx(scheduled, rel=1e-12)
 
 
+@pytest.mark.parametrize(
+    ("discount_rate", "last_year", "year", "expected"),
+    [(20.0, 2200, 2199, 62.986111), (100.0, 2072, 2072, 8.85)],
+)
+def test_present_value_is_stable_at_high_rates_and_long_horizons(
+    spark, discount_rate, last_year, year, expected
+):
+    model = make.model(
+        spark,
+        entity_params=[make.entity(last_year=last_year, discount_rate=discount_rate)],
+        instruments=[make.instrument("a", 2.0, 1, 5, profile_name="rising")],
+        repayment_profiles=[{"profile_name": "rising", "pct_by_age": [0, 0, 10, 20, 30, 40]}],
+        disbursements=[make.tranche("a", drawn, 100.0) for drawn in (2020, last_year - 2)],
+    )
+    assert by_year(fc_debt.fc_schedule(model.loans), "pv")[year - 2020] == close_to(expected)
+
+
+def test_profiles_are_listed_at_every_age_whether_used_or_not(spark):
+    profiles = [{"profile_name": "long", "pct_by_age": [None, *[0.25] * 400]}]
+    ages = make.tuples(fc_debt.profile_ages(make.table(spark, "repayment_profiles", profiles)))
+    assert ages == [("long", 0, 0), *(("long", age, 0.25) for age in range(1, 401))]
+
+
 def test_foreign_currency_schedule(spark):
     repeated = make.tranche("a", 2021, 80.0)
     tranches = [make.tranche("a", 2020, 100.0), repeated, repeated, make.tranche("a", 2021, -30.0)]

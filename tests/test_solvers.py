@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
+from debtlens.functions import finance
 from debtlens.functions.finance import yearly_yield
 from debtlens.operators import custom, lc_debt
 from debtlens.queries import borrowing, intake, offers, series
@@ -155,3 +156,8 @@ def test_revision_reach_is_within_five_percent(spark, folder):
             cells = rows[["entity_id", "fiscal_year"]].drop_duplicates()
             exact[key] = approx((cells.entity_id.nunique(), len(cells)), rel=0.05, abs=2)
     assert {row[:2]: row[2:] for row in intake.revision_reach(spark, folder).collect()} == exact
+
+
+def test_an_unconverged_yield_is_missing(spark, monkeypatch):
+    monkeypatch.setattr(finance, "MAX_YIELD_STEPS", 2)
+    assert spark.range(1).selectExpr(yearly_yield("array(50D, 0D, 900D)", "100")).first()[0] is None

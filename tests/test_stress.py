@@ -74,6 +74,17 @@ def changed_inputs(shock: str) -> dict:
     if shock == "primary_balance":
         ratios = shocked([(r - s) / (2 * y) for r, s, y in zip(revenue, spending, gdp)])
         return {"GE": [r - ratio * 2 * y for r, ratio, y in zip(revenue, ratios, gdp)]}
+    if shock == "combined":
+        growth, exports, transfers, balance = map(changed_inputs, list(shocks.CASES)[1:5])
+        halved = {
+            code: [(low * usual) ** 0.5 for low, usual in zip(path, ECONOMY[code])]
+            for code, path in {**growth, "BX": exports["BX"]}.items()
+        }
+        lost_exports = [ECONOMY["BX"][n] - halved["BX"][n] for n in SHOCK_YEARS]
+        return halved | {
+            "GE": [(high + usual) / 2 for high, usual in zip(balance["GE"], spending)],
+            "loans": [lost + inflow / 2 for lost, inflow in zip(lost_exports, transfers["loans"])],
+        }
     return {}
 
 
@@ -83,7 +94,7 @@ def paths(spark):
     return spark.createDataFrame(shocks.shock_paths(economy(spark), terms).toArrow())
 
 
-@pytest.mark.parametrize("shock", ["baseline", "growth", "exports", "transfers", "primary_balance"])
+@pytest.mark.parametrize("shock", shocks.CASES)
 def test_a_shock_equals_a_rerun_on_changed_inputs(spark, paths, shock):
     changes = changed_inputs(shock)
     columns = ["pv_gdp", "pv_exports", "ppg_service_exports"]
@@ -95,6 +106,21 @@ def test_a_shock_equals_a_rerun_on_changed_inputs(spark, paths, shock):
     assert path == [approx(year) for year in make.tuples(rerun.drop("entity_id"))]
 
 
+def test_large_ratios_are_shocked_unit_errors_ignored_and_gaps_flagged(spark):
+    aided = [inflow + gdp / 2 for inflow, gdp in zip(ECONOMY["BIT"], ECONOMY["NGDPD"])]
+    mistyped = [40_000, *ECONOMY["BX"][1:]]
+    model = economy(spark, BIT=aided, BX=mistyped, NGDP_R=[None] * 3 + ECONOMY["NGDP_R"][3:])
+    cases = {row.shock: row for row in shocks.worst_cases(shocks.shock_paths(model)).collect()}
+
+    exports = ECONOMY["BX"]
+    rates = shocked([None, None, *(b / a - 1 for a, b in zip(exports[1:], exports[2:]))])
+    first = exports[5] * (1 + rates[6])
+    assert cases["exports"].extra_borrowing == approx(sum(exports[6:8]) - first * (2 + rates[7]))
+    assert cases["transfers"].extra_borrowing == approx(sum(changed_inputs("transfers")["loans"]))
+    assert [cases[name].sizing for name in shocks.CASES] == "full none full part full part".split()
+    assert cases["growth"].peak_burden_gdp is None and not cases["growth"].is_worst
+
+
 def test_the_worst_case_has_the_highest_peak(paths):
     peaks = {
         shock: max(filter(None, by_year(paths.where(paths.shock == shock), "burden_gdp")))
@@ -112,26 +138,29 @@ def test_odd_entities_get_every_case_and_an_unchanged_baseline(spark, odd_folder
     baseline = cases[cases.shock == "baseline"].set_index("entity_id").sort_index()
     assert len(cases) == len(peaks) * len(shocks.CASES)
     assert baseline.peak_pv_gdp.to_numpy() == approx(peaks.to_numpy(), nan_ok=True)
-    assert (cases.groupby("entity_id").is_worst.sum() == peaks.notna()).all()
-    assert (cases.extra_borrowing >= 0).all() and not baseline.is_worst.any()
+    shocked_cases = cases[cases.shock != "baseline"].groupby("entity_id")
+    assert (shocked_cases.is_worst.sum() == shocked_cases.peak_burden_gdp.max().notna()).all()
+    assert ((cases.extra_borrowing >= 0) == (cases.sizing != "none")).all()
+    assert not baseline.is_worst.any() and (cases.sizing == "full").mean() > 0.6
 
 
 def test_risk_is_rated_by_where_limits_are_broken(spark):
     paths = spark.createDataFrame(
         [
-            (entity, shock, 2020, pv_gdp, None, limit, 15.0)
-            for entity, limit in enumerate([25.0, 30.0, 45.0, make.NAN, None])
+            (entity, shock, "part" if entity == 5 else "full", pv_gdp, None, limit, 15.0)
+            for entity, limit in enumerate([25.0, 30.0, 45.0, make.NAN, None, 45.0])
             for shock, pv_gdp in (("baseline", 30.00001), ("growth", 40.0), ("exports", None))
         ],
-        """entity_id BIGINT, shock STRING, fiscal_year INT, pv_gdp DOUBLE,
+        """entity_id BIGINT, shock STRING, sizing STRING, pv_gdp DOUBLE,
         ppg_service_exports DOUBLE, pv_gdp_limit DOUBLE, service_exports_limit DOUBLE""",
     )
     assert make.tuples(risk_ratings(paths)) == [
-        (0, 1, 1, -15, "high"),
-        (1, 0, 1, -10, "moderate"),
-        (2, 0, 0, 5, "low"),
-        (3, 0, 0, None, None),
-        (4, 0, 0, None, None),
+        (0, 1, 1, 0, -15, "high"),
+        (1, 0, 1, 0, -10, "moderate"),
+        (2, 0, 0, 0, 5, "low"),
+        (3, 0, 0, 0, None, None),
+        (4, 0, 0, 0, None, None),
+        (5, 0, 0, 3, 5, "untested"),
     ]
 
 
