@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from debtlens.operators.joins import balanced_join
 from debtlens.session import materialize
 
 
@@ -11,13 +12,13 @@ def analysis_lineage(params: DataFrame) -> DataFrame:
 
     An analysis without a known parent, or that is its own, is a root. All three columns are null
     for one whose chain runs into a cycle. Every pass replaces a row's ancestor by that ancestor's
-    ancestor, so a chain of n copies takes about log2(n) passes. Each join ends its stage, which
-    lets adaptive execution split the rows of a much-copied ancestor.
+    ancestor, so a chain of n copies takes about log2(n) passes. Every join spreads the rows
+    of a much-copied ancestor.
     """
     known = params.selectExpr("entity_id AS parent_id", "true AS parent_exists")
     is_copy = "parent_exists AND parent_id != entity_id"
     pointers, unsettled = _save(
-        params.join(known, "parent_id", "left").selectExpr(
+        balanced_join(params, known, ["parent_id"], "entity_id", "left").selectExpr(
             "entity_id",
             f"IF({is_copy}, parent_id, entity_id) AS ancestor",
             f"IF({is_copy}, 1L, 0L) AS depth",
@@ -30,7 +31,8 @@ def analysis_lineage(params: DataFrame) -> DataFrame:
         if unsettled == before:  # Any chain that ends in a root would have settled another row.
             break
     families = pointers.where("at_root").groupBy("ancestor").agg(F.expr("count(*) AS family_size"))
-    return pointers.join(families, "ancestor", "left").selectExpr(
+    families = materialize(families, "families")
+    return balanced_join(pointers, families, ["ancestor"], "entity_id", "left").selectExpr(
         "entity_id",
         "IF(at_root, ancestor, NULL) AS root_id",
         "IF(at_root, int(depth), NULL) AS depth",
@@ -40,10 +42,9 @@ def analysis_lineage(params: DataFrame) -> DataFrame:
 
 def _jump(pointers: DataFrame) -> DataFrame:
     onward = pointers.selectExpr("entity_id AS ancestor", "struct(*) AS next")
-    jumped = (
-        pointers.where("NOT at_root")
-        .join(onward, "ancestor")
-        .selectExpr("entity_id", "next.ancestor", "depth + next.depth AS depth", "next.at_root")
+    unsettled = pointers.where("NOT at_root")
+    jumped = balanced_join(unsettled, onward, ["ancestor"], "entity_id").selectExpr(
+        "entity_id", "next.ancestor", "depth + next.depth AS depth", "next.at_root"
     )
     return jumped.unionByName(pointers.where("at_root"))
 
