@@ -1,6 +1,8 @@
 """Public debt analytics over annual panel data, on PySpark."""
 
+from debtlens.functions.computed import Computed
+from debtlens.plans.definitions import Definitions
 from debtlens.plans.model import DebtModel
 from debtlens.sources.tables import Inputs
 
-__all__ = ["DebtModel", "Inputs"]
+__all__ = ["Computed", "DebtModel", "Definitions", "Inputs"]

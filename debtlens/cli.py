@@ -2,11 +2,15 @@
 
 import argparse
 import logging
+import tomllib
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from debtlens.indicators import HEADLINES, outputs
 from debtlens.plans.analysis import run_analysis, run_sheet_analysis
+from debtlens.plans.csv_folder import run_csv_analysis
+from debtlens.plans.definitions import Definitions
 from debtlens.plans.incremental import refresh_analysis
 from debtlens.queries import catalog
 from debtlens.session import build_session
@@ -38,13 +42,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> str:
-    run = run_sheet_analysis if options.from_sheets else run_analysis
-    run(spark, options.input, options.output, options.run_id)
-    return ResultTable(spark, f"{options.output}/panel").last_commit().path
+    options.analysis(spark, options.input, options.output, options.run_id, options.definitions)
+    return ResultTable(spark, f"{options.output}/panel").last_written()
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
-    refresh_analysis(Inputs(spark, options.input), options.output)
+    series = list(dict.fromkeys([*HEADLINES, *outputs(options.definitions.formulas)]))
+    refresh_analysis(Inputs(spark, options.input), options.output, series, options.definitions)
     return f"{options.output}/results"
 
 
@@ -60,16 +64,34 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> str:
     return job.results.path
 
 
+def _read_definitions(path: str) -> Definitions:
+    with open(path, "rb") as file:
+        return Definitions(**tomllib.load(file))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="debtlens", description="Public debt analytics on Spark")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="show the available queries")
 
     analyse = commands.add_parser("analyse", help="publish the complete panel; resumes if stopped")
-    analyse.add_argument("--from-sheets", action="store_true", help="use sheets, not the ledgers")
+    source = analyse.add_mutually_exclusive_group()
+    for flag, job, meaning in (
+        ("--from-sheets", run_sheet_analysis, "use the table of sheets, not the ledgers"),
+        ("--from-csv", run_csv_analysis, "use series/, rates.csv and profiles.csv in the input"),
+    ):
+        source.add_argument(flag, dest="analysis", action="store_const", const=job, help=meaning)
+    analyse.set_defaults(analysis=run_analysis)
     analyse.add_argument("--run-id", help="the run to start or resume (default: by input files)")
 
-    refresh = commands.add_parser("refresh", help="recompute the entities that have new rows")
+    refresh = commands.add_parser("refresh", help="recompute the entities that have changed")
+    for command in (analyse, refresh):
+        command.add_argument(
+            "--definitions",
+            type=_read_definitions,
+            default=Definitions(),
+            help="TOML file with short_term_rate, extra_series, [replacing] and [formulas]",
+        )
 
     query = commands.add_parser("query", help="write the result of one query to a new folder")
     query.add_argument("name", choices=catalog(), metavar="name", help="as shown by 'list'")

@@ -41,15 +41,22 @@ _LEVELS = {
     f"IF({_IS_EXTERNAL_LOAN}, 'NEW_EXT', NULL)": ("NEW_EXT",),
     f"IF({_IS_EXTERNAL_MLT}, 'NEW_MLT', NULL)": ("NEW_MLT",),
 }
-_LABEL_OF = {node: label for label, nodes in _LEVELS.items() for node in nodes}
+_NODES = {node: label for label, nodes in _LEVELS.items() for node in nodes}
+_LABEL_OF = {**_NODES, "FC": "currency", "LC": "currency"}
 
 # Every series that the book gives to the panel, as a node and the column of the book that it sums.
 # All are dollars but the disbursement of a single loan: as an input, that keeps its own currency.
 NEW_DEBT_SERIES = {
-    **{node.lower() + end: (node, m) for node in _LABEL_OF for m, end in MEASURES.items()},
+    **{node.lower() + end: (node, m) for node in _NODES for m, end in MEASURES.items()},
     **{loan.lower(): (loan, "drawn") for loan in INSTRUMENTS},
     "issue_pv": ("NEW_MLT", "drawn_pv"),
 }
+# Formulas may also use the stock of all new loans in either currency.
+BOOK_SERIES = {
+    **NEW_DEBT_SERIES,
+    "new_fc_stock": ("FC", "stock"),
+    "new_lc_stock_lcu": ("LC", "stock_lcu"),
+}
 
 
 def node_series(*nodes: str) -> list[str]:
@@ -58,8 +65,8 @@ def node_series(*nodes: str) -> list[str]:
 
 
 def feeds(names: Iterable[str]) -> str:
-    """The condition for an instrument to count, on either basis, in some `NEW_DEBT_SERIES`."""
-    nodes = dict.fromkeys(NEW_DEBT_SERIES[name][0] for name in names)
+    """The condition for an instrument to count, on either basis, in some `BOOK_SERIES`."""
+    nodes = dict.fromkeys(BOOK_SERIES[name][0] for name in names)
     return f"exists(array(true, false), residency_based -> {' OR '.join(map(_belongs_to, nodes))})"
 
 
@@ -76,6 +83,7 @@ def debt_book(fc_rows: DataFrame, lc_rows: DataFrame) -> DataFrame:
         *(f"nvl({measure}_usd, 0) AS {measure}" for measure in MEASURES),
         "disbursement_lcu AS drawn",
         "drawn_pv",
+        "stock_lcu",
     )
     return stack(foreign, local)
 
@@ -87,12 +95,12 @@ def yearly_sums(book: DataFrame, series: Mapping[str, str]) -> DataFrame:
 
 
 def new_debt_sums(book: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-    """Some `NEW_DEBT_SERIES` by analysis and year, and where in such a row each of them is found.
+    """Some `BOOK_SERIES` by analysis and year, and where in such a row each of them is found.
 
     A few series are summed side by side. Many would make that aggregate very wide, so they are
     summed node by node instead and held in one array.
     """
-    sources = {name: NEW_DEBT_SERIES[name] for name in names}
+    sources = {name: BOOK_SERIES[name] for name in names}
     if len(sources) > _MAX_SIDE_BY_SIDE:
         return _sums_by_node(book, sources)
     sums = {

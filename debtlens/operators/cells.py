@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import finite, utc_date
-from debtlens.operators.joins import as_array, lookup
+from debtlens.operators.joins import lookup, with_each
 from debtlens.operators.settings import IN_HORIZON, attach_settings
 
 CELL_KEY = ("entity_id", "series_code", "fiscal_year")
@@ -52,13 +52,15 @@ def missing_inputs(revisions: DataFrame, settings: DataFrame, catalog: DataFrame
         .agg(F.expr("collect_list(series_code) AS sent"))
     )
     required = catalog.where(IS_ANNUAL_SERIES).select("series_code", "topic")
-    return (
+    incomplete = (
         settings.join(sent, "entity_id", "left")
-        .withColumn("required", as_array(required, "series_code"))
-        .selectExpr("entity_id", "array_except(required, nvl(sent, array())) AS missing")
-        .selectExpr("*", "bigint(size(missing)) AS missing_count")
-        .selectExpr("entity_id", "explode(missing) AS series_code", "missing_count")
-        .join(lookup(required), "series_code")
+        .selectExpr("entity_id", "nvl(sent, array()) AS sent")
+        .withColumn("missing_count", required.agg(F.count("*")).scalar() - F.size("sent"))
+        .where("missing_count > 0")
+    )
+    return (
+        with_each(incomplete, required, "entity_id")
+        .where("NOT array_contains(sent, series_code)")
         .select("entity_id", "series_code", "topic", "missing_count")
     )
 

@@ -54,3 +54,8 @@ def output_gap(years: pd.DataFrame, smoothing: float) -> dict[str, np.ndarray]:
         penalty = smoothing * curvature.T @ curvature
         trend[span] = np.linalg.solve(fit + penalty, np.nan_to_num(log_output[span]))
     return {"trend_output": np.exp(trend), "output_gap": 100 * (log_output - trend)}
+
+
+def smoothed(years: pd.DataFrame, weight: float) -> pd.Series:
+    """The exponential average of the first series. Missing years stay so and are passed over."""
+    return years.iloc[:, 0].dropna().ewm(alpha=weight, adjust=False).mean().reindex(years.index)

@@ -18,9 +18,14 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from debtlens.functions.computed import Computed
 from debtlens.functions.series import Extension
 
-Formulas = Mapping[str, str | Extension]
+Formula = str | Extension | Computed
+Formulas = Mapping[str, Formula]
+_Steps = dict[str, str | Computed]
+
+STRING = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*["]"""
 
 _FRAMES = {
     "years": "",
@@ -31,11 +36,11 @@ _FRAMES = {
 }
 _NAMED_WINDOW = re.compile(rf"\bOVER\s+(period_)?({'|'.join(_FRAMES)})\b", re.IGNORECASE)
 _NAME = re.compile(r"(?<![\w.])[a-z_]\w*\b(?!\()", re.IGNORECASE)
-_NOT_A_SERIES = re.compile(r"'[^']*'|\b(?:as|over)\s+\w+")
+_NOT_A_SERIES = re.compile(rf"{STRING}|\b(?:as|over)\s+\w+")
 _LAMBDA_PARAMETERS = re.compile(r"(\w+|\([\w\s,]+\))\s*->")
 
-# More finished columns than this travel on as one struct, which each later step copies whole
-# instead of field by field.
+# More finished series than this travel on as one array, which each later step copies whole
+# instead of compiling code for every one of them.
 _MAX_IDLE_COLUMNS = 24
 
 
@@ -48,26 +53,31 @@ def analysis_keys(table: DataFrame) -> list[str]:
     return ["entity_id", "variant"] if "variant" in table.columns else ["entity_id"]
 
 
-def names_used(formulas: Iterable[str]) -> set[str]:
+def names_used(formulas: Iterable[str | Computed]) -> set[str]:
     """The names that occur in some expressions, in lower case as Spark ignores their case."""
     names = set()
     for formula in formulas:
-        text = _NOT_A_SERIES.sub(" ", formula.lower())
+        text = _NOT_A_SERIES.sub(" ", str(formula).lower())
         parameters = _NAME.findall(" ".join(_LAMBDA_PARAMETERS.findall(text)))
         names |= set(_NAME.findall(text)).difference(parameters)
     return names
 
 
-def needed_for(names: Iterable[str], formulas: Formulas) -> dict[str, str]:
+def needed_for(names: Iterable[str], formulas: Formulas) -> _Steps:
     """The formulas that the named series rest on, in their given order."""
     wanted, kept = {name.lower() for name in names}, []
-    for name, formula in reversed(_as_sql(formulas).items()):
+    for name, formula in reversed(_as_steps(formulas).items()):
         if name.lower() in wanted:
             kept.insert(0, (name, formula))
             wanted |= names_used([formula])
     return dict(kept)
 
 
+def check_order(formulas: Formulas, columns: Sequence[str]) -> None:
+    """Refuse formulas with invalid names or those of `columns`, or that use a later one."""
+    _check_names(_as_steps(formulas), columns, ())
+
+
 def derive(
     table: DataFrame,
     formulas: Formulas,
@@ -80,7 +90,7 @@ def derive(
     A series is the rows of one analysis that agree in the columns `within`, ordered by `along`.
     All windows share that partitioning, so they cost at most one shuffle between them.
     """
-    pending, columns = _as_sql(formulas), table.columns
+    pending, columns = _as_steps(formulas), table.columns
     select = select or [*columns, *formulas]
     _check_names(pending, columns, select)
     series = [*analysis_keys(table), *within]
@@ -89,32 +99,39 @@ def derive(
         needed = names_used([*pending.values(), *series, along, "is_history"])
         idle = [c for c in columns if c.lower() in places and c.lower() not in needed]
         if len(idle) > _MAX_IDLE_COLUMNS:
-            table = table.selectExpr("*", f"struct(`{'`, `'.join(idle)}`) AS _idle_{step}")
-            places |= {column.lower(): f"_idle_{step}.`{column}`" for column in idle}
+            idle = [name for name, kind in table.dtypes if kind == "double" and name in idle]
+            packed = ", ".join(f"`{column}`" for column in idle)
+            table = table.selectExpr("*", f"array({packed}) AS _idle_{step}")
+            places |= {column.lower(): f"_idle_{step}[{n}]" for n, column in enumerate(idle)}
             table, columns = table.drop(*idle), [c for c in columns if c not in idle]
         table = _append(table, {name: pending.pop(name) for name in names}, series, along)
         columns = [*columns, *names]
     return table.selectExpr(*(f"{places[name.lower()]} AS `{name}`" for name in select))
 
 
-def _append(table: DataFrame, batch: dict[str, str], series: list[str], along: str) -> DataFrame:
+def _append(table: DataFrame, batch: _Steps, series: list[str], along: str) -> DataFrame:
     def window(match: re.Match) -> str:
         keys = ", ".join([*series, "is_history"] if match[1] else series)
         return f"OVER (PARTITION BY {keys} ORDER BY {along} {_FRAMES[match[2].lower()]})"
 
-    columns = [f"({_NAMED_WINDOW.sub(window, sql)}) AS `{name}`" for name, sql in batch.items()]
+    in_sql = {name: step for name, step in batch.items() if isinstance(step, str)}
+    in_python = {name: step for name, step in batch.items() if name not in in_sql}
+    columns = [f"({_NAMED_WINDOW.sub(window, sql)}) AS `{name}`" for name, sql in in_sql.items()]
     try:
-        return table.selectExpr("*", *columns)
+        table = table.selectExpr("*", *columns)
+        for name, step in in_python.items():
+            table = table.withColumn(name, step.column(series, along))
+        return table
     except AnalysisException as error:
         problem = error.getMessage().strip().splitlines()[0]
         raise FormulaError(f"Cannot compute {', '.join(batch)}: {problem}") from error
 
 
-def _as_sql(formulas: Formulas) -> dict[str, str]:
+def _as_steps(formulas: Formulas) -> _Steps:
     expressions, seen = {}, set()
     for name, formula in formulas.items():
-        if not isinstance(formula, str | Extension):
-            raise FormulaError(f"{name} must be a SQL expression or an Extension, not {formula!r}")
+        if not isinstance(formula, Formula):
+            raise FormulaError(f"{name} must be a SQL expression, an Extension or Computed")
         steps = formula.formulas(name) if isinstance(formula, Extension) else {name: formula}
         for step, expression in steps.items():
             if step.lower() in seen:
@@ -124,7 +141,7 @@ def _as_sql(formulas: Formulas) -> dict[str, str]:
     return expressions
 
 
-def _check_names(expressions: dict[str, str], columns: list[str], select: Sequence[str]) -> None:
+def _check_names(expressions: _Steps, columns: Sequence[str], select: Sequence[str]) -> None:
     existing = {column.lower() for column in columns}
     pending = {name.lower() for name in expressions}
     if unknown := {name.lower() for name in select} - existing - pending:
@@ -139,7 +156,7 @@ def _check_names(expressions: dict[str, str], columns: list[str], select: Sequen
         pending.remove(name.lower())
 
 
-def _batches(expressions: dict[str, str]) -> list[list[str]]:
+def _batches(expressions: _Steps) -> list[list[str]]:
     """Group formulas into successive selects, since a window cannot use an alias of its own select.
 
     Windows that do not depend on each other land in the same select and share a pass over the rows.
@@ -148,7 +165,8 @@ def _batches(expressions: dict[str, str]) -> list[list[str]]:
     for name, expression in expressions.items():
         inputs = [position[used] for used in names_used([expression]) if used in position]
         passes, depth = max(inputs, default=(0, 0))
-        place = (passes + 1, 0) if _NAMED_WINDOW.search(expression) else (passes, depth + 1)
+        is_window = isinstance(expression, Computed) or _NAMED_WINDOW.search(expression)
+        place = (passes + 1, 0) if is_window else (passes, depth + 1)
         position[name.lower()] = place
         batches[place].append(name)
     return [batches[place] for place in sorted(batches)]

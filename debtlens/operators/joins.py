@@ -1,13 +1,18 @@
 """Ways to combine tables that stay safe when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 10 * 2**20  # The same as Spark's own default.
-MAX_LISTED_ROWS = 10_000
+MAX_FILTER_WORDS = 2**20
+PAGE_ROWS = 1000
 SALTS = 16
+PARTS_PER_PARTITION, SAMPLED_PER_PART = 2, 32
 
 
 def size_of(table: DataFrame) -> int:
@@ -43,6 +48,25 @@ def balanced_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def skew_join(rows: DataFrame, other: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join stored, distinct `rows`, of which a key may have any share, to `other`.
+
+    A key with more than a part's share of the rows is cut into parts of that size, and its rows of
+    `other` go to each part. Shares are estimated from a hashed sample, which decides only where
+    rows meet. Fewer keys are hot than there are parts, so their list is safe to broadcast.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_in = rows.count() // (partitions * PARTS_PER_PARTITION * SAMPLED_PER_PART) + 1
+    sample = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(one_in)) == 0)
+    hot = sample.groupBy(key).agg(F.ceil(F.count("*") / SAMPLED_PER_PART).alias("_parts"))
+    hot = F.broadcast(hot.where("_parts > 1"))
+    parts = F.coalesce(F.col("_parts").cast("int"), F.lit(1))
+    left = rows.join(hot, key, "left").withColumn("_part", F.pmod(F.hash(*rows.columns), parts))
+    right = other.join(hot, key, "left")
+    right = right.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return left.drop("_parts").join(right.drop("_parts"), [key, "_part"], how).drop("_part")
+
+
 def stack(first: DataFrame, second: DataFrame) -> DataFrame:
     """The union by name of two tables of entities. A column that only one has is null in the other.
 
@@ -54,12 +78,44 @@ def stack(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
 
 
-def as_array(table: DataFrame, element: str = "struct(*)") -> Column:
-    """A fixed list, such as the instruments, as one array value that every row can use.
+def with_each(rows: DataFrame, listing: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    """Each row once for every entry of a fixed list, such as the instruments.
 
-    The job fails if the list has more than `MAX_LISTED_ROWS` entries; it is never cut short.
+    The list is cut into pages of bounded size, and each row meets every page by `balanced_join`.
+    With `how="left"`, an empty page gives the row once, with nulls.
     """
-    checked = f"""IF(count(*) > {MAX_LISTED_ROWS},
-        raise_error('A list of instruments or series has more than {MAX_LISTED_ROWS} entries'),
-        collect_list({element}))"""
-    return table.limit(MAX_LISTED_ROWS + 1).agg(F.expr(checked)).scalar()
+    pages = 1 if is_small(listing) else listing.count() // PAGE_ROWS + 1
+    paged = listing.selectExpr("*", f"pmod(hash(*), {pages}) AS _page")
+    readers = rows.selectExpr("*", f"explode(sequence(0, {pages - 1})) AS _page")
+    return balanced_join(readers, paged, ["_page"], spread_by, how).drop("_page")
+
+
+class KeySet:
+    """The values that a stored table has in one column, for picking rows out of far larger ones."""
+
+    def __init__(self, table: DataFrame, column: str = "entity_id"):
+        self.values, self.column = table.select(column), column
+
+    def keep(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """The `rows` that have one of the values.
+
+        Few values are broadcast. Otherwise a Bloom filter of bounded size drops nearly all other
+        rows at the scan, and a salted join the rest.
+        """
+        columns = rows.columns
+        if not is_small(self.values):
+            rows = rows.where(self._might_hold)
+        return balanced_join(rows, self.values, [self.column], spread_by, "semi").select(*columns)
+
+    @cached_property
+    def _might_hold(self) -> Column:
+        """A value sets four bits of one 64-bit word, and there is a word for every four values."""
+        size = min(self.values.count() // 4 + 1, MAX_FILTER_WORDS)
+        hashed = f"xxhash64(`{self.column}`)"
+        word = F.expr(f"int(shiftrightunsigned({hashed}, 24) % {size})")
+        bits = F.expr(" | ".join(f"(1L << int({hashed} >> {6 * n} & 63))" for n in range(4)))
+        used = self.values.groupBy(word).agg(F.bit_or(bits)).toArrow()
+        words = np.zeros(size, np.int64)
+        words[used[0].to_numpy()] = used[1].to_numpy()
+        table = self.values.sparkSession.createDataFrame(pa.table({"words": [words]}))
+        return F.get(table.scalar(), word).bitwiseAND(bits) == bits

@@ -24,13 +24,17 @@ _IS_HISTORY = "fiscal_year < projection_year AS is_history"
 
 
 def pack_series(values: DataFrame, series: str = "series_code") -> DataFrame:
-    """One row per entity and series; `amounts` maps its years, in order, to their values."""
+    """One row per entity and series; `amounts` maps its years, in order, to their values.
+
+    The series must come from a fixed list. An entity then has a bounded number of values, and one
+    shuffle by entity serves this and all later steps.
+    """
     amounts = "map_from_entries(sort_array(collect_list(struct(fiscal_year, amount))))"
     # Later joins imply the filter on entity_id for only some readers of these rows. Stating it for
     # all keeps their plans identical, so that Spark scans and shuffles once for all of them.
     return (
         values.where(f"entity_id IS NOT NULL AND amount IS NOT NULL AND {PLAUSIBLE_YEAR}")
-        .repartition("entity_id", series)
+        .repartition("entity_id")
         .groupBy("entity_id", series)
         .agg(F.expr(f"{amounts} AS amounts"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import is_finite, mean_of
-from debtlens.operators.joins import as_array, lookup
+from debtlens.operators.joins import lookup, with_each
 from debtlens.operators.settings import PLAUSIBLE_YEAR, SETTINGS
 
 # Locally issued foreign currency debt bears the mean rate of this many first projected years.
@@ -41,11 +41,8 @@ def quoted_instruments(settings: DataFrame, instruments: DataFrame, quotes: Data
     """The fixed list of instruments once for each entity, with its `latest_quotes` as `quotes`."""
     key = ["entity_id", "instrument"]
     curves = quotes.selectExpr(*key, QUOTE).groupBy(*key).agg(F.expr(QUOTES_IN_ORDER))
-    return (
-        settings.withColumn("listed", as_array(instruments))
-        .selectExpr("entity_id", *SETTINGS, "inline(listed)")
-        .join(curves.hint("merge"), key, "left")
-    )
+    listed = with_each(settings.select("entity_id", *SETTINGS), instruments, "entity_id")
+    return listed.join(curves.hint("merge"), key, "left")
 
 
 def rate_curve(quoted: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import first_failure
-from debtlens.operators.joins import as_array, balanced_join, lookup
+from debtlens.operators.joins import balanced_join, lookup, with_each
 from debtlens.sources.wide_csv import is_number, numeric_cells, parse_lines
 
 SHEET = ("sheet_id", "entity_id", "received_at")
@@ -41,20 +41,24 @@ def judge_sheets(lines: DataFrame, settings: DataFrame, catalog: DataFrame) -> D
             F.expr("collect_list(IF(reason IS NULL, declared_code, NULL)) AS present"),
             F.expr(f"sum(IF(reason IS NULL, {bad_cells}, 0)) AS bad_cells"),
         )
-        .withColumn("declared", as_array(catalog, "series_code"))
-        .selectExpr("* EXCEPT (declared, present)", "array_except(declared, present) AS missing")
+    )
+    sheets = (
+        with_each(sheets, catalog.select("series_code"), "sheet_id", "left")
+        .selectExpr("*", "IF(array_contains(present, series_code), NULL, series_code) AS missing")
+        .groupBy(*SHEET, "readable", "bad_cells")
+        .agg(F.expr("count(missing) AS missing_count"), F.expr("min(missing) AS first_missing"))
     )
     checks = {
         "bad_header": "readable",
         "unknown_entity": "registered",
-        "missing_inputs": "size(missing) = 0",
+        "missing_inputs": "missing_count = 0",
     }
     entities = settings.selectExpr("entity_id", "true AS registered")
     return balanced_join(sheets, entities, ["entity_id"], "sheet_id", "left").selectExpr(
         *SHEET,
         f"nvl({first_failure(checks)}, 'ok') AS verdict",
-        "IF(readable, bigint(size(missing)), NULL) AS missing_count",
-        "IF(readable, array_min(missing), NULL) AS first_missing",
+        "IF(readable, missing_count, NULL) AS missing_count",
+        "IF(readable, first_missing, NULL) AS first_missing",
         "IF(readable, bad_cells, NULL) AS bad_cells",
     )
 

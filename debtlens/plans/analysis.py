@@ -1,7 +1,6 @@
 """The whole analysis as one job that can be stopped and resumed."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +9,7 @@ from debtlens.operators.book import NEW_DEBT_SERIES
 from debtlens.operators.joins import size_of
 from debtlens.operators.panel import round_amounts
 from debtlens.plans import quarantine
+from debtlens.plans.definitions import Definitions
 from debtlens.plans.model import INPUT_SERIES, DebtModel
 from debtlens.plans.submissions import cells_of, inputs_from_sheets, validate_sheets
 from debtlens.session import run_together
@@ -39,57 +39,74 @@ _REPORTS = (
 
 
 def run_analysis(
-    spark: SparkSession, input_folder: str, output_folder: str, run_id: str | None = None
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    run_id: str | None = None,
+    definitions: Definitions = Definitions(),
 ) -> DataFrame:
     """Analyse the tables in `input_folder`; publish and return the complete panel.
 
-    Calling it again with the same `run_id` resumes after the last finished stage. By default that
-    id is a fingerprint of the input files, so changed inputs start a new run.
+    The caller's `definitions` are part of that panel, and are checked before anything is written.
+    A call with the same `run_id` and definitions resumes after the last finished stage. By default
+    that id is a fingerprint of the input files, so changed inputs start a new run too.
     """
     inputs = Inputs(spark, input_folder)
-    return AnalysisRun(spark, output_folder, run_id or _fingerprint(inputs, _LEDGERS)).of(inputs)
+    run_id = run_id or _fingerprint(inputs, _LEDGERS)
+    return AnalysisRun(spark, output_folder, run_id, definitions).of(inputs)
 
 
 def run_sheet_analysis(
-    spark: SparkSession, input_folder: str, output_folder: str, run_id: str | None = None
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    run_id: str | None = None,
+    definitions: Definitions = Definitions(),
 ) -> DataFrame:
     """Like `run_analysis`, but from each entity's sheet in force; adds that sheet's `sheet_id`."""
     inputs = Inputs(spark, input_folder)
-    run = AnalysisRun(spark, output_folder, run_id or _fingerprint(inputs, ["input_sheets"]))
-    in_force = run.stage(
-        "sheets_in_force", lambda: validate_sheets(inputs, output_folder).where("is_current")
-    )
-    cells = run.stage("stages/sheet_cells", lambda: cells_of(inputs, in_force))
-    panel = run.of(inputs_from_sheets(inputs, in_force, cells))
-    return panel.join(in_force.select("entity_id", "sheet_id"), "entity_id")
+    run_id = run_id or _fingerprint(inputs, ["input_sheets"])
+    return AnalysisRun(spark, output_folder, run_id, definitions).of_sheets(inputs)
 
 
-@dataclass(frozen=True)
 class AnalysisRun:
-    """One run into `output`. Each of its tables is labelled with `run_id` once it is complete."""
+    """One run into `output`. Its finished tables are labelled with its id and definitions."""
 
-    spark: SparkSession
-    output: str
-    run_id: str
+    def __init__(self, spark: SparkSession, output: str, run_id: str, definitions: Definitions):
+        DebtModel(Inputs.empty(spark), definitions).check()
+        self.spark, self.output, self.definitions = spark, output, definitions
+        self.label = f"{run_id}.{definitions.digest()}"
 
     def of(self, inputs: Inputs) -> DataFrame:
         """Publish `panel`, the `stages` that lead to it and the `quarantine` reports."""
-        model = DebtModel(inputs)
-        reports = quarantine.report_steps(model, self.output, *_REPORTS, run_id=self.run_id)
+        model = DebtModel(inputs, self.definitions)
+        reports = quarantine.report_steps(model, self.output, *_REPORTS, run_id=self.label)
         return run_together(self.spark, lambda: self._panel(model), *reports)[0]
 
+    def of_sheets(self, inputs: Inputs) -> DataFrame:
+        """Like `of`, with each entity's sheet in force for the revision log and the ledgers."""
+        in_force = self.stage(
+            "sheets_in_force", lambda: validate_sheets(inputs, self.output).where("is_current")
+        )
+        cells = self.stage("stages/sheet_cells", lambda: cells_of(inputs, in_force))
+        panel = self.of(inputs_from_sheets(inputs, in_force, cells))
+        return panel.join(in_force.select("entity_id", "sheet_id"), "entity_id")
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table `name`, built and published only if this run has not finished it before."""
-        return ResultTable(self.spark, f"{self.output}/{name}").publish_once(build, self.run_id)
+        return ResultTable(self.spark, f"{self.output}/{name}").publish_once(build, self.label)
 
     def _panel(self, model: DebtModel) -> DataFrame:
         entities, loans = run_together(
             self.spark,
-            lambda: self.stage("stages/entities", lambda: model.entities(INPUT_SERIES)),
+            lambda: self.stage("stages/entities", lambda: model.entities(model.input_series)),
             lambda: self.stage("stages/loans", lambda: model.loans),
         )
-        staged = _StagedModel(model.inputs, entities, loans)
-        return self.stage("panel", lambda: round_amounts(staged.series(*PANEL_SERIES)))
+        staged = _StagedModel(model, entities, loans)
+        own = [*self.definitions.extra_series, *outputs(self.definitions.formulas)]
+        hidden = {name.lower() for name in own}
+        series = [*(name for name in PANEL_SERIES if name not in hidden), *own]
+        return self.stage("panel", lambda: round_amounts(staged.series(*series)))
 
 
 def _fingerprint(inputs: Inputs, figures: Sequence[str]) -> str:
@@ -100,11 +117,11 @@ def _fingerprint(inputs: Inputs, figures: Sequence[str]) -> str:
 class _StagedModel(DebtModel):
     """The model with the log and the ledgers already reduced, by stages that have finished."""
 
-    def __init__(self, inputs: Inputs, entities: DataFrame, loans: DataFrame):
-        super().__init__(inputs)
+    def __init__(self, model: DebtModel, entities: DataFrame, loans: DataFrame):
+        super().__init__(model.inputs, model.definitions)
         # Each stored byte becomes far more work than adaptive execution expects of a shuffle.
         tasks = (size_of(entities) + size_of(loans)) // _STAGED_BYTES_PER_TASK
-        tasks = max(tasks, inputs.spark.sparkContext.defaultParallelism)
+        tasks = max(tasks, model.inputs.spark.sparkContext.defaultParallelism)
         self._entities = entities.repartition(tasks, "entity_id")
         self.loans = loans.repartition(tasks, "entity_id")
 

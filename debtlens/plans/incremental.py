@@ -1,10 +1,12 @@
-"""Keeping published results current by recomputing only the entities that have new rows.
+"""Keeping published results current by recomputing only the entities whose inputs have changed.
 
-The logs only ever grow, so an entity's inputs have changed exactly if its number of rows has. That
-also catches a late row, which a single high-water mark of time would miss. Edits to settings or
-to the fixed tables are not rows of a log, and call for a new output folder.
+The logs only ever grow, so an entity's rows in them have changed exactly if their number has. That
+also catches a late row, which a single high-water mark of time would miss. Settings may be edited
+or removed, so they are compared by a hash. A change to the fixed tables, to the definitions or to
+the chosen series concerns every entity.
 """
 
+import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -13,36 +15,57 @@ from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import literal
 from debtlens.indicators import HEADLINES
-from debtlens.operators.joins import is_small, lookup
+from debtlens.operators.joins import KeySet
 from debtlens.operators.panel import PANEL_KEY, round_amounts
+from debtlens.operators.settings import SETTINGS
+from debtlens.plans.definitions import Definitions
 from debtlens.plans.model import DebtModel
 from debtlens.session import materialize
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import Inputs
 
-LOGS = ("series_cells", "disbursements", "old_service", "rate_quotes")
+# Each log, and the column that identifies its rows.
+LOGS = {
+    "series_cells": "revision_id",
+    "disbursements": "tranche_id",
+    "old_service": "payment_id",
+    "rate_quotes": "quote_id",
+}
 
 _ARRIVAL_TIMES = {"series_cells": "reported_at", "disbursements": "booked_at"}
+_FIXED_TABLES = ("instruments", "repayment_profiles", "series_catalog")
 
 
-def refresh_analysis(inputs: Inputs, output: str, series: Sequence[str] = HEADLINES) -> DataFrame:
-    """Bring `<output>/results` up to date with `inputs`, and return it.
+def refresh_analysis(
+    inputs: Inputs,
+    output: str,
+    series: Sequence[str] = HEADLINES,
+    definitions: Definitions = Definitions(),
+) -> DataFrame:
+    """Bring the `series` in `<output>/results` up to date with `inputs`, and return them.
 
     The first call analyses every entity. Later ones replace the rows of changed entities and mark
-    them `is_refreshed`. `<output>/intake` records how far each entity's input has been taken in.
-    It is written last, so a call that was stopped is simply repeated, with the same outcome.
+    them `is_refreshed`; an entity that can no longer be analysed loses its rows. `<output>/intake`
+    records how far each entity's input has been taken in. It is written last, so a call that was
+    stopped is simply repeated, with the same outcome.
     """
+
+    def analyse(chosen: Inputs, is_refreshed: bool) -> DataFrame:
+        panel = round_amounts(DebtModel(chosen, definitions).series(*series))
+        return panel.selectExpr(*PANEL_KEY, f"{is_refreshed} AS is_refreshed", *series)
+
     results = ResultTable(inputs.spark, f"{output}/results", key=["entity_id"])
     intake = ResultTable(inputs.spark, f"{output}/intake", key=["entity_id"])
-    if intake.last_commit() is None:
-        results.publish(_analyse(inputs, series, is_refreshed=False))
-        intake.publish(_intake(inputs))
+    basis = _common_basis(inputs, series, definitions)
+    if not (intake.is_at(basis) and results.is_at(basis)):
+        results.publish(analyse(inputs, is_refreshed=intake.last_commit() is not None), basis)
+        intake.publish(_intake(inputs), basis)
         return results.read()
-    changed = _intake(inputs).join(intake.read(), ["entity_id", "rows_taken"], "left_anti")
-    changed = materialize(changed, "changed-entities")
+    changed = materialize(_changed(_intake(inputs), intake.read()), "changed-entities")
     if not changed.isEmpty():
-        results.upsert(_analyse(only_entities(inputs, changed), series, is_refreshed=True))
-        intake.upsert(changed)
+        refreshed = analyse(only_entities(inputs, KeySet(changed)), is_refreshed=True)
+        results.upsert(refreshed, basis, replacing=changed)
+        intake.upsert(changed, basis)
     return results.read()
 
 
@@ -56,30 +79,41 @@ def as_of(inputs: Inputs, instant: str) -> Inputs:
     return inputs.replace(**known)
 
 
-def only_entities(inputs: Inputs, entities: DataFrame, logs: Sequence[str] = LOGS) -> Inputs:
-    """Inputs from which only the ids in `entities` get analysed.
+def only_entities(inputs: Inputs, entities: KeySet, logs: Sequence[str] = tuple(LOGS)) -> Inputs:
+    """Inputs whose settings and `logs` hold only `entities`, however many those are."""
+    kept = {name: entities.keep(getattr(inputs, name), LOGS[name]) for name in logs}
+    return inputs.replace(entity_params=entities.keep(inputs.entity_params, "entity_id"), **kept)
 
-    A few ids are broadcast, and drop all other rows of `logs` at the scan. With many, that would
-    take a shuffle of the raw logs, so the other rows go only once the model has reduced them.
-    """
-    ids = entities.select("entity_id")
-    tables = ("entity_params", *logs) if is_small(ids) else ("entity_params",)
-    kept = {name: getattr(inputs, name).join(lookup(ids), "entity_id", "semi") for name in tables}
-    return inputs.replace(**kept)
+
+def _common_basis(inputs: Inputs, series: Sequence[str], definitions: Definitions) -> str:
+    """A digest of all that the results of every entity depend on."""
+    hashes = (
+        getattr(inputs, name).selectExpr(f"xxhash64('{name}', to_json(struct(*))) AS row_hash")
+        for name in _FIXED_TABLES
+    )
+    (fixed,) = reduce(DataFrame.union, hashes).selectExpr("bit_xor(row_hash)").first()
+    return hashlib.sha256(repr([fixed, *series, definitions.digest()]).encode()).hexdigest()[:16]
 
 
 def _intake(inputs: Inputs) -> DataFrame:
-    def arrivals(name: str) -> DataFrame:
+    def arrivals(name: str, settings: str = "bigint(NULL)") -> DataFrame:
         arrived = _ARRIVAL_TIMES.get(name, "timestamp(NULL)")
-        return getattr(inputs, name).selectExpr("entity_id", f"{arrived} AS arrived_at")
+        return getattr(inputs, name).selectExpr("entity_id", f"{arrived} AS at", f"{settings} AS h")
 
+    params = arrivals("entity_params", f"xxhash64(to_json(struct({', '.join(SETTINGS)})))")
     return (
-        reduce(DataFrame.union, map(arrivals, ("entity_params", *LOGS)))
+        reduce(DataFrame.union, map(arrivals, LOGS), params)
         .groupBy("entity_id")
-        .agg(F.expr("count(*) AS rows_taken"), F.expr("max(arrived_at) AS taken_until"))
+        .agg(
+            F.expr("count(*) AS rows_taken"),
+            F.expr("max(h) AS settings_hash"),
+            F.expr("max(at) AS taken_until"),
+        )
     )
 
 
-def _analyse(inputs: Inputs, series: Sequence[str], is_refreshed: bool) -> DataFrame:
-    panel = round_amounts(DebtModel(inputs).series(*series))
-    return panel.selectExpr(*PANEL_KEY, f"{is_refreshed} AS is_refreshed", *series)
+def _changed(now: DataFrame, before: DataFrame) -> DataFrame:
+    """The rows of `now` that differ, and an empty one for each entity that has vanished."""
+    before = before.selectExpr("entity_id", "struct(rows_taken, settings_hash) AS was")
+    is_same = "rows_taken <=> was.rows_taken AND settings_hash <=> was.settings_hash"
+    return now.join(before, "entity_id", "full").where(f"NOT ({is_same})").drop("was")

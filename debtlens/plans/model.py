@@ -6,6 +6,7 @@ All schedules then run in one stage, and after their yearly sums are shuffled, s
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from debtlens.functions.scalar import literal, one_of
 from debtlens.functions.series import zero_in_projection
 from debtlens.indicators import INDICATORS
 from debtlens.operators import fc_debt, lc_debt, ledgers, old_debt, rates, terms
-from debtlens.operators.book import NEW_DEBT_SERIES, debt_book, feeds, new_debt_sums
+from debtlens.operators.book import BOOK_SERIES, debt_book, feeds, new_debt_sums
 from debtlens.operators.cells import (
     CELL_KEY,
     IS_ANNUAL_SERIES,
@@ -23,28 +24,40 @@ from debtlens.operators.cells import (
     observations,
     of_series,
 )
-from debtlens.operators.formulas import Formulas, analysis_keys, derive, names_used, needed_for
+from debtlens.operators.formulas import (
+    FormulaError,
+    Formulas,
+    analysis_keys,
+    derive,
+    names_used,
+    needed_for,
+)
 from debtlens.operators.old_debt import OLD_DEBT_SERIES
 from debtlens.operators.panel import attach_years, pack_entities, spread_entities, yearly_value
 from debtlens.operators.settings import SETTINGS, usable_settings
 from debtlens.operators.variants import Variants, only_changes, spread_variants
+from debtlens.plans.definitions import Definitions
 from debtlens.sources.tables import Inputs
 
 BILL_QUOTE = "bill_quote"
 INPUT_SERIES = (*SERIES_CODES, *OLD_DEBT_SERIES, BILL_QUOTE)
-VARIABLE_INPUTS = (*INPUT_SERIES, "discount_rate", "residency_based")
+VARIABLE_SETTINGS = ("discount_rate", "residency_based")
+
+_PANEL_BASE = ("entity_id", "fiscal_year", "is_history", *SETTINGS)
 
 
 class DebtModel:
     """Schedules, valuations and indicators of all entities in `inputs`.
 
-    `formulas` adds the caller's own indicators after the built-in ones. One that has the name of a
-    built-in indicator takes its place, and can use only what comes before that place.
+    `definitions` is what the caller adds or changes; plain formulas are added.
     """
 
-    def __init__(self, inputs: Inputs, formulas: Formulas | None = None):
-        self.inputs = inputs
-        self.formulas = {**INDICATORS, **(formulas or {})}
+    def __init__(self, inputs: Inputs, definitions: Definitions | Formulas = Definitions()):
+        if not isinstance(definitions, Definitions):
+            definitions = Definitions(definitions)
+        self.inputs, self.definitions = inputs, definitions
+        self.formulas = definitions.all_formulas([*_PANEL_BASE, *INPUT_SERIES, *BOOK_SERIES])
+        self.input_series = (*INPUT_SERIES, *definitions.extra_series)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "DebtModel":
@@ -52,8 +65,16 @@ class DebtModel:
         return cls(Inputs(spark, folder))
 
     def with_formulas(self, formulas: Formulas) -> "DebtModel":
-        """The same model with further or changed indicators."""
-        return DebtModel(self.inputs, {**self.formulas, **formulas})
+        """The same model with further indicators after its own."""
+        if twice := sorted(set(formulas) & set(self.definitions.formulas)):
+            raise FormulaError(f"{twice[0]} is defined twice")
+        formulas = {**self.definitions.formulas, **formulas}
+        return DebtModel(self.inputs, replace(self.definitions, formulas=formulas))
+
+    def check(self) -> None:
+        """Have Spark resolve all of the caller's definitions. No row is read."""
+        if names := dict.fromkeys([*self.definitions.replacing, *self.definitions.formulas]):
+            self.series(*names)
 
     @cached_property
     def settings(self) -> DataFrame:
@@ -145,12 +166,13 @@ class DebtModel:
     def panel(
         self, series: Sequence[str], new_debt: Sequence[str] = (), variants: Variants = ()
     ) -> DataFrame:
-        """The panel of some input series and some `NEW_DEBT_SERIES`, with the settings.
+        """The panel of some input series and some `BOOK_SERIES`, with the settings.
 
         Service on existing loans is 0 where none is due. Sums of new debt are missing in past
         years, and 0 in projected years without any.
         """
-        if fixed := {name for variant in variants for name in variant} - set(VARIABLE_INPUTS):
+        changed = {name for variant in variants for name in variant}
+        if fixed := changed - {*self.input_series, *VARIABLE_SETTINGS}:
             raise ValueError(f"A variant cannot change {', '.join(sorted(fixed))}")
         entities = self.entities(list(dict.fromkeys([*series, *(FX_CODES if new_debt else ())])))
         values = {name: yearly_value(name) for name in series}
@@ -167,8 +189,8 @@ class DebtModel:
         """The panel of just the inputs and sums of new debt that some expressions use."""
         changes = (sql for variant in variants for sql in variant.values())
         used = names_used([*expressions, *changes])
-        series = [name for name in INPUT_SERIES if name.lower() in used]
-        return self.panel(series, [name for name in NEW_DEBT_SERIES if name in used], variants)
+        series = [name for name in self.input_series if name.lower() in used]
+        return self.panel(series, [name for name in BOOK_SERIES if name in used], variants)
 
     def series(self, *names: str, variants: Variants = ()) -> DataFrame:
         """Indicators, inputs, sums of new debt or settings by name, per entity and horizon year.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from debtlens.operators import sheets
 from debtlens.operators.cells import CELL_KEY, IS_ANNUAL_SERIES, current_cells, of_series
-from debtlens.operators.joins import lookup
+from debtlens.operators.joins import KeySet, lookup
 from debtlens.operators.settings import usable_settings
 from debtlens.plans.incremental import only_entities
 from debtlens.session import materialize
@@ -23,19 +23,14 @@ def load_sheets(submitted: DataFrame, output: str) -> DataFrame:
     """
     spark, landing = submitted.sparkSession, f"{output}/landed/{uuid.uuid4().hex}"
     csv_files.land_sheets(sheets.distinct_sheets(submitted), landing)
-    senders = submitted.select(*sheets.SHEET).distinct()
-    # Many small files are dear to open, so they are read once for both results.
-    landed = csv_files.read_landed_sheets(spark, landing).join(senders, "sheet_id")
-    landed = landed.repartition("sheet_id").persist()
-    lines = wide_csv.parse_lines(landed, "sheet_id")
+    lines = csv_files.read_sheets(
+        spark, landing, lambda landed: wide_csv.parse_lines(landed, "file").drop("file")
+    )
     cells = sheets.sheet_cells(lines)
     cells = cells.select("sheet_id", "series_code", "fiscal_year", "entity_id", "amount")
     faults = wide_csv.rejects(lines, sheets.SHEET).withColumnRenamed("heading", "fiscal_year")
-    try:
-        ResultTable(spark, f"{output}/quarantine/sheet_contents").publish(faults)
-        return ResultTable(spark, f"{output}/sheet_cells").publish(cells)
-    finally:
-        landed.unpersist()
+    ResultTable(spark, f"{output}/quarantine/sheet_contents").publish(faults)
+    return ResultTable(spark, f"{output}/sheet_cells").publish(cells)
 
 
 def verdicts_on(inputs: Inputs) -> DataFrame:
@@ -81,7 +76,7 @@ def inputs_from_sheets(inputs: Inputs, in_force: DataFrame, cells: DataFrame) ->
 
     revisions = feed("series_cells", "revision_id", "series_code")
     tranches = feed("disbursements", "tranche_id", "instrument")
-    return only_entities(inputs, in_force, logs=["rate_quotes"]).replace(
+    return only_entities(inputs, KeySet(in_force), logs=["rate_quotes"]).replace(
         series_cells=revisions.withColumnRenamed("received_at", "reported_at"),
         disbursements=tranches.withColumnRenamed("received_at", "booked_at"),
         old_service=feed("old_service", "payment_id", "creditor").drop("received_at"),
@@ -102,10 +97,11 @@ def merge_sheets(table: ResultTable, inputs: Inputs) -> DataFrame:
     A stored value gives way only to a sheet that was received after it, and a blank deletes
     nothing. `outcome` says what the last merge to change a row did to it, else 'kept'.
     """
-    cells = cells_of(inputs, sheets.sheets_in_force(verdicts_on(inputs)))
+    in_force = materialize(sheets.sheets_in_force(verdicts_on(inputs)), "sheets-in-force")
+    stored = table.read(only=KeySet(in_force)).select(*CELL_KEY, "as_of")
     changes = (
-        of_series(cells, inputs.series_catalog, IS_ANNUAL_SERIES)
-        .join(table.read().select(*CELL_KEY, "as_of").hint("merge"), list(CELL_KEY), "left")
+        of_series(cells_of(inputs, in_force), inputs.series_catalog, IS_ANNUAL_SERIES)
+        .join(stored.hint("merge"), list(CELL_KEY), "left")
         .where("as_of IS NULL OR received_at > as_of")
         .selectExpr(
             *CELL_KEY,

@@ -1,50 +1,95 @@
 """CSV files as desks keep them: input sheets, rate tables and repayment profiles."""
 
+import math
+from collections.abc import Callable, Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from debtlens.sources.wide_csv import YEAR_HEADING, numeric_cells, parse_lines
-
-
-def land_sheets(sheets: DataFrame, folder: str) -> None:
-    """Write the text of each distinct sheet as a file of its own, under `sheet_id=<id>/`."""
-    texts = sheets.selectExpr("sheet_id", "nvl(csv_text, '') AS csv_text")
-    texts.write.partitionBy("sheet_id").text(folder)
-
-
-def read_landed_sheets(spark: SparkSession, folder: str) -> DataFrame:
-    """`sheet_id` and `csv_text` of the files that `land_sheets` wrote."""
-    sheet_id = "bigint(regexp_extract(file, 'sheet_id=(-?[0-9]+)/[^/]+$'))"
-    return _read_texts(spark, folder).selectExpr(f"{sheet_id} AS sheet_id", "csv_text")
-
-
-def read_series_files(spark: SparkSession, path: str) -> DataFrame:
-    """`file`, `series_code`, `fiscal_year` and `amount` from files of series by years."""
-    cells = _read_cells(spark, path, YEAR_HEADING)
-    return cells.toDF("file", "series_code", "fiscal_year", "amount")
+from debtlens.functions.scalar import let, literal
+from debtlens.session import work_folder
+from debtlens.sources import files
+from debtlens.sources.wide_csv import is_number, numeric_cells
 
+AGE_HEADING = "0|[1-9][0-9]{0,4}"
+FILES_PER_GROUP = 50_000
 
-def read_rate_files(spark: SparkSession, path: str) -> DataFrame:
-    """`file`, `instrument`, `fiscal_year` and `rate` from files of instruments by years."""
-    return _read_cells(spark, path, YEAR_HEADING).toDF("file", "instrument", "fiscal_year", "rate")
+# A sheet's file, or the folder of that file, is named like 7_1234_20240131T093000Z: by its entity,
+# its own id, and when it was received in UTC. The seconds may have six decimals.
+_SHEET_NAME = r"[/=](-?\d+)_(-?\d+)_(\d{8}T\d{6}(?:\.\d{6})?Z)(?:\.csv|/[^/]+)$"
+_INSTANT = "yyyyMMdd'T'HHmmss[.SSSSSS]"
 
 
-def read_profile_file(spark: SparkSession, path: str) -> DataFrame:
-    """The table `repayment_profiles` from a file of profiles by loan ages, which go up to 999."""
-    by_age = "transform(sequence(0, array_max(map_keys(due))), age -> nvl(due[age], 0))"
-    return (
-        _read_cells(spark, path, "0|[1-9][0-9]{0,2}")
-        .groupBy("file", "code")
-        .agg(F.expr("map_from_entries(collect_list(struct(heading, amount))) AS due"))
-        .selectExpr("code AS profile_name", f"{by_age} AS pct_by_age")
-    )
-
-
-def _read_texts(spark: SparkSession, path: str) -> DataFrame:
+def land_sheets(sheets: DataFrame, folder: str) -> None:
+    """Write each of some distinct sheets as a file, in subfolders of about `FILES_PER_GROUP`.
+
+    Every subfolder is a job of its own, so that no commit has to handle more files than that.
+    """
+    spark, staging = sheets.sparkSession, work_folder(sheets.sparkSession, "sheets-to-land")
+    groups = math.ceil(sheets.count() / FILES_PER_GROUP)
+    in_utc = "timestampadd(MICROSECOND, unix_micros(received_at), TIMESTAMP_NTZ '1970-01-01')"
+    named = sheets.selectExpr(
+        f"concat_ws('_', entity_id, sheet_id, date_format({in_utc}, {literal(_INSTANT)})) || 'Z'",
+        "nvl(csv_text, '')",
+        f"pmod(xxhash64(sheet_id), {max(groups, 1)})",
+    ).toDF("sheet", "csv_text", "part")
+    named.write.partitionBy("part").parquet(staging)
+    for part in filter(files.is_visible, files.list_names(spark, staging)):
+        texts = spark.read.schema("sheet STRING, csv_text STRING").parquet(f"{staging}/{part}")
+        texts = texts.repartition(spark.sparkContext.defaultParallelism, "sheet")
+        texts.write.partitionBy("sheet").text(f"{folder}/group-{part.removeprefix('part=')}")
+
+
+def read_sheets(
+    spark: SparkSession, folder: str, step: Callable[[DataFrame], DataFrame] = lambda sheets: sheets
+) -> DataFrame:
+    """All files under `folder`, as `file` and the columns of `input_sheets`, put through `step`.
+
+    Subfolders are listed and read one at a time, and what `step` makes of each is stored. Ids and
+    time are null where a file's name does not give them.
+    """
+    entries = [name for name in files.list_names(spark, folder) if files.is_visible(name)]
+    loose = [name for name in entries if name.endswith(".csv")]
+    groups = [[name] for name in entries if not name.endswith(".csv")]
+    store = work_folder(spark, "sheets-read")
+    for number, names in enumerate([*groups, loose] if loose or not groups else groups):
+        rows = step(_identify(read_texts(spark, [f"{folder}/{name}" for name in names])))
+        rows.write.parquet(f"{store}/{number}")
+    return spark.read.schema(rows.schema).parquet(store, recursiveFileLookup=True)
+
+
+def read_texts(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """The `file` and its whole `csv_text`, for all files at or under `paths`, empty ones too."""
     reader = spark.read.schema("csv_text STRING")
-    texts = reader.text(path, wholetext=True, recursiveFileLookup=True)
-    return texts.selectExpr("_metadata.file_path AS file", "csv_text")
-
-
-def _read_cells(spark: SparkSession, path: str, heading: str) -> DataFrame:
-    return numeric_cells(parse_lines(_read_texts(spark, path), "file", heading), ["file"])
+    texts = reader.text(list(paths), wholetext=True, recursiveFileLookup=True)
+    # Spark skips files without content, but they still have to be reported.
+    listed = spark.createDataFrame(pa.table({"file": pa.array(texts.inputFiles(), pa.string())}))
+    read = texts.selectExpr("_metadata.file_path AS file", "csv_text")
+    both = read.unionByName(listed.withColumn("csv_text", F.lit("")))
+    plain_name = F.regexp_replace("file", "^file:/+", "/").alias("file")
+    return both.groupBy(plain_name).agg(F.max("csv_text").alias("csv_text"))
+
+
+def rates_of(lines: DataFrame) -> DataFrame:
+    """`instrument`, `fiscal_year` and `rate` from the parsed lines of instruments by years."""
+    return numeric_cells(lines, []).toDF("instrument", "fiscal_year", "rate")
+
+
+def profiles_of(lines: DataFrame) -> DataFrame:
+    """The table `repayment_profiles` from the parsed lines of profiles by loan ages."""
+    numbers = f"transform(cells, cell -> IF({is_number('cell')}, try_cast(cell AS DOUBLE), NULL))"
+    due = f"map_from_arrays(slice(headings, 1, size(cells)), {numbers})"
+    by_age = let("due", due, "transform(sequence(0, array_max(headings)), age -> nvl(due[age], 0))")
+    return lines.where("reason IS NULL").selectExpr("code AS profile_name", f"{by_age} pct_by_age")
+
+
+def _identify(texts: DataFrame) -> DataFrame:
+    entity, sheet, time = (f"regexp_extract(file, {literal(_SHEET_NAME)}, {n})" for n in (1, 2, 3))
+    return texts.selectExpr(
+        "file",
+        f"try_cast({sheet} AS BIGINT) AS sheet_id",
+        f"try_cast({entity} AS BIGINT) AS entity_id",
+        f"try_to_timestamp({time}, {literal(_INSTANT + 'X')}) AS received_at",
+        "csv_text",
+    )

@@ -1,7 +1,9 @@
-"""Looking at folders on whatever file system Spark is set up for."""
+"""Folders and small files on whatever file system Spark is set up for."""
 
 import hashlib
+import uuid
 from collections.abc import Iterable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,34 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def is_visible(name: str) -> bool:
+    """Whether Spark takes a file or folder of this name for data."""
+    return not name.startswith(("_", "."))
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or under `path`."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small new file, which appears whole or not at all."""
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        raise FileExistsError(f"{path} was written by another job")
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A short digest of sizes and times that changes when files under `paths` do."""
     digest = hashlib.sha256()

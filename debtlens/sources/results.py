@@ -1,39 +1,47 @@
-"""Result tables that readers never see half-written.
+"""Result tables that readers never see half-written, and that cost what changes to update.
 
-A table is a folder of numbered commits, each an ordinary Parquet output that counts once Spark
-has put its `_SUCCESS` marker there. Nothing is overwritten or deleted, so a job that stops at any
-point leaves the table as it was. A table has one writer at a time.
+Every write is an ordinary Parquet output in a folder of its own. It counts once a numbered file in
+`log/` names it, so a job that stops at any point leaves the table as it was. Nothing is overwritten
+or deleted. A table has one writer at a time.
+
+A table with a key is divided into buckets by a hash of the key's first column. Each bucket is a
+stack of layers, in which later ones replace the keys that they hold. Reading some keys, and folding
+layers together, touches only the buckets concerned.
 """
 
+import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from debtlens.operators.joins import is_small
+from debtlens.operators.joins import KeySet, lookup
 from debtlens.sources import files
 
 log = logging.getLogger(__name__)
 
-# Upserts are merged when the table is read. After this many they are folded into a new snapshot.
-MAX_PENDING_UPSERTS = 16
+BUCKETS_SETTING = "spark.debtlens.resultBuckets"  # By default, a new table gets one for each core.
+MAX_PENDING_UPSERTS = 16  # With so many layers above its first, a bucket is folded.
 
-_LABEL = r"[\w.-]*"
-_COMMIT_NAME = re.compile(rf"(\d{{8}})-(snapshot|upsert)-({_LABEL})-[0-9a-f]{{8}}")
+Stack = list[str]  # The folders of a bucket's layers within the table, oldest first.
 
 
 class Commit(NamedTuple):
-    """One finished write. The label says which run or batch it stands for."""
+    """One finished write, and the table as it left it. The label names its run or batch."""
 
     number: int
-    is_snapshot: bool
     label: str
-    path: str
+    folder: str
+    schema: dict
+    buckets: int
+    stacks: dict[str, Stack]
 
 
 class ResultTable:
@@ -47,34 +55,42 @@ class ResultTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = list(key)
-        self._schema = None
+        self._known: Commit | None = None
 
     def last_commit(self) -> Commit | None:
-        """The newest finished write, if there is one."""
-        return next(self._newest_first(), None)
+        """The newest finished write, if there is one. The log is probed, never listed."""
+        known = self._known.number if self._known else 0
+        number, step = known, 1
+        while step:
+            if files.exists(self.spark, self._log_file(number + step)):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > known:
+            self._known = Commit(**json.loads(files.read_text(self.spark, self._log_file(number))))
+        return self._known
+
+    def last_written(self) -> str:
+        """The folder of the newest write. After `publish` or `compact` it is the whole table."""
+        return f"{self.path}/{self._current().folder}"
 
     def is_at(self, label: str) -> bool:
         """Whether the newest finished write bears this label."""
         commit = self.last_commit()
         return commit is not None and commit.label == label
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later commits do not change the returned DataFrame."""
-        commits = self._live_commits()
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        if self._schema is None:
-            self._schema = self.spark.read.parquet(commits[0].path).schema
-        reader = self.spark.read.schema(self._schema)
-        snapshot, *upserts = (reader.parquet(commit.path) for commit in commits)
-        if not upserts:
-            return snapshot
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """The rows as of now, or `only` those with some values in the key's first column.
+
+        Later commits do not change the returned DataFrame.
+        """
+        commit = self._current()
+        if only is None:
+            return _live(self._merge(commit, commit.stacks.values()))
         self._require_key()
-        changed = reduce(DataFrame.union, upserts).select(*self.key)
-        if not is_small(changed):
-            return self._newest_by_key([snapshot, *upserts])
-        kept = snapshot.join(changed.hint("broadcast"), self.key, "left_anti")
-        return self._newest_by_key(upserts).unionByName(kept)
+        wanted = only.values.selectExpr(self._bucket(commit.buckets)).distinct().collect()
+        stacks = (commit.stacks.get(str(bucket), []) for (bucket,) in wanted)
+        return _live(self._newest(only.keep(self._layers(commit, stacks), self.key[-1])))
 
     def publish(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Replace the whole table by `rows`, and return them as read back."""
@@ -88,58 +104,109 @@ class ResultTable:
         log.info("%s is already at %s", self.path, label)
         return self.read()
 
-    def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Replace the stored rows of every key in `rows`, and keep all others."""
+    def upsert(self, rows: DataFrame, label: str = "", replacing: DataFrame | None = None) -> None:
+        """Replace the stored rows of every key in `rows` or in `replacing`, and keep all others."""
         self._require_key()
-        commits = self._live_commits()
-        self._commit(rows, "upsert" if commits else "snapshot", label)
-        if len(commits) >= MAX_PENDING_UPSERTS:
-            self.compact()
+        if self.last_commit() is None:
+            self._commit(rows, "snapshot", label)
+            return
+        if replacing is not None:
+            gone = replacing.select(*self.key, F.lit(True).alias("_gone"))
+            rows = rows.unionByName(gone, allowMissingColumns=True)
+        self._commit(rows, "upsert", label)
+        self._fold_high_stacks()
 
     def compact(self) -> str:
-        """Fold pending upserts into a snapshot, and return its folder of plain Parquet files."""
-        commits = self._live_commits()
-        if len(commits) != 1:
-            self._commit(self.read(), "snapshot", commits[-1].label)
-        return self.last_commit().path
-
-    def _require_key(self) -> None:
-        if not self.key:
-            raise ValueError(f"The table at {self.path} takes upserts, but was opened with no key")
-
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
-        if not re.fullmatch(_LABEL, label):
+        """Write the whole table anew, and return its folder of plain Parquet files."""
+        self._commit(self.read(), "snapshot", self._current().label)
+        return self.last_written()
+
+    def _fold_high_stacks(self) -> None:
+        """A bucket's first layer is rewritten only once the later ones have half its size."""
+        commit, kept = self._current(), {}
+        for bucket, stack in commit.stacks.items():
+            if len(stack) > MAX_PENDING_UPSERTS:
+                first, *later = (files.size(self.spark, f"{self.path}/{layer}") for layer in stack)
+                kept[bucket] = 0 if 2 * sum(later) >= first else 1
+        if kept:
+            rows = self._merge(commit, [commit.stacks[bucket][n:] for bucket, n in kept.items()])
+            self._commit(rows if any(kept.values()) else _live(rows), "fold", commit.label, kept)
+
+    def _commit(
+        self, rows: DataFrame, kind: str, label: str, kept: Mapping[str, int] | None = None
+    ) -> None:
+        """Put `rows` on top of their buckets, of which some have only `kept` layers left."""
+        if not re.fullmatch(r"[\w.-]*", label):
             raise ValueError(f"A label may hold only letters, digits and _.- but is {label!r}")
         last = self.last_commit()
         number = last.number + 1 if last else 1
-        attempt = uuid.uuid4().hex[:8]
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:08d}-{kind}-{label}-{attempt}")
-        self._schema = rows.schema
+        folder = f"{number:08d}-{kind}-{label}-{uuid.uuid4().hex[:8]}"
+        if kind == "snapshot":
+            cores = self.spark.sparkContext.defaultParallelism
+            buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(cores))) if self.key else 1
+            last = Commit(number, label, folder, rows.schema.jsonValue(), buckets, {})
+        stacks = {name: stack[: (kept or {}).get(name)] for name, stack in last.stacks.items()}
+        for bucket, layer in self._write(rows, folder, last.buckets).items():
+            stacks.setdefault(bucket, []).append(layer)
+        commit = last._replace(number=number, label=label, folder=folder, stacks=stacks)
+        files.write_text(self.spark, self._log_file(number), json.dumps(commit._asdict()))
+        self._known = commit
         log.info("Committed %s %d of %s", kind, number, self.path)
 
-    def _newest_first(self) -> Iterator[Commit]:
-        for name in reversed(files.list_names(self.spark, self.path)):
-            parts, path = _COMMIT_NAME.fullmatch(name), f"{self.path}/{name}"
-            if parts and files.exists(self.spark, f"{path}/_SUCCESS"):
-                yield Commit(int(parts[1]), parts[2] == "snapshot", parts[3], path)
-
-    def _live_commits(self) -> list[Commit]:
-        """The newest snapshot, then the upserts since."""
-        live = []
-        for commit in self._newest_first():
-            live.insert(0, commit)
-            if commit.is_snapshot:
-                break
-        return live
-
-    def _newest_by_key(self, writes: list[DataFrame]) -> DataFrame:
-        if len(writes) == 1:
-            return writes[0]
-        numbered = (rows.withColumn("_commit", F.lit(n)) for n, rows in enumerate(writes))
-        return (
-            reduce(DataFrame.unionByName, numbered)
-            .withColumn("_newest", F.max("_commit").over(Window.partitionBy(*self.key)))
-            .where("_commit = _newest")
-            .drop("_commit", "_newest")
+    def _write(self, rows: DataFrame, folder: str, buckets: int) -> dict[str, str]:
+        path = f"{self.path}/{folder}"
+        if buckets == 1:
+            rows.write.parquet(path)
+            return {"0": folder}
+        divided = rows.selectExpr("*", self._bucket(buckets)).hint("rebalance", "_bucket")
+        divided.write.partitionBy("_bucket").parquet(path)
+        names = (name for name in files.list_names(self.spark, path) if name.startswith("_bucket="))
+        return {name.removeprefix("_bucket="): f"{folder}/{name}" for name in names}
+
+    def _merge(self, commit: Commit, stacks: Iterable[Stack]) -> DataFrame:
+        """Whole buckets. Those of one layer are only scanned."""
+        stacks = list(stacks)
+        settled = self._scan(commit, [stack[0] for stack in stacks if len(stack) == 1])
+        if not (pending := [stack for stack in stacks if len(stack) > 1]):
+            return settled
+        self._require_key()
+        later = self._layers(commit, (stack[1:] for stack in pending))
+        first = self._scan(commit, [stack[0] for stack in pending])
+        unchanged = first.join(lookup(later.select(*self.key)), self.key, "left_anti")
+        return settled.unionByName(unchanged).unionByName(self._newest(later))
+
+    def _layers(self, commit: Commit, stacks: Iterable[Stack]) -> DataFrame:
+        levels = list(zip_longest(*stacks)) or [()]
+        numbered = (
+            self._scan(commit, filter(None, level)).withColumn("_layer", F.lit(number))
+            for number, level in enumerate(levels)
         )
+        return reduce(DataFrame.union, numbered)
+
+    def _newest(self, layers: DataFrame) -> DataFrame:
+        newest = F.max("_layer").over(Window.partitionBy(*self.key))
+        return layers.withColumn("_top", newest).where("_layer = _top").drop("_layer", "_top")
+
+    def _scan(self, commit: Commit, layers: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema).add("_gone", "boolean"))
+        return reader.parquet(*(f"{self.path}/{layer}" for layer in layers))
+
+    def _bucket(self, buckets: int) -> str:
+        return f"pmod(xxhash64(`{self.key[0]}`, 'bucket'), {buckets}) AS _bucket"
+
+    def _log_file(self, number: int) -> str:
+        return f"{self.path}/log/{number:08d}.json"
+
+    def _current(self) -> Commit:
+        if (commit := self.last_commit()) is None:
+            raise FileNotFoundError(f"Nothing has been published at {self.path}")
+        return commit
+
+    def _require_key(self) -> None:
+        if not self.key:
+            raise ValueError(f"The table at {self.path} takes upserts, but was opened with no key")
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    """Without the rows that only mark a key as removed."""
+    return rows.where("_gone IS NULL").drop("_gone")

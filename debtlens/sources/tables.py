@@ -58,6 +58,12 @@ class Inputs:
         self.folder = folder
         self._tables = tables
 
+    @classmethod
+    def empty(cls, spark: SparkSession) -> Inputs:
+        """All tables without any rows, to try a plan on."""
+        tables = {name: spark.read.schema(schema).parquet() for name, schema in SCHEMAS.items()}
+        return cls(spark, **tables)
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from debtlens.operators.book import yearly_sums
 from debtlens.operators.fc_debt import FC_MEASURES, fc_schedule
-from debtlens.operators.joins import lookup
+from debtlens.operators.joins import KeySet, lookup
 from debtlens.operators.ledgers import IS_COUNTABLE, TRANCHE_COLUMNS, net_by_year
 from debtlens.plans.incremental import only_entities
 from debtlens.plans.model import DebtModel
@@ -38,18 +38,17 @@ class ForeignCurrencyService(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         booked = materialize(net_by_year(batch, "instrument"), "booked", self.spark)
+        touched = KeySet(materialize(booked.select("entity_id").distinct(), "touched"))
         if not self.drawings.is_at(label):
-            self.drawings.upsert(self._with_earlier(booked), label)
-        touched = booked.select("entity_id").distinct()
-        drawings = self.drawings.read().join(lookup(touched), "entity_id", "left_semi")
+            self.drawings.upsert(self._with_earlier(booked, touched), label)
         model = DebtModel(only_entities(self.inputs, touched, logs=["rate_quotes"]))
-        schedule = fc_schedule(model.loans_from(drawings))
+        schedule = fc_schedule(model.loans_from(self.drawings.read(only=touched)))
         self.results.upsert(yearly_sums(schedule, {name: name for name in FC_MEASURES}), label)
 
-    def _with_earlier(self, booked: DataFrame) -> DataFrame:
+    def _with_earlier(self, booked: DataFrame, touched: KeySet) -> DataFrame:
         if not self.drawings.last_commit():
             return booked
-        earlier = self.drawings.read().join(lookup(booked), list(_DRAWING_KEY), "left_semi")
+        earlier = self.drawings.read(only=touched).join(lookup(booked), list(_DRAWING_KEY), "semi")
         return (
             booked.unionByName(earlier)
             .groupBy(*_DRAWING_KEY)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import is_finite, utc_date
 from debtlens.operators.cells import CELL_KEY, IS_ANNUAL_SERIES, current_cells
-from debtlens.operators.joins import as_array, lookup
+from debtlens.operators.joins import KeySet, lookup
 from debtlens.session import materialize
 from debtlens.streaming.runner import StreamJob, first_arrivals
 
@@ -70,14 +70,14 @@ class InputReadiness(StreamJob):
         seen = _earliest(batch.join(lookup(codes), "series_code", "left"))
         if self.results.last_commit():
             seen = materialize(seen, "first-reports", self.spark)
-            before = self.results.read().join(lookup(seen), "entity_id", "left_semi")
+            before = self.results.read(only=KeySet(seen.select("entity_id").distinct()))
             before = before.selectExpr("entity_id", "explode(first_seen) AS (code, reported_at)")
             seen = _earliest(seen.unionByName(before))
         entries = "collect_list(IF(code IS NULL, NULL, struct(code, reported_at)))"
         states = (
             seen.groupBy("entity_id")
             .agg(F.expr(f"map_from_entries({entries}) AS first_seen"))
-            .withColumn("required", F.size(as_array(required, "series_code")))
+            .withColumn("required", F.lit(required.count()))
             .selectExpr(
                 "entity_id",
                 "bigint(size(first_seen)) AS present_count",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from debtlens.session import session_settings, work_folder
+from debtlens.sources import files
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import SCHEMAS, Inputs
 
@@ -55,18 +56,16 @@ class StreamJob(ABC):
         self,
         folder: str,
         every: str | None = None,
-        max_files: int | None = None,
+        batch_bytes: int = MAX_BATCH_BYTES,
         state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Watch `folder`, `every` so often, such as '5 minutes'; else stop once it is taken in.
 
+        A batch holds whole files: at least one, and beyond that at most `batch_bytes`.
         The first start fixes `state_partitions`, by default at the session's shuffle partitions.
         """
         reader = self.spark.readStream.schema(SCHEMAS[self.source])
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        else:
-            reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
         writer = (
             self.changes(reader.parquet(folder))
             .writeStream.outputMode("update")
@@ -85,21 +84,27 @@ class StreamJob(ABC):
         self.start(folder, **options).awaitTermination()
         return self.results.read()
 
-    def backfill(self, path: str, batches: int = 3) -> DataFrame:
-        """Feed a stored table through the stream in several batches, and return the results.
+    def backfill(
+        self, path: str, min_batches: int = 3, batch_bytes: int = MAX_BATCH_BYTES
+    ) -> DataFrame:
+        """Feed a stored table through the stream, and return the results.
 
-        A table of too few files for that is first copied into more of them.
+        A batch holds at most `batch_bytes`, and about one in `min_batches` parts of the table.
+        Batches are made of whole files, so files larger than that are first copied in pieces.
         """
         reader = self.spark.read.schema(SCHEMAS[self.source])
         table, cores = reader.parquet(path), self.spark.sparkContext.defaultParallelism
-        rows = table.count()
+        rows, size = table.count(), files.size(self.spark, path)
+        batches = max(min_batches, math.ceil(size / batch_bytes))
         if len(table.inputFiles()) < batches:
             path = work_folder(self.spark, "backfill")
             table.write.option("maxRecordsPerFile", math.ceil(rows / batches / cores)).parquet(path)
-            table = reader.parquet(path)
+            table, size = reader.parquet(path), files.size(self.spark, path)
+        # One file of slack, or rounding down to whole files would leave a small batch over.
+        share = size // batches + size // max(len(table.inputFiles()), 1)
         return self.catch_up(
             path,
-            max_files=math.ceil(len(table.inputFiles()) / batches),
+            batch_bytes=max(min(share, batch_bytes), 1),
             state_partitions=max(cores, rows // ROWS_PER_STATE_PARTITION),
         )
 

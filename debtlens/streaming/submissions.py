@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from debtlens.indicators import HEADLINES
+from debtlens.operators.joins import KeySet
 from debtlens.operators.panel import PANEL_KEY, round_amounts
 from debtlens.operators.sheets import newest_sheets, sheets_in_force
 from debtlens.plans.model import DebtModel
@@ -50,7 +51,7 @@ class SheetAnalysis(StreamJob):
     def _not_yet_in_force(self, candidates: DataFrame) -> DataFrame:
         if not self.results.last_commit():
             return candidates
-        published = newest_sheets(self.results.read().join(candidates, "entity_id", "left_semi"))
+        published = newest_sheets(self.results.read(only=KeySet(candidates)))
         published = published.selectExpr("entity_id", "struct(received_at, sheet_id) AS published")
         return (
             candidates.join(published, "entity_id", "left")

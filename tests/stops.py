@@ -13,10 +13,10 @@ def stopped_at(table: str, label: str | None = None, after: bool = False) -> Ite
     """Expect the block to fail just before, or `after`, it writes to the table of that name."""
     commit = ResultTable._commit
 
-    def stopping(self, rows, kind, written_label):
+    def stopping(self, rows, kind, written_label, *rest):
         is_chosen = self.path.endswith(f"/{table}") and label in (None, written_label)
         if after or not is_chosen:
-            commit(self, rows, kind, written_label)
+            commit(self, rows, kind, written_label, *rest)
         if is_chosen:
             raise InterruptedError("stopped by the test")
 

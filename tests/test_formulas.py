@@ -3,8 +3,16 @@
 import pytest
 from pytest import approx
 
+from debtlens import Computed, DebtModel, Definitions
 from debtlens.functions.finance import rollover, runoff
-from debtlens.functions.scalar import floor_at_zero, literal, percent, six_decimals, utc_date
+from debtlens.functions.scalar import (
+    capped,
+    floor_at_zero,
+    literal,
+    percent,
+    six_decimals,
+    utc_date,
+)
 from debtlens.functions.series import Extension, basis, change, splice
 from debtlens.operators.formulas import FormulaError, derive, names_used, needed_for
 from debtlens.operators.panel import merge_series
@@ -28,6 +36,8 @@ def panel_of(spark, amounts):
     [
         (percent("1", "x"), [4, 0, None], [25, None, None]),
         (floor_at_zero("x"), [-1, 2, None], [0, 2, None]),
+        (capped("x", "2"), [1, 3, None], [1, 2, None]),
+        (capped("2", "x"), [1, 3, None], [1, 2, None]),
         (six_decimals("x"), [0.0078125, 0.0234375, 1e300], [0.007812, 0.023438, 1e300]),
         ("lag(nvl(x, 0)) OVER years", [None, 1, 2], [None, 0, 1]),
         ("nvl(lag(x) OVER years, 0)", [None, 1, 2], [0, 0, 1]),
@@ -100,11 +110,57 @@ def test_many_finished_columns_keep_their_order_and_values(spark):
 
 def test_a_built_in_indicator_can_be_replaced(spark):
     model = make.model(spark, series_cells=make.series("PPG_X_ST", 2018, [200]))
-    cheaper = model.with_formulas({"_st_loan_rate": "4"})
+    cheaper = DebtModel(model.inputs, Definitions(replacing={"_st_loan_rate": "4"}))
     assert by_year(model.series("st_loan_interest"), "st_loan_interest")[1] == 20
     assert by_year(cheaper.series("st_loan_interest"), "st_loan_interest")[1] == 8
 
 
+@pytest.fixture(scope="module")
+def budget(spark):
+    amounts = {"GRG": [10, 20, 30], "ENDA": [2, 0, 4], "NGDPD": [100, 100, 0]}
+    cells = [cell for code in amounts for cell in make.series(code, 2018, amounts[code])]
+    return make.model(spark, entity_params=[make.entity(last_year=2020)], series_cells=cells)
+
+
+def test_a_definition_named_like_a_built_in_keeps_its_place(budget):
+    model = budget.with_formulas({"own": "GRG + 2", "revenue_usd": "own / ENDA"})
+    found = make.tuples(model.series("revenue_usd", "revenue_gdp"))
+    assert found[0] == (1, 2018, 6, 5)
+
+
+@pytest.mark.parametrize(
+    ("formulas", "complaint"),
+    [
+        ({"a": "deflator + 1", "deflator": "7D"}, "uses deflator before it is defined"),
+        ({"a": "explode(array(1, 2))"}, "generator"),
+        ({"a": "lag(GE) OVER (ORDER BY fiscal_year)"}, "named windows"),
+        ({"a": Extension("(SELECT 1)")}, "named windows"),
+        ({"a": "1", "GE": "2"}, "GE already exists"),
+        ({"a": Computed(sum, ["b"]), "b": "1"}, "uses b before it is defined"),
+        ({"a": Computed(sum, ["nowhere"])}, "nowhere"),
+    ],
+)
+def test_the_model_refuses_bad_definitions(budget, formulas, complaint):
+    with pytest.raises(FormulaError, match=complaint):
+        budget.with_formulas(formulas).series("a")
+
+
+@pytest.mark.parametrize(
+    ("formula", "expected"),
+    [
+        ("GRG -- not b", [10, 20, 30]),
+        ("GRG /* b / 0 */ + length('--/ b')", [15, 25, 35]),
+        ("GRG / NGDPD", [0.1, 0.2, None]),
+        ("GRG/ENDA/-2e-1*2", [-50, None, -75]),
+        ("GRG / (NGDPD / nvl(ENDA, length(')')) - 50) + GRG % ENDA", [None, None, 1.4]),
+        ("GRG / lag(ENDA) OVER years", [None, 10, None]),
+    ],
+)
+def test_comments_are_ignored_and_a_zero_divisor_gives_null(budget, formula, expected):
+    model = budget.with_formulas({"a": formula, "b": "a"})
+    assert by_year(model.series("b"), "b") == approx(expected)
+
+
 def test_an_existing_column_wins_a_merge(spark):
     block = spark.sql("SELECT 1L AS entity_id, 2019 AS fiscal_year, 9D AS X, 7D AS added")
     merged = merge_series(panel_of(spark, [1, 2]), block)

@@ -4,11 +4,13 @@ import shutil
 
 import pytest
 
-from debtlens import DebtModel, Inputs
+from debtlens import Computed, DebtModel, Definitions, Inputs
 from debtlens.cli import main
+from debtlens.operators.custom import smoothed
+from debtlens.operators.formulas import FormulaError
 from debtlens.operators.panel import PANEL_KEY
 from debtlens.plans import publications
-from debtlens.plans.analysis import PANEL_SERIES, run_analysis
+from debtlens.plans.analysis import PANEL_SERIES, AnalysisRun, run_analysis
 from debtlens.plans.incremental import refresh_analysis
 from debtlens.sources import files
 from debtlens.sources.results import ResultTable
@@ -68,7 +70,7 @@ def test_a_refresh_takes_in_late_rows_and_survives_a_stop(spark, tmp_path, stop_
         *[(2, 2019, True, 5), (2, 2020, True, 7)],
         *[(3, 2019, True, None), (3, 2020, True, None)],
     ]
-    upserted = spark.read.parquet(ResultTable(spark, f"{tmp_path}/results").last_commit().path)
+    upserted = spark.read.parquet(ResultTable(spark, f"{tmp_path}/results").last_written())
     assert {row.entity_id for row in upserted.collect()} == {2, 3}
 
     writes = finished_writes(tmp_path)
@@ -76,6 +78,44 @@ def test_a_refresh_takes_in_late_rows_and_survives_a_stop(spark, tmp_path, stop_
     assert finished_writes(tmp_path) == writes
 
 
+def test_a_refresh_follows_settings_fixed_tables_and_definitions(spark, tmp_path):
+    cells = [make.cell("fees", 2019, 5.0, entity_id=n) for n in (1, 2, 3, 4)]
+    first, *others = (make.entity(n, first_year=2019, last_year=2020) for n in (1, 2, 3, 4))
+
+    def refresh(params, factor=2, **tables):
+        scaled = Computed(lambda years, by: years["fees"] * by, ["fees"], {"by": factor})
+        own = Definitions({"scaled": scaled, "x": "lag(scaled) OVER years"}, extra_series=["fees"])
+        inputs = make.inputs(spark, entity_params=params, series_cells=cells, **tables)
+        rows = refresh_analysis(inputs, str(tmp_path), ["x"], own)
+        return tuples(rows.where("fiscal_year > 2019"))
+
+    assert refresh([first, *others]) == [(n, 2020, False, 10) for n in (1, 2, 3, 4)]
+    edited = [first, others[0] | {"last_year": 2021}, others[1] | {"last_year": 1800}]
+    assert refresh(edited) == [(1, 2020, False, 10), (2, 2020, True, 10), (2, 2021, True, None)]
+    assert refresh([first], series_catalog=[make.declared("GE")]) == [(1, 2020, True, 10)]
+    assert refresh([first], 3, series_catalog=[make.declared("GE")]) == [(1, 2020, True, 15)]
+
+
+def test_only_unchanged_definitions_resume_a_run(spark, tmp_path):
+    def is_built(rate=7, weight=0.3, formula="GE + 1", function=smoothed) -> bool:
+        formulas = {"a": formula, "b": Computed(function, ["a"], {"weight": weight})}
+        own = Definitions(formulas, short_term_rate=rate)
+        run = AnalysisRun(spark, str(tmp_path), "monday", own)
+        before = finished_writes(tmp_path)
+        run.stage("panel", lambda: spark.range(1))
+        return finished_writes(tmp_path) != before
+
+    changes = ({"rate": 8}, {"weight": 0.4}, {"formula": "GE"}, {"function": lambda y, weight: y.a})
+    for change in changes:
+        assert is_built() and not is_built() and is_built(**change)
+
+
+def test_a_bad_definition_is_refused_before_anything_is_published(spark, small_folder, tmp_path):
+    with pytest.raises(FormulaError, match="nowhere"):
+        run_analysis(spark, small_folder, str(tmp_path), definitions=Definitions({"a": "nowhere"}))
+    assert not list(tmp_path.iterdir())
+
+
 def quarantined(spark, folder, name: str):
     return ResultTable(spark, f"{folder}/quarantine/{name}").read()
 

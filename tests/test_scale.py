@@ -4,7 +4,6 @@ import re
 import statistics
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pytest import approx
 
@@ -15,7 +14,8 @@ from debtlens.operators.book import node_series, refinancing_risk
 from debtlens.operators.history import cell_history
 from debtlens.operators.lineage import analysis_lineage
 from debtlens.operators.medians import summarize_with_median
-from debtlens.plans.incremental import LOGS
+from debtlens.plans.incremental import LOGS, only_entities
+from debtlens.plans.quarantine import missing_inputs
 from debtlens.queries import indicators, offers
 from debtlens.session import session_settings
 from tests import builders as make
@@ -64,6 +64,7 @@ def test_inputs_may_arrive_partitioned_by_entity(spark, small_folder, no_broadca
 def test_an_indicator_reads_only_its_own_series(spark, small_folder, capsys):
     plan = final_plan(indicators.growth_and_inflation(spark, small_folder), capsys)
     assert "In(series_code, [NGDPD,NGDP_R])" in plan
+    assert len(re.findall(r"Exchange .*series_code|Exchange .*REPARTITION", plan)) == 2
     assert not re.search("remark|disbursements|old_service|rate_quotes", plan)
 
 
@@ -84,12 +85,31 @@ def test_only_a_small_table_is_broadcast(spark):
     assert joins.is_small(spark.range(1000)) and not joins.is_small(spark.range(10**9))
 
 
-def test_an_overlong_list_fails_instead_of_being_cut(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_LISTED_ROWS", 3)
-    (listed,) = spark.range(1).select(joins.as_array(spark.range(3), "id")).first()
-    assert sorted(listed) == [0, 1, 2]
-    with pytest.raises(Py4JJavaError, match="more than 3 entries"):
-        spark.range(1).select(joins.as_array(spark.range(4), "id")).collect()
+def test_a_list_of_any_length_meets_every_entity(spark, no_broadcasts):
+    catalog = [make.declared(f"code{n}") for n in range(10_001)]
+    model = make.model(spark, series_catalog=catalog, series_cells=[make.cell("code7", 2020, 1.0)])
+    missing = tuples(missing_inputs(model), "series_code", "missing_count")
+    assert missing == sorted((f"code{n}", 10_000) for n in range(10_001) if n != 7)
+
+
+def test_no_row_of_an_untouched_entity_reaches_the_model(spark, small_folder, no_broadcasts):
+    inputs = Inputs(spark, small_folder)
+    chosen = only_entities(inputs, joins.KeySet(spark.range(2, 5).toDF("entity_id")))
+    for name in LOGS:
+        expected = getattr(inputs, name).where("entity_id BETWEEN 2 AND 4")
+        assert tuples(getattr(chosen, name), LOGS[name]) == tuples(expected, LOGS[name])
+
+
+def test_the_bloom_filter_drops_nearly_all_other_rows(spark):
+    keys = joins.KeySet(spark.range(0, 100_000, 50), "id")
+    assert 2000 <= spark.range(100_000).where(keys._might_hold).count() < 3000
+
+
+def test_a_much_copied_root_is_spread(spark, no_broadcasts):
+    entities = (make.entity(n, parent_id=0 if n % 2 else None) for n in range(4000))
+    with session_settings(spark, {**KEEP_PARTITIONS, "spark.sql.shuffle.partitions": "16"}):
+        lineage = analysis_lineage(make.table(spark, "entity_params", entities))
+        assert largest_share(lineage.where("family_size > 0")) < 0.25
 
 
 def test_sliced_history_equals_the_plain_one(spark, odd_folder):

@@ -1,10 +1,17 @@
 """Reading, judging and merging input sheets. The corrupt CSV here is made up for the tests."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
+
+from debtlens.cli import main
 from debtlens.plans import submissions
 from debtlens.sources import csv_files
 from debtlens.sources.results import ResultTable
+from debtlens.sources.wide_csv import parse_lines, rejects
 from tests import builders as make
 from tests.builders import day, tuples
+from tests.comparison import assert_same_rows
 
 UNTIDY = "\r\n".join(
     [
@@ -42,7 +49,7 @@ def test_sheets_are_landed_read_and_their_faults_quarantined(spark, tmp_path):
         (1, 1, None, "bad_header", "name,FY20"),
         (2, None, None, "bad_header", None),
     ]
-    (landed,) = tmp_path.glob("landed/*/sheet_id=0/part-*")
+    (landed,) = tmp_path.glob("landed/*/*/sheet=1_0_20200101T000000.000000Z/part-*")
     assert landed.read_bytes().decode() == UNTIDY + "\n"
 
 
@@ -92,17 +99,73 @@ def test_a_merge_takes_only_newer_values_and_can_be_repeated(spark, tmp_path):
     assert tuples(submissions.merge_sheets(table, inputs)) == tuples(merged)
 
 
-def test_plain_files_of_series_rates_and_profiles(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("name,2020,2021\nGE,1,\n")
-    (tmp_path / "b.csv").write_text("name,2019\nGE,2\n")
-    (tmp_path / "profiles.txt").write_text("name,0,1,3\nlate,0,40,60\n")
+def test_sheets_are_landed_and_listed_in_bounded_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "FILES_PER_GROUP", 4)
+    listed, read_texts = [], csv_files.read_texts
 
-    series = csv_files.read_series_files(spark, f"{tmp_path}/*.csv")
-    rates = csv_files.read_rate_files(spark, f"{tmp_path}/b.csv")
-    profiles = csv_files.read_profile_file(spark, f"{tmp_path}/profiles.txt")
-    assert [(file[-5:], *rest) for file, *rest in tuples(series)] == [
-        ("a.csv", "GE", 2020, 1),
-        ("b.csv", "GE", 2019, 2),
-    ]
-    assert tuples(rates, "instrument", "fiscal_year", "rate") == [("GE", 2019, 2)]
-    assert tuples(profiles) == [("late", [0, 40, 0, 60])]
+    def recording(session, paths):
+        listed.append(sum(len(list(Path(path).glob("*/part-*"))) for path in paths))
+        return read_texts(session, paths)
+
+    monkeypatch.setattr(csv_files, "read_texts", recording)
+    sheets = [make.sheet(f"name,2020\nGE,{n}", sheet_id=-n, entity_id=n) for n in range(12)]
+    cells = submissions.load_sheets(make.table(spark, "input_sheets", sheets), str(tmp_path))
+    assert tuples(cells, "entity_id", "sheet_id", "amount") == [(n, -n, n) for n in range(12)]
+    assert sum(listed) == 12 and len(listed) == 3
+
+
+def test_an_analysis_from_csv_files_equals_one_from_tables(spark, tmp_path):
+    fixed = {
+        "entity_params": [make.entity(1), make.entity(2, projection_year=2021)],
+        "instruments": [
+            make.instrument("NEW_IMF", 2.0, 0, 3, profile_name="late", creditor_group="NEW_MULTI"),
+            make.local_instrument("New_dom_tbill_lc", 0, 1),
+        ],
+        "series_catalog": [
+            *map(make.declared, ("GE", "GRG", "ENDA")),
+            make.declared("NEW_IMF", "disbursements"),
+        ],
+    }
+    body = "name,2020,2021,2022\nGE,9,9,9\nGRG,4,5,6\nENDA,2,2,2\nNEW_IMF,n/a,100,"
+    contents = {
+        "series/1_10_20200101T000000Z.csv": body.replace("100", "7"),
+        "series/1_11_20200101T000000.000001Z.csv": body,
+        "series/desk b/2_12_20200102T000000Z.csv": body,
+        "series/desk b/2_13_20200103T000000Z.csv": "",
+        "series/notes.csv": body,
+        "rates.csv": "name,2020,2022\nNew_dom_tbill_lc,10,20",
+        "profiles.csv": "name,0,1,3,1200\nlate,,40,60\nbroken,\"",
+        "own.toml": 'short_term_rate = 7\n[formulas]\ntwice = "2 * new_imf_pv"',
+    }
+    for name, text in contents.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    for name, rows in fixed.items():
+        pq.write_table(make.arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    output, own = f"{tmp_path}/out", f"--definitions={tmp_path}/own.toml"
+    main(["analyse", "--from-csv", own, str(tmp_path), output])
+
+    amounts = {"GE": [9, 9, 9], "GRG": [4, 5, 6], "ENDA": [2, 2, 2]}
+    logs = {
+        "series_cells": [c for code in amounts for c in make.series(code, 2020, amounts[code])],
+        "disbursements": [make.tranche("NEW_IMF", 2021, 100.0)],
+        "rate_quotes": [make.quote("New_dom_tbill_lc", *pair) for pair in ((2020, 10), (2022, 20))],
+    }
+    logs = {name: [row | {"entity_id": n} for row in logs[name] for n in (1, 2)] for name in logs}
+    profiles = [{"profile_name": "late", "pct_by_age": [0, 40, 0, 60]}]
+    model = make.model(spark, repayment_profiles=profiles, **fixed, **logs)
+    expected = model.with_formulas({"twice": "2 * new_imf_pv"}).series("residual_stock", "twice")
+    panel = ResultTable(spark, f"{output}/panel").read()
+    assert_same_rows(panel.select(*expected.columns), expected)
+    assert make.by_year(panel.where("entity_id = 2"), "bill_rate")[3:] == [None, 20, 20, 20]
+    faults = ResultTable(spark, f"{output}/quarantine/file_contents").read()
+    assert {(Path(file).name[:4], reason) for file, reason in tuples(faults, "file", "reason")} == {
+        *((name, "not_a_number") for name in ("1_10", "1_11", "2_12")),
+        *[("2_13", "bad_header"), ("note", "bad_name"), ("prof", "broken_quoting")],
+    }
+
+
+def test_an_unreadable_profile_file_is_reported(spark, tmp_path):
+    (tmp_path / "profiles.csv").write_text("name,0,1,Notes\nlate,0,100,\n")
+    lines = parse_lines(csv_files.read_texts(spark, [str(tmp_path)]), "file", csv_files.AGE_HEADING)
+    assert tuples(rejects(lines, []), "reason", "text") == [("bad_header", "name,0,1,Notes")]

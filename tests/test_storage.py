@@ -1,5 +1,6 @@
 """Input tables, result tables and the shared work folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.errors import PySparkException
 
 from debtlens import Inputs
 from debtlens.operators import joins
+from debtlens.operators.joins import KeySet
 from debtlens.session import materialize, session_settings, work_folder
 from debtlens.sources import results
 from debtlens.sources.results import ResultTable
@@ -27,7 +29,7 @@ def test_an_upsert_replaces_all_rows_of_a_key(spark, tmp_path, monkeypatch, broa
 
     reopened = ResultTable(spark, str(tmp_path), key=["id"])
     assert tuples(reopened.read()) == [(1, "d"), (2, "c"), (3, "f"), (3, "g")]
-    assert tuples(spark.read.parquet(reopened.compact())) == tuples(table.read())
+    assert tuples(spark.read.parquet(reopened.compact()), "id", "text") == tuples(table.read())
     assert tuples(before) == [(1, "a"), (1, "b"), (2, "c")]
 
 
@@ -45,13 +47,45 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert tuples(table.read()) == [(1, "a"), (2, "c")]
 
 
-def test_upserts_are_folded_into_a_snapshot_in_time(spark, tmp_path, monkeypatch):
+def many_rows(spark):
+    return spark.range(20_000).selectExpr("int(id) AS id", "sha1(string(id)) AS text")
+
+
+def test_only_a_touched_bucket_is_folded_and_not_its_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(results, "MAX_PENDING_UPSERTS", 2)
+    table = ResultTable(spark, str(tmp_path), key=["id"])
+    table.publish(many_rows(spark))
+    bases = table.last_commit().stacks
+    table.upsert(rows(spark, (7, "a")), "batch_1")
+    table.upsert(rows(spark, (7, "b")).limit(0), "batch_2", replacing=rows(spark, (7, "b")))
+
+    stacks = ResultTable(spark, str(tmp_path)).last_commit().stacks
+    assert {bucket: stack[:1] for bucket, stack in stacks.items()} == bases
+    assert sorted(map(len, stacks.values())) == [1, 1, 1, 2] and table.is_at("batch_2")
+    assert tuples(table.read()) == tuples(many_rows(spark).where("id != 7"))
+
+
+def test_a_small_base_is_folded_with_its_upserts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(results, "MAX_PENDING_UPSERTS", 2)
     table = ResultTable(spark, str(tmp_path), key=["id"])
     for n in range(3):
-        table.upsert(rows(spark, (n % 2, str(n))), f"batch_{n}")
-    assert table.last_commit().is_snapshot and table.is_at("batch_2")
-    assert tuples(table.read()) == [(0, "2"), (1, "1")]
+        table.upsert(rows(spark, (1, str(n))), f"batch_{n}")
+    assert [len(stack) for stack in table.last_commit().stacks.values()] == [1]
+    assert tuples(table.read()) == [(1, "2")] and table.is_at("batch_2")
+
+
+def test_one_key_is_picked_at_the_scan_of_one_bucket(spark, tmp_path, no_broadcasts, capsys):
+    table = ResultTable(spark, str(tmp_path), key=["id"])
+    table.publish(many_rows(spark))
+    table.upsert(rows(spark, *((n, "new") for n in range(20))))
+    found = table.read(only=KeySet(rows(spark, (7, "any")), "id"))
+    assert tuples(found) == [(7, "new")]
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    found.explain()
+    plan = capsys.readouterr().out
+    for below_shuffle in plan.split("FileScan")[:-1]:
+        assert "xxhash64(id" in below_shuffle.rpartition("Exchange")[2]
+    assert "Broadcast" not in plan
 
 
 def test_misuse_of_a_table_is_refused(spark, tmp_path):

@@ -44,7 +44,7 @@ def test_overlapping_batches_and_a_restart(spark, odd_folder, tmp_path, arrivals
 
     def run():
         started = job(Inputs(spark, odd_folder), f"{tmp_path}/out")
-        return started.catch_up(str(arrivals), max_files=1)
+        return started.catch_up(str(arrivals), batch_bytes=1)
 
     with stopped_at("results", "batch_1", after):
         run()
@@ -64,7 +64,7 @@ def test_a_cancellation_reschedules_only_its_own_entity(spark, tmp_path, arrival
 
     deliver(arrivals, make.arrow_table("disbursements", [*first, make.tranche("a", 2020, 100.0)]))
     assert tuples(job.catch_up(str(arrivals)), "entity_id", "stock") == [(1, 70), (2, 8)]
-    assert tuples(spark.read.parquet(job.results.last_commit().path), "entity_id") == [(1,)]
+    assert tuples(spark.read.parquet(job.results.last_written()), "entity_id") == [(1,)]
 
 
 def test_only_a_newer_good_sheet_replaces_results(spark, tmp_path, arrivals):
@@ -89,6 +89,15 @@ def test_only_a_newer_good_sheet_replaces_results(spark, tmp_path, arrivals):
     assert tuples(job.rejected.read(), "sheet_id", "verdict") == [(7, "missing_inputs")]
 
 
+def test_a_backfill_keeps_the_byte_limit(spark, tmp_path, arrivals):
+    for year in range(2000, 2006):
+        deliver(arrivals, make.arrow_table("series_cells", [make.cell("GE", year, 1.0)]))
+    job = CurrentCells(Inputs(spark), f"{tmp_path}/out")
+    one_file = max(file.stat().st_size for file in arrivals.iterdir())
+    assert job.backfill(str(arrivals), batch_bytes=one_file + 1).count() == 6
+    assert job.results.is_at("batch_5")
+
+
 def test_the_command_line_catches_up_on_a_stream(spark, small_folder, tmp_path, arrivals):
     deliver(arrivals, make.arrow_table("series_cells", [make.cell("GE", 2020, 1.0)]))
     main(["stream", "current-cells", "--watch", str(arrivals), small_folder, f"{tmp_path}/out"])
