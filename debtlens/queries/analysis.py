@@ -2,11 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from debtlens.functions.computed import Computed
 from debtlens.indicators import HEADLINES
-from debtlens.operators import lineage
+from debtlens.operators import custom, lineage
 from debtlens.operators.panel import PANEL_KEY
 from debtlens.plans.analysis import run_analysis, run_sheet_analysis
+from debtlens.plans.definitions import Definitions
 from debtlens.plans.incremental import as_of, refresh_analysis
+from debtlens.plans.model import DebtModel
+from debtlens.plans.report import export_reports, report_amounts
 from debtlens.session import work_folder
 from debtlens.sources.tables import Inputs
 
@@ -23,6 +27,25 @@ def full_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return panel.select(*PANEL_KEY, "sheet_id", *HEADLINES)
 
 
+def extended_analysis(spark: SparkSession, folder: str) -> DataFrame:
+    """A desk's own rate, input series, formulas and function, published with the complete panel."""
+    formulas = {
+        "port_fees": "memo_port_fees",
+        "interest_load": "100 * ppg_interest / (revenue_usd + nvl(port_fees, 0) / ENDA)",
+        "smooth_load": Computed(custom.smoothed, ["interest_load"], {"weight": 0.3}),
+        "load_surprise": "interest_load - lag(smooth_load) OVER years",
+    }
+    own = Definitions(formulas, extra_series=["memo_port_fees"], short_term_rate=7)
+    panel = run_analysis(spark, folder, work_folder(spark, "analysis"), definitions=own)
+    return panel.select(*PANEL_KEY, "ppg_interest", "financing_gap", "residual_stock", *formulas)
+
+
+def sustainability_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each entity's external debt table with its memo lines, exported as CSV and read back."""
+    model = DebtModel.from_folder(spark, folder)
+    return report_amounts(export_reports(model, work_folder(spark, "reports")))
+
+
 def incremental_reanalysis(spark: SparkSession, folder: str) -> DataFrame:
     """Results published as of the start of 2025, then refreshed with everything that came later."""
     inputs, output = Inputs(spark, folder), work_folder(spark, "refresh")

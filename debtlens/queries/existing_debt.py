@@ -6,6 +6,7 @@ from debtlens.codes import CREDITORS
 from debtlens.learning.peers import cluster_creditor_mix
 from debtlens.operators import old_debt
 from debtlens.operators.formulas import derive
+from debtlens.operators.rescheduling import Treatment, reschedule
 from debtlens.plans import publications
 from debtlens.plans.model import DebtModel
 from debtlens.session import work_folder
@@ -34,6 +35,14 @@ def running_total(spark: SparkSession, folder: str) -> DataFrame:
     return derive(yearly, {"service_to_date": "sum(service) OVER to_date"}, within=["creditor"])
 
 
+def debt_rescheduling(spark: SparkSession, folder: str) -> DataFrame:
+    """Three years of bilateral and commercial service deferred, and each creditor's loss."""
+    model = DebtModel.from_folder(spark, folder)
+    classes = ("club", "non_club", "commercial")
+    treatment = Treatment(classes, years=range(3), forgiven_pct=20, rate=2, grace=3, maturity=10)
+    return reschedule(model.payments, model.settings, model.inputs.series_catalog, treatment)
+
+
 def creditor_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """How far each entity's existing debt is owed to only a few creditors."""
     model = DebtModel.from_folder(spark, folder)

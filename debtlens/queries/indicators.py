@@ -8,6 +8,7 @@ from debtlens.indicators import (
     local_debt,
     macro,
     outputs,
+    public_debt,
     public_finance,
     sustainability,
 )
@@ -173,5 +174,11 @@ def key_assumptions(spark: SparkSession, folder: str) -> DataFrame:
     return DebtModel.from_folder(spark, folder).series("issue_pv", *sustainability.KEY_ASSUMPTIONS)
 
 
+def public_debt_dynamics(spark: SparkSession, folder: str) -> DataFrame:
+    """All public debt to GDP, and its yearly change split into deficit, interest and the rest."""
+    model = DebtModel.from_folder(spark, folder).with_formulas(public_debt.PUBLIC_DEBT_DYNAMICS)
+    return model.series(*outputs(public_debt.PUBLIC_DEBT_DYNAMICS))
+
+
 def _table(spark: SparkSession, folder: str, *sets: dict[str, str]) -> DataFrame:
     return DebtModel.from_folder(spark, folder).series(*outputs(*sets))

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from debtlens.learning.distress import learn_distress
 from debtlens.operators import comparisons
 from debtlens.plans import shocks, stress
+from debtlens.plans.attribution import attribute_changes
+from debtlens.plans.fan_chart import fan_chart
 from debtlens.plans.model import DebtModel
 from debtlens.session import materialize, work_folder
 
@@ -27,6 +29,17 @@ def scenario_deviation(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.deviations(ratios, comparisons.alternative_scenarios(model.settings), names)
 
 
+def change_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Which blocks of inputs make an analysis' debt burden differ from its parent's."""
+    model = DebtModel.from_folder(spark, folder)
+    return attribute_changes(model, ["pv_gdp", "ppg_service_exports"])
+
+
+def debt_fan_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Bands for external debt to GDP if past years recur, and the chance of exceeding the plan."""
+    return fan_chart(DebtModel.from_folder(spark, folder), years_ahead=10)
+
+
 def depreciation_stress(spark: SparkSession, folder: str) -> DataFrame:
     """Burden and financing after a 30 percent jump in the exchange rate, beside the baseline."""
     return stress.depreciation_stress(DebtModel.from_folder(spark, folder), shock_pct=30)

@@ -10,6 +10,8 @@ SELECT entity_id, fiscal_year,
     planned_dom_interest + planned_dom_principal AS planned_dom_service,
     new_mlt_int + new_mlt_dp AS mlt_service_usd, mlt_service_usd * ENDA AS mlt_service,
     planned_dom_service + mlt_service AS planned_service,
-    1.1 * coalesce(lag(PPG_X_ST) OVER (PARTITION BY entity_id ORDER BY fiscal_year), 0) * ENDA
+    (1 + loan_rate)
+        * coalesce(lag(PPG_X_ST) OVER (PARTITION BY entity_id ORDER BY fiscal_year), 0) * ENDA
         + nr_lc_bill_service + nr_fc_bill_service * ENDA AS st_service
 FROM borrowing_panel JOIN old_external_service USING (entity_id, fiscal_year)
+CROSS JOIN short_term_rate

@@ -12,8 +12,8 @@ SELECT entity_id, fiscal_year, bill_fc_due, bill_nr_lc_due, bill_nr_fc_due,
         bill_fc_due / nullif(ENDA, 0)) AS bill_principal,
     if(residency_based, nr_fc_bills + nr_lc_bills / nullif(ENDA, 0), fc_bills) AS bill_issuance,
     coalesce(PPG_X_ST, 0) AS st_loan_stock,
-    coalesce(0.1 * lag(PPG_X_ST) OVER entity, 0) AS st_loan_interest,
+    coalesce(loan_rate * lag(PPG_X_ST) OVER entity, 0) AS st_loan_interest,
     st_loan_stock + bill_stock AS st_stock,
     lag(st_loan_stock) OVER entity + bill_principal AS st_principal,
     st_loan_interest + bill_issuance AS st_interest
-FROM due WINDOW entity AS (PARTITION BY entity_id ORDER BY fiscal_year)
+FROM due CROSS JOIN short_term_rate WINDOW entity AS (PARTITION BY entity_id ORDER BY fiscal_year)
