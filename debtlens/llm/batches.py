@@ -50,8 +50,8 @@ def text_function(docs: DataFrame, function: Callable[[pa.Array], np.ndarray]) -
     _share_package(docs.sparkSession.sparkContext)
 
     def run(column: pa.Array) -> pa.Array:
-        batch = pa.record_batch({"text": column})
-        return pa.array(np.concatenate([[], *(function(part["text"]) for part in _slices([batch]))]))
+        parts = _slices([pa.record_batch({"text": column})])
+        return pa.array(np.concatenate([[], *(function(part["text"]) for part in parts)]))
 
     return F.arrow_udf(run, "double")(F.col("text").cast("string"))
 

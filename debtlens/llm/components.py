@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.llm.corpus import stored
-from debtlens.llm.skew import skew_join
+from debtlens.operators.joins import skew_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ from debtlens.llm.arrays import bounds_of, distinct, owners
 from debtlens.llm.batches import Columns, map_partitions, map_slices
 from debtlens.llm.corpus import stored, texts
 from debtlens.llm.log_bilinear import LogBilinear
-from debtlens.llm.skew import skew_join
 from debtlens.llm.words import Words
+from debtlens.operators.joins import skew_join
 
 _END_HASH = 0
 _END, _RARE = 0, 1  # The first two tokens of the neural model. The end also pads a text's start.

@@ -34,7 +34,8 @@ class LogBilinear:
     def initial(cls, unigram: np.ndarray, dimensions: int) -> "LogBilinear":
         """Small random vectors and no bias: nearly the unigram model."""
         shape = 2 * len(unigram) + FAR_TOKENS, dimensions
-        return cls(unigram, np.pad(np.random.default_rng(0).normal(0, 0.05, shape), ((0, 0), (0, 1))))
+        vectors = np.random.default_rng(0).normal(0, 0.05, shape)
+        return cls(unigram, np.column_stack([vectors, np.zeros(len(vectors))]))
 
     def log_normalisers(self) -> np.ndarray:
         """log Z for every (last, farther) token.

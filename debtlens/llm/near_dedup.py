@@ -29,7 +29,7 @@ from debtlens.llm.bag_minhash import Bags, band_keys, signatures
 from debtlens.llm.batches import Columns, columns_of, map_slices
 from debtlens.llm.components import connected_components
 from debtlens.llm.corpus import ROW_KEY, join_rows, row_key, stored, texts, without_repeats
-from debtlens.llm.skew import skew_join
+from debtlens.operators.joins import skew_join
 
 _SIGNED_SCHEMA = "doc_id BIGINT, id_key BIGINT, row_hash BIGINT, node BIGINT, buckets ARRAY<BIGINT>"
 
@@ -56,7 +56,8 @@ def duplicate_classes(docs: DataFrame, search: DuplicateSearch = DuplicateSearch
 def drop_near_duplicates(docs: DataFrame, search: DuplicateSearch = DuplicateSearch()) -> DataFrame:
     """Exactly one row of `docs` for each class."""
     duplicates = _classify(docs, search).where("is_duplicate").select(*ROW_KEY).distinct()
-    return join_rows(without_repeats(docs), stored(duplicates, "duplicates"), "anti").select("row.*")
+    duplicates = stored(duplicates, "duplicates")
+    return join_rows(without_repeats(docs), duplicates, "anti").select("row.*")
 
 
 def _classify(docs: DataFrame, search: DuplicateSearch) -> DataFrame:
@@ -155,9 +156,11 @@ def _prefix_pairs(nodes: DataFrame, search: DuplicateSearch) -> DataFrame:
     prefixes = stored(prefixes.select("unit", "node", "star", "size", "room"), "prefixes")
 
     # The star with most holders of a shingle only waits to be found, so it never meets itself.
-    by_star = prefixes.groupBy("unit", "star").agg(F.count("*").alias("n"), F.min("size").alias("s"))
+    by_star = prefixes.groupBy("unit", "star").agg(
+        F.count("*").alias("holders"), F.min("size").alias("size")
+    )
     leads = by_star.groupBy("unit").agg(
-        F.expr("max(struct(n, star)).star AS lead"), F.min("s").alias("smallest")
+        F.expr("max(struct(holders, star)).star AS lead"), F.min("size").alias("smallest")
     )
     seekers = skew_join(prefixes, leads, "unit").where("star != lead AND room >= smallest")
     seekers = seekers.select("unit", F.struct("node", "star", "size", "room").alias("seeker"))

@@ -79,9 +79,8 @@ def _measure(batch: pa.RecordBatch) -> Columns:
         "repeated_trigram_share": repeated / np.maximum(trigram_count, 1),
     }
     data, starts = np.frombuffer(words.data, np.uint8), words.text_starts
-    histograms = np.array(
-        [np.bincount(data[start : end - 1], minlength=256) for start, end in zip(starts, starts[1:])]
-    )
+    each_text = (data[start : end - 1] for start, end in zip(starts, starts[1:]))
+    histograms = np.array([np.bincount(text, minlength=256) for text in each_text])
     byte_count = np.maximum(histograms.sum(axis=1), 1)
     for name, characters in _CHARACTER_CLASSES.items():
         statistics[name] = histograms[:, list(characters.encode())].sum(axis=1) / byte_count

@@ -37,8 +37,8 @@ from debtlens.llm.corpus import (
     with_text,
     without_repeats,
 )
-from debtlens.llm.skew import skew_join
 from debtlens.llm.words import Words
+from debtlens.operators.joins import skew_join
 
 _SEEDS_SCHEMA = "seed BIGINT, doc_id BIGINT, at INT, is_first BOOLEAN"
 _PAIR = "doc_id BIGINT, id_key BIGINT, row_hash BIGINT, source_id BIGINT"
@@ -82,8 +82,8 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     passages = map_slices(pairs, partial(_passages, search), _PASSAGES_SCHEMA)
     # Several chains may grow into the same passage.
     reached = F.max("end_word").over(_earlier_passages("source_id"))
-    is_new = F.coalesce(F.col("end_word") > reached, F.lit(True))
-    return passages.repartition(*ROW_KEY).withColumn("is_new", is_new).where("is_new").drop("is_new")
+    passages = passages.repartition(*ROW_KEY).withColumn("reached", reached)
+    return passages.where("end_word > nvl(reached, 0)").drop("reached")
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:

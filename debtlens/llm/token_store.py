@@ -66,8 +66,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         }
 
     # The last key lets very many copies of one row spread over several shards.
-    keyed = texts(docs).select("*", F.xxhash64("text").alias("a"), F.spark_partition_id().alias("b"))
-    order = [F.asc_nulls_last("doc_id"), "a", "b"]
+    ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
+    keyed, order = texts(docs).withColumns(ties), [F.asc_nulls_last("doc_id"), *ties]
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
     shards = stored(map_partitions(ordered, write, _SHARDS_SCHEMA), "shards")
     with_offsets(shards, ["shard"], "n_tokens").write.parquet(f"{path}/manifest")
@@ -96,7 +96,8 @@ def read_token_store(spark: SparkSession, path: str, packed: bool = False) -> Da
     manifest = spark.read.schema(f"{_SHARDS_SCHEMA}, offset BIGINT").parquet(f"{path}/manifest")
     tasks = manifest.repartitionByRange(max(manifest.count(), 1), "shard")
     ids_type = "BINARY" if packed else "ARRAY<INT>"
-    return map_partitions(tasks, read, f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids {ids_type}")
+    schema = f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids {ids_type}"
+    return map_partitions(tasks, read, schema)
 
 
 class Shard:

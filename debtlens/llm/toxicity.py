@@ -28,8 +28,8 @@ from debtlens.llm.batches import Columns, columns_of, map_slices, text_function
 from debtlens.llm.corpus import labelled_sample, stored, texts
 from debtlens.llm.lexicon import MAX_TERM_LENGTH, NO_MATCH, STEM, Lexicon
 from debtlens.llm.logistic import fit_logistic, sigmoid
-from debtlens.llm.skew import skew_join
 from debtlens.llm.words import Words
+from debtlens.operators.joins import skew_join
 
 # English words that are name-calling in nearly any use.
 INSULTS = (
@@ -186,7 +186,7 @@ def _term_occurrences(sample: DataFrame) -> DataFrame:
     )
     whole = f"filter(words, w -> length(w) BETWEEN 1 AND {MAX_TERM_LENGTH})"
     listed = map_slices(sample, vocabularies, "doc_id BIGINT, label INT, words ARRAY<STRING>")
-    terms = listed.selectExpr("doc_id", "label", f"array_distinct(concat({whole}, {stems})) AS terms")
+    terms = listed.withColumn("terms", F.expr(f"array_distinct(concat({whole}, {stems}))"))
     return terms.select("doc_id", "label", F.explode_outer("terms").alias("term")).dropna()
 
 

@@ -65,7 +65,7 @@ def test_changed_items_are_judged_by_their_weighted_shingles(spark):
         5: " ".join(reversed(parts)),
         6: " ".join([*parts[:30], prose(100, "between"), *parts[30:]]),
     }
-    docs = corpus(spark, [(n, f"{prose(33, n)} {text} {prose(9, n)}") for n, text in changed.items()])
+    docs = corpus(spark, [(n, f"{prose(33, n)} {changed[n]} {prose(9, n)}") for n in changed])
     assert tuples(contamination(docs, benchmark(spark, ITEMS.items()))) == [
         (1, True, 1, 1),
         *((n, True, 1, approx(weighted_share(item, changed[n]))) for n in (2, 3)),

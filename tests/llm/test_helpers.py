@@ -14,8 +14,8 @@ from debtlens.llm.components import connected_components
 from debtlens.llm.corpus import labelled_sample
 from debtlens.llm.logistic import fit_logistic, sigmoid
 from debtlens.llm.prefix_sums import with_offsets
-from debtlens.llm.skew import skew_join
 from debtlens.llm.words import Words
+from debtlens.operators.joins import skew_join
 from debtlens.session import session_settings
 from tests.builders import tuples
 from tests.llm.corpora import corpus, labels, words_of

@@ -60,13 +60,14 @@ def test_both_context_words_are_learned_across_partitions(spark):
     model = train_language_model(docs, Training(batch_tokens=256, epochs=2))
     fluent = sentence()
     mismatched = re.sub(r"close(\d)", lambda word: f"close{(int(word[1]) + 1) % 6}", fluent)
-    held_out = corpus(spark, [(1, fluent), (2, mismatched)])
-    (_, base, good), (_, _, bad) = tuples(score_texts(held_out, model), "doc_id", "base_score", "score")
+    held_out = score_texts(corpus(spark, [(1, fluent), (2, mismatched)]), model)
+    (_, base, good), (_, _, bad) = tuples(held_out, "doc_id", "base_score", "score")
     assert good == approx(20 * math.log10(1 / 18), abs=4)
     assert good > base + 35 and bad < good - 30
 
 
 def test_a_model_of_nothing(spark):
     model = train_language_model(corpus(spark, []))
-    assert tuples(score_texts(corpus(spark, [(1, "a b")]), model)) == [approx((1, 3, 0, 0, 0), abs=1e-6)]
+    (scored,) = tuples(score_texts(corpus(spark, [(1, "a b")]), model))
+    assert scored == approx((1, 3, 0, 0, 0), abs=1e-6)
     assert score_texts(corpus(spark, []), model).count() == 0

@@ -50,7 +50,10 @@ def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
 
 @pytest.mark.parametrize(
     ("query", "label", "folds", "held_out", "least_accuracy"),
-    [(queries.quality_scores, "quality", 5, 0, 0.99), (queries.toxicity_scores, "toxic", 3, 1, 0.98)],
+    [
+        (queries.quality_scores, "quality", 5, 0, 0.99),
+        (queries.toxicity_scores, "toxic", 3, 1, 0.98),
+    ],
 )
 def test_classifiers_hold_up_on_the_sample_corpus(
     spark, data_dir, query, label, folds, held_out, least_accuracy
@@ -58,6 +61,7 @@ def test_classifiers_hold_up_on_the_sample_corpus(
     folder = f"{data_dir}/sf0.1"
     truth = dict(tuples(queries.read_table(spark, folder, "labels"), "doc_id", label))
     rows = query(spark, folder).collect()
-    right = [row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]
+    judged = (row for row in rows if row.held_out and row.doc_id in truth)
+    right = [row.predicted == truth[row.doc_id] for row in judged]
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == held_out) for row in rows)
     assert sum(right) / len(right) >= least_accuracy

@@ -42,7 +42,7 @@ def test_a_conjunction_is_found_and_compiled(spark):
         ("a", True, 0.6),
         ("b", False, 0.3),
     }
-    corners = spark.sql("SELECT *, 0.5 c, 0.5 d FROM VALUES (.9, .1), (.9, .9), (.1, .1) AS t(a, b)")
+    corners = spark.sql("SELECT *, .5 c, .5 d FROM VALUES (.9, .1), (.9, .9), (.1, .1) AS t(a, b)")
     chances = [row[0] for row in corners.select(F.expr(model.sql())).collect()]
     assert chances == approx([1, 0, 0], abs=0.05)
 

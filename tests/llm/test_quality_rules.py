@@ -31,7 +31,8 @@ def measured(text: str | None) -> tuple[int, ...]:
     counts = Counter(windows)
     repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
     symbols = re.findall(r"[#*$%&|<>]", text or "")
-    return len(parts), len("".join(parts)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    doubled = len(lines) - len(set(lines))
+    return len(parts), len("".join(parts)), len(symbols), doubled, len(repeated)
 
 
 @pytest.fixture(scope="module")
@@ -56,11 +57,11 @@ def test_each_rule_sets_its_own_bit(ledger):
 
 
 def test_policies_judge_the_stored_bits(ledger):
-    kept = {
-        policy.version: [n for n, in tuples(rules.apply_policy(ledger, policy).where("kept"), "doc_id")]
-        for policy in rules.POLICIES
-    }
-    assert kept == {
+    def kept(policy):
+        verdicts = rules.apply_policy(ledger, policy).collect()
+        return sorted(row.doc_id for row in verdicts if row.kept)
+
+    assert {policy.version: kept(policy) for policy in rules.POLICIES} == {
         "base-1": [2, 3, 4, 5, 6, 7, 8, 20, 21],
         "standard-1": [3, 4, 7, 8, 20],
         "strict-1": [20],

@@ -1,4 +1,4 @@
-"""Toxicity, against plain edit distances and held-out labels. The abuse is made up for the tests."""
+"""Toxicity, against edit distances and held-out labels. The abuse is made up for the tests."""
 
 import random
 
