@@ -5,10 +5,11 @@
    thus makes a million matches, not all their pairs.
 3. The matches of two documents are chained, allowing for gaps.
 4. Each chain is aligned word by word against the earlier text, of which only an excerpt is kept.
+5. A seed's first occurrence may share less with a text than a later one does. So an exact check
+   follows, of only those stretches whose seeds are all shared and that no alignment has settled.
 
-Words are compared exactly and white space is ignored. Any unchanged stretch of half `min_words`
-holds a seed. A passage is missed only if it has none, or if each of its seeds first occurs in a
-document that shares less than `min_words` with it.
+Words are compared exactly and white space is ignored. Every unchanged repeat of `min_words` words
+is found. A changed one needs a seed, which any unchanged stretch of half that length holds.
 
 Earlier means a lower `doc_id`. Repeats within a document, or between rows of one id, are left
 alone, and so are rows with a null id. Repeated rows are searched once and cut alike. A null text
@@ -37,6 +38,7 @@ from debtlens.llm.corpus import (
     with_text,
     without_repeats,
 )
+from debtlens.llm.minimizers import Minimizers
 from debtlens.llm.words import Words
 from debtlens.operators.joins import skew_join
 
@@ -46,6 +48,8 @@ _CHAINS_SCHEMA = f"""{_PAIR}, excerpt BINARY, first_word INT, first_byte INT, so
     source_length INT, anchors ARRAY<INT>, source_anchors ARRAY<INT>"""
 _PASSAGES_SCHEMA = f"""{_PAIR}, start_word INT, end_word INT, start_byte INT, end_byte INT,
     identity DOUBLE"""
+_STRETCHES_SCHEMA = """stretch BIGINT, doc_id BIGINT, row_hash BIGINT, start_word INT,
+    start_byte INT, end_byte INT, is_uncut BOOLEAN"""
 _SOURCE_SLACK_BYTES = 64
 
 
@@ -74,16 +78,9 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     """
     named = without_repeats(texts(docs).where("doc_id IS NOT NULL"))
     seeds = stored(map_slices(named, partial(_seeds, search), _SEEDS_SCHEMA), "seeds")
-    matched = texts(named, *row_key()).join(stored(_matches(seeds), "seed-matches"), "doc_id")
-    chained = stored(map_slices(matched, partial(_chains, search), _CHAINS_SCHEMA), "chains")
-    sources = named.selectExpr("doc_id AS source_id", "binary(text) AS source")
-    excerpt = F.expr("substring(source, source_byte + 1, source_length)")
-    pairs = skew_join(chained, sources, "source_id").withColumn("source", excerpt)
-    passages = map_slices(pairs, partial(_passages, search), _PASSAGES_SCHEMA)
-    # Several chains may grow into the same passage.
-    reached = F.max("end_word").over(_earlier_passages("source_id"))
-    passages = passages.repartition(*ROW_KEY).withColumn("reached", reached)
-    return passages.where("end_word > nvl(reached, 0)").drop("reached")
+    matches = stored(_matches(seeds), "seed-matches")
+    aligned = stored(_aligned_passages(named, matches, search), "aligned-passages")
+    return aligned.unionByName(_overlooked_passages(named, matches, aligned, search))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -134,49 +131,117 @@ def _cut(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 
 def _matches(seeds: DataFrame) -> DataFrame:
-    """Per document, its seeds that an earlier one has: (source_id, at, source_at), in order."""
+    """Per document, where its `shared` seeds are, and its `matches` with earlier documents."""
     origins = seeds.where("is_first").groupBy("seed").agg(
         F.min("doc_id").alias("source_id"),
         F.min_by("at", "doc_id").alias("source_at"),
         F.count("*").alias("documents"),
     )
     origins = stored(origins.where("documents > 1").drop("documents"), "seed-origins")
-    later = skew_join(seeds.drop("is_first"), origins, "seed").where("doc_id > source_id")
-    matches = F.sort_array(F.collect_list(F.struct("source_id", "at", "source_at")))
-    return later.groupBy("doc_id").agg(matches.alias("matches"))
+    match = "IF(source_id < doc_id, struct(source_id, at, source_at), NULL)"
+    return (
+        skew_join(seeds.drop("is_first"), origins, "seed")
+        .groupBy("doc_id")
+        .agg(
+            F.expr("collect_list(at) AS shared"),
+            F.expr(f"sort_array(collect_list({match})) AS matches"),
+        )
+    )
+
+
+def _aligned_passages(named: DataFrame, matches: DataFrame, search: PassageSearch) -> DataFrame:
+    matches = matches.select("doc_id", "matches").where("size(matches) > 0")
+    matched = texts(named, *row_key()).join(matches, "doc_id")
+    chained = stored(map_slices(matched, partial(_chains, search), _CHAINS_SCHEMA), "chains")
+    sources = named.selectExpr("doc_id AS source_id", "binary(text) AS source")
+    excerpt = F.expr("substring(source, source_byte + 1, source_length)")
+    pairs = skew_join(chained, sources, "source_id").withColumn("source", excerpt)
+    passages = map_slices(pairs, partial(_passages, search), _PASSAGES_SCHEMA)
+    # Several chains may grow into the same passage.
+    reached = F.max("end_word").over(_earlier_passages("source_id"))
+    passages = passages.repartition(*ROW_KEY).withColumn("reached", reached)
+    return passages.where("end_word > nvl(reached, 0)").drop("reached")
+
+
+def _overlooked_passages(
+    named: DataFrame, matches: DataFrame, aligned: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """The stretches of `min_words` that equal an earlier one but lie in no aligned passage."""
+    found = aligned.groupBy("doc_id").agg(
+        F.expr("collect_list(struct(row_hash, start_word, end_word, identity)) AS found")
+    )
+    known = matches.select("doc_id", "shared").join(found, "doc_id", "left")
+    own = F.expr("filter(found, passage -> passage.row_hash = row_hash)")
+    known = texts(named, *row_key()).join(known, "doc_id").withColumn("found", own)
+    stretches = map_slices(known, partial(_unsettled_stretches, search), _STRETCHES_SCHEMA)
+    stretches = stored(stretches, "stretches")
+    origins = stretches.groupBy("stretch").agg(
+        F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
+    )
+    origins = stored(origins.where("source_id < last_id").drop("last_id"), "stretch-origins")
+    in_order = Window.partitionBy("doc_id", "row_hash", "source_id").orderBy("start_word")
+    return (
+        skew_join(stretches.where("is_uncut"), origins, "stretch")
+        .where("source_id < doc_id")
+        .withColumn("run", F.col("start_word") - F.row_number().over(in_order))
+        .groupBy("doc_id", "row_hash", "source_id", "run")
+        .agg(
+            F.min("start_word").alias("start_word"),
+            (F.max("start_word") + search.min_words).alias("end_word"),
+            F.min("start_byte").alias("start_byte"),
+            F.max("end_byte").alias("end_byte"),
+        )
+        .selectExpr("* EXCEPT (run)", "doc_id AS id_key", "1D AS identity")
+    )
 
 
 def _seeds(search: PassageSearch, batch: pa.RecordBatch) -> Columns:
     words = Words(batch["text"])
-    kmers, counts = words.shingles(search.seed_words)
-    first = bounds_of(counts)
-    windows = ranges(first[:-1], np.maximum(counts - search.window + 1, 0))
-    chosen = _window_minima(kmers, search.window)[windows]
-    chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-    text = np.searchsorted(first, chosen, "right") - 1
-    seed, position = kmers[chosen].view(np.int64), chosen - first[text]
-
-    # In a run of one word every k-mer is minimal; one for each window's length is enough.
-    stretch = np.column_stack([seed, text, position // search.window])
-    kept = np.diff(stretch, axis=0, prepend=-1).any(axis=1)
-    seed, text, position = seed[kept], text[kept], position[kept]
-    is_first = np.zeros(len(seed), bool)
+    least = Minimizers(words, search.seed_words, search.window)
+    picks = least.picks()
+    seed, text = least.seed[picks], least.text[picks]
+    is_first = np.zeros(len(picks), bool)
     is_first[np.unique(seed + text, return_index=True)[1]] = True
     return {
         "seed": seed,
         "doc_id": batch["doc_id"].take(text),
-        "at": words.starts[words.bounds[text] + position] - words.text_starts[text],
+        "at": words.starts[least.word[picks]] - words.text_starts[text],
         "is_first": is_first,
     }
 
 
-def _window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For each start, the position of the least of `window` hashes, by their upper halves."""
-    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
-    while covered < window:
-        step = min(covered, window - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return (least & 0xFFFFFFFF).view(np.int64)
+def _unsettled_stretches(search: PassageSearch, batch: pa.RecordBatch) -> Columns:
+    """The stretches that may be repeats, or the first occurrence of one."""
+    words, length = Words(batch["text"]), search.min_words
+    least = Minimizers(words, search.seed_words, search.window)
+    holder = batch["shared"].value_parent_indices().to_numpy()
+    shared_bytes = batch["shared"].flatten().to_numpy() + words.text_starts[holder]
+    picks = least.picks()
+    is_private = ~np.isin(words.starts[least.word[picks]], shared_bytes)
+    private_before = bounds_of(np.repeat(is_private, np.diff(picks, append=len(least.text))))
+
+    hashes, counts = words.shingles(length)
+    text, position = owners(counts), ranges(0, counts)
+    window, windows = bounds_of(least.counts)[text] + position, length - length // 2 + 1
+    is_all_shared = private_before[window] == private_before[window + windows]
+
+    word, found = words.bounds[text] + position, batch["found"].flatten()
+    base = words.bounds[batch["found"].value_parent_indices().to_numpy()]
+    start, end = (base + found.field(name).to_numpy() for name in ("start_word", "end_word"))
+
+    def lies_within(chosen: np.ndarray | slice) -> np.ndarray:
+        steps = partial(np.bincount, minlength=len(words.starts) + 1)
+        return np.cumsum(steps(start[chosen]) - steps(end[chosen] - length + 1))[word] > 0
+
+    kept = np.flatnonzero(is_all_shared & ~lies_within(found.field("identity").to_numpy() == 1))
+    shift = words.text_starts[text[kept]]
+    return columns_of(batch.select(["doc_id", "row_hash"]).take(text[kept])) | {
+        "stretch": hashes[kept].view(np.int64),
+        "start_word": position[kept],
+        "start_byte": words.starts[word[kept]] - shift,
+        "end_byte": words.ends[word[kept] + length - 1] - shift,
+        "is_uncut": ~lies_within(slice(None))[kept],
+    }
 
 
 def _chains(search: PassageSearch, batch: pa.RecordBatch) -> Columns:

@@ -73,6 +73,27 @@ def test_overlapping_passages_of_two_sources_are_cut_once(spark):
     ]
 
 
+def test_every_exact_repeat_is_found_even_if_its_seeds_first_occur_in_fragments(spark):
+    chance, passage = random.Random(0), prose(70, "passage").split()
+    split = [passage[:45], passage[25:], passage, ["é", *passage]]
+    for _ in range(150):
+        split.append("".join(word * chance.randint(14, 16) for word in chance.choices("abcd", k=9)))
+    docs = corpus(spark, [(n, " ".join(parts)) for n, parts in enumerate(split)])
+    found = find_passages(docs).collect()
+    cut = {(row.doc_id, at) for row in found for at in range(row.start_word, row.end_word)}
+
+    first, repeated = {}, set()
+    for n, parts in enumerate(split):
+        for start in range(len(parts) - 49):
+            if first.setdefault(tuple(parts[start : start + 50]), n) < n:
+                repeated |= {(n, at) for at in range(start, start + 50)}
+    assert len(repeated) > 1000 and repeated <= cut
+    assert {pair for pair in cut if pair[0] < 4} == {(3, at) for at in range(1, 71)}
+    for row in found:
+        by_bytes = " ".join(split[row.doc_id]).encode()[row.start_byte : row.end_byte]
+        assert by_bytes.decode() == " ".join(split[row.doc_id][row.start_word : row.end_word])
+
+
 def test_odd_rows_are_left_alone_and_repeated_rows_cut_alike(spark):
     ending = " ".join(prose(200_000, "long").split()[-50:])
     unnamed = (None, ending, "a")
