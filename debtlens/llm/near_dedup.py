@@ -63,7 +63,7 @@ def drop_near_duplicates(docs: DataFrame, search: DuplicateSearch = DuplicateSea
 def _classify(docs: DataFrame, search: DuplicateSearch) -> DataFrame:
     signed = map_slices(texts(docs, *row_key()), partial(_sign, search), _SIGNED_SCHEMA)
     signed = stored(signed, "signatures")
-    roots = connected_components(_links(docs, signed, search))
+    roots = _roots(docs, signed, search)
 
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash")
     nodes = signed.groupBy("node").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
@@ -80,26 +80,26 @@ def _classify(docs: DataFrame, search: DuplicateSearch) -> DataFrame:
     )
 
 
-def _links(docs: DataFrame, signed: DataFrame, search: DuplicateSearch) -> DataFrame:
-    """Verified pairs (node, other) that connect all similar nodes with a bucket in common."""
+def _roots(docs: DataFrame, signed: DataFrame, search: DuplicateSearch) -> DataFrame:
+    """`node` and `root` of the components of all similar nodes with a bucket in common."""
     members = _bucket_members(signed)
     candidates = _node_texts(docs, signed, members.select("node").distinct())
-    to_pivots = members.where("node != other").select("node", "other", "centrality").distinct()
-    spokes = _verify(to_pivots, candidates, search)
+    rest = members.where("node != other")
+    spokes = _verify(rest.select("node", "other").distinct(), candidates, search)
+    stars = connected_components(spokes)
 
-    # Nodes of one star are connected, so only pairs across stars are left to find.
-    stars = spokes.groupBy("node").agg(F.expr("max(struct(centrality, other)).other AS star"))
-    rest = members.where("node != other").join(stars, "node", "left")
-    rest = stored(rest.selectExpr("bucket", "node", "nvl(star, node) AS star"), "stars")
+    # Nodes of one star are connected already, so only pairs across stars are left to find.
+    rest = rest.join(stars, "node", "left").selectExpr("bucket", "node", "nvl(root, node) AS star")
+    rest = stored(rest, "stars")
     divided = rest.groupBy("bucket").agg(F.expr("min(star) != max(star) AS is_divided"))
     unsettled = skew_join(rest, divided.where("is_divided"), "bucket").select("node", "star")
     unsettled = candidates.join(unsettled.distinct(), "node")
     across = _verify(_prefix_pairs(unsettled, search), candidates, search)
-    return spokes.select("node", "other").unionByName(across)
+    return stars if across.isEmpty() else connected_components(across.union(stars))
 
 
 def _bucket_members(signed: DataFrame) -> DataFrame:
-    """`bucket`, `node`, and the pivot `other` with its `centrality`, for buckets of two or more.
+    """`bucket`, `node`, and the pivot `other`, for buckets of two or more.
 
     A node's centrality is the total size of its buckets. It is highest for the text that a group
     of near copies stems from.
@@ -110,8 +110,7 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     centrality = F.sum("count").over(Window.partitionBy("node")).alias("centrality")
     members = skew_join(banded, sizes, "bucket").select("bucket", "node", centrality)
     members = stored(members, "members")
-    pivots = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)) AS pivot"))
-    pivots = pivots.selectExpr("bucket", "pivot.node AS other", "pivot.centrality")
+    pivots = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)).node AS other"))
     return stored(skew_join(members.drop("centrality"), pivots, "bucket"), "pivots")
 
 
@@ -123,13 +122,16 @@ def _node_texts(docs: DataFrame, signed: DataFrame, nodes: DataFrame) -> DataFra
 
 
 def _verify(pairs: DataFrame, node_texts: DataFrame, search: DuplicateSearch) -> DataFrame:
-    """The `pairs` (node, other, ...) whose multisets of shingles overlap enough."""
+    """The `pairs` (node, other) whose multisets of shingles overlap enough."""
 
     def similar(batch: pa.RecordBatch) -> Columns:
         own, other = (Bags.of_texts(batch[name], search.shingle_words) for name in ("text", "twin"))
         return columns_of(batch.filter(own.similarity(other) >= search.min_similarity))
 
-    half = stored(skew_join(stored(pairs, "pairs"), node_texts, "node"), "pair-texts")
+    pairs = stored(pairs, "pairs")
+    if pairs.isEmpty():
+        return pairs
+    half = stored(skew_join(pairs, node_texts, "node"), "pair-texts")
     whole = skew_join(half, node_texts.toDF("other", "twin"), "other")
     return stored(map_slices(whole, similar, pairs.schema.toDDL()), "links")
 

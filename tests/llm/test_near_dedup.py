@@ -78,8 +78,11 @@ def test_large_groups_are_compared_with_their_pivots_only(spark, monkeypatch):
     original, passage = prose(200, "original"), prose(100, "passage")
     rows = [(n, edited(original, [n % 200], n)) for n in range(1000)]
     rows += [(n, f"{passage} {prose(20, n)}") for n in range(1000, 2000)]
+    # Two halves that match each other, though each has pivots of its own.
+    halves = [edited(prose(200, "split"), [at]) for at in (40, 90)]
+    rows += [(n, f"{halves[n % 2]} {n}") for n in range(2000, 3000)]
     classes = Counter(row.class_id for row in duplicate_classes(corpus(spark, rows)).collect())
-    assert classes == {0: 1000, **dict.fromkeys(range(1000, 2000), 1)}
+    assert classes == {0: 1000, 2000: 1000, **dict.fromkeys(range(1000, 2000), 1)}
     with_pivots, with_each_other = compared
     assert with_pivots < 5 * len(rows) and with_each_other == 0
 
