@@ -67,8 +67,8 @@ def read_texts(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     listed = spark.createDataFrame(pa.table({"file": pa.array(texts.inputFiles(), pa.string())}))
     read = texts.selectExpr("_metadata.file_path AS file", "csv_text")
     both = read.unionByName(listed.withColumn("csv_text", F.lit("")))
-    plain_name = F.regexp_replace("file", "^file:/+", "/").alias("file")
-    return both.groupBy(plain_name).agg(F.max("csv_text").alias("csv_text"))
+    one_spelling = F.replace("file", F.lit(":///"), F.lit(":/")).alias("file")
+    return both.groupBy(one_spelling).agg(F.max("csv_text").alias("csv_text"))
 
 
 def rates_of(lines: DataFrame) -> DataFrame:
