@@ -42,26 +42,25 @@ def observations(cells: DataFrame, settings: DataFrame) -> DataFrame:
     return attach_settings(values, settings).where(IN_HORIZON)
 
 
-def missing_inputs(revisions: DataFrame, settings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The required series that an entity never sent. One that was sent empty is not missing."""
-    sent = (
+def sent_series(revisions: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per entity, the array of the required series that it has `sent`, even if only empty."""
+    return (
         of_series(revisions, catalog, IS_ANNUAL_SERIES)
         .select("entity_id", "series_code")
         .distinct()
         .groupBy("entity_id")
         .agg(F.expr("collect_list(series_code) AS sent"))
     )
+
+
+def missing_inputs(entities: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The required series that are not among those an entity has `sent`."""
     required = catalog.where(IS_ANNUAL_SERIES).select("series_code", "topic")
-    incomplete = (
-        settings.join(sent, "entity_id", "left")
-        .selectExpr("entity_id", "nvl(sent, array()) AS sent")
-        .withColumn("missing_count", required.agg(F.count("*")).scalar() - F.size("sent"))
-        .where("missing_count > 0")
-    )
+    count = "count(*) OVER (PARTITION BY entity_id) AS missing_count"
     return (
-        with_each(incomplete, required, "entity_id")
-        .where("NOT array_contains(sent, series_code)")
-        .select("entity_id", "series_code", "topic", "missing_count")
+        with_each(entities.select("entity_id", "sent"), required, "entity_id")
+        .where("array_contains(sent, series_code) IS NOT TRUE")
+        .selectExpr("entity_id", "series_code", "topic", count)
     )
 
 

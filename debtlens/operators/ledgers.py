@@ -1,6 +1,6 @@
 """The ledgers of planned borrowing and of service due on existing loans."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import first_failure, is_finite
@@ -33,9 +33,9 @@ def distinct_tranches(disbursements: DataFrame) -> DataFrame:
     return disbursements.where(IS_COUNTABLE).select(*TRANCHE_COLUMNS).distinct()
 
 
-def net_by_year(lines: DataFrame, code: str) -> DataFrame:
+def net_by_year(lines: DataFrame, code: str, *apart: Column) -> DataFrame:
     """Sum distinct lines by entity, `code` and year. Cancellations and refunds net off."""
-    return lines.groupBy("entity_id", code, "fiscal_year").agg(
+    return lines.groupBy("entity_id", code, "fiscal_year", *apart).agg(
         F.expr("sum(amount) AS amount"), F.expr("count(*) AS line_count")
     )
 
@@ -77,10 +77,10 @@ def annual_disbursements(loans: DataFrame) -> DataFrame:
     return years.select(*key, "fiscal_year", "currency", "amount", "line_count", "cumulative")
 
 
-def rejected_tranches(
+def judged_tranches(
     disbursements: DataFrame, settings: DataFrame, instruments: DataFrame, unusable: DataFrame
 ) -> DataFrame:
-    """The tranches that no schedule uses, whole and once each, with the `reason`.
+    """All tranches, with a `reason` where no schedule uses them.
 
     `unusable` pairs entities with the listed instruments whose terms fail for them.
     """
@@ -92,24 +92,33 @@ def rejected_tranches(
     lines = balanced_join(disbursements, entities, ["entity_id"], "tranche_id", "left")
     lines = lines.join(listed, "instrument", "left")
     usable = "is_listed AND array_contains(barred, instrument) IS NOT TRUE"
-    rejected = _rejected(lines, usable, IN_PROJECTION)
-    return rejected.select(*disbursements.columns, "reason").distinct()
+    return lines.select(*disbursements.columns, _reason(usable, IN_PROJECTION))
 
 
-def rejected_payments(old_service: DataFrame, settings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The payments that no valuation uses, whole and once each, with the `reason`."""
+def judged_payments(old_service: DataFrame, settings: DataFrame, catalog: DataFrame) -> DataFrame:
+    """All payments, with a `reason` where no valuation uses them."""
     entities = settings.select("entity_id", "first_year", "last_year")
     lines = balanced_join(old_service, entities, ["entity_id"], "payment_id", "left")
     lines = lines.join(lookup(creditors(catalog)), "creditor", "left")
-    rejected = _rejected(lines, "creditor_class IS NOT NULL", IN_HORIZON)
-    return rejected.select(*old_service.columns, "reason").distinct()
+    return lines.select(*old_service.columns, _reason("creditor_class IS NOT NULL", IN_HORIZON))
 
 
-def _rejected(lines: DataFrame, known_code: str, usable_year: str) -> DataFrame:
+def rejected(judged: DataFrame) -> DataFrame:
+    """The judged lines that have a `reason`, whole and once each."""
+    return judged.where("reason IS NOT NULL").distinct()
+
+
+def digest(judged: DataFrame, code: str) -> DataFrame:
+    """A whole ledger in few rows: good lines netted by year, and each bad one as `rejected`."""
+    whole = F.expr(f"IF(reason IS NULL, NULL, struct({', '.join(judged.columns)})) AS rejected")
+    return net_by_year(judged.distinct(), code, whole)
+
+
+def _reason(known_code: str, usable_year: str) -> Column:
     checks = {
         "entity": "last_year IS NOT NULL",
         "code": known_code,
         "year": usable_year,
         "amount": is_finite("amount"),
     }
-    return lines.selectExpr("*", f"{first_failure(checks)} AS reason").where("reason IS NOT NULL")
+    return F.expr(first_failure(checks)).alias("reason")

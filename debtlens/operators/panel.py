@@ -18,6 +18,7 @@ from debtlens.operators.settings import PLAUSIBLE_YEAR, SETTINGS, attach_setting
 from debtlens.operators.variants import Variants, apply_variants, number_variants
 
 PANEL_KEY = ("entity_id", "fiscal_year")
+NO_YEAR = 0  # A cell of this year gives its series no value, but shows that it was sent.
 
 _HORIZON_YEARS = "explode(sequence(first_year, last_year)) AS fiscal_year"
 _IS_HISTORY = "fiscal_year < projection_year AS is_history"
@@ -29,11 +30,12 @@ def pack_series(values: DataFrame, series: str = "series_code") -> DataFrame:
     The series must come from a fixed list. An entity then has a bounded number of values, and one
     shuffle by entity serves this and all later steps.
     """
-    amounts = "map_from_entries(sort_array(collect_list(struct(fiscal_year, amount))))"
+    known = f"IF(amount IS NOT NULL AND {PLAUSIBLE_YEAR}, struct(fiscal_year, amount), NULL)"
+    amounts = f"map_from_entries(sort_array(collect_list({known})))"
     # Later joins imply the filter on entity_id for only some readers of these rows. Stating it for
     # all keeps their plans identical, so that Spark scans and shuffles once for all of them.
     return (
-        values.where(f"entity_id IS NOT NULL AND amount IS NOT NULL AND {PLAUSIBLE_YEAR}")
+        values.where(f"entity_id IS NOT NULL AND ({PLAUSIBLE_YEAR} OR fiscal_year = {NO_YEAR})")
         .repartition("entity_id")
         .groupBy("entity_id", series)
         .agg(F.expr(f"{amounts} AS amounts"))
@@ -64,7 +66,7 @@ def densify(values: DataFrame, settings: DataFrame, series: str = "series_code")
 
 
 def pack_entities(values: DataFrame, settings: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """One row per entity, with its settings and one map per code.
+    """One row per entity, with its settings, one map per code, and the codes that were `sent`.
 
     Exchange rates also get a column `<code>_trend`, by which they are extended.
     """
@@ -77,9 +79,10 @@ def pack_entities(values: DataFrame, settings: DataFrame, codes: Sequence[str])
     extended = [code for code in FX_CODES if code in codes]
     maps |= {code: _cut_to_horizon(maps[code]) for code in extended}
     trends = (f"{Extension(code).trend(code)} AS {code}_trend" for code in extended)
+    columns = (f"{sql} AS `{code}`" for code, sql in maps.items())
     return (
         _join_packed(settings, series)
-        .selectExpr("entity_id", *SETTINGS, *(f"{sql} AS `{code}`" for code, sql in maps.items()))
+        .selectExpr("entity_id", *SETTINGS, "map_keys(series) AS sent", *columns)
         .selectExpr("*", *trends)
     )
 

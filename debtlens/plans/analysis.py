@@ -1,13 +1,19 @@
 """The whole analysis as one job that can be stopped and resumed."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from debtlens.functions.scalar import one_of
 from debtlens.indicators import INDICATORS, outputs
+from debtlens.operators import ledgers
 from debtlens.operators.book import NEW_DEBT_SERIES
-from debtlens.operators.joins import size_of
-from debtlens.operators.panel import round_amounts
+from debtlens.operators.cells import IS_ANNUAL_SERIES, current_cells, missing_inputs
+from debtlens.operators.joins import lookup, size_of
+from debtlens.operators.panel import NO_YEAR, round_amounts
+from debtlens.operators.settings import PLAUSIBLE_YEAR
 from debtlens.plans import quarantine
 from debtlens.plans.definitions import Definitions
 from debtlens.plans.model import INPUT_SERIES, DebtModel
@@ -29,13 +35,6 @@ _PARAMETERS = (
 PANEL_SERIES = (*INPUT_SERIES, *NEW_DEBT_SERIES, *outputs(INDICATORS))
 
 _STAGED_BYTES_PER_TASK = 64 * 2**20
-_REPORTS = (
-    quarantine.missing_inputs,
-    quarantine.unusable_settings,
-    quarantine.unusable_terms,
-    quarantine.rejected_tranches,
-    quarantine.rejected_payments,
-)
 
 
 def run_analysis(
@@ -78,10 +77,31 @@ class AnalysisRun:
         self.label = f"{run_id}.{definitions.digest()}"
 
     def of(self, inputs: Inputs) -> DataFrame:
-        """Publish `panel`, the `stages` that lead to it and the `quarantine` reports."""
-        model = DebtModel(inputs, self.definitions)
-        reports = quarantine.report_steps(model, self.output, *_REPORTS, run_id=self.label)
-        return run_together(self.spark, lambda: self._panel(model), *reports)[0]
+        """Publish `panel`, the `stages` that lead to it and the `quarantine` reports.
+
+        Each log is read by one stage only, which serves both the panel and the reports.
+        """
+        model = _IntakeModel(inputs, self.definitions)
+        model.quotes, payments = run_together(
+            self.spark,
+            lambda: self.stage("stages/quotes", lambda: model.quotes),
+            lambda: self.stage("stages/payments", model.digested_payments),
+        )
+        model.payments = _counted(payments).join(model.creditors, "creditor")
+        entities, (tranches, loans) = run_together(
+            self.spark,
+            lambda: self.stage("stages/entities", lambda: model.entities(model.input_series)),
+            lambda: self._borrowing(model),
+        )
+        last_stages = {
+            "panel": lambda: self._panel(_StagedModel(model, entities, loans)),
+            "quarantine/missing_inputs": lambda: missing_inputs(entities, inputs.series_catalog),
+            "quarantine/unusable_settings": lambda: quarantine.unusable_settings(model),
+            "quarantine/rejected_tranches": lambda: _rejected(tranches),
+            "quarantine/rejected_payments": lambda: _rejected(payments),
+        }
+        steps = (partial(self.stage, name, build) for name, build in last_stages.items())
+        return run_together(self.spark, *steps)[0]
 
     def of_sheets(self, inputs: Inputs) -> DataFrame:
         """Like `of`, with each entity's sheet in force for the revision log and the ledgers."""
@@ -96,17 +116,23 @@ class AnalysisRun:
         """The table `name`, built and published only if this run has not finished it before."""
         return ResultTable(self.spark, f"{self.output}/{name}").publish_once(build, self.label)
 
+    def _borrowing(self, model: "_IntakeModel") -> tuple[DataFrame, DataFrame]:
+        unusable = self.stage("quarantine/unusable_terms", lambda: quarantine.unusable_terms(model))
+        tranches = self.stage("stages/tranches", lambda: model.digested_tranches(unusable))
+        return tranches, self.stage("stages/loans", lambda: model.loans_from(_counted(tranches)))
+
     def _panel(self, model: DebtModel) -> DataFrame:
-        entities, loans = run_together(
-            self.spark,
-            lambda: self.stage("stages/entities", lambda: model.entities(model.input_series)),
-            lambda: self.stage("stages/loans", lambda: model.loans),
-        )
-        staged = _StagedModel(model, entities, loans)
         own = [*self.definitions.extra_series, *outputs(self.definitions.formulas)]
         hidden = {name.lower() for name in own}
-        series = [*(name for name in PANEL_SERIES if name not in hidden), *own]
-        return self.stage("panel", lambda: round_amounts(staged.series(*series)))
+        return round_amounts(model.series(*(n for n in PANEL_SERIES if n not in hidden), *own))
+
+
+def _counted(digest: DataFrame) -> DataFrame:
+    return digest.where("rejected IS NULL").drop("rejected")
+
+
+def _rejected(digest: DataFrame) -> DataFrame:
+    return digest.where("rejected IS NOT NULL").select("rejected.*")
 
 
 def _fingerprint(inputs: Inputs, figures: Sequence[str]) -> str:
@@ -114,6 +140,32 @@ def _fingerprint(inputs: Inputs, figures: Sequence[str]) -> str:
     return files.fingerprint(inputs.spark, paths)
 
 
+class _IntakeModel(DebtModel):
+    """The model that reduces the raw logs, keeping what the reports need to know of them."""
+
+    @property
+    def creditors(self) -> DataFrame:
+        return lookup(ledgers.creditors(self.inputs.series_catalog))
+
+    def cells(self, codes: Iterable[str]) -> DataFrame:
+        """Also those of all required series, and one for the revisions without a usable year."""
+        feeds = lookup(self.inputs.series_catalog.select("series_code", "feed"))
+        return current_cells(
+            self.inputs.series_cells.join(feeds, "series_code", "left")
+            .where(f"{IS_ANNUAL_SERIES} OR {one_of('series_code', codes)}")
+            .withColumn("fiscal_year", F.expr(f"IF({PLAUSIBLE_YEAR}, fiscal_year, {NO_YEAR})"))
+        )
+
+    def digested_payments(self) -> DataFrame:
+        lines, catalog = self.inputs.old_service, self.inputs.series_catalog
+        return ledgers.digest(ledgers.judged_payments(lines, self.settings, catalog), "creditor")
+
+    def digested_tranches(self, unusable_terms: DataFrame) -> DataFrame:
+        lines, instruments = self.inputs.disbursements, self.inputs.instruments
+        judged = ledgers.judged_tranches(lines, self.settings, instruments, unusable_terms)
+        return ledgers.digest(judged, "instrument")
+
+
 class _StagedModel(DebtModel):
     """The model with the log and the ledgers already reduced, by stages that have finished."""
 

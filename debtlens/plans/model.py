@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from debtlens.codes import FX_CODES, RESIDUAL_BILL, SERIES_CODES
 from debtlens.functions.scalar import literal, one_of
 from debtlens.functions.series import zero_in_projection
-from debtlens.indicators import INDICATORS
 from debtlens.operators import fc_debt, lc_debt, ledgers, old_debt, rates, terms
 from debtlens.operators.book import BOOK_SERIES, debt_book, feeds, new_debt_sums
 from debtlens.operators.cells import (

@@ -26,33 +26,28 @@ def unusable_terms(model: DebtModel) -> DataFrame:
 def rejected_tranches(model: DebtModel) -> DataFrame:
     """Lines of planned borrowing that enter no schedule."""
     tranches, instruments = model.inputs.disbursements, model.inputs.instruments
-    return ledgers.rejected_tranches(tranches, model.settings, instruments, unusable_terms(model))
+    judged = ledgers.judged_tranches(tranches, model.settings, instruments, unusable_terms(model))
+    return ledgers.rejected(judged)
 
 
 def rejected_payments(model: DebtModel) -> DataFrame:
     """Lines of existing debt service that enter no valuation."""
-    inputs = model.inputs
-    return ledgers.rejected_payments(inputs.old_service, model.settings, inputs.series_catalog)
+    payments, catalog = model.inputs.old_service, model.inputs.series_catalog
+    return ledgers.rejected(ledgers.judged_payments(payments, model.settings, catalog))
 
 
 def missing_inputs(model: DebtModel) -> DataFrame:
     """Required series that an entity never sent."""
-    inputs = model.inputs
-    return cells.missing_inputs(inputs.series_cells, model.settings, inputs.series_catalog)
+    catalog = model.inputs.series_catalog
+    sent = cells.sent_series(model.inputs.series_cells, catalog)
+    return cells.missing_inputs(model.settings.join(sent, "entity_id", "left"), catalog)
 
 
-def report_steps(
-    model: DebtModel, output: str, *reports: Report, run_id: str | None = None
-) -> list[Callable[[], DataFrame]]:
-    """Steps that each publish a report as `<output>/quarantine/<its name>` and return its rows.
-
-    With a `run_id`, a report that the same run has already published is not made again.
-    """
+def report_steps(model: DebtModel, output: str, *reports: Report) -> list[Callable[[], DataFrame]]:
+    """Steps that each publish a report as `<output>/quarantine/<its name>` and return its rows."""
 
     def step(report: Report) -> Callable[[], DataFrame]:
         table = ResultTable(model.inputs.spark, f"{output}/quarantine/{report.__name__}")
-        if run_id is None:
-            return lambda: table.publish(report(model))
-        return lambda: table.publish_once(lambda: report(model), run_id)
+        return lambda: table.publish(report(model))
 
     return [step(report) for report in reports]

@@ -9,9 +9,9 @@ from debtlens.cli import main
 from debtlens.operators.custom import smoothed
 from debtlens.operators.formulas import FormulaError
 from debtlens.operators.panel import PANEL_KEY
-from debtlens.plans import publications
+from debtlens.plans import publications, quarantine
 from debtlens.plans.analysis import PANEL_SERIES, AnalysisRun, run_analysis
-from debtlens.plans.incremental import refresh_analysis
+from debtlens.plans.incremental import LOGS, refresh_analysis
 from debtlens.sources import files
 from debtlens.sources.results import ResultTable
 from tests import builders as make
@@ -24,12 +24,25 @@ def finished_writes(folder) -> set[str]:
     return {str(marker.parent.relative_to(folder)) for marker in folder.rglob("_SUCCESS")}
 
 
-def test_a_stopped_analysis_resumes_without_redoing_stages(spark, odd_folder, tmp_path, capsys):
+@pytest.fixture
+def read(monkeypatch) -> list[str]:
+    """For each table that gets published, the files that it is computed from."""
+    seen, publish = [], ResultTable.publish
+
+    def recording(self, rows, label=""):
+        seen.append(" ".join(rows.inputFiles()))
+        return publish(self, rows, label)
+
+    monkeypatch.setattr(ResultTable, "publish", recording)
+    return seen
+
+
+def test_a_stopped_analysis_resumes_and_reads_logs_once(spark, odd_folder, tmp_path, capsys, read):
     with stopped_at("panel"):
         run_analysis(spark, odd_folder, str(tmp_path))
     assert ResultTable(spark, f"{tmp_path}/panel").last_commit() is None
     before = finished_writes(tmp_path)
-    assert len(before) == 7
+    assert len(before) == 10
 
     panel = run_analysis(spark, odd_folder, str(tmp_path))
     main(["analyse", odd_folder, str(tmp_path)])
@@ -42,6 +55,12 @@ def test_a_stopped_analysis_resumes_without_redoing_stages(spark, odd_folder, tm
         assert_same_rows(panel.select(*expected.column_names), expected)
     missing = ResultTable(spark, f"{tmp_path}/quarantine/missing_inputs").read()
     assert_same_rows(missing, cross_check("missing_inputs", odd_folder))
+    model = DebtModel.from_folder(spark, odd_folder)
+    for report in (quarantine.rejected_tranches, quarantine.rejected_payments):
+        published, expected = quarantined(spark, tmp_path, report.__name__), report(model)
+        assert published.columns == expected.columns
+        assert published.exceptAll(expected).union(expected.exceptAll(published)).isEmpty()
+    assert [sum(f"/{log}.parquet" in paths for paths in read) for log in LOGS] == [1, 1, 1, 1]
 
 
 def test_changed_inputs_have_another_fingerprint(spark, small_folder, tmp_path):

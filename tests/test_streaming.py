@@ -67,6 +67,25 @@ def test_a_cancellation_reschedules_only_its_own_entity(spark, tmp_path, arrival
     assert tuples(spark.read.parquet(job.results.last_written()), "entity_id") == [(1,)]
 
 
+def test_a_batch_of_one_entity_reads_one_bucket(spark, tmp_path, no_broadcasts, monkeypatch):
+    entities = [make.entity(n, last_year=2020) for n in range(40)]
+    inputs = make.inputs(spark, entity_params=entities, instruments=[make.instrument("a", 5, 0, 1)])
+    job = ForeignCurrencyService(inputs, f"{tmp_path}/out")
+    booked = [make.tranche("a", 2020, 8.0, entity_id=n) for n in range(40)]
+    job.apply(make.table(spark, "disbursements", booked), "first")
+    scanned, scan = [], job.drawings._scan
+
+    def recording(commit, layers):
+        scanned.extend(layers := list(layers))
+        return scan(commit, layers)
+
+    monkeypatch.setattr(job.drawings, "_scan", recording)
+    job.apply(make.table(spark, "disbursements", [make.tranche("a", 2020, 1.0)]), "second")
+    assert len({layer.rpartition("=")[2] for layer in scanned}) == 1
+    stocks = tuples(job.results.read(), "entity_id", "stock")
+    assert stocks == [(n, 9 if n == 1 else 8) for n in range(40)]
+
+
 def test_only_a_newer_good_sheet_replaces_results(spark, tmp_path, arrivals):
     entities = [make.entity(first_year=2019, last_year=2020)]
     inputs = make.inputs(spark, entity_params=entities, series_catalog=[make.declared("GE")])
