@@ -11,10 +11,15 @@ def discount_factor(years_ahead: str) -> str:
     return f"pow(1 + discount_rate / 100, -({years_ahead}))"
 
 
-def remaining_pv(payments: str, time: str = "fiscal_year - projection_year") -> str:
-    """Present value of the payments of all later years. A missing payment counts as 0."""
+def remaining_pv(
+    payments: str, time: str = "fiscal_year - projection_year", window: str = "from_end"
+) -> str:
+    """Present value of the payments of all later years. A missing payment counts as 0.
+
+    Between other windows over wide rows, `window="later"` spares two sorts of those rows.
+    """
     factor = discount_factor(time)
-    return f"(nvl(sum(({payments}) * {factor}) OVER later, 0) / {factor})"
+    return f"(nvl(sum(({payments}) * {factor}) OVER {window}, 0) / {factor})"
 
 
 def runoff(opening: str, payments: str) -> str:

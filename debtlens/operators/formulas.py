@@ -6,6 +6,7 @@ A formula may use the table's columns, earlier formulas, and these windows over
     OVER to_date   up to and including this year
     OVER earlier   the years before this one
     OVER later     the years after this one
+    OVER from_end  the same, last year first; a sum over them is a running one, but needs a sort
     OVER horizon   all years
 
 With the prefix `period_`, a window does not reach across the start of the projection.
@@ -32,6 +33,7 @@ _FRAMES = {
     "to_date": "ROWS UNBOUNDED PRECEDING",
     "earlier": "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
     "later": "ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING",
+    "from_end": "DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING",
     "horizon": "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING",
 }
 _NAMED_WINDOW = re.compile(rf"\bOVER\s+(period_)?({'|'.join(_FRAMES)})\b", re.IGNORECASE)

@@ -24,9 +24,10 @@ OLD_DEBT_SERIES = {
 }
 
 
-def service_pv(service: str, years_back: int = 2) -> str:
+def service_pv(service: str, years_back: int = 2, window: str = "later") -> str:
     """Present value of the service still to come, from `years_back` years before the projection."""
-    return f"IF(fiscal_year >= projection_year - {years_back}, {remaining_pv(service)}, NULL)"
+    worth = remaining_pv(service, window=window)
+    return f"IF(fiscal_year >= projection_year - {years_back}, {worth}, NULL)"
 
 
 def service_series(payments: DataFrame, names: Iterable[str]) -> DataFrame:
@@ -39,7 +40,7 @@ def service_series(payments: DataFrame, names: Iterable[str]) -> DataFrame:
 def valuation(payments: DataFrame, settings: DataFrame, years_back: int = 2) -> DataFrame:
     """Each creditor's service in every year of the horizon, and the value of what remains."""
     years = densify(net_by_year(payments, "creditor"), settings, series="creditor")
-    formulas = {"service": "nvl(amount, 0)", "pv": service_pv("service", years_back)}
+    formulas = {"service": "nvl(amount, 0)", "pv": service_pv("service", years_back, "from_end")}
     valued = derive(years, formulas, within=["creditor"])
     return valued.select("entity_id", "creditor", "fiscal_year", *formulas)
 
