@@ -39,7 +39,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert given - civil == Counter(range(100, 115))
     assert civil - unique == Counter([200, 201, 9002, 9003, None, 9009, 9009])
     assert unique - clean == Counter([300])
-    assert set(mixed) == set(clean) - {9001} and set(mixed.values()) == {1, 2}
+    assert set(mixed) == set(clean) - {9001}
+    assert {mixed[n] / clean[n] for n in mixed} == {1, 2}
     assert encoded == mixed
 
 
