@@ -1,7 +1,7 @@
 """CSV files as desks keep them: input sheets, rate tables and repayment profiles."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,19 +26,25 @@ def land_sheets(sheets: DataFrame, folder: str) -> None:
 
     Every subfolder is a job of its own, so that no commit has to handle more files than that.
     """
-    spark, staging = sheets.sparkSession, work_folder(sheets.sparkSession, "sheets-to-land")
-    groups = math.ceil(sheets.count() / FILES_PER_GROUP)
     in_utc = "timestampadd(MICROSECOND, unix_micros(received_at), TIMESTAMP_NTZ '1970-01-01')"
-    named = sheets.selectExpr(
-        f"concat_ws('_', entity_id, sheet_id, date_format({in_utc}, {literal(_INSTANT)})) || 'Z'",
-        "nvl(csv_text, '')",
-        f"pmod(xxhash64(sheet_id), {max(groups, 1)})",
-    ).toDF("sheet", "csv_text", "part")
-    named.write.partitionBy("part").parquet(staging)
-    for part in filter(files.is_visible, files.list_names(spark, staging)):
-        texts = spark.read.schema("sheet STRING, csv_text STRING").parquet(f"{staging}/{part}")
-        texts = texts.repartition(spark.sparkContext.defaultParallelism, "sheet")
-        texts.write.partitionBy("sheet").text(f"{folder}/group-{part.removeprefix('part=')}")
+    name = f"concat_ws('_', entity_id, sheet_id, date_format({in_utc}, {literal(_INSTANT)})) || 'Z'"
+    named = sheets.selectExpr(f"{name} AS sheet", "nvl(csv_text, '') AS csv_text")
+    cores = sheets.sparkSession.sparkContext.defaultParallelism
+    for number, group in enumerate(_groups(named, math.ceil(sheets.count() / FILES_PER_GROUP))):
+        writer = group.repartition(cores, "sheet").write.partitionBy("sheet")
+        writer.text(f"{folder}/group-{number}")
+
+
+def _groups(named: DataFrame, count: int) -> Iterator[DataFrame]:
+    """The sheets in `count` parts. Several are stored first, so that each is read on its own."""
+    if count <= 1:
+        yield named
+        return
+    spark, store = named.sparkSession, work_folder(named.sparkSession, "sheets-to-land")
+    parted = named.selectExpr("*", f"pmod(xxhash64(sheet), {count}) AS part")
+    parted.write.partitionBy("part").parquet(store)
+    for part in filter(files.is_visible, files.list_names(spark, store)):
+        yield spark.read.schema(named.schema).parquet(f"{store}/{part}")
 
 
 def read_sheets(
