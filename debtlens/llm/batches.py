@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from debtlens.llm.arrays import chunks
 
 SLICE_BYTES = 2**20
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
 
 Columns = Mapping[str, object]
 
@@ -34,7 +35,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Like `map_slices`, for a function that keeps state over all slices of a partition."""
-    _share_package(rows.sparkSession.sparkContext)
+    _prepare(rows.sparkSession)
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
@@ -47,7 +48,7 @@ def map_partitions(
 
 def text_function(docs: DataFrame, function: Callable[[pa.Array], np.ndarray]) -> Column:
     """A double column computed from slices of the `text` of `docs`; no other column is sent."""
-    _share_package(docs.sparkSession.sparkContext)
+    _prepare(docs.sparkSession)
 
     def run(column: pa.Array) -> pa.Array:
         parts = _slices([pa.record_batch({"text": column})])
@@ -71,6 +72,16 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch[part]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Have Spark send rows to Python in small batches, unless the caller has chosen their size.
+
+    A task holds its batch several times over, outside the heap and again in Python. The setting
+    stays in force, because Spark reads it only when the rows are computed.
+    """
+    spark.conf.set(TRANSFER_SETTING, spark.conf.get(TRANSFER_SETTING, str(TRANSFER_BYTES)))
+    _share_package(spark.sparkContext)
+
+
 def _share_package(context: SparkContext) -> None:
     """Let the workers of a local session import this package even if it is not installed."""
     package = Path(__file__).resolve().parents[1]

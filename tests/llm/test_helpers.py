@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from debtlens.llm.arrays import chunks
+from debtlens.llm.batches import TRANSFER_BYTES, TRANSFER_SETTING, map_slices
 from debtlens.llm.components import connected_components
 from debtlens.llm.corpus import labelled_sample
 from debtlens.llm.logistic import fit_logistic, sigmoid
@@ -43,6 +44,18 @@ def test_chunks_keep_the_budget_but_never_split_an_item():
     assert parts == [slice(0, 2), slice(2, 3), slice(3, 6), slice(6, 7)]
 
 
+def test_python_gets_small_batches_unless_the_caller_sizes_them(spark):
+    rows = spark.range(0, 400, 1, 1).selectExpr("repeat(string(id % 10), 100000) AS text")
+
+    def largest_batch() -> int:
+        held = map_slices(rows, lambda part: {"held": [part.get_total_buffer_size()]}, "held LONG")
+        return held.agg(F.max("held")).first()[0]
+
+    assert largest_batch() < 1.5 * TRANSFER_BYTES
+    with session_settings(spark, {TRANSFER_SETTING: "64m"}):
+        assert largest_batch() > 5 * TRANSFER_BYTES
+
+
 def test_offsets_run_across_partitions(spark):
     rows = spark.range(500).selectExpr("id", "id % 7 * 1000000000 AS amount")
     with session_settings(spark, MANY_PARTITIONS):
