@@ -104,13 +104,25 @@ class KeySet:
         """
         columns = rows.columns
         if not is_small(self.values):
-            rows = rows.where(self._might_hold)
+            rows = rows.where(self.might_hold)
         return balanced_join(rows, self.values, [self.column], spread_by, "semi").select(*columns)
 
+    @property
+    def is_selective(self) -> bool:
+        """Whether the values are few enough for `might_hold` to be false for most others."""
+        return self._count <= 16 * MAX_FILTER_WORDS
+
+    @cached_property
+    def _count(self) -> int:
+        return self.values.count()
+
     @cached_property
-    def _might_hold(self) -> Column:
-        """A value sets four bits of one 64-bit word, and there is a word for every four values."""
-        size = min(self.values.count() // 4 + 1, MAX_FILTER_WORDS)
+    def might_hold(self) -> Column:
+        """A condition that is true for all the values and, up to some millions, for few others.
+
+        A value sets four bits of one 64-bit word, and there is a word for every four values.
+        """
+        size = min(self._count // 4 + 1, MAX_FILTER_WORDS)
         hashed = f"xxhash64(`{self.column}`)"
         word = F.expr(f"int(shiftrightunsigned({hashed}, 24) % {size})")
         bits = F.expr(" | ".join(f"(1L << int({hashed} >> {6 * n} & 63))" for n in range(4)))

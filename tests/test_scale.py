@@ -102,7 +102,14 @@ def test_no_row_of_an_untouched_entity_reaches_the_model(spark, small_folder, no
 
 def test_the_bloom_filter_drops_nearly_all_other_rows(spark):
     keys = joins.KeySet(spark.range(0, 100_000, 50), "id")
-    assert 2000 <= spark.range(100_000).where(keys._might_hold).count() < 3000
+    assert 2000 <= spark.range(100_000).where(keys.might_hold).count() < 3000
+
+
+def test_a_full_bloom_filter_says_so(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", 100)
+    most, more = (joins.KeySet(spark.range(count), "id") for count in (1600, 1601))
+    assert most.is_selective and not more.is_selective
+    assert spark.range(10_000, 20_000).where(most.might_hold).count() < 2500
 
 
 def test_a_much_copied_root_is_spread(spark, no_broadcasts):
