@@ -5,6 +5,10 @@ text, and a Hamming index returns all item windows within the radius. The stride
 for an unchanged item always to be proposed. A proposal counts if the text at that place holds
 enough of the item's shingles, each weighted by the length of its words.
 
+A long item, such as a reading passage, also leaks in excerpts. So it is searched for as overlapping
+sections, and judged by the one that matches best. Any unchanged excerpt that is a quarter longer
+than a section holds a whole one, and is always found.
+
 Case and ASCII punctuation are ignored. The benchmark is broadcast in blocks of bounded size, each
 costing one pass over the documents, which are not shuffled. Rows are judged by their text, so ids
 of documents and items may be null or repeated. Null, empty and too short items match nothing.
@@ -39,12 +43,15 @@ class LeakSearch:
     shingle_words: int = 5
     min_similarity: float = 0.8  # The share of an item's shingle weight that must be present.
     min_item_words: int = 8  # Shorter items cannot be told from ordinary phrases.
+    section_words: int = 64  # Longer items are searched for in sections of this length.
     radius: int = 11  # Bits of 64 in which the fingerprints of two windows may differ.
     block_bytes: int = 2**18  # Benchmark text that is indexed at a time.
 
     def __post_init__(self) -> None:
         if not max(self.shingle_words, 4) <= self.min_item_words <= MAX_WINDOW_WORDS:
             raise ValueError(f"min_item_words must cover a shingle and be 4 to {MAX_WINDOW_WORDS}")
+        if self.section_words < self.min_item_words:
+            raise ValueError("section_words cannot be less than min_item_words")
 
 
 def find_leaks(
@@ -106,6 +113,18 @@ def _words(column: pa.Array) -> Words:
     return Words(column, lower=True, separators=string.punctuation)
 
 
+def _sections(items: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
+    """Overlapping runs of `length` words that cover each item, and the item that each is from."""
+    words, step = _words(items), length // 4
+    spare = np.maximum(words.counts - length, 0)
+    counts = np.where(words.counts > 0, -(-spare // step) + 1, 0)
+    item = owners(counts)
+    first = words.bounds[item] + np.minimum(ranges(0, counts) * step, spare[item])
+    last = first + np.minimum(words.counts[item], length) - 1
+    spans = zip(words.starts[first].tolist(), words.ends[last].tolist())
+    return pa.array([words.data[start:end].decode() for start, end in spans], pa.string()), item
+
+
 class _LengthGroup:
     """All windows of one width in `items`, each of which has at least `shortest` words."""
 
@@ -130,11 +149,15 @@ class _LengthGroup:
 
 
 class _ItemIndex:
-    """A block of benchmark items: their windows by length group, and their weighted shingles."""
+    """A block of benchmark items: their windows by length group, and their weighted shingles.
+
+    Each section counts as an item of its own until matches are reported.
+    """
 
     def __init__(self, items: pa.Array, search: LeakSearch):
         self._search = search
-        words = _words(items)
+        sections, self._item_of = _sections(items, search.section_words)
+        words = _words(sections)
         hasher = WindowHasher(words.hashes)
         ladder = [search.min_item_words]
         while ladder[-1] * 3 // 2 <= MAX_WINDOW_WORDS:
@@ -162,7 +185,8 @@ class _ItemIndex:
         proposed = np.unique(np.concatenate([np.empty((0, 3), np.int64), *proposed]), axis=0)
         similarity, first_word = self._verify(words, *np.ascontiguousarray(proposed.T))
         accepted = np.flatnonzero(similarity >= self._search.min_similarity)
-        accepted = accepted[np.argsort(-similarity[accepted], kind="stable")]
+        accepted = accepted[np.lexsort((first_word[accepted], -similarity[accepted]))]
+        proposed[:, 1] = self._item_of[proposed[:, 1]]
         best = accepted[np.unique(proposed[accepted, :2], axis=0, return_index=True)[1]]
         return (*proposed[best, :2].T, first_word[best], similarity[best])
 

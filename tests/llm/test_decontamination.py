@@ -73,6 +73,21 @@ def test_changed_items_are_judged_by_their_weighted_shingles(spark):
     ]
 
 
+def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(spark):
+    parts = ITEMS[700].split()
+
+    def quoting(start: int, length: int) -> str:
+        return " ".join([prose(start % 23, start), *parts[start : start + length], prose(9, "end")])
+
+    leaking = [(start, quoting(start, 80)) for start in range(621)]
+    clean = [(1000 + start, quoting(start, 40)) for start in range(0, 661, 5)]
+    report = contamination(corpus(spark, leaking + clean), benchmark(spark, ITEMS.items()))
+    assert tuples(report) == [
+        *((doc_id, True, 1, 1) for doc_id, _ in leaking),
+        *((doc_id, False, 0, 0) for doc_id, _ in clean),
+    ]
+
+
 def test_odd_rows_stay_unless_they_hold_an_item(spark, no_broadcasts):
     leaking = [(None, ITEMS[20]), (9010, ITEMS[9]), (1, f"{prose(200_000, 'x')} {ITEMS[30]}")] * 2
     items = [(None, ITEMS[20]), (1, ITEMS[9]), (1, ITEMS[30]), (2, None), (3, ""), (4, "one")] * 2
