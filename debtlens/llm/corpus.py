@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from debtlens.operators.joins import balanced_join
+from debtlens.operators.joins import KeySet, balanced_join, is_small
 from debtlens.session import materialize, session_settings
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -40,7 +40,7 @@ def join_rows(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     A document's own columns come back in the struct `row`, so their names clash with nothing.
     """
     packed = docs.select(F.struct("*").alias("row"), *row_key())
-    return balanced_join(packed, facts, ROW_KEY, "row_hash", how)
+    return _sparse_join(packed, facts, ROW_KEY, how)
 
 
 def with_text(docs: DataFrame, text: Column) -> Column:
@@ -61,9 +61,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     if repeated.isEmpty():
         return docs
     packed = docs.select(F.struct("*").alias("row"), *row_key())
-    single = balanced_join(packed, repeated, ["id_key"], "row_hash", "anti")
+    single = _sparse_join(packed, repeated, ["id_key"], "anti")
     merged = (
-        balanced_join(packed, repeated, ["id_key"], "row_hash", "semi")
+        _sparse_join(packed, repeated, ["id_key"], "semi")
         .groupBy(*ROW_KEY)
         .agg(F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row"))
     )
@@ -85,3 +85,18 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     picked = thinned.orderBy(draw, "doc_id").limit(max_rows)
     sample = texts(docs).join(F.broadcast(picked), "doc_id")
     return stored(sample.groupBy("doc_id", "label").agg(F.max("text").alias("text")), "sample")
+
+
+def _sparse_join(packed: DataFrame, facts: DataFrame, on: list[str], how: str) -> DataFrame:
+    """An inner, semi, left or anti join that moves only the texts that may have a fact.
+
+    Where the facts are too many to broadcast, a Bloom filter of their ids lets the other texts go
+    round the shuffle. Only if they are too many for that as well are all texts shuffled.
+    """
+    ids = KeySet(facts, "id_key")
+    if is_small(facts) or not ids.is_selective:
+        return balanced_join(packed, facts, on, "row_hash", how)
+    joined = balanced_join(packed.where(ids.might_hold), facts, on, "row_hash", how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(packed.where(~ids.might_hold), allowMissingColumns=True)

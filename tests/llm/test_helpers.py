@@ -4,6 +4,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -12,11 +13,11 @@ from pytest import approx
 from debtlens.llm.arrays import chunks
 from debtlens.llm.batches import TRANSFER_BYTES, TRANSFER_SETTING, map_slices
 from debtlens.llm.components import connected_components
-from debtlens.llm.corpus import labelled_sample
+from debtlens.llm.corpus import join_rows, labelled_sample, row_key, stored
 from debtlens.llm.logistic import fit_logistic, sigmoid
 from debtlens.llm.prefix_sums import with_offsets
 from debtlens.llm.words import Words
-from debtlens.operators.joins import skew_join
+from debtlens.operators.joins import balanced_join, skew_join
 from debtlens.session import session_settings
 from tests.builders import tuples
 from tests.llm.corpora import corpus, labels, words_of
@@ -73,6 +74,27 @@ def test_a_skewed_join_is_whole_and_spread(spark, no_broadcasts):
     assert np.bincount([row[2] for row in found]).max() < 0.2 * len(found)
 
 
+@pytest.mark.parametrize("how", ["inner", "semi", "left", "anti"])
+def test_texts_without_a_fact_go_round_the_shuffle(spark, no_broadcasts, monkeypatch, how):
+    shuffled = []
+
+    def counting(rows, *arguments):
+        shuffled.append(rows.count())
+        return balanced_join(rows, *arguments)
+
+    monkeypatch.setattr("debtlens.llm.corpus.balanced_join", counting)
+    rows = [(n, "known" if n % 50 == 0 else "other") for n in range(2000)]
+    docs = corpus(spark, [*rows, (None, "known"), (None, None), (50, "known"), (50, "other")])
+    is_known = F.col("text").eqNullSafe("known")
+    facts = stored(docs.where(is_known).select(*row_key(), F.lit(1).alias("n")).distinct(), "facts")
+    joined = join_rows(docs, facts, how)
+    expected = {"left": docs, "anti": docs.where(~is_known)}.get(how, docs.where(is_known))
+    assert tuples(joined.select("row.*")) == tuples(expected)
+    assert 42 <= sum(shuffled) < 100
+    if how in ("inner", "left"):
+        assert tuples(joined.where("n = 1").select("row.*")) == tuples(docs.where(is_known))
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     path = np.random.default_rng(1).permutation(40).tolist()
     links = [*zip(path, path[1:]), *((150, n) for n in range(100, 200)), (300, 300)]
