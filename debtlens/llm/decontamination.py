@@ -9,16 +9,19 @@ A long item, such as a reading passage, also leaks in excerpts. So it is searche
 sections, and judged by the one that matches best. Any unchanged excerpt that is a quarter longer
 than a section holds a whole one, and is always found.
 
-Case and ASCII punctuation are ignored. The benchmark is broadcast in blocks of bounded size, each
-costing one pass over the documents, which are not shuffled. Rows are judged by their text, so ids
-of documents and items may be null or repeated. Null, empty and too short items match nothing.
+The benchmark is broadcast in blocks of bounded size, and documents are not shuffled. The search
+reads them once: with several blocks, that pass stores the texts that have enough of the benchmark's
+shingles close together for any proposal to count, and the blocks search those. The result is equal.
+
+Case and ASCII punctuation are ignored. Rows are judged by their text, so ids of documents and items
+may be null or repeated. Null, empty and too short items match nothing.
 """
 
 import math
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.llm.arrays import bounds_of, chunks, find, mix, owners, ranges
-from debtlens.llm.batches import Columns, columns_of, map_partitions
+from debtlens.llm.batches import Columns, columns_of, map_partitions, map_slices
 from debtlens.llm.corpus import ROW_KEY, join_rows, row_key, stored, texts
+from debtlens.llm.shingle_screen import ShingleScreen
 from debtlens.llm.simhash import MAX_WINDOW_WORDS, HammingIndex, WindowHasher
 from debtlens.llm.words import Words
 
@@ -50,6 +54,8 @@ class LeakSearch:
     def __post_init__(self) -> None:
         if not max(self.shingle_words, 4) <= self.min_item_words <= MAX_WINDOW_WORDS:
             raise ValueError(f"min_item_words must cover a shingle and be 4 to {MAX_WINDOW_WORDS}")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1")
         if self.section_words < self.min_item_words:
             raise ValueError("section_words cannot be less than min_item_words")
 
@@ -67,6 +73,8 @@ def find_leaks(
     blocks = math.ceil(size / search.block_bytes)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     keyed = texts(docs, *row_key())
+    if blocks > 1:
+        keyed = _suspects(keyed, items, search)
     passes = (_search_block(keyed, items.where(block == n), search) for n in range(blocks))
     return reduce(DataFrame.unionByName, passes)
 
@@ -93,6 +101,37 @@ def decontaminate(
     return join_rows(docs, stored(leaks, "leaks"), "anti").select("row.*")
 
 
+def _suspects(keyed: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """The rows of `keyed` in which a proposal for any of `items` could count, and few others."""
+    known = map_slices(items, partial(_demands, search), "shingle BIGINT, hits BIGINT, span BIGINT")
+    screen = ShingleScreen.of(stored(known, "benchmark-shingles"))
+    shared = keyed.sparkSession.sparkContext.broadcast(screen)
+
+    def sift(batch: pa.RecordBatch) -> Columns:
+        shingles, counts = _words(batch["text"]).shingles(search.shingle_words)
+        return columns_of(batch.filter(shared.value.passes(shingles, counts)))
+
+    suspects = stored(map_slices(keyed, sift, keyed.schema.toDDL()), "suspects")
+    shared.unpersist()
+    return suspects
+
+
+def _demands(search: LeakSearch, items: pa.RecordBatch) -> Columns:
+    """Each section's shingles, with the `span` that is verified and the fewest `hits` that do."""
+    words = _words(_sections(items["text"], search.section_words)[0])
+    shingles, sizes, weights = _weighted_shingles(words, search.shingle_words)
+    section, heaviest = owners(sizes), np.ones(len(sizes), np.int64)
+    np.maximum.at(heaviest, section, weights)
+    needed = search.min_similarity * np.bincount(section, weights, len(sizes))
+    hits = np.maximum(np.ceil(needed / heaviest - 1e-9), 1).astype(np.int64)
+    is_searched = words.counts[section] >= search.min_item_words
+    return {
+        "shingle": shingles.view(np.int64)[is_searched],
+        "hits": hits[section[is_searched]],
+        "span": (sizes + 2 * _slack(sizes))[section[is_searched]],
+    }
+
+
 def _search_block(keyed: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     shared = keyed.sparkSession.sparkContext.broadcast(items.toArrow())
 
@@ -113,6 +152,18 @@ def _words(column: pa.Array) -> Words:
     return Words(column, lower=True, separators=string.punctuation)
 
 
+def _weighted_shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All shingles, their number in each text, and the bytes of each one's words."""
+    shingles, counts = words.shingles(size)
+    first, letters = ranges(words.bounds[:-1], counts), bounds_of(words.ends - words.starts)
+    return shingles, counts, letters[first + size] - letters[first]
+
+
+def _slack(sizes: np.ndarray) -> np.ndarray:
+    """How far a match may reach beyond either end of an item of so many shingles."""
+    return sizes // 8 + 2
+
+
 def _sections(items: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
     """Overlapping runs of `length` words that cover each item, and the item that each is from."""
     words, step = _words(items), length // 4
@@ -168,10 +219,8 @@ class _ItemIndex:
             for rung in np.unique(rungs[rungs >= 0])
         ]
 
-        shingles, self._sizes = words.shingles(search.shingle_words)
-        item, first = owners(self._sizes), ranges(words.bounds[:-1], self._sizes)
-        letters = bounds_of(words.ends - words.starts)
-        weights = letters[first + search.shingle_words] - letters[first]
+        shingles, self._sizes, weights = _weighted_shingles(words, search.shingle_words)
+        item = owners(self._sizes)
         self._keys, at, self._repeats = np.unique(
             shingles + mix(item), return_index=True, return_counts=True
         )
@@ -198,7 +247,7 @@ class _ItemIndex:
         The window is a little wider than the item, to allow for insertions.
         """
         shingles, counts = words.shingles(self._search.shingle_words)
-        slack = self._sizes[item] // 8 + 2
+        slack = _slack(self._sizes[item])
         low = np.clip(start - slack, 0, counts[text])
         widths = np.clip(start + self._sizes[item] + slack, low, counts[text]) - low
         base = bounds_of(counts)[text]

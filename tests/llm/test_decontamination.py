@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from debtlens.llm import decontamination, shingle_screen
+from debtlens.llm.corpus import texts
 from debtlens.llm.decontamination import LeakSearch, contamination, decontaminate, find_leaks
 from debtlens.llm.simhash import HammingIndex, WindowHasher
 from tests.builders import tuples
@@ -88,6 +90,35 @@ def test_an_excerpt_of_a_long_item_is_found_wherever_it_starts(spark):
     ]
 
 
+@pytest.mark.parametrize("min_similarity", [0.3, 0.8])
+def test_a_benchmark_in_blocks_gives_the_same_leaks(spark, min_similarity):
+    lopsided = f"{'z' * 900} {prose(40, 'lopsided')}"
+    items = benchmark(spark, [*ITEMS.items(), (1, lopsided), (None, ITEMS[9]), (2, ""), (3, "one")])
+    rows = [
+        (100 * length + edits, f"{prose(edits, length)} {edited(text, range(0, 3 * edits, 3))}")
+        for length, text in ITEMS.items()
+        for edits in range(4)
+    ]
+    docs = corpus(spark, [*rows, (1, edited(lopsided, [5, 10, 15])), *odd_rows()])
+    whole, in_blocks = (
+        tuples(find_leaks(docs, items, LeakSearch(min_similarity=min_similarity, block_bytes=size)))
+        for size in (2**18, 12_000)
+    )
+    assert in_blocks == whole and len(whole) > 2 * len(ITEMS)
+
+
+def test_blocks_search_only_suspect_texts(spark, monkeypatch):
+    parts = ITEMS[60].split()
+    scattered = f" {prose(200, 'between')} ".join(" ".join(parts[n : n + 5]) for n in range(56))
+    rows = [(0, f"{prose(90, 0)} {ITEMS[60]}"), (1, scattered)]
+    docs = texts(corpus(spark, rows + [(n, prose(200, n)) for n in range(2, 300)]))
+    items = benchmark(spark, ITEMS.items())
+    assert tuples(decontamination._suspects(docs, items, LeakSearch()), "doc_id") == [(0,)]
+    assert decontamination._suspects(docs, benchmark(spark, [(1, "")]), LeakSearch()).isEmpty()
+    monkeypatch.setattr(shingle_screen, "MAX_SLOTS", 1)
+    assert decontamination._suspects(docs, items, LeakSearch()).count() == 300
+
+
 def test_odd_rows_stay_unless_they_hold_an_item(spark, no_broadcasts):
     leaking = [(None, ITEMS[20]), (9010, ITEMS[9]), (1, f"{prose(200_000, 'x')} {ITEMS[30]}")] * 2
     items = [(None, ITEMS[20]), (1, ITEMS[9]), (1, ITEMS[30]), (2, None), (3, ""), (4, "one")] * 2
