@@ -3,15 +3,22 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder with the
 `labels` and `benchmark` tables. All but the last return the columns that they were given. Null ids,
 sources and texts, repeated rows and empty tables are treated as each operator's module describes.
+
+`spark-submit corpus_pipeline.py INPUT OUTPUT` publishes a token store, and resumes if stopped.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from debtlens.llm import queries
-from debtlens.llm.corpus import stored
+from debtlens.llm.corpus import stored, write_once
 from debtlens.llm.decontamination import decontaminate
 from debtlens.llm.near_dedup import drop_near_duplicates
 from debtlens.llm.toxicity import drop_toxic
+from debtlens.session import build_session
+from debtlens.sources.files import fingerprint
+from debtlens.sources.tables import table_path
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,3 +62,35 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str, run_id: str | None = None) -> str:
+    """Keep every stage's result in `output/run_id`, and return the path of the token store.
+
+    A second call goes on after the last stage that finished. `run_id` defaults to a digest of the
+    input files' sizes and times, so other input starts a new run; name one after changing settings.
+    """
+    tables = [table_path(sf_dir, name) for name in ("documents", "labels", "benchmark")]
+    folder = f"{output}/{run_id or fingerprint(spark, tables)}"
+    docs = queries.read_table(spark, sf_dir, "documents")
+    *filters, (last, _) = STAGES
+    for name, stage in filters:
+        kept = write_once(
+            spark, folder, name, lambda path: stage(spark, docs, sf_dir).write.parquet(path)
+        )
+        docs = spark.read.parquet(kept)
+    return write_once(spark, folder, last, lambda path: queries.write_standard_tokens(docs, path))
+
+
+def main() -> None:
+    """Publish the corpus that the command line names, and print where its token store lies."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a store of token ids")
+    parser.add_argument("input", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="absolute path or URI of a folder that all executors share")
+    parser.add_argument("--run-id", help="the run to start or resume (default: by input files)")
+    options = parser.parse_args()
+    print(publish(build_session(), options.input, options.output, options.run_id))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,10 +1,14 @@
 """What all corpus operators share: stored steps, the identity of a row, and training samples."""
 
-from pyspark.sql import Column, DataFrame
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debtlens.operators.joins import KeySet, balanced_join, is_small
 from debtlens.session import materialize, session_settings
+from debtlens.sources import files
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROW_KEY = ["id_key", "row_hash"]
@@ -18,6 +22,21 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def write_once(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """The path of step `name` in `folder`; `write` fills it unless an earlier call has finished.
+
+    Each attempt gets a new path, and the file `<name>.done` names the one that finished. So a
+    stopped attempt is never read, and nothing has to be removed before the next.
+    """
+    marker = f"{folder}/{name}.done"
+    if not files.exists(spark, marker):
+        attempt = f"{name}-{uuid.uuid4().hex[:12]}"
+        with session_settings(spark, _RELEASE_SHUFFLES):
+            write(f"{folder}/{attempt}")
+        files.write_text(spark, marker, attempt)
+    return f"{folder}/{files.read_text(spark, marker)}"
+
+
 def texts(docs: DataFrame, *more: str | Column) -> DataFrame:
     """`doc_id`, a `text` that is never null, and `more`."""
     return docs.select(

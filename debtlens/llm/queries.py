@@ -44,12 +44,17 @@ def standard_toxicity_model(spark: SparkSession, docs: DataFrame, folder: str) -
     return fit_toxicity_model(docs, _training_labels(spark, folder, "toxic", _toxicity_fold()))
 
 
+def write_standard_tokens(docs: DataFrame, path: str, tokenizer_folder: str | None = None) -> None:
+    """Write `docs` as a token store. The tokenizer's folder defaults to `TOKENIZER_DIR`."""
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    write_token_store(docs, path, os.path.join(folder, TOKENIZER_FILE), END_ID)
+
+
 def stored_token_digests(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """Write `docs` as a token store, and describe each document as it is read back from there."""
-    spark, folder = docs.sparkSession, tokenizer_folder or os.environ["TOKENIZER_DIR"]
-    store = work_folder(spark, "token-store")
-    write_token_store(docs, store, os.path.join(folder, TOKENIZER_FILE), END_ID)
-    return read_token_store(spark, store, packed=True).select(
+    store = work_folder(docs.sparkSession, "token-store")
+    write_standard_tokens(docs, store, tokenizer_folder)
+    return read_token_store(docs.sparkSession, store, packed=True).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")
     )
 

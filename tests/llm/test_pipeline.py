@@ -8,6 +8,7 @@ import pytest
 import corpus_pipeline
 from debtlens.llm import queries
 from debtlens.llm.corpus import stored
+from debtlens.llm.token_store import read_token_store
 from tests.builders import tuples
 from tests.llm.corpora import benchmark, corpus, edited, labels, odd_rows, prose
 
@@ -44,6 +45,32 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert encoded == mixed
 
 
+def test_a_stopped_publication_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder = write_tables(spark, tmp_path / "in", [(n, prose(20, n)) for n in range(6)])
+    output, called = str(tmp_path / "out"), []
+
+    def keeping(name: str, condition: str):
+        def stage(spark, docs, folder):
+            called.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    def publish(second_condition: str) -> str:
+        stages = [keeping("first", "doc_id > 0"), keeping("second", second_condition)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages, corpus_pipeline.STAGES[-1]])
+        return corpus_pipeline.publish(spark, folder, output)
+
+    with pytest.raises(Exception, match="stopped while writing"):
+        publish("doc_id < 4 OR isnull(raise_error('stopped while writing'))")
+    store = publish("doc_id < 4")
+    assert publish("doc_id < 4") == store and called == ["first", "second", "second"]
+    assert tuples(read_token_store(spark, store), "doc_id") == [(1,), (2,), (3,)]
+
+    corpus(spark, [(2, "more")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert read_token_store(spark, publish("doc_id < 4")).count() == 4
+
+
 def test_an_empty_corpus_passes_every_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, []))
     assert result.columns == ["doc_id", "start", "n_tokens", "ids_crc32"] and result.count() == 0
