@@ -19,7 +19,7 @@ may be null or repeated. Null, empty and too short items match nothing.
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -37,6 +37,7 @@ from debtlens.llm.words import Words
 
 _LEAKS_SCHEMA = """doc_id BIGINT, id_key BIGINT, row_hash BIGINT, item_id BIGINT,
     first_word BIGINT, similarity DOUBLE"""
+_REPORT_SCHEMA = "doc_id BIGINT, contaminated BOOLEAN, n_items BIGINT, similarity DOUBLE"
 _SHINGLES_AT_ONCE = 2**18
 
 
@@ -67,23 +68,20 @@ def find_leaks(
 
     The columns are `doc_id`, the row key, `item_id`, the match's `first_word` and `similarity`.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
-    items = stored(items.distinct(), "benchmark")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    blocks = math.ceil(size / search.block_bytes)
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    keyed = texts(docs, *row_key())
-    if blocks > 1:
-        keyed = _suspects(keyed, items, search)
-    passes = (_search_block(keyed, items.where(block == n), search) for n in range(blocks))
-    return reduce(DataFrame.unionByName, passes)
+    return _leaks(docs, *_stored_items(benchmark, search), search)
 
 
 def contamination(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """Per row: `doc_id`, `contaminated`, `n_items`, and the highest `similarity` (0 if clean)."""
-    leaks = find_leaks(docs, benchmark, search).distinct().groupBy(*ROW_KEY)
+    """Per row: `doc_id`, `contaminated`, `n_items`, and the highest `similarity` (0 if clean).
+
+    One block gives each row its verdict as it is read. The leaks of several are merged first.
+    """
+    items, blocks = _stored_items(benchmark, search)
+    if blocks == 1:
+        return _search_block(texts(docs), items, search, _report_rows, _REPORT_SCHEMA)
+    leaks = _leaks(docs, items, blocks, search).distinct().groupBy(*ROW_KEY)
     leaks = leaks.agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
     return join_rows(texts(docs), stored(leaks, "leaks"), "left").selectExpr(
         "row.doc_id",
@@ -101,6 +99,24 @@ def decontaminate(
     return join_rows(docs, stored(leaks, "leaks"), "anti").select("row.*")
 
 
+def _stored_items(benchmark: DataFrame, search: LeakSearch) -> tuple[DataFrame, int]:
+    """The distinct items, and the number of blocks that they fill."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna(subset="text")
+    items = stored(items.distinct(), "benchmark")
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    return items, math.ceil(size / search.block_bytes)
+
+
+def _leaks(docs: DataFrame, items: DataFrame, blocks: int, search: LeakSearch) -> DataFrame:
+    keyed = texts(docs, *row_key())
+    if blocks > 1:
+        keyed = _suspects(keyed, items, search)
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    parts = (items.where(block == n) for n in range(blocks))
+    passes = (_search_block(keyed, part, search, _leak_rows, _LEAKS_SCHEMA) for part in parts)
+    return reduce(DataFrame.unionByName, passes)
+
+
 def _suspects(keyed: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """The rows of `keyed` in which a proposal for any of `items` could count, and few others."""
     known = map_slices(items, partial(_demands, search), "shingle BIGINT, hits BIGINT, span BIGINT")
@@ -132,20 +148,37 @@ def _demands(search: LeakSearch, items: pa.RecordBatch) -> Columns:
     }
 
 
-def _search_block(keyed: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
-    shared = keyed.sparkSession.sparkContext.broadcast(items.toArrow())
+def _search_block(
+    rows: DataFrame,
+    items: DataFrame,
+    search: LeakSearch,
+    describe: Callable[[pa.RecordBatch, pa.RecordBatch], Columns],
+    schema: str,
+) -> DataFrame:
+    """What `describe` makes of each slice of `rows` and the matches in it."""
+    shared = rows.sparkSession.sparkContext.broadcast(items.toArrow())
 
     def scan(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         index = _ItemIndex(shared.value["text"], search)
+        item_ids = shared.value["item_id"].combine_chunks()
+        names = ["row", "item_id", "first_word", "similarity"]
         for batch in slices:
-            text, item, first_word, similarity = index.matches(batch["text"])
-            yield columns_of(batch.drop_columns("text").take(text)) | {
-                "item_id": shared.value["item_id"].combine_chunks().take(item),
-                "first_word": first_word,
-                "similarity": similarity,
-            }
-
-    return map_partitions(keyed, scan, _LEAKS_SCHEMA)
+            row, item, *measures = index.matches(batch["text"])
+            yield describe(batch, pa.record_batch([row, item_ids.take(item), *measures], names))
+
+    return map_partitions(rows, scan, schema)
+
+
+def _leak_rows(batch: pa.RecordBatch, matches: pa.RecordBatch) -> Columns:
+    return columns_of(batch.drop_columns("text").take(matches["row"])) | columns_of(matches)
+
+
+def _report_rows(batch: pa.RecordBatch, matches: pa.RecordBatch) -> Columns:
+    different = pa.table(matches).group_by(matches.schema.names, use_threads=False).aggregate([])
+    row, best = different["row"].to_numpy(), np.zeros(batch.num_rows)
+    np.maximum.at(best, row, different["similarity"].to_numpy())
+    counts = np.bincount(row, minlength=batch.num_rows)
+    return columns_of(batch) | {"contaminated": counts > 0, "n_items": counts, "similarity": best}
 
 
 def _words(column: pa.Array) -> Words:

@@ -56,7 +56,8 @@ def test_an_unchanged_item_is_found_at_any_length_and_place(spark, block_bytes):
     assert tuples(leaks, "doc_id", "item_id", "first_word", "similarity") == expected
 
 
-def test_changed_items_are_judged_by_their_weighted_shingles(spark):
+@pytest.mark.parametrize("block_bytes", [2**18, 12_000])
+def test_changed_items_are_judged_by_their_weighted_shingles(spark, block_bytes):
     item = ITEMS[60]
     parts = item.split()
     changed = {
@@ -68,7 +69,8 @@ def test_changed_items_are_judged_by_their_weighted_shingles(spark):
         6: " ".join([*parts[:30], prose(100, "between"), *parts[30:]]),
     }
     docs = corpus(spark, [(n, f"{prose(33, n)} {changed[n]} {prose(9, n)}") for n in changed])
-    assert tuples(contamination(docs, benchmark(spark, ITEMS.items()))) == [
+    search = LeakSearch(block_bytes=block_bytes)
+    assert tuples(contamination(docs, benchmark(spark, ITEMS.items()), search)) == [
         (1, True, 1, 1),
         *((n, True, 1, approx(weighted_share(item, changed[n]))) for n in (2, 3)),
         *((n, False, 0, 0) for n in (4, 5, 6)),
