@@ -7,6 +7,7 @@
 4. Each chain is aligned word by word against the earlier text, of which only an excerpt is kept.
 5. A seed's first occurrence may share less with a text than a later one does. So an exact check
    follows, of only those stretches whose seeds are all shared and that no alignment has settled.
+6. What is still uncut is aligned with all earlier holders of its k-mers; see `edited_passages`.
 
 Words are compared exactly and white space is ignored. Every unchanged repeat of `min_words` words
 is found. A changed one needs a seed, which any unchanged stretch of half that length holds.
@@ -38,7 +39,9 @@ from debtlens.llm.corpus import (
     with_text,
     without_repeats,
 )
+from debtlens.llm.edited_passages import edited_passages
 from debtlens.llm.minimizers import Minimizers
+from debtlens.llm.seed_contexts import ContextAligner
 from debtlens.llm.words import Words
 from debtlens.operators.joins import skew_join
 
@@ -80,7 +83,10 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     seeds = stored(map_slices(named, partial(_seeds, search), _SEEDS_SCHEMA), "seeds")
     matches = stored(_matches(seeds), "seed-matches")
     aligned = stored(_aligned_passages(named, matches, search), "aligned-passages")
-    return aligned.unionByName(_overlooked_passages(named, matches, aligned, search))
+    overlooked = stored(_overlooked_passages(named, matches, aligned, search), "exact-passages")
+    found = aligned.unionByName(overlooked)
+    aligner = ContextAligner(search.seed_words, search.min_words, search.min_identity)
+    return found.unionByName(_outermost(edited_passages(named, found, aligner)))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -156,8 +162,11 @@ def _aligned_passages(named: DataFrame, matches: DataFrame, search: PassageSearc
     sources = named.selectExpr("doc_id AS source_id", "binary(text) AS source")
     excerpt = F.expr("substring(source, source_byte + 1, source_length)")
     pairs = skew_join(chained, sources, "source_id").withColumn("source", excerpt)
-    passages = map_slices(pairs, partial(_passages, search), _PASSAGES_SCHEMA)
-    # Several chains may grow into the same passage.
+    return _outermost(map_slices(pairs, partial(_passages, search), _PASSAGES_SCHEMA))
+
+
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Several chains or seeds may grow into the same passage."""
     reached = F.max("end_word").over(_earlier_passages("source_id"))
     passages = passages.repartition(*ROW_KEY).withColumn("reached", reached)
     return passages.where("end_word > nvl(reached, 0)").drop("reached")

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from debtlens.llm.chaining import align, chains
@@ -94,6 +95,18 @@ def test_every_exact_repeat_is_found_even_if_its_seeds_first_occur_in_fragments(
         assert by_bytes.decode() == " ".join(split[row.doc_id][row.start_word : row.end_word])
 
 
+def test_an_edited_repeat_is_found_even_if_its_seeds_first_occur_in_fragments(spark):
+    rows, expected = [], []
+    for copies in (1, 40):
+        passage = prose(70, ("passage", copies))
+        fragments = [" ".join(passage.split()[:48]), " ".join(passage.split()[22:])]
+        # The changed word is made up for the test.
+        rows += [*fragments * copies, passage, edited(passage, [35])]
+        expected.append((len(rows) - 1, len(rows) - 2, 0, 70))
+    found = find_passages(corpus(spark, list(enumerate(rows)))).groupBy("doc_id", "source_id")
+    assert tuples(found.agg(F.min("start_word"), F.max("end_word"))) == expected
+
+
 def test_odd_rows_are_left_alone_and_repeated_rows_cut_alike(spark):
     ending = " ".join(prose(200_000, "long").split()[-50:])
     unnamed = (None, ending, "a")
