@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from debtlens.llm.arrays import bounds_of, chunks, mix, owners, ranges
+from debtlens.llm.arrays import bounds_of, chunks, owners, ranges
 from debtlens.llm.batches import Columns, columns_of, map_partitions, map_slices
 from debtlens.llm.corpus import ROW_KEY, join_rows, stored
 from debtlens.llm.seed_contexts import ContextAligner
@@ -27,7 +27,7 @@ _SPANS_SCHEMA = f"{_ROW}, source_id BIGINT, start_word INT, end_word INT, identi
 _PASSAGES_SCHEMA = f"{_SPANS_SCHEMA}, id_key BIGINT, start_byte INT, end_byte INT"
 
 # Seeds are searched a share at a time, so that only one share's shuffles are on disk.
-_SHARE_BYTES, _MAX_SHARES = 2**26, 8
+SHARE_BYTES, MAX_SHARES = 2**26, 8
 # The occurrences of a common seed are dealt into blocks, and every two blocks meet in some task.
 BLOCK_CONTEXTS = 8192
 
@@ -37,7 +37,7 @@ def edited_passages(named: DataFrame, found: DataFrame, aligner: ContextAligner)
     cuts = found.groupBy(*ROW_KEY).agg(F.expr("collect_list(struct(start_word, end_word)) AS cuts"))
     known = join_rows(named, stored(cuts, "known-cuts"), "left").select("row.*", "row_hash", "cuts")
     size = named.selectExpr("nvl(sum(octet_length(text)), 0)").first()[0]
-    shares, spans = min(size // _SHARE_BYTES + 1, _MAX_SHARES), []
+    shares, spans = min(size // SHARE_BYTES + 1, MAX_SHARES), []
     for share in range(shares):
         seeds = map_slices(known, partial(_seeds, aligner.seed_words, share, shares), _SEEDS_SCHEMA)
         spans.append(stored(_spans(named, _occurrences(seeds), aligner), "edited-spans"))

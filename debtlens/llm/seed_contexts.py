@@ -13,7 +13,7 @@ import numpy as np
 from debtlens.llm.arrays import chunks, owners, ranges
 
 _NEVER = -(2**50)
-_HITS_AT_ONCE, _PAIRS_AT_ONCE, _BOUNDS_AT_ONCE = 2**19, 256, 2048
+_HITS_AT_ONCE, _PAIRS_AT_ONCE, _BOUNDS_AT_ONCE = 2**19, 1024, 2048
 _WANTED_HITS = 4  # Looking up more words than a passage can do without weeds out chance hits.
 
 
@@ -100,42 +100,53 @@ class ContextAligner:
         return scores[:, 0] + onward[:, least]
 
     def _aligned(self, contexts: np.ndarray, target: np.ndarray, source: np.ndarray) -> np.ndarray:
-        equal = contexts[target][..., None] == contexts[source][:, :, None]
-        equal &= contexts[target][..., None] != 0
-        kept = self._shortfall(equal.any(axis=3)) == 0
-        if not kept.any():
+        gain, cost = self._prices
+        scores = self._totals(_extensions(contexts[target], contexts[source], gain, cost))
+        kept = np.flatnonzero(scores.max(axis=1) + gain * self.seed_words >= 0)
+        if not len(kept):
             return np.empty((0, 6), np.int64)
-        equal, reach = equal[kept], contexts.shape[2]
+        target, earliest = np.unique(target[kept], return_index=True)
+        source, reach = source[kept[earliest]], contexts.shape[2]
         # A value is its score in units, plus its number of matches.
-        (gain, cost), unit = self._prices, 2 * reach + self.seed_words + 1
-        values = _extensions(equal, gain * unit + 1, cost * unit)
+        unit = 2 * reach + self.seed_words + 1
+        values = _extensions(contexts[target], contexts[source], gain * unit + 1, cost * unit)
         totals = self._totals(values)
         before = totals.argmax(axis=1)
         is_long = before[:, None] + self.seed_words + np.arange(reach + 1) >= self.min_words
         after = np.where(is_long, values[:, 1], _NEVER).argmax(axis=1)
         score, matches = np.divmod(totals.max(axis=1) + self.seed_words * (gain * unit + 1), unit)
         edits = (gain * matches - score) // cost
-        rows = np.column_stack([target[kept], source[kept], before, after, matches, edits])
-        return rows[score >= 0]
-
-
-def _extensions(equal: np.ndarray, gain: int, cost: int) -> np.ndarray:
-    """Needleman-Wunsch outward from a seed: the best score that ends after so many target words."""
-    pairs, sides, reach, _ = equal.shape
-    is_end = np.zeros_like(equal)
-    for back in (1, 2):
-        is_end[..., back:, back:] |= equal[..., :-back, :-back]
-        is_end[..., back - 1, back - 1] = True
-    is_end &= equal
-    skipped = cost * np.arange(reach + 1)
-    row, best = np.tile(-skipped, (pairs, sides, 1)), np.zeros((pairs, sides, reach + 1), np.int64)
-    for word in range(reach):
-        paired = row[..., :-1] + np.where(equal[:, :, word], gain, -cost)
-        best[..., word + 1] = np.where(is_end[:, :, word], paired, _NEVER).max(axis=2)
-        row -= cost
-        np.maximum(row[..., 1:], paired, out=row[..., 1:])
-        row = np.maximum.accumulate(row + skipped, axis=2) - skipped
-    return best
+        return np.column_stack([target, source, before, after, matches, edits])
+
+
+def _extensions(targets: np.ndarray, sources: np.ndarray, gain: int, cost: int) -> np.ndarray:
+    """Needleman-Wunsch outward from a seed: the best score that ends after so many target words.
+
+    A cell holds its score plus `cost` for each word passed in either text, which makes gaps free.
+    """
+    pairs, sides, reach = targets.shape
+    targets, sources = (words.reshape(-1, reach).T.copy() for words in (targets, sources))
+    number = np.min_scalar_type((gain + 3 * cost) * (reach + 1)).type
+    row, best = np.zeros((2, reach + 1, pairs * sides), number)
+    unpassed = (cost * np.arange(reach, 0, -1)).astype(number)[:, None]
+    last, is_supported = np.zeros((2, *row.shape), bool)
+    last[0] = is_supported[0] = True
+    for at, word in enumerate(targets):
+        equal = (sources == word) & (word != 0)
+        paired = equal * number(gain + cost)
+        paired += row[:-1]
+        paired += number(cost)
+        best[at + 1] = ((paired + unpassed) * (equal & is_supported[:-1])).max(axis=0)
+        np.maximum(row[1:], paired, out=row[1:])
+        for power in range(reach.bit_length()):
+            row[2**power :] = np.maximum(row[2**power :], row[: -(2**power)])
+        is_supported[1:] = equal | last[:-1]
+        last[1:] = equal
+        last[0] = is_supported[0] = False
+    scores = best.astype(np.int64) - cost * (reach + 1 + np.arange(reach + 1))[:, None]
+    scores[best == 0] = _NEVER
+    scores[0] = 0
+    return scores.T.reshape(pairs, sides, reach + 1)
 
 
 def _earlier_holders(

@@ -7,10 +7,11 @@
 4. Each chain is aligned word by word against the earlier text, of which only an excerpt is kept.
 5. A seed's first occurrence may share less with a text than a later one does. So an exact check
    follows, of only those stretches whose seeds are all shared and that no alignment has settled.
-6. What is still uncut is aligned with all earlier holders of its k-mers; see `edited_passages`.
+6. Those steps settle most repeats cheaply. In what is still uncut, every k-mer is a seed, with a k
+   so small that each passage leaves one unchanged, and is aligned with all its earlier holders.
 
 Words are compared exactly and white space is ignored. Every unchanged repeat of `min_words` words
-is found. A changed one needs a seed, which any unchanged stretch of half that length holds.
+is found. A changed one always has a seed; `ContextAligner` says what it accepts around it.
 
 Earlier means a lower `doc_id`. Repeats within a document, or between rows of one id, are left
 alone, and so are rows with a null id. Repeated rows are searched once and cut alike. A null text
@@ -73,6 +74,17 @@ class PassageSearch:
         """One of so many consecutive k-mers is a seed."""
         return self.min_words // 2 - self.seed_words + 1
 
+    @property
+    def sure_seed_words(self) -> int:
+        """The longest k-mer, up to `seed_words`, of which every passage leaves one unchanged."""
+        longest_runs = (
+            -(-matches // (edits + 1))
+            for edits in range(self.min_words + 1)
+            for matches in range(max(self.min_words - edits, 1), self.seed_words * (edits + 1) + 1)
+            if matches / (matches + edits) >= self.min_identity
+        )
+        return min(longest_runs, default=self.seed_words)
+
 
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """A row per passage of `doc_id` that repeats `source_id`. Passages may overlap.
@@ -85,7 +97,7 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     aligned = stored(_aligned_passages(named, matches, search), "aligned-passages")
     overlooked = stored(_overlooked_passages(named, matches, aligned, search), "exact-passages")
     found = aligned.unionByName(overlooked)
-    aligner = ContextAligner(search.seed_words, search.min_words, search.min_identity)
+    aligner = ContextAligner(search.sure_seed_words, search.min_words, search.min_identity)
     return found.unionByName(_outermost(edited_passages(named, found, aligner)))
 
 

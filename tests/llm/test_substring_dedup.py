@@ -2,21 +2,43 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from debtlens.llm import edited_passages
 from debtlens.llm.chaining import align, chains
 from debtlens.llm.corpus import stored
 from debtlens.llm.substring_dedup import cut_passages, find_passages, passage_report
 from tests.builders import tuples
-from tests.llm.corpora import corpus, edited, in_order, odd_rows, prose
+from tests.llm.corpora import corpus, edited, in_order, odd_rows, prose, words
 
 
 def around(passage: str, seed: int) -> str:
     return f"{prose(seed % 90, ('a', seed))} <{seed} {passage} {seed}> {prose(seed % 7, seed)}"
 
 
+def holds_passage(target: list[str], source: list[str]) -> bool:
+    """By brute force, whether 50 or more words of `target` align with `source` at identity 0.8."""
+    never, skipped = -(10**6), 4 * np.arange(len(source) + 1)
+    by_length = np.full((51, len(source) + 1), never)
+    by_length[0] = 0
+    for word in target:
+        equal = np.array(source) == word
+        paired = by_length[:, :-1] + np.where(equal, 1, -4)
+        paired[0, ~equal] = never
+        if (paired[49:, equal] >= 0).any():
+            return True
+        grown = by_length - 4
+        grown[0] = never
+        grown[:, 1:] = np.maximum(grown[:, 1:], paired)
+        grown = np.maximum.accumulate(grown + skipped, axis=1) - skipped
+        by_length[1:] = grown[:-1]
+        by_length[50] = np.maximum(by_length[50], grown[50])
+    return False
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_the_first_chain_is_the_best_one(seed):
     chance = random.Random(seed)
@@ -107,6 +129,37 @@ def test_an_edited_repeat_is_found_even_if_its_seeds_first_occur_in_fragments(sp
     assert tuples(found.agg(F.min("start_word"), F.max("end_word"))) == expected
 
 
+def test_passages_with_up_to_a_fifth_edited_are_found_as_by_brute_force(spark):
+    chance, rows, expected = random.Random(0), [], set()
+    for case in range(150):
+        passage, step = words(55 + case % 6, ("passage", case)), (10, 7, 6, 5, 4)[case % 5]
+        # The substitutions, deletions and insertions are made up for the test.
+        pieces = [[word] for word in passage]
+        for at in range(step - 1, len(passage), step):
+            pieces[at] = chance.choice([["x"], ["x"], [], [passage[at], "x"]])
+        source = around(" ".join(passage), 2 * case)
+        target = around(" ".join(word for piece in pieces for word in piece), 2 * case + 1)
+        rows += [source, target]
+        if holds_passage(target.split(), source.split()):
+            expected.add((2 * case + 1, 2 * case))
+    found = find_passages(corpus(spark, list(enumerate(rows)))).collect()
+    assert 100 < len(expected) < 150
+    assert {(row.doc_id, row.source_id) for row in found} == expected
+    assert all(row.identity >= 0.8 and row.end_word - row.start_word >= 50 for row in found)
+
+
+def test_a_passage_is_found_whose_only_seeds_lie_in_a_common_line(spark, monkeypatch):
+    monkeypatch.setattr(edited_passages, "BLOCK_CONTEXTS", 32)
+    monkeypatch.setattr(edited_passages, "SHARE_BYTES", 30_000)
+    rows = [f"{prose(20, 'line')} {prose(23, n)}" for n in range(90)]
+    rows.append(f"{prose(20, 'line')} {prose(32, 'ending')}")
+    # The changed words are made up for the test.
+    rows += [edited(rows[90], range(20, 52, 4), n) for n in range(9)]
+    docs = corpus(spark, list(enumerate(rows)))
+    report = passage_report(docs, find_passages(docs)).where("n_removed_words > 0")
+    assert tuples(report) == [(n, 1, 52, "") for n in range(91, 100)]
+
+
 def test_odd_rows_are_left_alone_and_repeated_rows_cut_alike(spark):
     ending = " ".join(prose(200_000, "long").split()[-50:])
     unnamed = (None, ending, "a")
