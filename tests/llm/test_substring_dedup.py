@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from debtlens.llm import edited_passages
+from debtlens.llm import edited_passages, seed_contexts
 from debtlens.llm.chaining import align, chains
 from debtlens.llm.corpus import stored
 from debtlens.llm.substring_dedup import cut_passages, find_passages, passage_report
@@ -160,6 +160,34 @@ def test_a_passage_is_found_whose_only_seeds_lie_in_a_common_line(spark, monkeyp
     assert tuples(report) == [(n, 1, 52, "") for n in range(91, 100)]
 
 
+@pytest.mark.parametrize("vocabulary", [2, 5, 40, 2**32 - 1])
+@pytest.mark.parametrize("reach", [2, 62, 63, 70])
+def test_no_alignment_scores_above_its_ceiling(vocabulary, reach):
+    chance = np.random.default_rng(0)
+    texts = chance.integers(1, vocabulary, (300, 2, 2 * reach), np.uint32, endpoint=True)
+    # The dropped words are made up for the test.
+    orders = np.argsort(chance.random((2, *texts.shape)) < 0.1, kind="stable")[..., :reach]
+    is_within_text = np.arange(reach) < chance.integers(0, 2 * reach, (2, 300, 2, 1))
+    targets, sources = np.take_along_axis(texts[None], orders, -1) * is_within_text
+    exact = seed_contexts._extensions(targets, sources, 1, 4)
+    assert (seed_contexts._ceilings(targets, sources, 1, 4) >= exact).all()
+
+
+def test_the_same_words_in_another_order_are_not_aligned(monkeypatch):
+    chance, aligned, extensions = np.random.default_rng(0), [], seed_contexts._extensions
+
+    def recording(targets, *rest):
+        aligned.append(len(targets))
+        return extensions(targets, *rest)
+
+    monkeypatch.setattr(seed_contexts, "_extensions", recording)
+    contexts = chance.permuted(np.tile(np.arange(1, 63, dtype=np.uint32), (40, 2, 1)), axis=2)
+    contexts[39] = contexts[7]
+    aligner = seed_contexts.ContextAligner(4, 50, 0.8)
+    found = aligner.passages(np.zeros(40, np.int64), np.arange(40), np.ones(40, bool), contexts)
+    assert found.tolist() == [[39, 7, 62, 62, 128, 0]] and aligned == [1, 1]
+
+
 def test_odd_rows_are_left_alone_and_repeated_rows_cut_alike(spark):
     ending = " ".join(prose(200_000, "long").split()[-50:])
     unnamed = (None, ending, "a")
