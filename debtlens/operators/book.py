@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from debtlens.codes import EXTERNAL_GROUPS, INSTRUMENTS, LOCAL_GROUPS, SUB_GROUPS
 from debtlens.functions.scalar import let, literal, one_of, percent
 from debtlens.operators.formulas import analysis_keys, derive
-from debtlens.operators.joins import stack
+from debtlens.operators.joins import by_entity, stack
 from debtlens.operators.panel import PANEL_KEY
 
 # The five measures of a loan, and the suffixes that they take as columns of the panel.
@@ -94,7 +94,9 @@ def yearly_sums(book: DataFrame, series: Mapping[str, str]) -> DataFrame:
     return book.groupBy(*analysis_keys(book), "fiscal_year").agg(*sums)
 
 
-def new_debt_sums(book: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+def new_debt_sums(
+    book: DataFrame, names: Sequence[str], partitions: int | None = None
+) -> tuple[DataFrame, dict[str, str]]:
     """Some `BOOK_SERIES` by analysis and year, and where in such a row each of them is found.
 
     A few series are summed side by side. Many would make that aggregate very wide, so they are
@@ -102,7 +104,7 @@ def new_debt_sums(book: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dic
     """
     sources = {name: BOOK_SERIES[name] for name in names}
     if len(sources) > _MAX_SIDE_BY_SIDE:
-        return _sums_by_node(book, sources)
+        return _sums_by_node(by_entity(book, partitions), sources)
     sums = {
         name: f"IF({_belongs_to(node)}, {column}, NULL)"
         for name, (node, column) in sources.items()
@@ -127,8 +129,7 @@ def _sums_by_node(
     in_order = f"flatten(transform(sequence(0, {len(nodes) - 1}), n -> nvl(nodes[n], {zeros})))"
     keys = (*analysis_keys(book), "fiscal_year")
     years = (
-        book.repartition("entity_id")
-        .selectExpr(*keys, *columns, f"explode(array({memberships})) AS node")
+        book.selectExpr(*keys, *columns, f"explode(array({memberships})) AS node")
         .where("node IS NOT NULL")
         .groupBy(*keys, "node")
         .agg(F.array(*map(F.sum, columns)).alias("sums"))

@@ -78,6 +78,13 @@ def stack(first: DataFrame, second: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
 
 
+def by_entity(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Bring each entity's rows together. Without `partitions`, adaptive execution sizes tasks."""
+    if partitions is None:
+        return rows.repartition("entity_id")
+    return rows.repartition(partitions, "entity_id")
+
+
 def with_each(rows: DataFrame, listing: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
     """Each row once for every entry of a fixed list, such as the instruments.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import first_failure, is_finite
 from debtlens.operators.formulas import derive
-from debtlens.operators.joins import balanced_join, lookup, stack
+from debtlens.operators.joins import balanced_join, by_entity, lookup, stack
 from debtlens.operators.rates import QUOTE, QUOTES_IN_ORDER
 from debtlens.operators.settings import IN_HORIZON, IN_PROJECTION, PLAUSIBLE_YEAR, attach_settings
 from debtlens.operators.terms import resolve_terms
@@ -46,6 +46,7 @@ def loans(
     settings: DataFrame,
     instruments: DataFrame,
     profiles: DataFrame,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per entity and usable instrument on which it draws during the projection.
 
@@ -56,8 +57,7 @@ def loans(
     facts = drawings.selectExpr(*key, "struct(fiscal_year, amount, line_count) AS drawing")
     facts = stack(facts, quotes.selectExpr(*key, QUOTE))
     pairs = (
-        facts.join(listed, "instrument", "left_semi")
-        .repartition("entity_id")
+        by_entity(facts.join(listed, "instrument", "left_semi"), partitions)
         .groupBy(*key)
         .agg(F.expr("collect_list(drawing) AS booked"), F.expr(QUOTES_IN_ORDER))
     )

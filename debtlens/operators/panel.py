@@ -14,6 +14,7 @@ from debtlens.codes import FX_CODES
 from debtlens.functions.scalar import literal, six_decimals
 from debtlens.functions.series import Extension
 from debtlens.operators.formulas import analysis_keys
+from debtlens.operators.joins import by_entity
 from debtlens.operators.settings import PLAUSIBLE_YEAR, SETTINGS, attach_settings
 from debtlens.operators.variants import Variants, apply_variants, number_variants
 
@@ -24,7 +25,9 @@ _HORIZON_YEARS = "explode(sequence(first_year, last_year)) AS fiscal_year"
 _IS_HISTORY = "fiscal_year < projection_year AS is_history"
 
 
-def pack_series(values: DataFrame, series: str = "series_code") -> DataFrame:
+def pack_series(
+    values: DataFrame, series: str = "series_code", partitions: int | None = None
+) -> DataFrame:
     """One row per entity and series; `amounts` maps its years, in order, to their values.
 
     The series must come from a fixed list. An entity then has a bounded number of values, and one
@@ -34,9 +37,9 @@ def pack_series(values: DataFrame, series: str = "series_code") -> DataFrame:
     amounts = f"map_from_entries(sort_array(collect_list({known})))"
     # Later joins imply the filter on entity_id for only some readers of these rows. Stating it for
     # all keeps their plans identical, so that Spark scans and shuffles once for all of them.
+    kept = values.where(f"entity_id IS NOT NULL AND ({PLAUSIBLE_YEAR} OR fiscal_year = {NO_YEAR})")
     return (
-        values.where(f"entity_id IS NOT NULL AND ({PLAUSIBLE_YEAR} OR fiscal_year = {NO_YEAR})")
-        .repartition("entity_id")
+        by_entity(kept, partitions)
         .groupBy("entity_id", series)
         .agg(F.expr(f"{amounts} AS amounts"))
     )
@@ -65,13 +68,15 @@ def densify(values: DataFrame, settings: DataFrame, series: str = "series_code")
     return spread_series(horizon_series(values, settings, series))
 
 
-def pack_entities(values: DataFrame, settings: DataFrame, codes: Sequence[str]) -> DataFrame:
+def pack_entities(
+    values: DataFrame, settings: DataFrame, codes: Sequence[str], partitions: int | None = None
+) -> DataFrame:
     """One row per entity, with its settings, one map per code, and the codes that were `sent`.
 
     Exchange rates also get a column `<code>_trend`, by which they are extended.
     """
     series = (
-        pack_series(values)
+        pack_series(values, partitions=partitions)
         .groupBy("entity_id")
         .agg(F.expr("map_from_entries(collect_list(struct(series_code, amounts))) AS series"))
     )
@@ -111,12 +116,16 @@ def spread_entities(
     return apply_variants(entities.selectExpr(*kept, years), variants)
 
 
-def attach_years(entities: DataFrame, block: DataFrame, name: str) -> tuple[DataFrame, str]:
+def attach_years(
+    entities: DataFrame, block: DataFrame, name: str, partitions: int | None = None
+) -> tuple[DataFrame, str]:
     """Give each entity its rows of `block`, which has one per analysis and year, packed as `name`.
 
     Also returns the expression for the struct of the block's series in `fiscal_year`. Joining on
     the entity alone leaves both sides where they are; on entity and year it would shuffle both.
+    If the entities lie in a set number of `partitions`, the block is brought to those.
     """
+    block = by_entity(block, partitions) if partitions else block
     keys = (*analysis_keys(block), "fiscal_year")
     values = ", ".join(f"`{column}`" for column in block.columns if column not in keys)
     slot = "variant * 10000 + fiscal_year" if "variant" in keys else "fiscal_year"

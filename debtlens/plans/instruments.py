@@ -35,6 +35,6 @@ def instrument_series(model: DebtModel, **series: tuple[str, str]) -> DataFrame:
         for name, (code, measure) in series.items()
     }
     sums = yearly_sums(stack(foreign, local), picks)
-    entities, year = attach_years(model.settings, sums, "schedules")
+    entities, year = attach_years(model.settings, sums, "schedules", model.partitions)
     values = {name: zero_in_projection(f"{year}.`{name}`") for name in series}
     return spread_entities(entities, values).select(*PANEL_KEY, *series)

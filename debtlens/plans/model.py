@@ -36,12 +36,15 @@ from debtlens.operators.panel import attach_years, pack_entities, spread_entitie
 from debtlens.operators.settings import SETTINGS, usable_settings
 from debtlens.operators.variants import Variants, only_changes, spread_variants
 from debtlens.plans.definitions import Definitions
+from debtlens.session import task_count
 from debtlens.sources.tables import Inputs
 
 BILL_QUOTE = "bill_quote"
 INPUT_SERIES = (*SERIES_CODES, *OLD_DEBT_SERIES, BILL_QUOTE)
 VARIABLE_SETTINGS = ("discount_rate", "residency_based")
 
+ENTITIES_PER_TASK = 600
+
 _PANEL_BASE = ("entity_id", "fiscal_year", "is_history", *SETTINGS)
 
 
@@ -80,6 +83,17 @@ class DebtModel:
         """One row per entity that can be analysed."""
         return usable_settings(self.inputs.entity_params)
 
+    @cached_property
+    def partitions(self) -> int | None:
+        """How many tasks share the entities; None if they are too few to need more than the cores.
+
+        Loans and series are shuffled small and then spread over decades. Adaptive execution sees
+        only the shuffled bytes, and would give a task more entities than its memory holds.
+        """
+        spark = self.inputs.spark
+        tasks = task_count(spark, self.inputs.entity_params.count(), ENTITIES_PER_TASK)
+        return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
     def cells(self, codes: Iterable[str]) -> DataFrame:
         """The current cells of some series. The filter reaches the scan."""
         return current_cells(self.inputs.series_cells.where(one_of("series_code", codes)))
@@ -128,12 +142,14 @@ class DebtModel:
     def loans_where(self, condition: str) -> DataFrame:
         """The loans on instruments that meet `condition`. All other lines go right at the scan."""
         instruments = self.inputs.instruments.where(condition)
-        return DebtModel(self.inputs.replace(instruments=instruments)).loans
+        narrowed = DebtModel(self.inputs.replace(instruments=instruments))
+        narrowed.partitions = self.partitions
+        return narrowed.loans
 
     def loans_from(self, drawings: DataFrame) -> DataFrame:
         """Like `loans`, from drawings that are already netted by year."""
-        instruments, profiles = self.inputs.instruments, self.inputs.repayment_profiles
-        return ledgers.loans(drawings, self.quotes, self.settings, instruments, profiles)
+        listings = self.inputs.instruments, self.inputs.repayment_profiles
+        return ledgers.loans(drawings, self.quotes, self.settings, *listings, self.partitions)
 
     @cached_property
     def exchange_rates(self) -> DataFrame:
@@ -160,7 +176,7 @@ class DebtModel:
 
     def entities(self, series: Sequence[str]) -> DataFrame:
         """One row per entity with its settings and some input series, packed."""
-        return pack_entities(self.values(series), self.settings, series)
+        return pack_entities(self.values(series), self.settings, series, self.partitions)
 
     def panel(
         self, series: Sequence[str], new_debt: Sequence[str] = (), variants: Variants = ()
@@ -179,8 +195,8 @@ class DebtModel:
         if not new_debt:
             return spread_entities(entities, values, variants)
         book = _varied_book(self.loans_where(feeds(new_debt)), entities, variants)
-        sums, places = new_debt_sums(book, new_debt)
-        entities, values["_sums"] = attach_years(entities, sums, "borrowing")
+        sums, places = new_debt_sums(book, new_debt, self.partitions)
+        entities, values["_sums"] = attach_years(entities, sums, "borrowing", self.partitions)
         columns = (f"{zero_in_projection(f'_sums.{place}')} AS {n}" for n, place in places.items())
         return spread_entities(entities, values, variants).selectExpr("* EXCEPT (_sums)", *columns)
 

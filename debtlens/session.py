@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -56,6 +57,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def task_count(spark: SparkSession, items: int, per_task: int) -> int:
+    """Enough tasks for at most `per_task` items each, and the same number for every core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(math.ceil(items / (per_task * cores)), 1)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach.
 
