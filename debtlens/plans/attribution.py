@@ -6,16 +6,18 @@ they add up to the whole difference. All these analyses are entities of one run
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from debtlens.codes import FX_CODES
 from debtlens.functions.scalar import literal, one_of
-from debtlens.operators import cells, ledgers
-from debtlens.operators.joins import balanced_join, skew_join
-from debtlens.operators.settings import SETTINGS
-from debtlens.plans.model import DebtModel
+from debtlens.operators import ledgers
+from debtlens.operators.joins import balanced_join, by_entity, skew_join
+from debtlens.operators.old_debt import OLD_DEBT_SERIES
+from debtlens.operators.settings import PLAUSIBLE_YEAR, SETTINGS
+from debtlens.plans.model import BILL_QUOTE, DebtModel
 from debtlens.session import materialize
 
 EFFECTS = ("gdp_fx_effect", "series_effect", "old_debt_effect", "borrowing_effect", "rate_effect")
@@ -24,7 +26,7 @@ EFFECTS = ("gdp_fx_effect", "series_effect", "old_debt_effect", "borrowing_effec
 def attribute_changes(model: DebtModel, burdens: Sequence[str]) -> DataFrame:
     """Per copied entity, projected year and burden: its start and end value, and the `EFFECTS`."""
     cases = _cases(model.settings)
-    results = _mixed_model(model, cases).projected(*burdens)
+    results = _MixedModel(model, cases).projected(*burdens)
     stacked = ", ".join(f"{literal(name)}, {name}" for name in burdens)
     key = ("entity_id", "fiscal_year", "burden", "parent_id")
     steps = range(len(EFFECTS) + 1)
@@ -53,26 +55,50 @@ def _cases(settings: DataFrame) -> DataFrame:
     return materialize(cases.withColumn("case_id", F.monotonically_increasing_id()), "cases")
 
 
-def _mixed_model(model: DebtModel, cases: DataFrame) -> DebtModel:
-    """The model whose entities are the cases. Logs are reduced before they are dealt out."""
-    sources = "stack(2, parent_id, false, entity_id, true) AS (source_id, is_own)"
-    takers = materialize(cases.selectExpr("case_id", "step", sources), "case-sources")
-
-    def dealt(rows: DataFrame, block: str | int) -> DataFrame:
-        joined = skew_join(takers, rows.withColumnRenamed("entity_id", "source_id"), "source_id")
-        taken = joined.where(f"is_own = (step >= {block})")
-        return taken.withColumnRenamed("case_id", "entity_id").select(*rows.columns)
-
-    is_gdp_or_fx = one_of("series_code", ["NGDPD", *FX_CODES])
-    current = cells.current_cells(model.inputs.series_cells)
-    payments = ledgers.net_by_year(model.payments, "creditor")
-    drawings = ledgers.distinct_tranches(model.inputs.disbursements)
-    drawings = ledgers.net_by_year(drawings, "instrument")
-    mixed = model.inputs.replace(
-        entity_params=cases.selectExpr("case_id AS entity_id", *SETTINGS),
-        series_cells=dealt(current, f"IF({is_gdp_or_fx}, 1, 2)"),
-        old_service=dealt(payments, 3).withColumn("payment_id", F.lit(0)),
-        disbursements=dealt(drawings, 4).withColumn("tranche_id", F.lit(0)),
-        rate_quotes=dealt(model.quotes, 5).withColumn("quote_id", F.lit(0)),
-    )
-    return DebtModel(mixed, model.definitions)
+class _MixedModel(DebtModel):
+    """The model whose entities are the cases.
+
+    Each log is reduced once, for the real entities. Only the series in use are dealt out to the
+    cases, and they travel packed until they have reached their case's partition.
+    """
+
+    def __init__(self, model: DebtModel, cases: DataFrame):
+        params = cases.selectExpr("case_id AS entity_id", *SETTINGS)
+        super().__init__(model.inputs.replace(entity_params=params), model.definitions)
+        sources = "stack(2, parent_id, false, entity_id, true) AS (source_id, is_own)"
+        self._takers = materialize(cases.selectExpr("case_id", "step", sources), "case-sources")
+        self._model = model
+
+    def values(self, series: Sequence[str]) -> DataFrame:
+        block = f"""CASE
+            WHEN {one_of("series_code", ["NGDPD", *FX_CODES])} THEN 1
+            WHEN {one_of("series_code", OLD_DEBT_SERIES)} THEN 3
+            WHEN series_code = {literal(BILL_QUOTE)} THEN 5
+            ELSE 2 END"""
+        return self._dealt(self._model.values(series), "series_code", block)
+
+    @cached_property
+    def quotes(self) -> DataFrame:
+        return self._dealt(self._model.quotes, "instrument", 5)
+
+    @cached_property
+    def loans(self) -> DataFrame:
+        tranches = ledgers.distinct_tranches(self.inputs.disbursements)
+        drawings = ledgers.net_by_year(tranches, "instrument")
+        return self.loans_from(self._dealt(drawings, "instrument", 4))
+
+    def loans_where(self, condition: str) -> DataFrame:
+        return self.loans.where(condition)
+
+    def _dealt(self, rows: DataFrame, code: str, block: str | int) -> DataFrame:
+        """Each case's rows, one per `code` and year: its own from step `block` on."""
+        yearly = [column for column in rows.columns if column not in ("entity_id", code)]
+        packed = (
+            rows.where(PLAUSIBLE_YEAR)
+            .repartition("entity_id")
+            .groupBy(F.col("entity_id").alias("source_id"), code)
+            .agg(F.collect_list(F.struct(*yearly)).alias("years"))
+        )
+        taken = skew_join(self._takers, packed, "source_id").where(f"is_own = (step >= {block})")
+        taken = by_entity(taken.selectExpr("case_id AS entity_id", code, "years"), self.partitions)
+        return taken.selectExpr("entity_id", code, "inline(years)")

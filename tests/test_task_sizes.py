@@ -64,3 +64,18 @@ def test_tasks_follow_the_number_of_entities(spark, folder, monkeypatch, name):
 @pytest.mark.parametrize("name", ["new_mlt_total", "refinancing_risk", "instrument_measure"])
 def test_both_currencies_meet_in_one_task(spark, folder, one_entity_per_task, no_broadcasts, name):
     assert_same_rows(QUERIES[name](spark, folder), cross_check(name, folder))
+
+
+def test_cases_get_only_the_series_in_use_packed(spark, folder, one_entity_per_task, capsys):
+    rows = QUERIES["change_attribution"](spark, folder)
+    rows.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "In(series_code" in plan and "inline(years" in plan
+    burdens = cross_check("debt_burden", folder).to_pylist()
+    alone = {(row["entity_id"], row["fiscal_year"]): row for row in burdens}
+    found = rows.collect()
+    assert len(found) == (ENTITIES - 1) * 14 * 2
+    for row in found:
+        expected = [alone[n, row.fiscal_year][row.burden] for n in (row.parent_id, row.entity_id)]
+        assert [row.start_value, row.end_value] == pytest.approx(expected)
+    assert any(row.end_value != row.start_value for row in found)
