@@ -51,6 +51,7 @@ def one_entity_per_task(monkeypatch) -> None:
     "name",
     [
         "measures_to_wide",
+        "union_schedules",
     ],
 )
 def test_tasks_follow_the_number_of_entities(spark, folder, monkeypatch, name):
