@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from debtlens.session import session_settings, work_folder
+from debtlens.session import session_settings, task_count, work_folder
 from debtlens.sources import files
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import SCHEMAS, Inputs
 
 MAX_BATCH_BYTES = 64 * 2**30
-ROWS_PER_STATE_PARTITION = 50_000_000
+# A task sorts or hashes all of a batch's rows of its state partition.
+ROWS_PER_STATE_PARTITION = 2_500_000
 
 # No row is ever too late, so state has no watermark to expire by and belongs on disk.
 STATE_DEFAULTS = {
@@ -22,6 +23,10 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An executor holds the write buffers of all its state partitions, outside the heap.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
+    # Counting the rows of the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A query copies the session's settings when it starts, so jobs start one at a time.
@@ -105,7 +110,7 @@ class StreamJob(ABC):
         return self.catch_up(
             path,
             batch_bytes=max(min(share, batch_bytes), 1),
-            state_partitions=max(cores, rows // ROWS_PER_STATE_PARTITION),
+            state_partitions=task_count(self.spark, rows, ROWS_PER_STATE_PARTITION),
         )
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,6 +6,7 @@ import pytest
 from debtlens import Inputs
 from debtlens.cli import main
 from debtlens.sources.tables import table_path
+from debtlens.streaming import runner
 from debtlens.streaming.borrowing import ForeignCurrencyService
 from debtlens.streaming.revisions import CurrentCells, InputReadiness, RevisionActivity
 from debtlens.streaming.submissions import SheetAnalysis
@@ -117,6 +118,15 @@ def test_a_backfill_keeps_the_byte_limit(spark, tmp_path, arrivals):
     assert job.results.is_at("batch_5")
 
 
+@pytest.mark.parametrize("job", [RevisionActivity])
+def test_a_backfill_bounds_its_state_partitions(spark, tmp_path, arrivals, monkeypatch, job):
+    monkeypatch.setattr(runner, "ROWS_PER_STATE_PARTITION", 2)
+    cells = [make.cell("GE", 2000 + n, 1.0, reported_at=day(n)) for n in range(9)]
+    deliver(arrivals, make.arrow_table("series_cells", cells))
+    assert job(make.inputs(spark), f"{tmp_path}/out").backfill(str(arrivals)).count() == 9
+    assert len(list(tmp_path.glob("out/progress/state/0/[0-9]*"))) == 8
+
+
 def test_the_command_line_catches_up_on_a_stream(spark, small_folder, tmp_path, arrivals):
     deliver(arrivals, make.arrow_table("series_cells", [make.cell("GE", 2020, 1.0)]))
     main(["stream", "current-cells", "--watch", str(arrivals), small_folder, f"{tmp_path}/out"])
