@@ -80,3 +80,9 @@ def test_cases_get_only_the_series_in_use_packed(spark, folder, one_entity_per_t
         expected = [alone[n, row.fiscal_year][row.burden] for n in (row.parent_id, row.entity_id)]
         assert [row.start_value, row.end_value] == pytest.approx(expected)
     assert any(row.end_value != row.start_value for row in found)
+
+
+def test_the_book_is_written_by_more_tasks_than_cores(spark, folder, one_entity_per_task):
+    book = QUERIES["new_debt_book"](spark, folder)
+    assert_same_rows(book, cross_check("new_debt_book", folder))
+    assert len(book.inputFiles()) > spark.sparkContext.defaultParallelism
