@@ -31,6 +31,9 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
 }
 
+# A log holds millions of rows in so many bytes, and the task that scans them also sorts them.
+SCAN_DEFAULTS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session. The master and cluster sizing are left to `spark-submit`."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from debtlens.session import session_settings, task_count, work_folder
+from debtlens.session import SCAN_DEFAULTS, session_settings, task_count, work_folder
 from debtlens.sources import files
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import SCHEMAS, Inputs
@@ -78,7 +78,8 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._apply_once)
         )
-        settings = {key: self.spark.conf.get(key, value) for key, value in STATE_DEFAULTS.items()}
+        defaults = STATE_DEFAULTS | SCAN_DEFAULTS
+        settings = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         with _STARTING, session_settings(self.spark, settings):

@@ -118,7 +118,7 @@ def test_a_backfill_keeps_the_byte_limit(spark, tmp_path, arrivals):
     assert job.results.is_at("batch_5")
 
 
-@pytest.mark.parametrize("job", [RevisionActivity])
+@pytest.mark.parametrize("job", [RevisionActivity, CurrentCells])
 def test_a_backfill_bounds_its_state_partitions(spark, tmp_path, arrivals, monkeypatch, job):
     monkeypatch.setattr(runner, "ROWS_PER_STATE_PARTITION", 2)
     cells = [make.cell("GE", 2000 + n, 1.0, reported_at=day(n)) for n in range(9)]
