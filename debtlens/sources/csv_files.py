@@ -1,19 +1,22 @@
 """CSV files as desks keep them: input sheets, rate tables and repayment profiles."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import let, literal
-from debtlens.session import work_folder
+from debtlens.session import session_settings, work_folder
 from debtlens.sources import files
 from debtlens.sources.wide_csv import is_number, numeric_cells
 
 AGE_HEADING = "0|[1-9][0-9]{0,4}"
 FILES_PER_GROUP = 50_000
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # A sheet's file, or the folder of that file, is named like 7_1234_20240131T093000Z: by its entity,
 # its own id, and when it was received in UTC. The seconds may have six decimals.
@@ -29,10 +32,36 @@ def land_sheets(sheets: DataFrame, folder: str) -> None:
     in_utc = "timestampadd(MICROSECOND, unix_micros(received_at), TIMESTAMP_NTZ '1970-01-01')"
     name = f"concat_ws('_', entity_id, sheet_id, date_format({in_utc}, {literal(_INSTANT)})) || 'Z'"
     named = sheets.selectExpr(f"{name} AS sheet", "nvl(csv_text, '') AS csv_text")
-    cores = sheets.sparkSession.sparkContext.defaultParallelism
     for number, group in enumerate(_groups(named, math.ceil(sheets.count() / FILES_PER_GROUP))):
-        writer = group.repartition(cores, "sheet").write.partitionBy("sheet")
-        writer.text(f"{folder}/group-{number}")
+        _write_files(group, f"{folder}/group-{number}")
+
+
+def _write_files(named: DataFrame, folder: str) -> None:
+    """Fill a new folder with a file for each `sheet`.
+
+    On a mounted disk the tasks write the files themselves. There, Hadoop without its native library
+    would start three processes for each, to set the permissions of folder, file and checksum.
+    """
+    spark = named.sparkSession
+    if (mounted := files.mounted_path(spark, folder)) is None:
+        spread = named.repartition(spark.sparkContext.defaultParallelism, "sheet")
+        spread.write.partitionBy("sheet").text(folder)
+        return
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A file appears whole or not at all, so a task may be repeated.
+        draft = Path(mounted, f".{uuid.uuid4().hex}.draft")
+        for batch in batches:
+            for name, content in zip(batch["sheet"].to_pylist(), batch["content"]):
+                draft.write_bytes(content.as_py() + b"\n")
+                own_folder = Path(mounted, f"sheet={name}")
+                own_folder.mkdir(exist_ok=True)
+                draft.replace(own_folder / "part-00000.txt")
+            yield batch.select(["sheet"])
+
+    Path(mounted).mkdir(parents=True)
+    contents = named.selectExpr("sheet", "binary(csv_text) AS content")
+    contents.mapInArrow(write, "sheet STRING").write.format("noop").mode("append").save()
 
 
 def _groups(named: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -59,8 +88,11 @@ def read_sheets(
     loose = [name for name in entries if name.endswith(".csv")]
     groups = [[name] for name in entries if not name.endswith(".csv")]
     store = work_folder(spark, "sheets-read")
+    listing_tasks = 4 * spark.sparkContext.defaultParallelism  # Else there is one for each folder.
     for number, names in enumerate([*groups, loose] if loose or not groups else groups):
-        rows = step(_identify(read_texts(spark, [f"{folder}/{name}" for name in names])))
+        with session_settings(spark, {LISTING_TASKS_SETTING: str(listing_tasks)}):
+            texts = read_texts(spark, [f"{folder}/{name}" for name in names])
+        rows = step(_identify(texts))
         rows.write.parquet(f"{store}/{number}")
     return spark.read.schema(rows.schema).parquet(store, recursiveFileLookup=True)
 

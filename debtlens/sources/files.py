@@ -19,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for `path`; None if it lies in a store such as HDFS or S3."""
+    file_system, location = _locate(spark, path)
+    address = file_system.makeQualified(location).toUri()
+    return address.getPath() if address.getScheme() == "file" else None
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what lies directly in `folder`; none if it does not exist."""
     file_system, location = _locate(spark, folder)

@@ -114,6 +114,20 @@ def test_sheets_are_landed_and_listed_in_bounded_groups(spark, tmp_path, monkeyp
     assert sum(listed) == 12 and len(listed) == 3
 
 
+def test_a_mounted_disk_gets_the_same_sheet_files_and_no_others(spark, tmp_path, monkeypatch):
+    texts = ["name,2020\r\né,1", "name,2020\nGE,2\n", "", None]
+    sheets = make.table(spark, "input_sheets", map(make.sheet, texts))
+    csv_files.land_sheets(sheets, f"file://{tmp_path}/mounted")
+    monkeypatch.setattr(csv_files.files, "mounted_path", lambda *_: None)
+    csv_files.land_sheets(sheets, f"{tmp_path}/store")
+
+    def landed(pattern):
+        found = filter(Path.is_file, tmp_path.glob(pattern))
+        return sorted((file.parent.name, file.read_bytes()) for file in found)
+
+    assert landed("mounted/**/*") == landed("store/**/part-*") and len(landed("mounted/**/*")) == 4
+
+
 def test_an_analysis_from_csv_files_equals_one_from_tables(spark, tmp_path):
     fixed = {
         "entity_params": [make.entity(1), make.entity(2, projection_year=2021)],
