@@ -11,14 +11,14 @@ from debtlens.indicators import INDICATORS, outputs
 from debtlens.operators import ledgers
 from debtlens.operators.book import NEW_DEBT_SERIES
 from debtlens.operators.cells import IS_ANNUAL_SERIES, current_cells, missing_inputs
-from debtlens.operators.joins import lookup, size_of
+from debtlens.operators.joins import by_entity, lookup
 from debtlens.operators.panel import NO_YEAR, round_amounts
 from debtlens.operators.settings import PLAUSIBLE_YEAR
 from debtlens.plans import quarantine
 from debtlens.plans.definitions import Definitions
 from debtlens.plans.model import INPUT_SERIES, DebtModel
 from debtlens.plans.submissions import cells_of, inputs_from_sheets, validate_sheets
-from debtlens.session import run_together
+from debtlens.session import run_together, small_scans
 from debtlens.sources import files
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import Inputs, table_path
@@ -34,8 +34,6 @@ _PARAMETERS = (
 
 PANEL_SERIES = (*INPUT_SERIES, *NEW_DEBT_SERIES, *outputs(INDICATORS))
 
-_STAGED_BYTES_PER_TASK = 64 * 2**20
-
 
 def run_analysis(
     spark: SparkSession,
@@ -52,7 +50,8 @@ def run_analysis(
     """
     inputs = Inputs(spark, input_folder)
     run_id = run_id or _fingerprint(inputs, _LEDGERS)
-    return AnalysisRun(spark, output_folder, run_id, definitions).of(inputs)
+    with small_scans(spark):
+        return AnalysisRun(spark, output_folder, run_id, definitions).of(inputs)
 
 
 def run_sheet_analysis(
@@ -171,11 +170,10 @@ class _StagedModel(DebtModel):
 
     def __init__(self, model: DebtModel, entities: DataFrame, loans: DataFrame):
         super().__init__(model.inputs, model.definitions)
-        # Each stored byte becomes far more work than adaptive execution expects of a shuffle.
-        tasks = (size_of(entities) + size_of(loans)) // _STAGED_BYTES_PER_TASK
-        tasks = max(tasks, model.inputs.spark.sparkContext.defaultParallelism)
-        self._entities = entities.repartition(tasks, "entity_id")
-        self.loans = loans.repartition(tasks, "entity_id")
+        # With one number of partitions throughout, no later step has to shuffle again.
+        self.partitions = model.partitions or model.inputs.spark.sparkContext.defaultParallelism
+        self._entities = by_entity(entities, self.partitions)
+        self.loans = by_entity(loans, self.partitions)
 
     def entities(self, series: Sequence[str]) -> DataFrame:
         return self._entities

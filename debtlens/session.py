@@ -5,7 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -60,6 +60,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Apply `SCAN_DEFAULTS` for the length of a block, unless the caller has chosen otherwise."""
+    chosen = {key: spark.conf.get(key, value) for key, value in SCAN_DEFAULTS.items()}
+    return session_settings(spark, chosen)
+
+
 def task_count(spark: SparkSession, items: int, per_task: int) -> int:
     """Enough tasks for at most `per_task` items each, and the same number for every core."""
     cores = spark.sparkContext.defaultParallelism

@@ -18,7 +18,7 @@ from functools import reduce
 from itertools import zip_longest
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,7 @@ log = logging.getLogger(__name__)
 
 BUCKETS_SETTING = "spark.debtlens.resultBuckets"  # By default, a new table gets one for each core.
 MAX_PENDING_UPSERTS = 16  # With so many layers above its first, a bucket is folded.
+MAX_DICTIONARY_AMOUNTS = 64
 
 Stack = list[str]  # The folders of a bucket's layers within the table, oldest first.
 
@@ -156,10 +157,10 @@ class ResultTable:
     def _write(self, rows: DataFrame, folder: str, buckets: int) -> dict[str, str]:
         path = f"{self.path}/{folder}"
         if buckets == 1:
-            rows.write.parquet(path)
+            _writer(rows).parquet(path)
             return {"0": folder}
         divided = rows.selectExpr("*", self._bucket(buckets)).hint("rebalance", "_bucket")
-        divided.write.partitionBy("_bucket").parquet(path)
+        _writer(divided).partitionBy("_bucket").parquet(path)
         names = (name for name in files.list_names(self.spark, path) if name.startswith("_bucket="))
         return {name.removeprefix("_bucket="): f"{folder}/{name}" for name in names}
 
@@ -207,6 +208,18 @@ class ResultTable:
             raise ValueError(f"The table at {self.path} takes upserts, but was opened with no key")
 
 
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """A table of very many amounts is compressed harder, but without Parquet's dictionaries.
+
+    One for each column would outgrow the processor's cache, and take longer than the analysis.
+    """
+    if sum(kind == "double" for _, kind in rows.dtypes) <= MAX_DICTIONARY_AMOUNTS:
+        return rows.write
+    codec = rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    options = {"parquet.enable.dictionary": "false", "parquet.compression.codec.zstd.level": "1"}
+    return rows.write.options(compression=codec, **options)
+
+
 def _live(rows: DataFrame) -> DataFrame:
     """Without the rows that only mark a key as removed."""
     return rows.where("_gone IS NULL").drop("_gone")

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -88,6 +89,15 @@ def test_one_key_is_picked_at_the_scan_of_one_bucket(spark, tmp_path, no_broadca
     assert "Broadcast" not in plan
 
 
+@pytest.mark.parametrize(("amounts", "has_dictionary"), [(3, True), (100, False)])
+def test_a_table_of_many_amounts_has_no_dictionaries(spark, tmp_path, amounts, has_dictionary):
+    columns = (f"double(id % 2 + {n}) AS amount_{n}" for n in range(amounts))
+    wide = spark.range(100, numPartitions=1).selectExpr(*columns)
+    assert tuples(ResultTable(spark, str(tmp_path)).publish(wide)) == tuples(wide)
+    (file,) = tmp_path.glob("*/part-*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).has_dictionary_page == has_dictionary
+
+
 def test_misuse_of_a_table_is_refused(spark, tmp_path):
     table = ResultTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
