@@ -9,7 +9,7 @@ from debtlens.operators.cells import CELL_KEY, IS_ANNUAL_SERIES, current_cells,
 from debtlens.operators.joins import KeySet, lookup
 from debtlens.operators.settings import usable_settings
 from debtlens.plans.incremental import only_entities
-from debtlens.session import materialize, run_together
+from debtlens.session import materialize, run_together, small_scans
 from debtlens.sources import csv_files, wide_csv
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import Inputs
@@ -90,7 +90,8 @@ def store_current_cells(inputs: Inputs, output: str) -> ResultTable:
     """Start the table of current values, `<output>/cells`, from the revision log."""
     table = ResultTable(inputs.spark, f"{output}/cells", key=CELL_KEY)
     cells = current_cells(inputs.series_cells).withColumnRenamed("reported_at", "as_of")
-    table.publish(cells.selectExpr(*CELL_KEY, "amount", "as_of", "'kept' AS outcome"))
+    with small_scans(inputs.spark):
+        table.publish(cells.selectExpr(*CELL_KEY, "amount", "as_of", "'kept' AS outcome"))
     return table
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from debtlens.operators.joins import KeySet, lookup
+from debtlens.operators.joins import KeySet, is_small, lookup
 from debtlens.sources import files
 
 log = logging.getLogger(__name__)
@@ -173,9 +173,17 @@ class ResultTable:
         self._require_key()
         later = self._layers(commit, (stack[1:] for stack in pending))
         first = self._scan(commit, [stack[0] for stack in pending])
-        unchanged = first.join(lookup(later.select(*self.key)), self.key, "left_anti")
+        unchanged = self._without(first, later.select(*self.key))
         return settled.unionByName(unchanged).unionByName(self._newest(later))
 
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """If `keys` are many, only rows that may share their first column are shuffled."""
+        if is_small(keys):
+            return rows.join(lookup(keys), self.key, "left_anti")
+        touched = KeySet(keys.select(self.key[0]).distinct(), self.key[0]).might_hold
+        checked = rows.where(touched).join(keys, self.key, "left_anti")
+        return checked.unionByName(rows.where(~touched))
+
     def _layers(self, commit: Commit, stacks: Iterable[Stack]) -> DataFrame:
         levels = list(zip_longest(*stacks)) or [()]
         numbered = (

@@ -98,6 +98,17 @@ def test_a_table_of_many_amounts_has_no_dictionaries(spark, tmp_path, amounts, h
     assert pq.read_metadata(file).row_group(0).column(0).has_dictionary_page == has_dictionary
 
 
+def test_untouched_rows_are_read_without_a_shuffle(spark, tmp_path, no_broadcasts, capsys):
+    table = ResultTable(spark, str(tmp_path), key=["id"])
+    table.publish(many_rows(spark))
+    changes = rows(spark, (7, "new"), (-1, "added"))
+    table.upsert(changes)
+    assert tuples(table.read()) == tuples(many_rows(spark).where("id != 7").union(changes))
+    table.read().explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert any("NOT (" in step and "xxhash64" in step for step in steps)
+
+
 def test_misuse_of_a_table_is_refused(spark, tmp_path):
     table = ResultTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
