@@ -53,6 +53,7 @@ def one_entity_per_task(monkeypatch) -> None:
         "measures_to_wide",
         "union_schedules",
         "lc_schedule",
+        "local_debt_dollar_cost",
     ],
 )
 def test_tasks_follow_the_number_of_entities(spark, folder, monkeypatch, name):
