@@ -88,3 +88,13 @@ def test_the_book_is_written_by_more_tasks_than_cores(spark, folder, one_entity_
     book = QUERIES["new_debt_book"](spark, folder)
     assert_same_rows(book, cross_check("new_debt_book", folder))
     assert len(book.inputFiles()) > spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("name", ["macro_shock_reanalysis"])
+def test_shocks_give_the_same_in_many_tasks(spark, folder, monkeypatch, capsys, name):
+    expected = QUERIES[name](spark, folder).toArrow()
+    monkeypatch.setattr(model, "ENTITIES_PER_TASK", 1)
+    rows = QUERIES[name](spark, folder)
+    rows.explain()
+    assert f"{ENTITIES}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert_same_rows(rows, expected)
