@@ -90,7 +90,7 @@ def test_the_book_is_written_by_more_tasks_than_cores(spark, folder, one_entity_
     assert len(book.inputFiles()) > spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize("name", ["macro_shock_reanalysis"])
+@pytest.mark.parametrize("name", ["macro_shock_reanalysis", "debt_risk_rating"])
 def test_shocks_give_the_same_in_many_tasks(spark, folder, monkeypatch, capsys, name):
     expected = QUERIES[name](spark, folder).toArrow()
     monkeypatch.setattr(model, "ENTITIES_PER_TASK", 1)
