@@ -54,6 +54,7 @@ def one_entity_per_task(monkeypatch) -> None:
         "union_schedules",
         "lc_schedule",
         "local_debt_dollar_cost",
+        "sum_vintages",
     ],
 )
 def test_tasks_follow_the_number_of_entities(spark, folder, monkeypatch, name):
