@@ -5,6 +5,7 @@ import pytest
 
 from debtlens.plans import model
 from debtlens.queries import catalog
+from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import SCHEMAS, table_path
 from tests import builders as make
 from tests.comparison import assert_same_rows, cross_check
@@ -99,3 +100,16 @@ def test_shocks_give_the_same_in_many_tasks(spark, folder, monkeypatch, capsys,
     rows.explain()
     assert f"{ENTITIES}), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert_same_rows(rows, expected)
+
+
+def test_a_refresh_scans_the_logs_in_small_pieces(spark, folder, one_entity_per_task, monkeypatch):
+    pieces, write = [], ResultTable._write
+
+    def recording(table, *arguments):
+        pieces.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return write(table, *arguments)
+
+    monkeypatch.setattr(ResultTable, "_write", recording)
+    rows = QUERIES["incremental_reanalysis"](spark, folder)
+    assert_same_rows(rows, cross_check("incremental_reanalysis", folder))
+    assert pieces == ["16m"] * 4
