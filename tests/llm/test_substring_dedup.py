@@ -188,6 +188,20 @@ def test_the_same_words_in_another_order_are_not_aligned(monkeypatch):
     assert found.tolist() == [[39, 7, 62, 62, 128, 0]] and aligned == [1, 1]
 
 
+def test_a_repeated_word_is_looked_up_once(monkeypatch):
+    lookups, ranges = [], seed_contexts.ranges
+
+    def recording(starts, lengths):
+        lookups.append(np.count_nonzero(lengths))
+        return ranges(starts, lengths)
+
+    monkeypatch.setattr(seed_contexts, "ranges", recording)
+    contexts = np.tile(np.repeat(np.arange(1, 32, dtype=np.uint32), 2), (2, 2, 1))
+    aligner = seed_contexts.ContextAligner(4, 50, 0.8)
+    found = aligner.passages(np.zeros(2, np.int64), np.arange(2), np.ones(2, bool), contexts)
+    assert found.tolist() == [[1, 0, 62, 62, 128, 0]] and lookups == [62]
+
+
 def test_odd_rows_are_left_alone_and_repeated_rows_cut_alike(spark):
     ending = " ".join(prose(200_000, "long").split()[-50:])
     unnamed = (None, ending, "a")
