@@ -26,21 +26,27 @@ EFFECTS = ("gdp_fx_effect", "series_effect", "old_debt_effect", "borrowing_effec
 def attribute_changes(model: DebtModel, burdens: Sequence[str]) -> DataFrame:
     """Per copied entity, projected year and burden: its start and end value, and the `EFFECTS`."""
     cases = _cases(model.settings)
-    results = _MixedModel(model, cases).projected(*burdens)
+    mixed = _MixedModel(model, cases)
+    results = mixed.projected(*burdens).withColumnRenamed("entity_id", "case_id")
+    year = ("entity_id", "fiscal_year", "parent_id")
+    results = results.join(cases, "case_id").select(*year, "step", *burdens)
     stacked = ", ".join(f"{literal(name)}, {name}" for name in burdens)
-    key = ("entity_id", "fiscal_year", "burden", "parent_id")
     steps = range(len(EFFECTS) + 1)
+    by_step = (
+        F.array(*(F.expr(f"max(IF(step = {n}, {name}, NULL))") for n in steps)).alias(name)
+        for name in burdens
+    )
+    # A copy's cases lie in different tasks, so an earlier aggregate would only widen the rows.
     return (
-        results.withColumnRenamed("entity_id", "case_id")
-        .join(cases, "case_id")
-        .selectExpr("*", f"stack({len(burdens)}, {stacked}) AS (burden, value)")
-        .groupBy(*key)
-        .agg(*(F.expr(f"max(IF(step = {n}, value, NULL)) AS after_{n}") for n in steps))
+        by_entity(results, mixed.partitions)
+        .groupBy(*year)
+        .agg(*by_step)
+        .selectExpr(*year, f"stack({len(burdens)}, {stacked}) AS (burden, after)")
         .selectExpr(
-            *key,
-            "after_0 AS start_value",
-            *(f"after_{n + 1} - after_{n} AS {name}" for n, name in enumerate(EFFECTS)),
-            f"after_{len(EFFECTS)} AS end_value",
+            *("entity_id", "fiscal_year", "burden", "parent_id"),
+            "after[0] AS start_value",
+            *(f"after[{n + 1}] - after[{n}] AS {name}" for n, name in enumerate(EFFECTS)),
+            f"after[{len(EFFECTS)}] AS end_value",
         )
     )
 
@@ -91,14 +97,19 @@ class _MixedModel(DebtModel):
         return self.loans.where(condition)
 
     def _dealt(self, rows: DataFrame, code: str, block: str | int) -> DataFrame:
-        """Each case's rows, one per `code` and year: its own from step `block` on."""
+        """Each case's rows, one per `code` and year: its own from step `block` on.
+
+        They travel as one array for each column, which is far smaller than an array of structs.
+        """
         yearly = [column for column in rows.columns if column not in ("entity_id", code)]
         packed = (
             rows.where(PLAUSIBLE_YEAR)
             .repartition("entity_id")
             .groupBy(F.col("entity_id").alias("source_id"), code)
             .agg(F.collect_list(F.struct(*yearly)).alias("years"))
+            .select("source_id", code, *(f"years.{column}" for column in yearly))
         )
         taken = skew_join(self._takers, packed, "source_id").where(f"is_own = (step >= {block})")
-        taken = by_entity(taken.selectExpr("case_id AS entity_id", code, "years"), self.partitions)
+        taken = by_entity(taken.selectExpr("case_id AS entity_id", code, *yearly), self.partitions)
+        taken = taken.withColumn("years", F.arrays_zip(*yearly))
         return taken.selectExpr("entity_id", code, "inline(years)")

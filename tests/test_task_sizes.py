@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from debtlens.plans import model
+from debtlens.plans import attribution, model
 from debtlens.queries import catalog
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import SCHEMAS, table_path
@@ -113,3 +113,17 @@ def test_a_refresh_scans_the_logs_in_small_pieces(spark, folder, one_entity_per_
     rows = QUERIES["incremental_reanalysis"](spark, folder)
     assert_same_rows(rows, cross_check("incremental_reanalysis", folder))
     assert pieces == ["16m"] * 4
+
+
+def test_cases_and_their_results_are_shuffled_narrow(spark, folder, monkeypatch):
+    shuffled, by_entity = [], attribution.by_entity
+
+    def recording(rows, partitions):
+        shuffled.append(dict(rows.dtypes))
+        return by_entity(rows, partitions)
+
+    monkeypatch.setattr(attribution, "by_entity", recording)
+    attribution.attribute_changes(model.DebtModel.from_folder(spark, folder), ["NGDPD", "BX"])
+    dealt, results = shuffled
+    assert (dealt["fiscal_year"], dealt["amount"]) == ("array<int>", "array<double>")
+    assert list(results) == ["entity_id", "fiscal_year", "parent_id", "step", "NGDPD", "BX"]
