@@ -100,7 +100,8 @@ def new_debt_sums(
     """Some `BOOK_SERIES` by analysis and year, and where in such a row each of them is found.
 
     A few series are summed side by side. Many would make that aggregate very wide, so they are
-    summed node by node instead and held in one array.
+    summed node by node instead and held in one array. A loan's idle years add nothing and are left
+    out of that, so a year in which all loans are idle has no row.
     """
     sources = {name: BOOK_SERIES[name] for name in names}
     if len(sources) > _MAX_SIDE_BY_SIDE:
@@ -129,7 +130,8 @@ def _sums_by_node(
     in_order = f"flatten(transform(sequence(0, {len(nodes) - 1}), n -> nvl(nodes[n], {zeros})))"
     keys = (*analysis_keys(book), "fiscal_year")
     years = (
-        book.selectExpr(*keys, *columns, f"explode(array({memberships})) AS node")
+        book.where(" OR ".join(f"{column} != 0" for column in columns))
+        .selectExpr(*keys, *columns, f"explode(array({memberships})) AS node")
         .where("node IS NOT NULL")
         .groupBy(*keys, "node")
         .agg(F.array(*map(F.sum, columns)).alias("sums"))

@@ -8,7 +8,7 @@ from pytest import approx
 from debtlens import DebtModel
 from debtlens.codes import CREDITORS, INSTRUMENTS
 from debtlens.operators import fc_debt, lc_debt, old_debt
-from debtlens.operators.book import MEASURES, NEW_DEBT_SERIES
+from debtlens.operators.book import MEASURES, NEW_DEBT_SERIES, new_debt_sums
 from debtlens.plans.instruments import instrument_series
 from debtlens.queries import borrowing, existing_debt
 from tests import builders as make
@@ -174,3 +174,17 @@ def test_creditor_columns_are_the_valuation_side_by_side(spark, odd_folder):
 def test_an_unknown_measure_is_refused(spark, small_folder):
     with pytest.raises(ValueError, match="Unknown measure 'coupon' for paid"):
         instrument_series(DebtModel.from_folder(spark, small_folder), paid=("NEW_IMF", "coupon"))
+
+
+def test_idle_years_are_not_summed_by_node(spark):
+    book = spark.createDataFrame(
+        [(2020, 0.0, 0.0), (2021, -5.0, 0.0), (2022, 0.0, 2.0), (2023, 0.0, None)],
+        "fiscal_year INT, drawn DOUBLE, interest DOUBLE",
+    ).selectExpr(
+        *("*", "1L AS entity_id", "'NEW_IMF' AS instrument", "true AS residency_based"),
+        *(f"string(NULL) AS {name}" for name in ("sub_group", "creditor_group")),
+        *(f"0D AS {name}" for name in ("disbursement", "principal", "pv", "stock", "drawn_pv")),
+    )
+    sums, places = new_debt_sums(book, list(NEW_DEBT_SERIES))
+    years = sums.selectExpr("fiscal_year", f"{places['new_imf']} a", f"{places['new_imf_int']} b")
+    assert make.tuples(years) == [(2021, -5, 0), (2022, 0, 2)]
