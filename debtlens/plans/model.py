@@ -33,7 +33,7 @@ from debtlens.operators.formulas import (
 )
 from debtlens.operators.old_debt import OLD_DEBT_SERIES
 from debtlens.operators.panel import attach_years, pack_entities, spread_entities, yearly_value
-from debtlens.operators.settings import SETTINGS, usable_settings
+from debtlens.operators.settings import DEFAULTS, SETTINGS, usable_settings
 from debtlens.operators.variants import Variants, only_changes, spread_variants
 from debtlens.plans.definitions import Definitions
 from debtlens.session import task_count
@@ -44,6 +44,8 @@ INPUT_SERIES = (*SERIES_CODES, *OLD_DEBT_SERIES, BILL_QUOTE)
 VARIABLE_SETTINGS = ("discount_rate", "residency_based")
 
 ENTITIES_PER_TASK = 600
+# An entity with a longer horizon than the default counts for more than one, in proportion.
+USUAL_YEARS = DEFAULTS["last_year"] - DEFAULTS["first_year"] + 1
 
 _PANEL_BASE = ("entity_id", "fiscal_year", "is_history", *SETTINGS)
 
@@ -91,7 +93,9 @@ class DebtModel:
         only the shuffled bytes, and would give a task more entities than its memory holds.
         """
         spark = self.inputs.spark
-        tasks = task_count(spark, self.inputs.entity_params.count(), ENTITIES_PER_TASK)
+        years = f"nvl(sum(greatest(last_year - first_year + 1, {USUAL_YEARS})), 0)"
+        (load,) = self.settings.selectExpr(years).first()
+        tasks = task_count(spark, load, ENTITIES_PER_TASK * USUAL_YEARS)
         return tasks if tasks > spark.sparkContext.defaultParallelism else None
 
     def cells(self, codes: Iterable[str]) -> DataFrame:

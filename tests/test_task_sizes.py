@@ -127,3 +127,18 @@ def test_cases_and_their_results_are_shuffled_narrow(spark, folder, monkeypatch)
     dealt, results = shuffled
     assert (dealt["fiscal_year"], dealt["amount"]) == ("array<int>", "array<double>")
     assert list(results) == ["entity_id", "fiscal_year", "parent_id", "step", "NGDPD", "BX"]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "union_schedules",
+    ],
+)
+def test_long_horizons_get_more_tasks(spark, tmp_path, capsys, name):
+    entities = [make.entity(n, first_year=1941, last_year=2200) for n in range(2400)]
+    for table in SCHEMAS:
+        rows = make.arrow_table(table, entities if table == "entity_params" else [])
+        pq.write_table(rows, table_path(str(tmp_path), table))
+    QUERIES[name](spark, str(tmp_path)).explain()
+    assert ", 16), REPARTITION_BY_NUM" in capsys.readouterr().out
