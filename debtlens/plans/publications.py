@@ -9,7 +9,7 @@ from debtlens.operators.terms import TERMS
 from debtlens.plans import quarantine
 from debtlens.plans.model import DebtModel
 from debtlens.plans.quarantine import Report, report_steps
-from debtlens.session import run_together
+from debtlens.session import run_together, small_scans
 from debtlens.sources.results import ResultTable
 
 
@@ -67,7 +67,8 @@ def publish_valuation(model: DebtModel, output: str) -> DataFrame:
 def publish_book(model: DebtModel, output: str) -> DataFrame:
     """Publish the yearly schedules of all new borrowing."""
     reports = (quarantine.unusable_terms, quarantine.rejected_tranches)
-    return _publish(model, output, "new_debt_book", model.book.select(*BOOK_COLUMNS), *reports)
+    with small_scans(model.inputs.spark):
+        return _publish(model, output, "new_debt_book", model.book.select(*BOOK_COLUMNS), *reports)
 
 
 def export_series(model: DebtModel, output: str) -> DataFrame:

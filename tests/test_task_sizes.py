@@ -142,3 +142,15 @@ def test_long_horizons_get_more_tasks(spark, tmp_path, capsys, name):
         pq.write_table(rows, table_path(str(tmp_path), table))
     QUERIES[name](spark, str(tmp_path)).explain()
     assert ", 16), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_the_book_and_its_reports_scan_in_small_pieces(spark, folder, monkeypatch):
+    pieces = []
+
+    def recording(table, rows, label=""):
+        pieces.append(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+        return rows
+
+    monkeypatch.setattr(ResultTable, "publish", recording)
+    QUERIES["new_debt_book"](spark, folder)
+    assert pieces == ["16m"] * 3
