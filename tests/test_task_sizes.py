@@ -133,6 +133,7 @@ def test_cases_and_their_results_are_shuffled_narrow(spark, folder, monkeypatch)
     "name",
     [
         "union_schedules",
+        "lc_schedule",
     ],
 )
 def test_long_horizons_get_more_tasks(spark, tmp_path, capsys, name):
