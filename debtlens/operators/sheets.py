@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from debtlens.functions.scalar import first_failure
 from debtlens.operators.joins import balanced_join, lookup, with_each
-from debtlens.sources.wide_csv import is_number, numeric_cells, parse_lines
+from debtlens.sources.wide_csv import all_plain, is_number, numeric_cells, parse_lines
 
 SHEET = ("sheet_id", "entity_id", "received_at")
 
@@ -33,13 +33,14 @@ def judge_sheets(lines: DataFrame, settings: DataFrame, catalog: DataFrame) -> D
     """
     declared = catalog.selectExpr("series_code AS code", "series_code AS declared_code")
     bad_cells = f"size(filter(array_remove(cells, ''), cell -> NOT {is_number('cell')}))"
+    is_suspect = f"reason IS NULL AND NOT {all_plain('cells')}"
     sheets = (
         lines.join(lookup(declared), "code", "left")
         .groupBy(*SHEET)
         .agg(
             F.expr("bool_or(headings IS NOT NULL) AS readable"),
             F.expr("collect_list(IF(reason IS NULL, declared_code, NULL)) AS present"),
-            F.expr(f"sum(IF(reason IS NULL, {bad_cells}, 0)) AS bad_cells"),
+            F.expr(f"sum(IF({is_suspect}, {bad_cells}, 0)) AS bad_cells"),
         )
     )
     sheets = (

@@ -17,6 +17,7 @@ _LINE_BREAK = r"\r?\n|\r\z"
 _FIELD = r'(?: *+"[^"]*+(?:""[^"]*+)*+" *+|[^",]*+)'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_PLAIN_CELL = r"(?:-?[0-9]{1,300}+(?:\.[0-9]*+)?+)?+"  # Too short to overflow.
 
 _LINE_CHECKS = {
     "bad_header": "headings IS NOT NULL",
@@ -47,6 +48,15 @@ def is_number(cell: str) -> str:
     return f"({_matches(cell, _DECIMAL)} AND {is_finite(f'try_cast({cell} AS DOUBLE)')})"
 
 
+def all_plain(cells: str) -> str:
+    """Whether all of a line's cells are blank or numbers without an exponent.
+
+    One match clears such a line, so only the others need `is_number` cell by cell.
+    """
+    joined = rf"array_join({cells}, '\n')"
+    return "(" + _matches(joined, rf"{_PLAIN_CELL}(?:\n{_PLAIN_CELL})*+") + ")"
+
+
 def parse_lines(documents: DataFrame, key: str, heading: str = YEAR_HEADING) -> DataFrame:
     """One row per non-empty line after the header of each `csv_text`; `key` names the document.
 
@@ -91,7 +101,8 @@ def rejects(lines: DataFrame, kept: Sequence[str]) -> DataFrame:
     bad_cells = f"""array_compact(transform(cells, (cell, n) -> IF(cell = '' OR {is_number("cell")},
         NULL, named_struct('heading', headings[n], 'reason', 'not_a_number', 'text', cell))))"""
     bad_line = "array(named_struct('heading', int(NULL), 'reason', reason, 'text', line))"
-    faults = f"inline(IF(reason IS NULL, {bad_cells}, {bad_line}))"
+    faults = f"""inline(CASE WHEN reason IS NOT NULL THEN {bad_line}
+        WHEN NOT {all_plain("cells")} THEN {bad_cells} END)"""
     return lines.selectExpr(*kept, "line_no", "code", faults)
 
 

@@ -8,7 +8,7 @@ from debtlens.cli import main
 from debtlens.plans import submissions
 from debtlens.sources import csv_files
 from debtlens.sources.results import ResultTable
-from debtlens.sources.wide_csv import parse_lines, rejects
+from debtlens.sources.wide_csv import all_plain, parse_lines, rejects
 from tests import builders as make
 from tests.builders import day, tuples
 from tests.comparison import assert_same_rows
@@ -183,3 +183,14 @@ def test_an_unreadable_profile_file_is_reported(spark, tmp_path):
     (tmp_path / "profiles.csv").write_text("name,0,1,Notes\nlate,0,100,\n")
     lines = parse_lines(csv_files.read_texts(spark, [str(tmp_path)]), "file", csv_files.AGE_HEADING)
     assert tuples(rejects(lines, []), "reason", "text") == [("bad_header", "name,0,1,Notes")]
+
+
+def test_only_lines_of_plain_numbers_are_cleared_at_once(spark):
+    plain = ["", ",,", "1,-2.5,,3.", ",".join(["1"] * 5000)]
+    numbers, faulty = ["1,1e3", "+.5"], ["1,x", "-", "1.2.3", '"1,5"', "9" * 400, "1e999"]
+    header = ",".join(["name", *map(str, range(1000, 6000))])
+    body = (f"code{n},{cells}" for n, cells in enumerate([*plain, *numbers, *faulty]))
+    sheets = make.table(spark, "input_sheets", [make.sheet("\n".join([header, *body]))])
+    lines = parse_lines(sheets, "sheet_id")
+    assert tuples(lines.where(all_plain("cells")), "line_no") == [(n,) for n in range(2, 6)]
+    assert tuples(rejects(lines, []), "line_no") == [(n,) for n in range(8, 14)]
