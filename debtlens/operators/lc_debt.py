@@ -96,10 +96,10 @@ def dollar_cost(vintages: DataFrame) -> DataFrame:
 
     Only vintages whose dollar payments are all known and positive can be priced.
     """
-    can_be_priced = """issued > 1e-6 AND rate >= 0 AND maturity <= last_year - issue_year
-        AND min(nvl(ENDA, 0)) OVER horizon > 0"""
+    repaid = vintages.where("issued > 1e-6 AND rate >= 0 AND maturity <= last_year - issue_year")
+    can_be_priced = "min(nvl(ENDA, 0)) OVER horizon > 0"
     by_age = (
-        derive(vintages, {"priced": can_be_priced}, ["instrument", "issue_year"])
+        derive(repaid, {"priced": can_be_priced}, ["instrument", "issue_year"])
         .where("priced")
         .groupBy("entity_id", "instrument", "age")
         .agg(

@@ -188,3 +188,17 @@ def test_idle_years_are_not_summed_by_node(spark):
     sums, places = new_debt_sums(book, list(NEW_DEBT_SERIES))
     years = sums.selectExpr("fiscal_year", f"{places['new_imf']} a", f"{places['new_imf_int']} b")
     assert make.tuples(years) == [(2021, -5, 0), (2022, 0, 2)]
+
+
+def test_vintages_that_outlast_the_horizon_are_not_sorted_for_pricing(spark, capsys):
+    vintages = spark.range(2).selectExpr(
+        *("1L AS entity_id", "'bill' AS instrument", "2020 AS issue_year", "2024 AS last_year"),
+        *("100D AS issued", "5D AS rate", "1D AS ENDA", "id AS age", "2020 + id AS fiscal_year"),
+        *("100D * (1 - id) AS disbursement_usd", "105D * id AS service_usd"),
+        "explode(array(1, 9)) AS maturity",
+    )
+    cost = lc_debt.dollar_cost(vintages)
+    cost.explain()
+    plan = capsys.readouterr().out
+    assert "maturity" not in plan[: plan.index("Window")]
+    assert make.tuples(cost, "vintage_count", "dollar_cost") == [(1, approx(5))]
