@@ -75,6 +75,16 @@ def needed_for(names: Iterable[str], formulas: Formulas) -> _Steps:
     return dict(kept)
 
 
+def resting_on(names: Iterable[str], formulas: Formulas) -> _Steps:
+    """The formulas that use any of the named series, directly or not, in their given order."""
+    moved, kept = {name.lower() for name in names}, {}
+    for name, formula in _as_steps(formulas).items():
+        if names_used([formula]) & moved:
+            kept[name] = formula
+            moved.add(name.lower())
+    return kept
+
+
 def check_order(formulas: Formulas, columns: Sequence[str]) -> None:
     """Refuse formulas with invalid names or those of `columns`, or that use a later one."""
     _check_names(_as_steps(formulas), columns, ())

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from debtlens.functions.scalar import literal, percent, six_decimals
 from debtlens.functions.series import carry_forward, growth
 from debtlens.operators.fc_debt import FC_SCHEDULE, LOAN_YEARS, UNIT_PV
-from debtlens.operators.formulas import derive, needed_for
+from debtlens.operators.formulas import derive, needed_for, resting_on
 from debtlens.operators.panel import PANEL_KEY
 from debtlens.operators.quality import without_unit_errors
 from debtlens.operators.variants import spread_variants
@@ -85,7 +85,8 @@ class FinancingTerms:
 def shock_paths(model: DebtModel, terms: FinancingTerms = FinancingTerms()) -> DataFrame:
     """The debt burden of every entity, case and projected year, in percent.
 
-    `burden_gdp` is the present value of public external debt plus the residual bills.
+    `burden_gdp` is the present value of public external debt plus the residual bills. Series that
+    no shock moves are worked out once, before an entity's years are copied for each case.
     """
     burdens = {
         "extra_borrowing": "disbursement",
@@ -100,10 +101,12 @@ def shock_paths(model: DebtModel, terms: FinancingTerms = FinancingTerms()) -> D
     formulas = needed_for(burdens, {**model.formulas, **_FINANCING, **burdens})
     changes = [sql for variant in variants for sql in variant.values()]
     panel = model.panel_for([*sizes.values(), *changes, *formulas.values()])
-    panel = spread_variants(derive(panel, sizes), variants)
+    shocked = resting_on(["variant", *variants[0]], formulas)
+    unmoved = {name: formula for name, formula in formulas.items() if name not in shocked}
+    panel = spread_variants(derive(panel, sizes | unmoved), variants)
     kept = [*PANEL_KEY, "variant", "is_history", "sizing", *burdens]
     return (
-        derive(panel, formulas, select=kept)
+        derive(panel, shocked, select=kept)
         .where("NOT is_history")
         .selectExpr(
             "entity_id",

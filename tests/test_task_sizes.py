@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from debtlens.plans import attribution, model
+from debtlens.plans import attribution, model, shocks
 from debtlens.queries import catalog
 from debtlens.sources.results import ResultTable
 from debtlens.sources.tables import SCHEMAS, table_path
@@ -156,3 +156,15 @@ def test_the_book_and_its_reports_scan_in_small_pieces(spark, folder, monkeypatc
     monkeypatch.setattr(ResultTable, "publish", recording)
     QUERIES["new_debt_book"](spark, folder)
     assert pieces == ["16m"] * 3
+
+
+def test_series_that_no_shock_moves_are_computed_once(spark, folder, monkeypatch):
+    copied, spread = set(), shocks.spread_variants
+
+    def recording(panel, variants):
+        copied.update(panel.columns)
+        return spread(panel, variants)
+
+    monkeypatch.setattr(shocks, "spread_variants", recording)
+    QUERIES["macro_shock_reanalysis"](spark, folder)
+    assert "pv_ppg" in copied and not copied & {"residual_stock", "ppg_service_exports", "pv"}
