@@ -43,7 +43,7 @@ _VINTAGE = {
 }
 
 
-def issues(loans: DataFrame, years: str = "map_keys(drawn)") -> DataFrame:
+def issues(loans: DataFrame, years: str = "sort_array(map_keys(drawn))") -> DataFrame:
     """One row per vintage: the amount `issued` in `issue_year`, and the `rate` that it keeps."""
     return (
         loans.where("currency = 'LC'")
@@ -58,8 +58,11 @@ def issues(loans: DataFrame, years: str = "map_keys(drawn)") -> DataFrame:
 
 
 def lives(vintages: DataFrame, term: str = "maturity") -> DataFrame:
-    """One row per vintage and year, from its issue to the end of its term or of the horizon."""
-    ages = f"explode(sequence(0, least({term}, last_year - issue_year))) AS age"
+    """One row per vintage and year, from its issue to the end of its term or of the horizon.
+
+    The last year comes first, as a present value needs them, which leaves its sort little to do.
+    """
+    ages = f"explode(sequence(least({term}, last_year - issue_year), 0)) AS age"
     return vintages.selectExpr("*", ages).selectExpr("*", "issue_year + age AS fiscal_year")
 
 

@@ -202,3 +202,14 @@ def test_vintages_that_outlast_the_horizon_are_not_sorted_for_pricing(spark, cap
     plan = capsys.readouterr().out
     assert "maturity" not in plan[: plan.index("Window")]
     assert make.tuples(cost, "vintage_count", "dollar_cost") == [(1, approx(5))]
+
+
+def test_vintage_years_are_made_in_the_order_of_their_present_value(spark):
+    drawings = ", ".join(f"struct({year} AS fiscal_year, 1D AS amount)" for year in (2023, 2020))
+    loans = spark.range(1).selectExpr(
+        *("'LC' AS currency", "2020 AS projection_year", "2024 AS last_year", "2 AS maturity"),
+        *("0D AS rate", "array(struct(2020 AS fiscal_year, 5D AS rate)) AS quotes"),
+        f"array({drawings}) AS drawings",
+    )
+    years = lc_debt.lives(lc_debt.issues(loans)).select("issue_year", "age").collect()
+    assert years == [(2020, 2), (2020, 1), (2020, 0), (2023, 1), (2023, 0)]
