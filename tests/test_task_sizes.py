@@ -135,6 +135,7 @@ def test_cases_and_their_results_are_shuffled_narrow(spark, folder, monkeypatch)
         "union_schedules",
         "lc_schedule",
         "local_debt_dollar_cost",
+        "sum_vintages",
     ],
 )
 def test_long_horizons_get_more_tasks(spark, tmp_path, capsys, name):
