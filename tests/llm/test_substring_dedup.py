@@ -11,6 +11,7 @@ from debtlens.llm import edited_passages, seed_contexts
 from debtlens.llm.chaining import align, chains
 from debtlens.llm.corpus import stored
 from debtlens.llm.substring_dedup import cut_passages, find_passages, passage_report
+from debtlens.operators import joins
 from tests.builders import tuples
 from tests.llm.corpora import corpus, edited, in_order, odd_rows, prose, words
 
@@ -202,6 +203,63 @@ def test_a_repeated_word_is_looked_up_once(monkeypatch):
     assert found.tolist() == [[1, 0, 62, 62, 128, 0]] and lookups == [62]
 
 
+def test_more_shares_of_seeds_read_no_more_texts_and_cut_the_same(spark, monkeypatch):
+    passages = [prose(59, ("passage", n)) for n in range(20)]
+    # The changed words are made up for the test.
+    rows = passages + [edited(passage, range(4, 59, 5)) for passage in passages]
+    docs = corpus(spark, list(enumerate(rows))).select("doc_id", "text")
+    uncut = spark.createDataFrame([], "id_key LONG, row_hash LONG, start_word INT, end_word INT")
+    read, map_in_arrow = spark.sparkContext.accumulator(0), type(docs).mapInArrow
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch) * ("text" in batch.schema.names))
+            yield batch
+
+    def counting(table, function, schema):
+        return map_in_arrow(table, lambda batches: function(counted(batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    for shares, broadcast_bytes in ((3, joins.MAX_BROADCAST_BYTES), (2, -1)):
+        monkeypatch.setattr(edited_passages, "SHARE_BYTES", len("".join(rows)) // shares + 1)
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+        read.value, aligner = 0, seed_contexts.ContextAligner(4, 50, 0.8)
+        found = edited_passages.edited_passages(docs, uncut, aligner).collect()
+        spans = {(row.doc_id, row.source_id, row.start_word, row.end_word) for row in found}
+        assert spans == {(20 + n, n, 0, 59) for n in range(20)}
+        assert read.value == len(rows) + len(passages)
+
+
+@pytest.mark.parametrize("identity", [0.4, 0.7, 0.8, 0.9])
+def test_the_screen_keeps_every_target_that_has_a_passage(identity):
+    chance, aligner = np.random.default_rng(0), seed_contexts.ContextAligner(4, 50, identity)
+    reach = int(50 / identity)
+    texts = np.repeat(chance.integers(1, 2**32, (300, 2, 2 * reach), np.uint32), 2, axis=0)
+    # The changed and dropped words are made up for the test.
+    is_changed, is_dropped = chance.random((2, *texts.shape)) < 0.5 * (1 - identity)
+    texts[is_changed] = chance.integers(1, 2**32, is_changed.sum(), np.uint32)
+    contexts = np.take_along_axis(texts, np.argsort(is_dropped, kind="stable")[..., :reach], -1)
+    given = np.arange(600) // 2, np.arange(600), np.ones(600, bool), contexts
+    targets = aligner.passages(*given)[:, 0]
+    assert 0 < len(targets) < 300 and aligner.screen(*given)[targets].all()
+
+
+def test_the_screen_drops_targets_that_share_only_a_phrase_and_common_words():
+    chance = np.random.default_rng(0)
+    contexts = chance.choice(chance.integers(1, 2**32, 2000, np.uint32), (500, 2, 62))
+    contexts[:, 1, :4], contexts[499] = contexts[7, 1, :4], contexts[7]
+    aligner = seed_contexts.ContextAligner(4, 50, 0.8)
+    kept = aligner.screen(np.zeros(500, np.int64), np.arange(500), np.ones(500, bool), contexts)
+    assert kept[499] and kept.sum() < 10
+
+
+def test_a_passage_of_a_few_much_repeated_words_is_found():
+    contexts = np.tile(np.repeat(np.array([1, 2], np.uint32), 31), (2, 2, 1))
+    aligner = seed_contexts.ContextAligner(4, 50, 0.8)
+    found = aligner.passages(np.zeros(2, np.int64), np.arange(2), np.ones(2, bool), contexts)
+    assert found.tolist() == [[1, 0, 62, 62, 128, 0]]
+
+
 def test_odd_rows_are_left_alone_and_repeated_rows_cut_alike(spark):
     ending = " ".join(prose(200_000, "long").split()[-50:])
     unnamed = (None, ending, "a")
