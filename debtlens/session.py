@@ -66,6 +66,12 @@ def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, chosen)
 
 
+def keep_scans_small(spark: SparkSession) -> None:
+    """Like `small_scans`, for rows that are computed later. The settings stay in force."""
+    for key, value in SCAN_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+
+
 def task_count(spark: SparkSession, items: int, per_task: int) -> int:
     """Enough tasks for at most `per_task` items each, and the same number for every core."""
     cores = spark.sparkContext.defaultParallelism

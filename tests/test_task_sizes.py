@@ -1,5 +1,7 @@
 """A task's share of the work stays bounded as the tables grow, and the rows stay the same."""
 
+from collections.abc import Iterator
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -12,6 +14,7 @@ from tests.comparison import assert_same_rows, cross_check
 
 QUERIES = catalog()
 ENTITIES = 12
+SCAN_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +46,13 @@ def folder(tmp_path_factory) -> str:
     return made
 
 
+@pytest.fixture(autouse=True)
+def no_scan_size_chosen(spark) -> Iterator[None]:
+    spark.conf.unset(SCAN_SIZE)
+    yield
+    spark.conf.unset(SCAN_SIZE)
+
+
 @pytest.fixture
 def one_entity_per_task(monkeypatch) -> None:
     monkeypatch.setattr(model, "ENTITIES_PER_TASK", 1)
@@ -159,6 +169,15 @@ def test_the_book_and_its_reports_scan_in_small_pieces(spark, folder, monkeypatc
     assert pieces == ["16m"] * 3
 
 
+@pytest.mark.parametrize("name", ["lc_schedule"])
+def test_large_ledgers_are_scanned_in_small_pieces(spark, folder, one_entity_per_task, name):
+    QUERIES[name](spark, folder)
+    assert spark.conf.get(SCAN_SIZE) == "16m"
+    spark.conf.set(SCAN_SIZE, "64m")
+    QUERIES[name](spark, folder)
+    assert spark.conf.get(SCAN_SIZE) == "64m"
+
+
 def test_series_that_no_shock_moves_are_computed_once(spark, folder, monkeypatch):
     copied, spread = set(), shocks.spread_variants
 
