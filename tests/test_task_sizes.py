@@ -169,7 +169,7 @@ def test_the_book_and_its_reports_scan_in_small_pieces(spark, folder, monkeypatc
     assert pieces == ["16m"] * 3
 
 
-@pytest.mark.parametrize("name", ["lc_schedule"])
+@pytest.mark.parametrize("name", ["lc_schedule", "sum_vintages"])
 def test_large_ledgers_are_scanned_in_small_pieces(spark, folder, one_entity_per_task, name):
     QUERIES[name](spark, folder)
     assert spark.conf.get(SCAN_SIZE) == "16m"
