@@ -36,7 +36,7 @@ from debtlens.operators.panel import attach_years, pack_entities, spread_entitie
 from debtlens.operators.settings import DEFAULTS, SETTINGS, usable_settings
 from debtlens.operators.variants import Variants, only_changes, spread_variants
 from debtlens.plans.definitions import Definitions
-from debtlens.session import keep_scans_small, task_count
+from debtlens.session import keep_tasks_small, task_count
 from debtlens.sources.tables import Inputs
 
 BILL_QUOTE = "bill_quote"
@@ -141,11 +141,11 @@ class DebtModel:
     def loans(self) -> DataFrame:
         """One row per entity and instrument that it borrows on.
 
-        A task holds all distinct tranches or quotes that it scans, so with many entities the
-        session is set to scan in small pieces, unless the caller has chosen their size.
+        A task holds all distinct tranches or quotes that it scans or reads from a shuffle, so with
+        many entities the session is set to do both in small pieces, unless it has sizes for them.
         """
         if self.partitions:
-            keep_scans_small(self.inputs.spark)
+            keep_tasks_small(self.inputs.spark)
         tranches = ledgers.distinct_tranches(self.inputs.disbursements)
         return self.loans_from(ledgers.net_by_year(tranches, "instrument"))
 

@@ -33,6 +33,8 @@ SESSION_DEFAULTS = {
 
 # A log holds millions of rows in so many bytes, and the task that scans them also sorts them.
 SCAN_DEFAULTS = {"spark.sql.files.maxPartitionBytes": "16m"}
+# A task that sums up shuffled lines of a log holds about ten times their compressed bytes.
+REDUCE_DEFAULTS = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m"}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,9 +68,12 @@ def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, chosen)
 
 
-def keep_scans_small(spark: SparkSession) -> None:
-    """Like `small_scans`, for rows that are computed later. The settings stay in force."""
-    for key, value in SCAN_DEFAULTS.items():
+def keep_tasks_small(spark: SparkSession) -> None:
+    """Have logs scanned and summed up in small pieces, unless the session has sizes for those.
+
+    The settings stay in force, because Spark reads them only when the rows are computed.
+    """
+    for key, value in (SCAN_DEFAULTS | REDUCE_DEFAULTS).items():
         spark.conf.set(key, spark.conf.get(key, value))
 
 

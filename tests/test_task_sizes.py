@@ -178,6 +178,18 @@ def test_large_ledgers_are_scanned_in_small_pieces(spark, folder, one_entity_per
     assert spark.conf.get(SCAN_SIZE) == "64m"
 
 
+@pytest.mark.parametrize("chosen, expected", [(None, "8m"), ("48m", "48m")])
+def test_large_ledgers_are_summed_in_small_pieces(
+    spark, folder, one_entity_per_task, chosen, expected
+):
+    session, setting = spark.newSession(), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    if chosen:
+        session.conf.set(setting, chosen)
+    rows = QUERIES["sum_vintages"](session, folder)
+    assert session.conf.get(setting) == expected
+    assert_same_rows(rows, cross_check("sum_vintages", folder))
+
+
 def test_series_that_no_shock_moves_are_computed_once(spark, folder, monkeypatch):
     copied, spread = set(), shocks.spread_variants
 
